@@ -50,7 +50,10 @@ def measure(name: str, record: str | None = None) -> Column:
             rf"(?:\z|,(?![{DOUBTFUL_QUALITY}](?:,|\z)))",
         ]
     )
-    number = f"CAST(substring_index(substring_index({field}, ',', {packing.piece}), ',', -1) AS INT)"
+    width = packing.digits + packing.signed
+    number = f"int(right(substring_index({field}, ',', {packing.piece}), {width}))"
+    if packing.piece == 1:
+        number = f"int(left({field}, {width}))"
     value = f"{number} / 10" if packing.tenths else number
     return F.expr(f"CASE WHEN {field} RLIKE r'{pattern}' THEN {value} END AS {name}")
 

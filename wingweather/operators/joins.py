@@ -1,4 +1,4 @@
-"""Equi-joins whose key may be hot."""
+"""Equi-joins whose key may be hot, or whose result is much larger than their input."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that a join will multiply out to all shuffle partitions.
+
+    Going by their small size in bytes, Spark would give them to one task or two.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

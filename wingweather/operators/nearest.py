@@ -12,6 +12,7 @@ rows per level, whether it lies in that cluster or on the other side of the glob
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,14 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingweather.functions.distance import Metric, Position
+from wingweather.operators.joins import join_summary, spread
 from wingweather.operators.ranking import top_per_group
 
 # Bits per axis of the cell numbers, from the whole plane (0) to cells of about 20 cm.
 _LEVELS = (0, 4, 7, 10, 13, 16, 19, 22, 25, 28)
-# Down to this level there are at most 4 ** 7 cells, whatever the data.
+# Down to this level a grid has at most 4 ** 7 cells, whatever the data.
 _BROADCAST_LEVEL = 7
 # Spark orders NaN above every other number, infinity included.
 _UNBOUNDED = "double('NaN')"
+# Two machines may disagree on the last digit of a sine.
+_ROUNDING = 1 + 1e-9
 
 
 class Probes(NamedTuple):
@@ -45,12 +49,16 @@ class Targets(NamedTuple):
     position: Position
 
 
-class Between(NamedTuple):
-    """Allows a pair only if the probe's `value` lies from the target's `low` to its `high`."""
+class Overlap(NamedTuple):
+    """Allows a pair only if the probe's range and the target's share a value, ends included."""
 
-    value: str
-    low: str
-    high: str
+    probe_low: str
+    probe_high: str
+    target_low: str
+    target_high: str
+
+    def with_range(self, low: str, high: str) -> str:
+        return f"{self.probe_low} <= {high} AND {self.probe_high} >= {low}"
 
 
 class Slack(NamedTuple):
@@ -66,136 +74,168 @@ def nearest_join(
     metric: Metric,
     *,
     count: int = 1,
-    allowed: Between | None = None,
+    same: Sequence[str] = (),
+    allowed: Overlap | None = None,
     slack: Slack | None = None,
-    cell_capacity: int = 64,
+    cell_capacity: int = 256,
 ) -> DataFrame:
     """For each group of probes, its closest pair with each of the `count` nearest target ids.
 
     Returns the columns of both sides, `distance`, and the place `rn` from 1. Ties go to the least
-    id, then to the least position of the probe and of the target. A group without an allowed
-    target has no row. Positions must be neither null nor NaN.
+    id, then to the least position of the probe and of the target. Pairs must agree in the columns
+    named in `same`, and be `allowed`; a group without such a pair has no row. Positions must be
+    neither null nor NaN.
     """
-    # Of targets that differ in nothing but their id, only the least ids can ever win.
-    alike = [*targets.position, *((allowed.low, allowed.high) if allowed else ())]
-    contenders = top_per_group(
-        targets.rows if count == 1 else targets.rows.dropDuplicates([*alike, targets.id]),
-        alike,
-        [targets.id],
-        count,
-    )
-    levels = _levels_needed(targets, cell_capacity)
-
-    frontier = probes.rows.withColumn("_cell", F.expr(_cell(probes.position, levels[0])))
+    search = _Search(probes, targets, metric, count, same, allowed, slack)
+    levels = search.levels_needed(cell_capacity)
+    frontier = search.start()
     for parent, level in pairwise(levels):
-        cells = _cells(targets, metric, parent, level, count, allowed)
-        reached = frontier.join(F.broadcast(cells) if level <= _BROADCAST_LEVEL else cells, "_cell")
-        frontier = _promising(reached, probes, metric, count, allowed, slack)
-
-    located = contenders.withColumn("_cell", F.expr(_cell(targets.position, levels[-1])))
-    pairs = frontier.join(located, "_cell").drop("_cell")
-    if allowed:
-        pairs = pairs.where(f"{allowed.value} BETWEEN {allowed.low} AND {allowed.high}")
-    pairs = pairs.withColumn("distance", metric(probes.position, targets.position))
+        frontier = search.descend(frontier, parent, level)
+    pairs = search.measure(frontier, levels[-1])
 
     order = ["distance", targets.id, *probes.position, *targets.position]
     if count > 1:
         pairs = top_per_group(pairs, [*probes.keys, targets.id], order)
     ranked = top_per_group(pairs, probes.keys, order, count, rank="rn")
-    return ranked.withColumn("rn", F.expr("CAST(rn AS BIGINT)"))
-
-
-def _cell(position: Position, level: int) -> str:
-    """SQL for the position's cell. The grid spans 512 degrees; stray values land on its rim."""
-    row, column = (
-        f"floor((least(greatest({degrees}, -256D), 255D) + 256D) * {2**level / 512}D)"
-        for degrees in position
-    )
-    return f"shiftleft({row}, 32) + {column}"
-
-
-def _levels_needed(targets: Targets, cell_capacity: int) -> Sequence[int]:
-    """The levels down to the first in which every cell is small or is a single spot."""
-    position = targets.position
-    cells = ", ".join(f"({level}, {_cell(position, level)})" for level in _LEVELS[1:-1])
-    deepest_crowded = (
-        targets.rows.selectExpr(
-            f"inline(array({cells})) AS (level, cell)", f"{_cell(position, _LEVELS[-1])} AS spot"
+    return ranked.selectExpr(*pairs.columns, "bigint(rn) AS rn")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of the walk. A frontier has a row per probe and `_cell` that it must look into."""
+
+    probes: Probes
+    targets: Targets
+    metric: Metric
+    count: int
+    same: Sequence[str]
+    allowed: Overlap | None
+    slack: Slack | None
+
+    def levels_needed(self, cell_capacity: int) -> Sequence[int]:
+        """The levels down to the first in which every cell is small or is a single spot."""
+        position = self.targets.position
+        cells = ", ".join(f"({level}, {_cell(level)})" for level in _LEVELS[1:-1])
+        crowded = f"count(*) > {cell_capacity} AND (min(_x) < max(_x) OR min(_y) < max(_y))"
+        deepest = (
+            self.targets.rows.selectExpr(*self.same, *_spot(position))
+            .selectExpr("*", f"inline(array({cells})) AS (level, cell)")
+            .groupBy(*self.same, "level", "cell")
+            .agg(F.expr(f"{crowded} AS crowded"))
+            .where("crowded")
+            .orderBy(F.desc("level"))
+            .first()
+        )
+        return _LEVELS[: _LEVELS.index(deepest.level if deepest else 0) + 2]
+
+    def start(self) -> DataFrame:
+        """Every probe at the root, with no bound yet.
+
+        Dealt out once, a probe's rows stay in one task for as long as the cells are broadcast.
+        """
+        located = self.probes.rows.selectExpr("*", "xxhash64(*) _probe", *_spot(self.probes.position))
+        at_root = located.selectExpr("*", f"{_cell(0)} AS _cell", f"{_UNBOUNDED} AS _at_most")
+        return spread(at_root, "_probe")
+
+    def descend(self, frontier: DataFrame, parent: int, level: int) -> DataFrame:
+        """Replace each cell by those of its children that may hold one of the probe's answers."""
+        cells, on = self._cells(parent, level), [*self.same, "_cell"]
+        if level <= _BROADCAST_LEVEL and not self.same:
+            reached = frontier.join(F.broadcast(cells), on)
+        else:
+            reached = join_summary(frontier, cells, on)
+        if self.allowed:
+            reached = reached.where(self.allowed.with_range("_low", "_high"))
+
+        position, columns = self.probes.position, ["_probe", *self.probes.rows.columns]
+        axes = range(len(self.metric.axes(position)))
+        to_box = self.metric.to_box(position, [f"_min{i}" for i in axes], [f"_max{i}" for i in axes])
+        witnesses = [f"_witness{index}" for index in range(self.count)]
+        measured = reached.selectExpr(
+            *columns,
+            "_child AS _cell",
+            "_at_most AS _so_far",
+            f"{to_box} AS _at_least",
+            *(f"{self._to_witness(name)} AS {name}" for name in witnesses),
+        ).where("_at_least <= _so_far")
+
+        probe = f"PARTITION BY {', '.join(columns)}"
+        nearest = ", ".join(f"min({name}) OVER ({probe})" for name in witnesses)
+        at_most = f"least(_so_far, greatest(0D, {nearest}) * {_ROUNDING}D) AS _at_most"
+        kept = measured.selectExpr("*", at_most).where("_at_least <= _at_most")
+        if self.slack:
+            # Give up cells that could improve only a little, but never the best witnesses' own.
+            factor, exact_within = self.slack
+            worthwhile = f"_at_least <= greatest(_at_most / {factor}D, {exact_within}D)"
+            kept = kept.where(" OR ".join([worthwhile, *(f"{w} <= _at_most" for w in witnesses)]))
+        return kept.selectExpr(*columns, "_cell", "_at_most")
+
+    def measure(self, frontier: DataFrame, level: int) -> DataFrame:
+        """The pairs with the targets in the frontier's cells that are within the probe's bound."""
+        rows, target_id, position = self.targets
+        # Of targets that differ in nothing but their id, only the least ids can ever win.
+        alike = [*self.same, *position, *self._target_range()]
+        if self.count > 1:
+            rows = rows.dropDuplicates([*alike, target_id])
+        contenders = (
+            top_per_group(rows, alike, [target_id], self.count)
+            .selectExpr("*", *_spot(position))
+            .selectExpr(*rows.columns, f"{_cell(level)} AS _cell")
         )
-        .groupBy("level", "cell")
-        .agg(F.expr(f"count(*) > {cell_capacity} AND min(spot) < max(spot) AS crowded"))
-        .where("crowded")
-        .orderBy(F.desc("level"))
-        .first()
-    )
-    return _LEVELS[: _LEVELS.index(deepest_crowded.level if deepest_crowded else 0) + 2]
+        pairs = frontier.join(contenders, [*self.same, "_cell"])
+        if self.allowed:
+            pairs = pairs.where(self.allowed.with_range(*self._target_range()))
+        distance = f"{self.metric.between(self.probes.position, position)} AS distance"
+        close = pairs.selectExpr("*", distance).where("distance <= _at_most")
+        return close.drop("_probe", "_cell", "_at_most")
+
+    def _cells(self, parent: int, level: int) -> DataFrame:
+        """One row per occupied cell of `level`, under its parent's number: box and witnesses.
+
+        Ids are dealt into `count` classes with a witness each, so that the witnesses of different
+        classes are different ids. The best witness is the one with the widest range. Merit is the
+        same at every level, so a cell's witness is also the witness of one of its children.
+        """
+        rows, target_id, position = self.targets
+        witness = f"xxhash64({position.lat}, {position.lon}), {position.lat} lat, {position.lon} lon"
+        summary = [
+            f"{end}({axis}) AS _{end}{index}"
+            for index, axis in enumerate(self.metric.axes(position))
+            for end in ("min", "max")
+        ]
+        if self.allowed:
+            low, high = self._target_range()
+            witness = f"{high} - {low}, {witness}, {low} AS low, {high} AS high"
+            summary += [f"min({low}) AS _low", f"max({high}) AS _high"]
+        in_class = f"pmod(xxhash64({target_id}), {self.count})"
+        summary += [
+            f"max(struct({witness})) FILTER (WHERE {in_class} = {index}) AS _witness{index}"
+            for index in range(self.count)
+        ]
+        numbers = f"{_cell(parent)} AS _cell", f"{_cell(level)} AS _child"
+        cells = rows.selectExpr("*", *_spot(position)).groupBy(*self.same, *map(F.expr, numbers))
+        return cells.agg(*map(F.expr, summary))
+
+    def _to_witness(self, name: str) -> str:
+        distance = self.metric.between(self.probes.position, Position(f"{name}.lat", f"{name}.lon"))
+        usable = f"{name} IS NOT NULL"
+        if self.allowed:
+            usable = self.allowed.with_range(f"{name}.low", f"{name}.high")
+        return f"if({usable}, {distance}, {_UNBOUNDED})"
 
+    def _target_range(self) -> tuple[str, ...]:
+        return (self.allowed.target_low, self.allowed.target_high) if self.allowed else ()
 
-def _cells(
-    targets: Targets, metric: Metric, parent: int, level: int, count: int, allowed: Between | None
-) -> DataFrame:
-    """One row per occupied cell of `level`, under its parent's number: box and witnesses.
 
-    Ids are dealt into `count` classes with a witness each, so that witnesses of different classes
-    are different ids. The best witness is the one that is allowed for the most probes.
-    """
-    lat, lon = targets.position
-    witness, merit = f"{lat} AS lat, {lon} AS lon", f"xxhash64({lat}, {lon})"
-    summary = [
-        f"{extreme}({axis}) AS _{extreme}{index}"
-        for index, axis in enumerate(metric.axes(targets.position))
-        for extreme in ("min", "max")
-    ]
-    if allowed:
-        witness += f", {allowed.low} AS low, {allowed.high} AS high"
-        merit = f"{allowed.high} - {allowed.low}, {merit}"
-        summary += [f"min({allowed.low}) AS _low", f"max({allowed.high}) AS _high"]
-    summary += [
-        f"max(struct({merit}, {witness})) "
-        f"FILTER (WHERE pmod(xxhash64({targets.id}), {count}) = {index}) AS _witness{index}"
-        for index in range(count)
+def _spot(position: Position) -> list[str]:
+    """`_y` and `_x` in the finest grid. It spans 512 degrees; stray values land on its rim."""
+    return [
+        f"floor((least(greatest({degrees}, -256D), 255D) + 256D) * {2 ** _LEVELS[-1] // 512}) {name}"
+        for degrees, name in zip(position, ("_y", "_x"))
     ]
-    return targets.rows.groupBy(
-        F.expr(f"{_cell(targets.position, parent)} AS _cell"),
-        F.expr(f"{_cell(targets.position, level)} AS _child"),
-    ).agg(*map(F.expr, summary))
-
-
-def _promising(
-    reached: DataFrame,
-    probes: Probes,
-    metric: Metric,
-    count: int,
-    allowed: Between | None,
-    slack: Slack | None,
-) -> DataFrame:
-    """Of the cells that each probe has reached, keep those that may hold one of its answers."""
 
-    def to_witness(witness: str) -> str:
-        distance = metric.between(probes.position, Position(f"{witness}.lat", f"{witness}.lon"))
-        usable = f"{witness} IS NOT NULL"
-        if allowed:
-            usable = f"{allowed.value} BETWEEN {witness}.low AND {witness}.high"
-        return f"if({usable}, {distance}, {_UNBOUNDED})"
 
-    if allowed:
-        reached = reached.where(f"{allowed.value} BETWEEN _low AND _high")
-    columns = probes.rows.columns
-    axes = range(len(metric.axes(probes.position)))
-    to_box = metric.to_box(probes.position, [f"_min{i}" for i in axes], [f"_max{i}" for i in axes])
-    witnesses = [f"_witness{index}" for index in range(count)]
-    measured = reached.selectExpr(
-        *columns,
-        "_child AS _cell",
-        f"{to_box} AS _at_least",
-        *(f"{to_witness(witness)} AS {witness}" for witness in witnesses),
-    )
-
-    nearest = [f"min({witness}) OVER (PARTITION BY {', '.join(columns)})" for witness in witnesses]
-    judged = measured.selectExpr("*", f"greatest(0D, {', '.join(nearest)}) AS _at_most")
-    kept = judged.where("_at_least <= _at_most")
-    if slack:
-        # Give up cells that could improve only a little, but never those of the best witnesses.
-        worthwhile = f"_at_least <= greatest(_at_most / {slack.factor}D, {slack.exact_within}D)"
-        kept = kept.where(" OR ".join([worthwhile, *(f"{name} <= _at_most" for name in witnesses)]))
-    return kept.drop("_at_least", "_at_most", *witnesses)
+def _cell(level: int) -> str:
+    """SQL for the number of the cell of `level` that holds the spot."""
+    coarser = _LEVELS[-1] - level
+    return f"shiftleft(shiftright(_y, {coarser}), 32) + shiftright(_x, {coarser})"

@@ -20,7 +20,8 @@ from wingweather.functions.distance import (
     Position,
     vector_length,
 )
-from wingweather.operators.joins import join_summary
+from wingweather.operators.joins import join_summary, spread
+from wingweather.operators.nearest import Probes, Targets, nearest_join
 from wingweather.sources.scratch import materialize
 
 _AXES = ("_x", "_y", "_z")
@@ -57,19 +58,39 @@ class _Grid:
         return f"concat_ws('/', '{level}', {numbers})"
 
 
-def radius_join(
-    left: DataFrame, left_at: Position, right: DataFrame, right_at: Position, radius_km: float
-) -> DataFrame:
-    """The pairs of rows at most `radius_km` apart, with `distance_km`.
+def radius_join(left: Targets, right: Targets, radius_km: float, few: int = 64) -> DataFrame:
+    """One row per pair of ids whose closest positions are within the radius, with `distance_km`.
+
+    Positions are paired directly, unless a left id has more than a `few`. Then each right position
+    in reach searches for the nearest of them, so the work follows the size of the result.
 
     Use this where the pairs themselves are wanted, and `Neighbourhoods` to aggregate over them.
     """
-    grid = _Grid(radius_km)
-    probes = grid.locate(left, left_at).select(*left.columns, grid.cells_in_reach().alias("_cell"))
-    targets = grid.locate(right, right_at).selectExpr(*right.columns, f"{grid.cell()} AS _cell")
-    pairs = probes.join(targets, "_cell").drop("_cell")
-    measured = pairs.withColumn("distance_km", GREAT_CIRCLE_KM(left_at, right_at))
-    return measured.where(F.col("distance_km") <= radius_km)
+    grid, ids = _Grid(radius_km), [left.id, right.id]
+    lefts, rights = (side.rows.select(side.id, *side.position).distinct() for side in (left, right))
+    by_cell = grid.locate(rights, right.position).selectExpr(*rights.columns, f"{grid.cell()} _cell")
+
+    def in_reach(rows: DataFrame, *kept: str) -> DataFrame:
+        return grid.locate(rows, left.position).select(*kept, grid.cells_in_reach().alias("_cell"))
+
+    def paired(rows: DataFrame) -> DataFrame:
+        distance = GREAT_CIRCLE_KM(left.position, right.position).alias("distance")
+        asking = in_reach(spread(rows, left.id), *rows.columns)
+        return asking.join(by_cell, "_cell").select(*ids, distance)
+
+    def searched(rows: DataFrame) -> DataFrame:
+        asking = in_reach(rows, left.id).distinct().join(by_cell, "_cell").drop("_cell")
+        probes, targets = Probes(asking, ids, right.position), left._replace(rows=rows)
+        return nearest_join(probes, targets, GREAT_CIRCLE_KM, same=[left.id]).select(*ids, "distance")
+
+    sprawling = lefts.groupBy(left.id).count().where(f"count > {few}")
+    if sprawling.isEmpty():
+        pairs = paired(lefts)
+    else:
+        compact, others = (lefts.join(sprawling, left.id, how) for how in ("anti", "semi"))
+        pairs = paired(compact).unionByName(searched(materialize(others)))
+    close = pairs.where(F.col("distance") <= radius_km)
+    return close.groupBy(ids).agg(F.min("distance").alias("distance_km"))
 
 
 class Neighbourhoods:
@@ -95,27 +116,29 @@ class Neighbourhoods:
         grid = _Grid(radius_km)
         named = points.select(id_column, *position).toDF("id", "lat", "lon")
         located = materialize(grid.locate(named, Position("lat", "lon")))
-        levels = _crowded_levels(located, grid, cell_capacity)
 
         found = []
         frontier = located.withColumn("part", grid.cells_in_reach())
-        for level in levels:
+        for level in range(_MAX_DEPTH):
             reached = materialize(_reached_cells(frontier, located, grid, level))
             found.append(reached.where("whole").select("id", "part"))
-            frontier = reached.where("NOT whole").drop("whole")
+            on_rim = reached.where("NOT whole")
+            frontier = on_rim.drop("whole", "size")
+            if on_rim.where(f"size > {cell_capacity}").isEmpty():
+                break
 
         single = "concat('point/', id)"
-        last_cell = grid.cell(max(levels, default=0))
-        rim = located.selectExpr(
-            f"{last_cell} AS part", f"{single} AS single", "lat AS other_lat", "lon AS other_lon"
+        others = located.selectExpr(
+            f"{grid.cell(level)} AS part", f"{single} AS single", "lat other_lat", "lon other_lon"
         )
         distance = GREAT_CIRCLE_KM(Position("lat", "lon"), Position("other_lat", "other_lon"))
-        singles = frontier.join(rim, "part").where(distance <= radius_km)
+        singles = frontier.join(others, "part").where(distance <= radius_km)
         found.append(materialize(singles.selectExpr("id", "single AS part")))
 
-        own_parts = ", ".join([single, *(grid.cell(level) for level in levels)])
+        own_parts = ", ".join([single, *map(grid.cell, range(level + 1))])
+        memberships = located.selectExpr("id", f"explode(array({own_parts})) AS part")
         self.parts = reduce(DataFrame.unionByName, found)
-        self.members = located.selectExpr("id", f"explode(array({own_parts})) AS part")
+        self.members = memberships.join(self.parts, "part", "left_semi")
 
     def aggregate(self, values: DataFrame, function: Callable[[str], Column]) -> DataFrame:
         """`sum`, `min` or `max` of `value` over each neighbourhood; in and out: `id`, `value`."""
@@ -131,37 +154,22 @@ class Neighbourhoods:
         parts, members = self.parts, self.members
         if among is not None:
             parts, members = (side.join(among, "id", "left_semi") for side in (parts, members))
-        members = members.join(parts, "part", "left_semi")
+            members = members.join(parts, "part", "left_semi")
         leaders = members.groupBy("part").agg(F.min("id").alias("leader"))
         return join_summary(parts.unionByName(members), leaders, "part").select("id", "leader")
 
 
-def _crowded_levels(located: DataFrame, grid: _Grid, cell_capacity: int) -> range:
-    """The levels at which whole cells are tried before their points are measured one by one."""
-    cells = ", ".join(f"({level}, {grid.cell(level)})" for level in range(_MAX_DEPTH))
-    spread = " OR ".join(f"min({axis}) < max({axis})" for axis in _AXES)
-    deepest = (
-        located.selectExpr(*_AXES, f"inline(array({cells})) AS (level, cell)")
-        .groupBy("level", "cell")
-        .agg(F.count("*").alias("size"), F.expr(f"if({spread}, level + 1, 0) AS depth"))
-        .where(f"size > {cell_capacity}")
-        .orderBy(F.desc("depth"))
-        .first()
-    )
-    return range(deepest.depth + 1 if deepest else 0)
-
-
 def _reached_cells(frontier: DataFrame, located: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """The cells of `level` that each ball reaches, and whether it holds them `whole`."""
+    """The cells of `level` that each ball reaches: their `size`, and if it holds them `whole`."""
+    sides = [f"{end}({axis}) AS {end}{axis}" for axis in _AXES for end in ("min", "max")]
     boxes = located.groupBy(
         F.expr(f"{grid.cell(max(level - 1, 0))} AS part"), F.expr(f"{grid.cell(level)} AS child")
-    ).agg(*(F.expr(f"{end}({axis}) AS {end}{axis}") for axis in _AXES for end in ("min", "max")))
+    ).agg(*map(F.expr, ["count(*) AS size", *sides]))
     nearest = vector_length([f"greatest(min{a} - {a}, {a} - max{a}, 0D)" for a in _AXES])
     farthest = vector_length([f"greatest({a} - min{a}, max{a} - {a})" for a in _AXES])
+    whole = f"{farthest} <= {grid.chord - CHORD_SLACK}D AS whole"
     return (
-        frontier.join(boxes, "part")
+        join_summary(frontier, boxes, "part")
         .where(f"{nearest} <= {grid.chord + CHORD_SLACK}D")
-        .selectExpr(
-            *located.columns, "child AS part", f"{farthest} <= {grid.chord - CHORD_SLACK}D AS whole"
-        )
+        .selectExpr(*located.columns, "child AS part", "size", whole)
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingweather.sources.scratch import materialize
 
 
-def nulls_last(columns: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in columns]
+def nulls_last(columns: Sequence[str]) -> list[str]:
+    return [f"{name} NULLS LAST" for name in columns]
 
 
 def sort_key(columns: Sequence[str]) -> Column:
@@ -23,18 +23,19 @@ def sort_key(columns: Sequence[str]) -> Column:
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
     count: int = 1,
     rank: str | None = None,
 ) -> DataFrame:
     """The first `count` rows of each group, with their place from 1 as `rank` if that is named.
 
-    Spark applies the limit in every input partition before it shuffles, so even a hot group
-    sends only `count` rows per partition.
+    `order` holds ORDER BY terms. Spark applies the limit in every input partition before it
+    shuffles, so even a hot group sends only `count` rows per partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    kept = rows.withColumn("_place", place).where(f"_place <= {count}")
-    return kept.withColumnRenamed("_place", rank) if rank else kept.drop("_place")
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    place = rank or "_place"
+    placed = rows.selectExpr("*", f"row_number() OVER ({window}) AS {place}")
+    return placed.where(f"{place} <= {count}").drop("_place")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -24,7 +24,7 @@ def greedy_cover(pairs: DataFrame, item: str, option: str) -> DataFrame:
     still_open = materialize(pairs)
     while not still_open.isEmpty():
         offers = with_group_totals(still_open, [option], F.count("*").alias("_gain"))
-        votes = top_per_group(offers, [item], [F.desc("_gain"), option])
+        votes = top_per_group(offers, [item], ["_gain DESC", option])
         counted = with_group_totals(votes, [option], F.count("*").alias("_votes"))
         covered = materialize(counted.where("_votes = _gain").select(pairs.columns))
         chosen.append(covered)

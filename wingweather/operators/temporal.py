@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import DAY, HOUR, shifted, slots_touched, time_slot
-from wingweather.operators.ranking import sort_key, top_per_group
+from wingweather.operators.joins import join_summary
+from wingweather.operators.ranking import nulls_last, top_per_group
+from wingweather.sources.scratch import materialize
 
 _NOW = timedelta(0)
+_MOMENT = ["_key", "_time"]
 
 
 class Series(NamedTuple):
@@ -51,12 +54,11 @@ def as_of_join(
     columns in order with nulls last.
     """
     moments = _moments(events)
-    nearby = _readings_near(moments, readings, back, ahead)
-    one_per_time = top_per_group(nearby, ["_key", "_time"], [sort_key(readings.rows.columns)])
+    nearby = _one_per_time(_readings_near(moments, readings, back, ahead), readings)
     days_served = slots_touched(shifted("_time", -ahead), shifted("_time", back), DAY)
-    timeline = one_per_time.select(
-        "_key", "_time", _whole_row(readings), F.explode(days_served).alias("_day")
-    ).unionByName(moments.withColumn("_day", time_slot("_time", DAY)), allowMissingColumns=True)
+    timeline = nearby.withColumn("_day", F.explode(days_served)).unionByName(
+        moments.withColumn("_day", time_slot("_time", DAY)), allowMissingColumns=True
+    )
 
     def last_seen(direction: str) -> str:
         order = f"_time {direction}, _reading IS NULL"
@@ -78,26 +80,30 @@ def as_of_join(
 def last_known_join(events: Series, readings: Series) -> DataFrame:
     """Add to each event `before`, the latest reading at or before it, however old.
 
-    If there is none within a day, it is the closing reading of an earlier day. Those are found
-    on a timeline with one row per key and day, which the calendar bounds for any key.
+    Its time is found from keys and times alone, and only then is the whole row fetched. If no
+    reading lies within a day, it is the closing one of an earlier day. Those are found on a
+    timeline with one row per key and day, which the calendar bounds for any key.
     """
-    recent = as_of_join(events, readings, back=DAY).drop("after")
+    moments = _moments(events).selectExpr("_key AS key", "_time AS time")
+    moments = moments.withColumn("day", time_slot("time", DAY))
+    times = _keyed(readings).selectExpr("_key AS key", "_time AS found")
+    recent = as_of_join(Series(moments, "key", "time"), Series(times, "key", "found"), back=DAY)
 
-    latest_first = [F.desc("_time"), sort_key(readings.rows.columns)]
-    dated = _keyed(readings).withColumn("_day", time_slot("_time", DAY))
-    closings = top_per_group(dated, ["_key", "_day"], latest_first)
-    event_days = _moments(events).select("_key", time_slot("_time", DAY).alias("_day")).distinct()
-    carried = f"last(_reading, true) OVER ({_running('_key', '_day, _reading IS NOT NULL')})"
+    closings = times.groupBy("key", time_slot("found", DAY).alias("day"))
     openings = (
-        closings.select("_key", "_day", _whole_row(readings))
-        .unionByName(event_days, allowMissingColumns=True)
-        .selectExpr("*", f"{carried} AS _carried")
-        .where("_reading IS NULL")
+        closings.agg(F.max("found").alias("found"))
+        .unionByName(moments.select("key", "day").distinct(), allowMissingColumns=True)
+        .selectExpr("*", f"max(found) OVER ({_running('key', 'day, found IS NOT NULL')}) AS carried")
+        .where("found IS NULL")
     )
-    same_day = (F.col(events.key) == F.col("_key")) & (time_slot(events.time, DAY) == F.col("_day"))
-    return recent.join(openings, same_day, "left").selectExpr(
-        *events.rows.columns, "coalesce(before, _carried) AS before"
+    located = materialize(
+        recent.join(openings, ["key", "day"]).selectExpr(
+            "key AS _key", "time", "coalesce(before.found, carried) AS _time"
+        )
     )
+    chosen = _one_per_time(_keyed(readings).join(located, _MOMENT, "left_semi"), readings)
+    answers = join_summary(located, chosen, _MOMENT)
+    return _with_answers(events, answers.selectExpr("_key", "time AS _time", "_reading AS before"))
 
 
 def trailing_summary(
@@ -146,7 +152,8 @@ def trailing_summary(
             for name, (end, _) in extremes.items()
         ),
     )
-    return _with_answers(events, answers.where("_side IS NULL").drop("_side"))
+    summarised = _with_answers(events, answers.where("_side IS NULL").drop("_side"))
+    return summarised.fillna({"time_count": 0})
 
 
 def _keyed(series: Series) -> DataFrame:
@@ -169,8 +176,11 @@ def _readings_near(
     return slotted.join(wanted, ["_key", "_hour"], "left_semi")
 
 
-def _whole_row(readings: Series):
-    return F.expr(f"struct({', '.join(readings.rows.columns)}) AS _reading")
+def _one_per_time(keyed: DataFrame, readings: Series) -> DataFrame:
+    """The least row of each key and time, as the struct `_reading`."""
+    columns = readings.rows.columns
+    least = top_per_group(keyed, _MOMENT, nulls_last(columns))
+    return least.selectExpr(*_MOMENT, f"struct({', '.join(columns)}) AS _reading")
 
 
 def _running(partition: str, order: str) -> str:

@@ -48,8 +48,8 @@ def column_types(files: DataFrame) -> DataFrame:
     return columns.selectExpr("column_name", "file_count", "filled_count", inferred_type)
 
 
-def table_schema(types: DataFrame) -> StructType:
-    """The result of `column_types` as a schema.
+def create_fitting_table(types: DataFrame, warehouse: Warehouse) -> Table:
+    """Create an empty table with the columns that `column_types` found, unless it exists.
 
     Spark cannot store an empty name, nor two that differ only in case; those get underscores.
     """
@@ -59,7 +59,10 @@ def table_schema(types: DataFrame) -> StructType:
             name += "_"
         taken.add(name.lower())
         schema.add(name, _TYPES[type_name])
-    return schema
+    table = Table(warehouse.root / "raw" / "wide_observations", schema)
+    if schema.fields:
+        table.create()
+    return table
 
 
 def redelimited_lines(files: DataFrame, width: int = 16, separator: str = ";") -> DataFrame:
@@ -81,7 +84,7 @@ def infer_archive_schema(
     """Find and type every column of the archive, and create an empty table that fits them."""
     warehouse = warehouse or Warehouse.scratch(spark)
     types = materialize(column_types(Dataset(spark, data_dir).archive_files))
-    Table(warehouse.root / "raw" / "wide_observations", table_schema(types)).create()
+    create_fitting_table(types, warehouse)
     return types
 
 

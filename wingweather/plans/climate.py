@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wingweather.functions.times import minutes_between, round_to_hour
 from wingweather.operators.clustering import fit_centres, nearest_centre
-from wingweather.operators.ranking import sort_key, top_per_group
+from wingweather.operators.ranking import nulls_last, top_per_group
 from wingweather.operators.regression import ridge_per_group
 from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded, station_hours
 from wingweather.sources.dataset import Dataset
@@ -27,7 +27,7 @@ def on_whole_hours(observations: DataFrame, carry_hours: int = 3) -> DataFrame:
     The first `carry_hours` hours of a pause repeat the hour before it and are marked as carried.
     The window over a station sees one row per hour, so the calendar bounds it.
     """
-    closest = [F.expr("abs(observed_at - hour_at)"), "observed_at", sort_key(observations.columns)]
+    closest = ["abs(observed_at - hour_at)", *nulls_last(observations.columns)]
     rounded = observations.where(HAS_STATION_AND_TIME).withColumn("hour_at", round_to_hour("observed_at"))
     pause = "bigint(lead(hour_at) OVER (PARTITION BY station ORDER BY hour_at) - hour_at) DIV 3600 - 1"
     return (

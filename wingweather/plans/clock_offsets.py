@@ -1,16 +1,18 @@
 """Whether an airport's reports are timed in UTC or in local time, judged by the weather.
 
-Reports carry no time zone, and if they are in local time their weather is hours off. But many say
-what the sky was like and whether it rained. Under the right offset those remarks agree with the
-station's records far more often than chance would have it.
+Reports carry no time zone, and if they are in local time their weather is hours off. But many
+remark on the sky and on rain. Under the right offset those remarks agree with the station's
+records far more often than chance would have it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingweather.functions.times import floor_to_hour
+from wingweather.functions.times import HOUR, floor_to_hour, time_slot
 from wingweather.plans.incidents import valid_incidents
 from wingweather.plans.links import links_of
 from wingweather.plans.observations import of_linked_stations, station_hours
@@ -18,26 +20,47 @@ from wingweather.plans.strike_weather import CEILING_CLASS
 from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
 
-# The reporter's words as the class of ceiling that a station would record.
-_SAID_SKY = "CASE sky WHEN 'Overcast' THEN 'low' WHEN 'Some Cloud' THEN 'high' WHEN 'No Cloud' THEN 'unlimited' END"
-# Stations record no precipitation, but rain, snow and fog show in the visibility.
-_SAID_AIR = "CASE WHEN precipitation RLIKE 'Rain|Snow|Fog' THEN 'murky' WHEN said_sky IS NOT NULL THEN 'clear' END"
-_SEEN_AIR = "CASE WHEN visibility_m < 10000 THEN 'murky' WHEN visibility_m >= 10000 THEN 'clear' END"
-
-# UTC, and the offsets in use that lie within three hours of the airport's solar time.
-_OFFSETS = "filter(sequence(-12, 14), hours -> hours = 0 OR abs(pmod(hours - air_lon / 15 + 12, 24) - 12) <= 3)"
-
-
-def offset_evidence(
-    reports: DataFrame, links: DataFrame, observations: DataFrame, reliability: float = 0.7
-) -> DataFrame:
-    """Per airport and possible `offset_hours`, the log-likelihood ratio of its remarks: `evidence`.
-
-    A reporter is taken to describe the recorded weather with probability `reliability`, and else
-    to guess. So agreement on a rare condition counts for more, and an hour without a record
-    counts for nothing.
+# Per topic and recorded condition, how likely a reporter is to describe each condition.
+REMARK_ODDS = {
+    "sky": {
+        "low": {"low": 0.70, "high": 0.27, "unlimited": 0.03},
+        "high": {"low": 0.20, "high": 0.60, "unlimited": 0.20},
+        "unlimited": {"low": 0.02, "high": 0.18, "unlimited": 0.80},
+    },
+    "air": {
+        "murky": {"murky": 0.70, "clear": 0.30},
+        "clear": {"murky": 0.02, "clear": 0.98},
+    },
+}
+
+_SAID_SKY = """CASE sky
+    WHEN 'Overcast' THEN 'low' WHEN 'Some Cloud' THEN 'high' WHEN 'No Cloud' THEN 'unlimited'
+END"""
+# The core columns hold no precipitation, but rain, snow and fog show in the visibility.
+_SAID_AIR = """CASE
+    WHEN precipitation RLIKE 'Rain|Snow|Fog' THEN 'murky' WHEN said_sky IS NOT NULL THEN 'clear'
+END"""
+_SEEN_AIR = "CASE visibility_m < 10000 WHEN true THEN 'murky' WHEN false THEN 'clear' END"
+
+# About as long as a sky or a shower lasts.
+_SPELL = 6 * HOUR
+# By how many hours a time zone usually, and at most, differs from solar time.
+_USUAL_DRIFT, _MAX_DRIFT = 1.5, 3
+
+
+def offset_evidence(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per airport and possible `offset_hours`, the log-likelihood ratio of its remarks.
+
+    Agreement on a rare condition counts for more, and an hour without a record for nothing.
+    Strikes come in clusters that all saw the same weather, so the remarks of one spell count as
+    one, by their mean. `drift` is the offset's distance from the airport's solar time.
     """
     links = materialize(links.select("airport_id", "meteostation_id", "air_lon"))
+    offsets = (
+        links.selectExpr("*", "explode(sequence(-12, 14)) AS offset_hours")
+        .selectExpr("*", "abs(pmod(offset_hours - air_lon / 15 + 12, 24) - 12) AS drift")
+        .where(f"offset_hours = 0 OR drift <= {_MAX_DRIFT}")
+    )
     seen = materialize(
         station_hours(of_linked_stations(observations, links)).selectExpr(
             "station AS meteostation_id",
@@ -46,37 +69,31 @@ def offset_evidence(
             f"{_SEEN_AIR} AS seen_air",
         )
     )
-    conditions = {"sky": ("low", "high", "unlimited"), "air": ("murky", "clear")}
-    shares = seen.selectExpr(
-        *(
-            f"(count_if(seen_{topic} = '{name}') + 1) / (count(seen_{topic}) + {len(names)}) AS {name}"
-            for topic, names in conditions.items()
-            for name in names
-        )
-    ).first()
-
-    def evidence(topic: str) -> str:
-        chance = " ".join(f"WHEN '{name}' THEN {shares[name]}D" for name in conditions[topic])
-        lift = f"int(said_{topic} = seen_{topic}) / CASE said_{topic} {chance} END"
-        return f"ifnull(ln({reliability}D * {lift} + {1 - reliability}D), 0D)"
-
     said = (
         valid_incidents(reports, "sky", "precipitation")
-        .withColumn("said_sky", F.expr(_SAID_SKY))
+        .withColumns({"said_sky": F.expr(_SAID_SKY), "clock": floor_to_hour("raw_incidented_at")})
         .withColumn("said_air", F.expr(_SAID_AIR))
         .where("said_air IS NOT NULL")
-        .groupBy("airport_id", floor_to_hour("raw_incidented_at").alias("clock"), "said_sky", "said_air")
+        .groupBy("airport_id", "clock", "said_sky", "said_air")
         .count()
     )
+    log_ratio = " + ".join(_log_ratio(topic, seen) for topic in REMARK_ODDS)
+    candidate = ["airport_id", "offset_hours", "drift"]
     return (
-        said.join(links.selectExpr("*", f"explode({_OFFSETS}) AS offset_hours"), "airport_id")
+        said.join(offsets, "airport_id")
         .withColumn("hour_at", F.expr("clock - make_dt_interval(0, offset_hours)"))
         .join(seen, ["meteostation_id", "hour_at"], "left")
-        .groupBy("airport_id", "offset_hours")
+        .groupBy(*candidate, time_slot("clock", _SPELL))
+        .agg(
+            F.expr("sum(count) AS reports"),
+            F.expr("sum(if(coalesce(seen_sky, seen_air) IS NULL, 0, count)) AS compared"),
+            F.expr(f"sum(count * ({log_ratio})) / sum(count) AS mean"),
+        )
+        .groupBy(candidate)
         .agg(
-            F.expr("sum(count) AS report_count"),
-            F.expr("sum(if(coalesce(seen_sky, seen_air) IS NULL, 0, count)) AS compared_count"),
-            F.expr(f"round(sum(count * ({evidence('sky')} + {evidence('air')})), 6) AS evidence"),
+            F.sum("reports").alias("report_count"),
+            F.sum("compared").alias("compared_count"),
+            F.round(F.sum("mean"), 6).alias("evidence"),
         )
     )
 
@@ -84,35 +101,51 @@ def offset_evidence(
 def clock_verdicts(evidence: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Per airport, the likeliest offset, the probability of UTC, and a verdict in `time_base`.
 
-    Beforehand UTC is as likely as all local offsets together. The verdict is `utc`, `local` or,
-    short of `confidence`, `undecided`.
+    Beforehand UTC is as likely as all local offsets together, and of those the ones near solar
+    time are likeliest. The verdict is `utc`, `local` or, short of `confidence`, `undecided`.
     """
-    likelihood = "exp(evidence - max(evidence) OVER (PARTITION BY airport_id)) AS likelihood"
-    best = "struct(-evidence AS rank, abs(offset_hours) AS size, offset_hours, compared_count)"
+    airport = "OVER (PARTITION BY airport_id)"
+    best = "struct(-odds AS rank, abs(offset_hours) AS size, offset_hours, compared_count)"
     time_base = f"""CASE
         WHEN utc_probability >= {confidence} THEN 'utc'
         WHEN 1 - utc_probability >= {confidence} THEN 'local'
         ELSE 'undecided'
     END AS time_base"""
+    closeness = f"if(offset_hours = 0, NULL, exp(-pow(drift / {_USUAL_DRIFT}D, 2) / 2))"
     return (
-        evidence.selectExpr("*", likelihood)
+        evidence.selectExpr("*", f"ifnull({closeness} / sum({closeness}) {airport}, 1D) AS prior")
+        .selectExpr("*", f"prior * exp(evidence - max(evidence) {airport}) AS odds")
         .groupBy("airport_id", "report_count")
         .agg(
             F.expr(f"min({best}) AS best"),
-            F.expr("max(likelihood) FILTER (WHERE offset_hours = 0) AS if_utc"),
-            F.expr("avg(likelihood) FILTER (WHERE offset_hours != 0) AS if_local"),
+            F.expr("round(sum(if(offset_hours = 0, odds, 0D)) / sum(odds), 4) AS utc_probability"),
         )
         .selectExpr(
             "airport_id",
             "report_count",
             "best.compared_count",
             "best.offset_hours",
-            "round(if_utc / (if_utc + if_local), 4) AS utc_probability",
+            "utc_probability",
+            time_base,
         )
-        .selectExpr("*", time_base)
     )
 
 
+def _log_ratio(topic: str, seen: DataFrame) -> str:
+    """SQL for how much likelier the record makes a remark than the weather at large does."""
+    odds = REMARK_ODDS[topic]
+    counts = seen.selectExpr([f"count_if(seen_{topic} = '{name}') + 1" for name in odds]).first()
+    shares = {name: count / sum(counts) for name, count in zip(odds, counts)}
+    at_large = {said: sum(shares[name] * odds[name][said] for name in odds) for said in odds}
+    cases = " ".join(
+        f"WHEN seen_{topic} = '{name}' AND said_{topic} = '{said}' "
+        f"THEN {math.log(odds[name][said] / at_large[said])}D"
+        for name in odds
+        for said in odds
+    )
+    return f"CASE {cases} ELSE 0D END"
+
+
 def estimate_report_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each linked airport whose reports describe the weather: are they in UTC or local time?
 

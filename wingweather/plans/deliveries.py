@@ -22,13 +22,13 @@ _NEWNESS = ["lupdate", "delivered_at", "export_id", "record_no"]
 def newest_exported(reports: DataFrame) -> DataFrame:
     """One row per report number of a full export: the one last updated."""
     # The hash settles what is still tied, so that every run keeps the same row.
-    order = [F.desc_nulls_last("lupdate"), *nulls_last([*SUMMARY, "remarks"]), F.xxhash64("*")]
+    order = ["lupdate DESC", *nulls_last([*SUMMARY, "remarks"]), f"xxhash64({', '.join(reports.columns)})"]
     return top_per_group(reports, ["index_nr"], order).withColumn("in_full_export", F.lit(True))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The last updated version of each report. On a tie the latest delivery wins."""
-    return top_per_group(versions, ["index_nr"], [F.desc_nulls_last(name) for name in _NEWNESS])
+    return top_per_group(versions, ["index_nr"], [f"{name} DESC" for name in _NEWNESS])
 
 
 def with_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ An airport's distance to a station is that of their closest pair of positions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wingweather import schemas
 from wingweather.functions.distance import GREAT_CIRCLE_KM, LINK_DISTANCE, Metric, Position
 from wingweather.operators.joins import join_summary, with_group_totals
-from wingweather.operators.nearest import Between, Probes, Slack, Targets, nearest_join
+from wingweather.operators.nearest import Overlap, Probes, Slack, Targets, nearest_join
 from wingweather.plans.incidents import entered_before, valid_incidents
 from wingweather.plans.period import PERIOD_START
 from wingweather.plans.stations import usable_stations
@@ -75,25 +76,41 @@ def banded_links(
     targets = station_targets(
         stations, f"radians(lat) - {band_radians}D AS south", f"radians(lat) + {band_radians}D AS north"
     )
-    links = nearest_join(probes, targets, metric, allowed=Between("level", "south", "north"))
+    links = nearest_join(probes, targets, metric, allowed=Overlap("level", "level", "south", "north"))
     return links.selectExpr(schemas.LINKS.names)
 
 
-def daily_links(reports: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each airport and day with an incident, the nearest station in service on that day."""
-    keys = ["airport_id", "incident_day"]
-    days = valid_incidents(reports).selectExpr("airport_id", "date(raw_incidented_at) incident_day")
-    probes = materialize(join_summary(days.distinct(), site_probes(reports).rows, "airport_id"))
+def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) -> DataFrame:
+    """For each airport and day with an incident, the nearest station in service on that day.
+
+    Searching from every site for every day would multiply the two at a busy airport. So one with
+    more than `few_sites` searches for a block of days at a time. The nearest station that is open
+    on any of them settles those on which it is open, and the rest go on in smaller blocks.
+    """
     # No incident precedes the period, so service before it, or from an unknown day, starts there.
     opened = f"greatest(date(begin_at), DATE '{PERIOD_START.date()}') AS opened"
-    links = nearest_join(
-        Probes(probes.hint("rebalance", *probes.columns), keys, SITE),
-        station_targets(stations, opened, "date(end_at) AS closed"),
-        LINK_DISTANCE,
-        allowed=Between("incident_day", "opened", "closed"),
-    )
-    wanted = probes.select(keys).distinct()
-    return wanted.join(links, keys, "left").select(*keys, "meteostation_id", "distance")
+    targets = station_targets(stations, opened, "date(end_at) AS closed")
+    in_service = Overlap("first_day", "last_day", "opened", "closed")
+
+    sites, block = site_probes(reports).rows, ["airport_id", "block"]
+    days = valid_incidents(reports).selectExpr("airport_id", "date(raw_incidented_at) incident_day")
+    sprawl = sites.groupBy("airport_id").agg(F.expr(f"count(*) > {few_sites} AS sprawls"))
+    pending, settled = join_summary(days.distinct(), sprawl, "airport_id"), []
+    for width in (4096, 512, 64, 8, 1):
+        blocked = pending.selectExpr("*", f"unix_date(incident_day) DIV if(sprawls, {width}, 1) block")
+        spans = blocked.groupBy(block).agg(
+            F.min("incident_day").alias("first_day"), F.max("incident_day").alias("last_day")
+        )
+        probes = Probes(spans.join(sites, "airport_id"), block, SITE)
+        nearest = nearest_join(probes, targets, LINK_DISTANCE, allowed=in_service)
+        tried = materialize(blocked.join(nearest, block, "left"))
+        was_closed = F.expr("(incident_day NOT BETWEEN opened AND closed) IS TRUE")
+        settled.append(tried.where(~was_closed))
+        pending = tried.where(was_closed).select(pending.columns)
+        if pending.isEmpty():
+            break
+    links = reduce(DataFrame.unionByName, settled)
+    return links.select("airport_id", "incident_day", "meteostation_id", "distance")
 
 
 def approximate_links(
@@ -146,7 +163,8 @@ def links_of(data: Dataset) -> DataFrame:
     return nearest_links(data.reports, usable_stations(data.catalog))
 
 
-def _replace_links(links: DataFrame, warehouse: Warehouse) -> DataFrame:
+def replace_links(links: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Start the link table afresh from these links, and return them from it."""
     return warehouse.links.replace(links.withColumn("run_no", F.lit(1))).drop("run_no")
 
 
@@ -160,7 +178,7 @@ def link_nearest_station(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the link table: every airport with its nearest usable station."""
-    return _replace_links(links_of(Dataset(spark, data_dir)), warehouse or Warehouse.scratch(spark))
+    return replace_links(links_of(Dataset(spark, data_dir)), warehouse or Warehouse.scratch(spark))
 
 
 def link_nearest_station_banded(
@@ -169,7 +187,7 @@ def link_nearest_station_banded(
     """Replace the link table: every airport with the nearest station in its band of latitude."""
     data = Dataset(spark, data_dir)
     links = banded_links(data.reports, usable_stations(data.catalog))
-    return _replace_links(links, warehouse or Warehouse.scratch(spark))
+    return replace_links(links, warehouse or Warehouse.scratch(spark))
 
 
 def link_new_airports(

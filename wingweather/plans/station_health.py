@@ -52,22 +52,22 @@ def temperature_disagreement(
         .where("temp_c IS NOT NULL")
         .selectExpr("station AS id", "hour_at", "int(rint(temp_c * 10)) AS tenths")
     )
-    histograms = readings.join(near.members, "id").groupBy("part", "hour_at", "tenths").count()
+    histograms = readings.join(near.members, "id").groupBy("hour_at", "part", "tenths").count()
 
     # A station lies in its own neighbourhood, so its own value is taken out of the counts.
-    hour = "PARTITION BY id, hour_at"
+    hour = "PARTITION BY hour_at, id"
     medians = (
         readings.withColumnRenamed("tenths", "own")
         .join(near.parts, "id")
-        .join(histograms, ["part", "hour_at"])
+        .join(histograms, ["hour_at", "part"])
         .selectExpr(
             "*",
             f"sum(count) OVER ({hour} ORDER BY tenths) - int(own <= tenths) AS at_or_below",
             f"sum(count) OVER ({hour}) - 1 AS neighbours",
         )
         .where("neighbours >= 2 AND 2 * at_or_below >= neighbours")
-        .groupBy("id", "hour_at")
-        .agg(F.expr("min(own) - min(tenths) AS difference"))
+        .groupBy("hour_at", "id")
+        .agg(F.expr("max(own - tenths) AS difference"))
     )
     return medians.groupBy(F.col("id").alias("station")).agg(
         F.count("*").alias("hours_compared"),

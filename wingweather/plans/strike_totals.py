@@ -78,7 +78,7 @@ def top_species(reports: DataFrame, count: int = 3) -> DataFrame:
         .groupBy(keys)
         .agg(F.count("*").alias("report_count"), F.expr(f"array({monthly}) AS monthly"))
     )
-    ranked = top_per_group(species, ["airport_id"], [F.desc("report_count"), "species_id"], count, "rn")
+    ranked = top_per_group(species, ["airport_id"], ["report_count DESC", "species_id"], count, "rn")
     peak_month = "int(array_position(monthly, array_max(monthly))) AS peak_month"
     return ranked.selectExpr("airport_id", "rn", "species_id", "report_count", peak_month)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.operators.components import connected_components
+from wingweather.operators.nearest import Targets
 from wingweather.operators.radius import Neighbourhoods, radius_join
 from wingweather.operators.set_cover import greedy_cover
-from wingweather.plans.links import CANDIDATE, SITE, report_sites, site_probes, station_targets
+from wingweather.plans.links import SITE, report_sites, station_targets
 from wingweather.plans.stations import usable_stations
 from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
@@ -20,10 +21,8 @@ def nearby_stations(
     reports: DataFrame, stations: DataFrame, radius_km: float = NEARBY_KM
 ) -> DataFrame:
     """One row per airport and station within the radius, with their least `distance_km`."""
-    sites, candidates = site_probes(reports).rows, station_targets(stations).rows.distinct()
-    pairs = radius_join(sites, SITE, candidates, CANDIDATE, radius_km)
-    closest = F.min("distance_km").alias("distance_km")
-    return pairs.groupBy("airport_id", "meteostation_id").agg(closest)
+    airports = Targets(report_sites(reports), "airport_id", SITE)
+    return radius_join(airports, station_targets(stations), radius_km)
 
 
 def hotspots(reports: DataFrame, radius_km: float = NEARBY_KM, core_reports: int = 50) -> DataFrame:

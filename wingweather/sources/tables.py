@@ -143,6 +143,11 @@ class MergeTable:
         self.sort_by = sort_by
         self._pending = folder / "_pending"
 
+    def create(self) -> None:
+        """Create the table's folder unless it exists. Its first partitions bring the columns."""
+        if not self.folder.exists():
+            self.replace(no_rows(self.spark, self.schema))
+
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. An absent table is empty."""
         if not self.folder.exists():
@@ -169,6 +174,8 @@ class MergeTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Replace the partitions that `changes` touches by `combine(their rows, changes)`."""
+        if not self.folder.exists():
+            return self.replace(combine(self.read(), changes))
         touched = changes.selectExpr(self.partitioning.expression).distinct().collect()
         if not touched:
             return self.read()
@@ -192,9 +199,9 @@ class MergeTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         column, expression = self.partitioning
-        return conformed(rows, self.schema).withColumn(column, F.expr(expression))
+        labelled = conformed(rows, self.schema).withColumn(column, F.expr(expression))
+        return labelled.sortWithinPartitions(column, *self.sort_by)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        column = self.partitioning.column
-        writer = rows.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.partitionBy(self.partitioning.column).mode("overwrite")
+        return writer.option("partitionOverwriteMode", overwrite_mode)

@@ -81,7 +81,7 @@ def detecting_bursts(
     def store(changed: DataFrame, batch: str) -> None:
         changed = warehouse.strike_slots.append(changed, batch)
         versions = warehouse.strike_slots.read().join(changed, "airport_id", "left_semi")
-        current = top_per_group(versions, ["airport_id", "slot"], [F.desc("event_count")])
+        current = top_per_group(versions, ["airport_id", "slot"], ["event_count DESC"])
         series = sessions_of_slots(current, ["airport_id"], gap)
         bursts = series.withColumnRenamed("event_count", "incident_count").where(
             F.col("incident_count") >= min_incidents
