@@ -98,18 +98,30 @@ REPLIES = [
     (1, *_WINDOW, 500, "[]"),
     (2, *_WINDOW, 200, _RECORDS),
     (3, *_WINDOW, 200, "[]"),
-    *((n, "S1", at("11:50"), at("12:50"), 200, body) for n, body in enumerate("[ {} [1] []".split(), 4)),
+    *(
+        (reply_id, "S1", at("11:50"), at("12:50"), 200, body)
+        for reply_id, body in enumerate(["[", "{}", "[1]", "[]"], 4)
+    ),
     (8, "S1", at("12:20"), at("13:20"), 200, "[]"),
 ]
 
+_AS_NEW = {"index_nr": 1, "lupdate": "2023-01-01"}
+_UNSEEN = {"index_nr": 99}
 EXPORTS = [
-    (1, at("2024-02-01"), export_body({"index_nr": 1, "lupdate": "2023-01-01", "remarks": 'a\n"b"'})),
-    (2, at("2024-01-01"), export_body({"index_nr": 1, "lupdate": "2023-01-01"}, {"index_nr": 3})),
-    (3, at("2024-01-01"), export_body({"index_nr": 99}, {"index_nr": 99, "cost_repairs": "low"}, {})),
+    (1, at("2024-02-01"), export_body({**_AS_NEW, "remarks": 'a\n"b"'})),
+    (2, at("2024-01-01"), export_body(_AS_NEW, {"index_nr": 3})),
+    (3, at("2024-01-01"), export_body(_UNSEEN, {**_UNSEEN, "cost_repairs": "low"}, {})),
     (4, at("2024-01-01"), export_body() + "2,short\n"),
     (5, at("2024-01-01"), None),
 ]
 
+LOADS = [
+    (3, at("01:00"), "a"),
+    (2, at("02:00"), "a"),
+    (1, at("03:00:00.1"), "b"),
+    (4, None, "2020-S1.csv"),
+]
+
 TABLES = {
     "strike_reports": (schemas.REPORTS, REPORTS),
     "station_catalog": (schemas.CATALOG, STATIONS),
@@ -122,10 +134,7 @@ TABLES = {
         schemas.MANIFEST_LINES,
         [(f"{ARCHIVE_URL}2020/{end}",) for end in ("S1.csv", "S1.csv ", "S2.csv", "S9.csv", "")],
     ),
-    "load_log": (
-        schemas.LOAD_LOG,
-        [(3, at("01:00"), "a"), (2, at("02:00"), "a"), (1, at("03:00:00.1"), "b"), (4, None, "2020-S1.csv")],
-    ),
+    "load_log": (schemas.LOAD_LOG, LOADS),
 }
 
 

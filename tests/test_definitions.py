@@ -29,7 +29,7 @@ def folders(data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, started several at a time: on small tables one job cannot fill the cores."""
+    """The selected cases, several at a time: on small tables one job cannot fill the cores."""
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])
         for item in request.session.items

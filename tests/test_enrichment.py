@@ -53,7 +53,8 @@ def test_requests_come_in_time_order_after_the_mark(spark, small_data_dir):
 )
 def test_the_chosen_observation_is_stored_as_json(pick, chosen):
     weather = observations(observation("11:35", tmp="11:35"), observation("12:01", tmp="12:01"))
-    matched, empty = sorted(enrichment.enriched_rows(requests("12:00", "15:00"), weather, pick).collect())
+    enriched = enrichment.enriched_rows(requests("12:00", "15:00"), weather, pick)
+    matched, empty = sorted(enriched.collect())
     record = json.loads(matched.json_data)
     assert record.keys() == {"station", "observed_at", "tmp"} and record["tmp"] == chosen
     assert (empty.observed_at, empty.json_data) == (None, "{}")
@@ -127,7 +128,8 @@ def test_calls_at_the_same_time_are_limited():
     def fetch(_):
         started = time.time()
         time.sleep(0.05)
-        return 200, json.dumps([{"DATE": "2020-01-01T00:00:00", "from": started, "to": time.time()}])
+        record = {"DATE": "2020-01-01T00:00:00", "from": started, "to": time.time()}
+        return 200, json.dumps([record])
 
     schema = "station string, started_at timestamp_ntz, ended_at timestamp_ntz"
     windows = frame(schema, [(str(n), at("11:30"), at("12:30")) for n in range(24)])

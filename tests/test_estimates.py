@@ -69,8 +69,9 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
     stations = defined("decode_observations", data_dir).groupby("station")
     rows = climate.approx_weather_quantiles(spark, data_dir).collect()
     assert len(rows) == stations.ngroups
+    measures = [("temp", "temp_c", (5, 50, 95)), ("wind", "wind_ms", (50, 95))]
     for row in rows:
-        for name, column, percents in ("temp", "temp_c", (5, 50, 95)), ("wind", "wind_ms", (50, 95)):
+        for name, column, percents in measures:
             values = sorted(stations.get_group(row.station)[column].dropna())
             assert row[f"{name}_count"] == len(values)
             for percent in percents:
@@ -81,13 +82,14 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
 
 def test_temperature_cycles_equal_a_direct_least_squares_fit(spark, data_dir):
     readings = defined("decode_observations", data_dir)[["station", "observed_at", "temp_c"]]
-    fitted = {row[0]: row[1:] for row in climate.station_temperature_cycle(spark, data_dir).collect()}
+    fitted = {row[0]: row[1:] for row in bag(climate.station_temperature_cycle(spark, data_dir))}
     expected = {}
     for name, points in readings.dropna().drop_duplicates().groupby("station"):
         turns = 2 * np.pi * (points.observed_at - np.datetime64(0, "D")).dt.total_seconds() / 86400
         waves = [wave(turns / period) for period in (365.25, 1) for wave in (np.cos, np.sin)]
         inputs = np.column_stack([np.ones(len(points)), *waves])
-        weights = np.linalg.lstsq(np.vstack([inputs, np.eye(5)[1:]]), [*points.temp_c, 0, 0, 0, 0])[0]
+        penalised = np.vstack([inputs, np.eye(5)[1:]])
+        weights = np.linalg.lstsq(penalised, [*points.temp_c, 0, 0, 0, 0])[0]
         rmse = np.sqrt(np.mean((inputs @ weights - points.temp_c) ** 2))
         if len(points) >= 48:
             expected[name] = pytest.approx((len(points), *weights, rmse), abs=1e-8)
@@ -98,17 +100,17 @@ def test_weather_regimes_are_compact_and_do_not_depend_on_row_order(spark, data_
     result = climate.weather_regimes(spark, data_dir)
     hours = result.toPandas()
     assert len(hours) == len(defined("station_hours", data_dir).dropna())
-    points = np.column_stack(
-        [hours.temp_c / 10, (hours.temp_c - hours.dew_c) / 3, hours.wind_ms / 2, hours.visibility_m / 5000]
-    )
+    axes = [hours.temp_c, hours.temp_c - hours.dew_c, hours.wind_ms, hours.visibility_m]
+    points = np.column_stack(axes) / [10, 3, 2, 5000]
     assert set(hours.regime) == set(range(6))
     centres = np.array([points[hours.regime == regime].mean(0) for regime in range(6)])
     squares = ((points[:, None] - centres) ** 2).sum(2)
     assert (squares.argmin(1) == hours.regime).mean() >= 0.95
-    assert ((points - centres[hours.regime]) ** 2).sum() <= 0.36 * ((points - points.mean(0)) ** 2).sum()
+    assert ((points - centres[hours.regime]) ** 2).sum() <= 0.36 * len(points) * points.var(0).sum()
 
     observations = Dataset(spark, data_dir).observations
-    assert bag(climate.hourly_regimes(observations.union(observations).repartition(5))) == bag(result)
+    shuffled_twice = observations.union(observations).repartition(5)
+    assert bag(climate.hourly_regimes(shuffled_twice)) == bag(result)
 
 
 @pytest.mark.parametrize("distinct, used", [(2, 2), (6, 6), (7, 6)])
@@ -173,11 +175,11 @@ def test_clock_offsets_are_recovered_where_reports_were_moved_to_local_time(spar
     as_given = verdicts(data.reports)
     assert len(as_given) >= 10 and (as_given.time_base == "utc").mean() >= 0.9
 
-    zones = linked.selectExpr("airport_id", "int(round(air_lon / 15)) AS zone").where("abs(zone) >= 4")
+    zones = linked.selectExpr("airport_id", "int(round(air_lon / 15)) AS zone")
     local_time = "raw_incidented_at + make_dt_interval(0, zone)"
     moved = (
         valid_incidents(data.reports, "sky", "precipitation")
-        .join(zones, "airport_id")
+        .join(zones.where("abs(zone) >= 4"), "airport_id")
         .withColumn("incident_date", F.expr(local_time))
         .withColumn("time_text", F.expr("substr(string(incident_date), 12, 5)"))
     )

@@ -72,7 +72,8 @@ def test_skipped_and_repeated_local_times_take_the_earlier_offset():
 def test_dates_must_be_real_and_exactly_spelled():
     wrong = ["20210229", "2021011", "２０２１０１０１", " 20210101", "", None]
     check(parsing.compact_date("text"), {"20200229": at("2020-02-29"), **dict.fromkeys(wrong)})
-    wrong = ["2020-06-01 12:00:00", "2020-06-31T12:00:00", "2020-06-01T24:00:00", "2020-06-01T12:00"]
+    wrong = ["2020-06-01 12:00:00", "2020-06-31T12:00:00", "2020-06-01T24:00:00"]
+    wrong += ["2020-06-01T12:00"]
     check(parsing.iso_time("text"), {"2020-06-01T12:00:00": at("12:00"), **dict.fromkeys(wrong)})
 
 

@@ -15,8 +15,12 @@ from wingweather.plans.refresh import refresh_from_csv
 from wingweather.sources import archive, csv_files
 from wingweather.sources.dataset import Dataset
 
+# As text, in which NaN equals NaN.
+WHOLE_ROW = "to_json(struct(*))"
+
 # Text made up to trip a CSV reader.
 AWKWARD_TEXTS = [" 007 ", 'a "b", c', "back\\", '\\"', "two\nlines", "cr\r\nlf\r", '"', "é😀", "na"]
+AWKWARD_TEXTS += ['""', '","', " ", "\n", "a\0b", "\ufeff#\u2028", "long " * 20_000]
 
 
 @pytest.fixture(scope="module")
@@ -46,17 +50,18 @@ def test_reports_written_by_another_tool_are_read_back(spark, tmp_path, line_end
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, schemas.REPORTS.names, lineterminator=line_end)
         writer.writeheader()
-        texts = [text for text in AWKWARD_TEXTS if line_end not in text or line_end == "\n"]
-        writer.writerows({"remarks": text, "height": "low"} for text in texts)
+        writer.writerows({"remarks": text, "height": "low"} for text in AWKWARD_TEXTS)
     read = csv_files.read_reports(spark, str(tmp_path))
-    assert bag(read, "remarks", "height") == bag((text, None) for text in texts)
+    expected = [(text.replace(line_end, "\n"), None) for text in AWKWARD_TEXTS]
+    assert bag(read, "remarks", "height") == bag(expected)
 
 
 def test_clean_and_quarantined_reports_add_up_to_the_input(spark, edges, warehouse):
     for _ in range(2):
         incidents.quarantine_incidents(spark, edges, warehouse)
-    both = warehouse.clean_reports.read().unionByName(warehouse.quarantine.read().drop("reject_reason"))
-    assert bag(both, "to_json(struct(*))") == bag(Dataset(spark, edges).reports, "to_json(struct(*))")
+    rejected = warehouse.quarantine.read().drop("reject_reason")
+    both = warehouse.clean_reports.read().unionByName(rejected)
+    assert bag(both, WHOLE_ROW) == bag(Dataset(spark, edges).reports, WHOLE_ROW)
 
 
 def test_manifest_is_plain_text_and_replaces_the_earlier_one(spark, edges, warehouse):
@@ -107,7 +112,7 @@ def test_repeating_a_merge_of_revisions_changes_nothing(spark, edges, warehouse)
 
 def test_deliveries_can_be_merged_in_any_order_and_twice(spark, edges, warehouse):
     deliveries.merge_strike_exports(spark, edges, warehouse)
-    at_once = bag(warehouse.current_reports.read(), "to_json(struct(*))")
+    at_once = bag(warehouse.current_reports.read(), WHOLE_ROW)
     rejected = bag(warehouse.rejected_records.read(), "export_id", "record_no", "reject_reason")
     assert rejected == bag([(3, 3, "missing_report_number"), (4, 1, "wrong_field_count")])
 
@@ -115,13 +120,13 @@ def test_deliveries_can_be_merged_in_any_order_and_twice(spark, edges, warehouse
     warehouse.current_reports.replace(deliveries.newest_exported(data.reports))
     for step, condition in enumerate(["export_id != 2", "export_id >= 2"]):
         deliveries.merge_exports(data.exports.where(condition), warehouse, f"step-{step}")
-    assert bag(warehouse.current_reports.read(), "to_json(struct(*))") == at_once
+    assert bag(warehouse.current_reports.read(), WHOLE_ROW) == at_once
 
 
 def test_redelimited_lines_are_written_together_and_in_order(spark, edges, warehouse):
     lines = archive_formats.redelimit_archive_files(spark, edges, warehouse)
     parts = [path.read_text() for path in Path(warehouse.root.path, "redelimited").glob("part-*")]
-    for name, in lines.select("file_name").distinct().collect():
+    for (name,) in lines.select("file_name").distinct().collect():
         own = lines.where(lines.file_name == name).orderBy("line_no").collect()
         assert any("\n".join(row.line_text for row in own) in part for part in parts)
 

@@ -24,7 +24,12 @@ def plan(capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["link_great_circle", "rank_nearest_stations", "stations_within_radius", "observations_in_window"],
+    [
+        "link_great_circle",
+        "rank_nearest_stations",
+        "stations_within_radius",
+        "observations_in_window",
+    ],
 )
 def test_spatial_and_interval_joins_are_equi_joins_inside_the_jvm(spark, data_dir, plan, name):
     text = plan(all_jobs()[name](spark, data_dir))
@@ -48,7 +53,8 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, pl
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    rows = session.range(0, 400_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id % 999) key", "xxhash64(id) x")
+    numbers = session.range(0, 400_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 2 = 0, 0, id % 999) AS key", "xxhash64(id) AS payload")
     joined = with_group_totals(rows, ["key"], F.count("*"))
     joined.toArrow()
     assert "skew=true" in plan(joined)

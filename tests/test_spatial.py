@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import bag, frame
 from tests.one_by_one import components_of
 from wingweather.functions.distance import GREAT_CIRCLE_KM, LINK_DISTANCE, Position
-from wingweather.operators.nearest import Overlap, Probes, Slack, Targets, nearest_join
-from wingweather.operators.radius import Neighbourhoods, radius_join
+from wingweather.operators.nearest import Overlap, Points, Probes, Slack, nearest_join
+from wingweather.operators.radius import Neighbourhoods, radius_join, without_equals
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,7 +64,7 @@ def as_probes(rows, extra=""):
 
 
 def as_targets(rows, extra=""):
-    return Targets(frame(f"target long, t_lat double, t_lon double{extra}", rows), "target", THERE)
+    return Points(frame(f"target long, t_lat double, t_lon double{extra}", rows), "target", THERE)
 
 
 def found(result):
@@ -85,7 +85,9 @@ def test_nearest_join_is_exact_in_a_deep_grid(metric, distance, count):
 
 def test_nearest_join_skips_targets_whose_range_does_not_overlap():
     pick = random.Random(3)
-    probes = [(*point, day := pick.randrange(130), day + 2) for point in awkward_points(3, 200, 999)]
+    probes = [
+        (*point, day := pick.randrange(130), day + 2) for point in awkward_points(3, 200, 999)
+    ]
     targets = [
         (*point, day := pick.randrange(100), day + pick.randrange(9))
         for point in awkward_points(4, 500, 400)
@@ -126,17 +128,28 @@ def test_radius_join_by_pairing_and_by_searching(few):
     left, right = awkward_points(7, 200, 60), awkward_points(8, 300, 250)
     everything = ranked(left, right, ground_distance, count=len(right))
     expected = {(key, target): km for (key, _, target), km in everything.items() if km <= 25}
-    result = radius_join(Targets(as_probes(left).rows, "key", HERE), as_targets(right), 25, few)
+    result = radius_join(Points(as_probes(left).rows, "key", HERE), as_targets(right), 25, few)
     assert {(key, target): km for key, target, km in result.collect()} == pytest.approx(
         expected, abs=1e-7
     )
 
 
+def test_thinning_a_crowd_keeps_the_least_id_of_every_distinct_reach():
+    points, centres = awkward_points(10, 200, 150), awkward_points(11, 600, 10**4)
+    reach = defaultdict(frozenset)
+    for centre in centres:
+        reach[centre[0]] |= {p[0] for p in points if ground_distance(centre[1:], p[1:]) <= 25}
+    needed = {seen: name for name, seen in sorted(reach.items(), reverse=True) if seen}.values()
+    thinned = without_equals(as_targets(centres), Points(as_probes(points).rows, "key", HERE), 25)
+    kept = {row.target for row in thinned.rows.collect()}
+    assert kept >= set(needed) and len(kept) < 0.7 * len(reach)
+
+
 def test_neighbourhoods_agree_with_all_pairs_but_are_much_smaller():
     points = [(number, *point[1:]) for number, point in enumerate(awkward_points(9, 900, 10**6))]
     pairs = [(a[0], b[0]) for a in points for b in points if ground_distance(a[1:], b[1:]) <= 25]
     rows = frame("id long, lat double, lon double", points)
-    near = Neighbourhoods(rows, "id", HERE, 25, cell_capacity=16)
+    near = Neighbourhoods(Points(rows, "id", HERE), 25, cell_capacity=16)
     assert near.parts.count() < len(pairs) / 3
 
     totals = defaultdict(int)

@@ -100,8 +100,16 @@ def test_warehouse_creates_typed_tables_and_binds_parameters(spark, warehouse):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (file,) = scratch.materialize(rows((1, "a")).coalesce(1)).inputFiles()
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    named = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    assert (named or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file
+
+
+def test_only_results_made_in_a_short_lived_block_are_removed(spark):
+    lasting = scratch.materialize(rows((1, "a")))
+    with scratch.short_lived_results():
+        brief = scratch.materialize(lasting).inputFiles()[0]
+    assert not Folder(spark, brief).exists()
+    assert bag(lasting) == bag([(1, "a")])
 
 
 def test_a_cluster_needs_a_database_that_executors_can_reach(spark, monkeypatch):
@@ -113,7 +121,8 @@ def test_a_cluster_needs_a_database_that_executors_can_reach(spark, monkeypatch)
 def test_database_round_trip(spark):
     database, schema = Database.configured(spark), "id long, time timestamp_ntz, x double, t string"
     database.replace("kept", frame(schema, [(9, None, 0.0, "gone")]))
-    database.replace("kept", frame(schema, [(1, at("2021-03-14 02:30"), float("nan"), "é" * 40_000)]))
+    time, long_text = at("2021-03-14 02:30"), "é" * 40_000
+    database.replace("kept", frame(schema, [(1, time, float("nan"), long_text)]))
     database.append("kept", frame(schema, [(None, None, 1.5, None)]))
-    expected = [(1, at("2021-03-14 02:30"), None, "é" * 40_000), (None, None, 1.5, None)]
+    expected = [(1, time, None, long_text), (None, None, 1.5, None)]
     assert bag(database.read("kept", split_by="id")) == bag(expected)

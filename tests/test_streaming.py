@@ -1,11 +1,21 @@
-"""Each stream gets late and repeated rows, is restarted after every delivery, and replays a batch."""
+"""Each stream gets late and repeated rows, restarts after every delivery, and replays a batch."""
 
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import archive_body, at, bag, export_body, frame, links, observation, observations, report
+from tests.builders import (
+    archive_body,
+    at,
+    bag,
+    export_body,
+    frame,
+    links,
+    observation,
+    observations,
+    report,
+)
 from wingweather import schemas
 from wingweather.streaming import inbox, progress, reports, weather
 
@@ -24,7 +34,8 @@ def deliver(spark, tmp_path, monkeypatch):
         paths = [str(tmp_path / f"inbox{number}") for number in range(len(layouts))]
 
         def catch_up():
-            progress.catch_up(job(*(inbox.parquet_rows(spark, *pair) for pair in zip(paths, layouts))))
+            streams = [inbox.parquet_rows(spark, *pair) for pair in zip(paths, layouts)]
+            progress.catch_up(job(*streams))
 
         for delivery in deliveries:
             for path, layout, rows in zip(paths, layouts, delivery):
@@ -78,17 +89,20 @@ def test_merging(deliver, warehouse):
     assert warehouse.rejected_records.read().count() == 1
 
 
-def test_a_late_report_joins_two_bursts(deliver, warehouse):
+@pytest.mark.parametrize("max_delay, old_bursts", [(None, 1), (timedelta(days=30), 0)])
+def test_a_late_report_joins_two_bursts(deliver, warehouse, max_delay, old_bursts):
+    old = [report(number, incident_date=at("2019-01-01")) for number in (51, 52, 53)]
     times = ["08:00", "08:30", "09:00", "11:00", "11:00", "12:00", "13:01"]
     first = [report(number, time) for number, time in enumerate(times)]
-    elsewhere = [report(number, airport_id=place) for number in (1, 2, 3) for place in ("B", "ZZZZ")]
+    elsewhere = [report(n, airport_id=place) for n in (1, 2, 3) for place in ("B", "ZZZZ")]
     deliver(
-        lambda arriving: reports.detecting_bursts(arriving, warehouse),
+        lambda arriving: reports.detecting_bursts(arriving, warehouse, max_delay=max_delay),
         [schemas.REPORTS],
         [first + elsewhere],
-        [[report(99, "10:00"), first[0]]],
+        [[report(99, "10:00"), first[0], *old]],
     )
     expected = [("AAA", at("08:00"), at("12:00"), 7), ("B", at("12:00"), at("12:00"), 3)]
+    expected += [("AAA", at("2019-01-01 12:00"), at("2019-01-01 12:00"), 3)] * old_bursts
     assert bag(warehouse.strike_bursts.read()) == bag(expected)
 
 
@@ -100,7 +114,8 @@ def test_ingesting(deliver, warehouse):
         [[("c", archive_body("13:00")), ("d", archive_body())]],
     )
     audit = bag(warehouse.load_audit.read(), "src", "status", "row_count")
-    assert audit == bag([("a", "loaded", 2), ("b", "rejected", 0), ("c", "loaded", 1), ("d", "loaded", 0)])
+    expected = [("a", "loaded", 2), ("b", "rejected", 0), ("c", "loaded", 1), ("d", "loaded", 0)]
+    assert audit == bag(expected)
     assert bag(warehouse.observations.read(), "file_name") == bag("aac")
 
 
@@ -134,10 +149,11 @@ def test_summarising_hours(deliver, warehouse, max_delay, old_hours):
 def test_matching_windows(deliver, warehouse, max_delay, old_pairs):
     old_report = report(3, incident_date=at("2019-01-01"))
     deliver(
-        lambda *arriving: weather.matching_windows(*arriving, links(AAA="S1"), warehouse, max_delay),
+        lambda *both: weather.matching_windows(*both, links(AAA="S1"), warehouse, max_delay),
         [schemas.REPORTS, schemas.OBSERVATIONS],
         [[report(1)], [observation("14:30"), observation("2019-01-01 12:00")]],
         [[report(2, "14:00"), old_report], [observation("11:30")] * 2 + [observation("12:31")]],
     )
-    expected = [(1, at("11:30"))] * 2 + [(2, at("14:30"))] + [(3, at("2019-01-01 12:00"))] * old_pairs
+    expected = [(1, at("11:30"))] * 2 + [(2, at("14:30"))]
+    expected += [(3, at("2019-01-01 12:00"))] * old_pairs
     assert bag(warehouse.window_matches.read(), "index_nr", "observed_at") == bag(expected)

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 import pytest
 
 from tests.builders import at, bag, frame
-from wingweather.operators import sequences, temporal
+from wingweather.operators import joins, sequences, temporal
 from wingweather.operators.ranking import number_rows
 from wingweather.operators.temporal import Series
 
@@ -56,14 +56,23 @@ def times_by_key():
     return {key: [time for _, time in rows] for key, rows in groupby(timed, lambda row: row[0])}
 
 
+def test_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("string(id % 1000) AS key", "id")
+    kept = joins.sieved(rows, rows.where("id < 20000"), otherwise=rows)
+    assert kept.where("id < 20000").count() == 20_000
+    assert kept.where("id >= 20000").count() < 0.05 * 180_000
+
+
 def test_interval_join():
-    windows = events().rows.selectExpr("*", "time + INTERVAL 150 MINUTE AS until")
-    result = temporal.interval_join(windows, "key", "time", "until", readings()).drop("until")
+    rows = events().rows.selectExpr("*", "time + INTERVAL 150 MINUTE AS until")
+    result = temporal.interval_join(Series(rows, "key", "time"), "until", readings()).drop("until")
     expected = [e + r for e in EVENTS for r in readings_between(*e[:2], 0 * MINUTE, 150 * MINUTE)]
     assert bag(result) == bag(expected)
 
 
-def test_as_of_join():
+@pytest.mark.parametrize("max_sieve_keys", [0, joins.MAX_SIEVE_KEYS])
+def test_as_of_join(monkeypatch, max_sieve_keys):
+    monkeypatch.setattr(joins, "MAX_SIEVE_KEYS", max_sieve_keys)
     back, ahead, now = 45 * MINUTE, 180 * MINUTE, 0 * MINUTE
     expected = [
         (

@@ -79,7 +79,8 @@ class GreatCircle(Metric):
         north = f"sin((radians({target.lat}) - radians({origin.lat})) / 2)"
         east = f"sin((radians({target.lon}) - radians({origin.lon})) / 2)"
         shortening = f"cos(radians({origin.lat})) * cos(radians({target.lat}))"
-        return self._arc(f"2 * sqrt(greatest(0D, pow({north}, 2) + {shortening} * pow({east}, 2)))")
+        chord = f"2 * sqrt(greatest(0D, pow({north}, 2) + {shortening} * pow({east}, 2)))"
+        return f"if({' + '.join([*origin, *target])} IS NULL, NULL, {self._arc(chord)})"
 
     def axes(self, position: Position) -> Sequence[str]:
         lat, lon = (f"radians({degrees})" for degrees in position)

@@ -40,7 +40,7 @@ def minutes_between(start: str, end: str) -> Column:
 
 def at_clock_time(day: str, hour: str, minute: str = "0") -> Column:
     """The calendar day of `day` at the given hour and minute."""
-    return F.expr(f"CAST(CAST({day} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, {hour}, {minute})")
+    return F.expr(f"CAST(date({day}) AS TIMESTAMP_NTZ) + make_dt_interval(0, {hour}, {minute})")
 
 
 def floor_to_hour(time: str) -> Column:
@@ -57,6 +57,11 @@ def time_slot(time: str, width: timedelta) -> Column:
     return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) DIV {width // timedelta(seconds=1)}")
 
 
+def slot_start(time: str, width: timedelta) -> Column:
+    """When the slot that holds `time` begins."""
+    return F.expr(_ORIGIN) + time_slot(time, width) * F.lit(width)
+
+
 def slots_touched(first: str, last: str, width: timedelta) -> Column:
     """The numbers of all slots that the period from `first` to `last` touches."""
     return F.sequence(time_slot(first, width), time_slot(last, width))

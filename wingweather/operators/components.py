@@ -48,5 +48,5 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, other)")
-    own, other = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in ("id", "other"))
+    own, other = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("id", "other"))
     return ends.groupBy("id").agg(F.expr(f"min(least({own}, {other})).id AS target"))

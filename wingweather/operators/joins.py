@@ -1,18 +1,16 @@
-"""Equi-joins whose key may be hot, or whose result is much larger than their input."""
+"""Helpers for equi-joins that have a hot key, match very few rows, or multiply them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that a join will multiply out to all shuffle partitions.
-
-    Going by their small size in bytes, Spark would give them to one task or two.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+# A Bloom filter gets one 64-bit word for every 8 keys, and lets about 3% of other keys pass.
+_KEYS_PER_WORD = 8
+# So the largest one that is broadcast has four million rows of two numbers.
+MAX_SIEVE_KEYS = 32_000_000
 
 
 def join_summary(
@@ -33,3 +31,29 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     Rows with a null key drop out.
     """
     return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, otherwise: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows that no row of `wanted` equals in its columns.
+
+    `wanted` is counted and packed into a Bloom filter, which is a small table of bit masks. That
+    can be broadcast for far more keys than the keys themselves could. If there are too many even
+    so, the result is `otherwise`. The columns must have the same types on both sides.
+    """
+    key_count = wanted.count()
+    if key_count > MAX_SIEVE_KEYS:
+        return otherwise
+    hashed = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"shiftrightunsigned({hashed}, 24) % {key_count // _KEYS_PER_WORD + 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(4))
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _mask"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_mask) = 0")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that a join will multiply out to all cores (`spark.default.parallelism`).
+
+    Going by their small size in bytes, Spark would give them to one task or two.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -41,8 +41,8 @@ class Probes(NamedTuple):
     position: Position
 
 
-class Targets(NamedTuple):
-    """What is looked for. One `id` may stand at several positions, and several at one."""
+class Points(NamedTuple):
+    """Named positions. One `id` may stand at several positions, and several at one."""
 
     rows: DataFrame
     id: str
@@ -70,7 +70,7 @@ class Slack(NamedTuple):
 
 def nearest_join(
     probes: Probes,
-    targets: Targets,
+    targets: Points,
     metric: Metric,
     *,
     count: int = 1,
@@ -105,7 +105,7 @@ class _Search:
     """The steps of the walk. A frontier has a row per probe and `_cell` that it must look into."""
 
     probes: Probes
-    targets: Targets
+    targets: Points
     metric: Metric
     count: int
     same: Sequence[str]
@@ -133,7 +133,8 @@ class _Search:
 
         Dealt out once, a probe's rows stay in one task for as long as the cells are broadcast.
         """
-        located = self.probes.rows.selectExpr("*", "xxhash64(*) _probe", *_spot(self.probes.position))
+        rows, _, position = self.probes
+        located = rows.selectExpr("*", "xxhash64(*) AS _probe", *_spot(position))
         at_root = located.selectExpr("*", f"{_cell(0)} AS _cell", f"{_UNBOUNDED} AS _at_most")
         return spread(at_root, "_probe")
 
@@ -149,13 +150,13 @@ class _Search:
 
         position, columns = self.probes.position, ["_probe", *self.probes.rows.columns]
         axes = range(len(self.metric.axes(position)))
-        to_box = self.metric.to_box(position, [f"_min{i}" for i in axes], [f"_max{i}" for i in axes])
+        box = [f"_min{index}" for index in axes], [f"_max{index}" for index in axes]
         witnesses = [f"_witness{index}" for index in range(self.count)]
         measured = reached.selectExpr(
             *columns,
             "_child AS _cell",
             "_at_most AS _so_far",
-            f"{to_box} AS _at_least",
+            f"{self.metric.to_box(position, *box)} AS _at_least",
             *(f"{self._to_witness(name)} AS {name}" for name in witnesses),
         ).where("_at_least <= _so_far")
 
@@ -197,7 +198,8 @@ class _Search:
         same at every level, so a cell's witness is also the witness of one of its children.
         """
         rows, target_id, position = self.targets
-        witness = f"xxhash64({position.lat}, {position.lon}), {position.lat} lat, {position.lon} lon"
+        lat, lon = position
+        witness = f"xxhash64({lat}, {lon}), {lat} AS lat, {lon} AS lon"
         summary = [
             f"{end}({axis}) AS _{end}{index}"
             for index, axis in enumerate(self.metric.axes(position))
@@ -229,8 +231,9 @@ class _Search:
 
 def _spot(position: Position) -> list[str]:
     """`_y` and `_x` in the finest grid. It spans 512 degrees; stray values land on its rim."""
+    per_degree = 2 ** _LEVELS[-1] // 512
     return [
-        f"floor((least(greatest({degrees}, -256D), 255D) + 256D) * {2 ** _LEVELS[-1] // 512}) {name}"
+        f"floor((least(greatest({degrees}, -256D), 255D) + 256D) * {per_degree}) AS {name}"
         for degrees, name in zip(position, ("_y", "_x"))
     ]
 

@@ -6,7 +6,7 @@ The grid is three-dimensional, so the poles and the date line need no special ca
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import product
 
@@ -21,10 +21,11 @@ from wingweather.functions.distance import (
     vector_length,
 )
 from wingweather.operators.joins import join_summary, spread
-from wingweather.operators.nearest import Probes, Targets, nearest_join
+from wingweather.operators.nearest import Points, Probes, nearest_join
 from wingweather.sources.scratch import materialize
 
 _AXES = ("_x", "_y", "_z")
+_HERE, _THERE = Position("lat", "lon"), Position("other_lat", "other_lon")
 # Each level cuts a cell into this many parts per axis.
 _SPLIT = 4
 _MAX_DEPTH = 10
@@ -37,28 +38,23 @@ class _Grid:
         self.chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
         self._side = 2 * (self.chord + CHORD_SLACK)
 
-    @staticmethod
-    def locate(rows: DataFrame, position: Position) -> DataFrame:
-        axes = zip(GREAT_CIRCLE_KM.axes(position), _AXES)
-        return rows.selectExpr("*", *(f"{axis} AS {name}" for axis, name in axes))
-
     def cell(self, level: int = 0) -> str:
         """SQL for the name of the cell that holds a located row."""
-        return self._name(level, [f"{axis} / {self._side}D * {_SPLIT**level}" for axis in _AXES])
+        return self._name(level, (f"{axis} / {self._side}D * {_SPLIT**level}" for axis in _AXES))
 
     def cells_in_reach(self) -> Column:
         """One row for each top-level cell that the ball around a located row can touch."""
-        corners = product(*([f"{axis} / {self._side}D {s} 0.5D" for s in "-+"] for axis in _AXES))
-        names = ", ".join(self._name(0, corner) for corner in corners)
+        ends = [[f"{axis} / {self._side}D {sign} 0.5D" for sign in "-+"] for axis in _AXES]
+        names = ", ".join(self._name(0, corner) for corner in product(*ends))
         return F.expr(f"explode(array_distinct(array({names})))")
 
     @staticmethod
-    def _name(level: int, coordinates) -> str:
-        numbers = ", ".join(f"CAST(floor({value}) AS STRING)" for value in coordinates)
+    def _name(level: int, coordinates: Iterable[str]) -> str:
+        numbers = ", ".join(f"string(floor({value}))" for value in coordinates)
         return f"concat_ws('/', '{level}', {numbers})"
 
 
-def radius_join(left: Targets, right: Targets, radius_km: float, few: int = 64) -> DataFrame:
+def radius_join(left: Points, right: Points, radius_km: float, few: int = 64) -> DataFrame:
     """One row per pair of ids whose closest positions are within the radius, with `distance_km`.
 
     Positions are paired directly, unless a left id has more than a `few`. Then each right position
@@ -66,74 +62,85 @@ def radius_join(left: Targets, right: Targets, radius_km: float, few: int = 64)
 
     Use this where the pairs themselves are wanted, and `Neighbourhoods` to aggregate over them.
     """
-    grid, ids = _Grid(radius_km), [left.id, right.id]
-    lefts, rights = (side.rows.select(side.id, *side.position).distinct() for side in (left, right))
-    by_cell = grid.locate(rights, right.position).selectExpr(*rights.columns, f"{grid.cell()} _cell")
-
-    def in_reach(rows: DataFrame, *kept: str) -> DataFrame:
-        return grid.locate(rows, left.position).select(*kept, grid.cells_in_reach().alias("_cell"))
+    grid, ids = _Grid(radius_km), ["id", "other"]
+    lefts = _located(left)
+    rights = _located(right).selectExpr(
+        "id AS other", "lat AS other_lat", "lon AS other_lon", f"{grid.cell()} AS cell"
+    )
 
     def paired(rows: DataFrame) -> DataFrame:
-        distance = GREAT_CIRCLE_KM(left.position, right.position).alias("distance")
-        asking = in_reach(spread(rows, left.id), *rows.columns)
-        return asking.join(by_cell, "_cell").select(*ids, distance)
+        asking = spread(rows, "id").withColumn("cell", grid.cells_in_reach())
+        return asking.join(rights, "cell").withColumn("distance", GREAT_CIRCLE_KM(_HERE, _THERE))
 
     def searched(rows: DataFrame) -> DataFrame:
-        asking = in_reach(rows, left.id).distinct().join(by_cell, "_cell").drop("_cell")
-        probes, targets = Probes(asking, ids, right.position), left._replace(rows=rows)
-        return nearest_join(probes, targets, GREAT_CIRCLE_KM, same=[left.id]).select(*ids, "distance")
+        reach = rows.select("id", grid.cells_in_reach().alias("cell")).distinct()
+        probes = Probes(reach.join(rights, "cell").drop("cell"), ids, _THERE)
+        targets = Points(rows.drop(*_AXES), "id", _HERE)
+        return nearest_join(probes, targets, GREAT_CIRCLE_KM, same=["id"])
 
-    sprawling = lefts.groupBy(left.id).count().where(f"count > {few}")
+    sprawling = lefts.groupBy("id").count().where(f"count > {few}")
     if sprawling.isEmpty():
         pairs = paired(lefts)
     else:
-        compact, others = (lefts.join(sprawling, left.id, how) for how in ("anti", "semi"))
-        pairs = paired(compact).unionByName(searched(materialize(others)))
-    close = pairs.where(F.col("distance") <= radius_km)
-    return close.groupBy(ids).agg(F.min("distance").alias("distance_km"))
+        compact, others = (lefts.join(sprawling, "id", how) for how in ("left_anti", "left_semi"))
+        pairs = paired(compact).unionByName(searched(materialize(others)), allowMissingColumns=True)
+    closest = pairs.where(F.col("distance") <= radius_km).groupBy(ids).agg(F.min("distance"))
+    return closest.toDF(left.id, right.id, "distance_km")
+
+
+def without_equals(centres: Points, points: Points, radius_km: float, crowd: int = 64) -> Points:
+    """Thin out crowds of centres: of those that reach the very same points, keep the least id.
+
+    This spares a later `radius_join` the pairs of a dense cluster. It may miss some equals, and it
+    does nothing unless more than `crowd` centres share a grid cell.
+    """
+    cells = _located(centres).groupBy(F.expr(_Grid(radius_km).cell())).count()
+    if cells.where(f"count > {crowd}").isEmpty():
+        return centres
+    parts = Neighbourhoods(points, radius_km, centres).parts.distinct()
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, part))" for seed in (1, 2))
+    digests = parts.groupBy("id").agg(F.expr(f"array({halves}) AS digest"))
+    kept = digests.groupBy("digest").agg(F.min("id").alias(centres.id))
+    return centres._replace(rows=centres.rows.join(kept, centres.id, "left_semi"))
 
 
 class Neighbourhoods:
-    """For each point, the points within a radius of it (itself included), without listing pairs.
+    """The points within a radius of each centre, without listing pairs.
 
     In a dense cluster nearly all points are neighbours, and their pairs would grow with the
     square of its size. So a neighbourhood is described by disjoint *parts*: whole grid cells that
     lie inside the ball, and single points only along its rim. Values are aggregated once per
     part and shared by all who have that part.
 
-    `parts` has the columns `id` and `part`: what makes up the neighbourhood of `id`.
-    `members` has the same columns: the parts in which `id` lies.
+    By default the centres are the points themselves, and each lies in its own neighbourhood.
+    `parts` has the columns `id` and `part`: what makes up the neighbourhood of a centre.
+    `members` has the same columns: the parts in which a point lies.
     """
 
     def __init__(
         self,
-        points: DataFrame,
-        id_column: str,
-        position: Position,
+        points: Points,
         radius_km: float,
+        centres: Points | None = None,
         cell_capacity: int = 64,
     ):
-        grid = _Grid(radius_km)
-        named = points.select(id_column, *position).toDF("id", "lat", "lon")
-        located = materialize(grid.locate(named, Position("lat", "lon")))
+        grid, located = _Grid(radius_km), materialize(_located(points))
+        origins = located if centres is None else _located(centres)
 
         found = []
-        frontier = located.withColumn("part", grid.cells_in_reach())
+        frontier = origins.withColumn("part", grid.cells_in_reach())
         for level in range(_MAX_DEPTH):
             reached = materialize(_reached_cells(frontier, located, grid, level))
             found.append(reached.where("whole").select("id", "part"))
             on_rim = reached.where("NOT whole")
-            frontier = on_rim.drop("whole", "size")
+            frontier = spread(on_rim.drop("whole", "size"), "id", "part")
             if on_rim.where(f"size > {cell_capacity}").isEmpty():
                 break
 
         single = "concat('point/', id)"
-        others = located.selectExpr(
-            f"{grid.cell(level)} AS part", f"{single} AS single", "lat other_lat", "lon other_lon"
-        )
-        distance = GREAT_CIRCLE_KM(Position("lat", "lon"), Position("other_lat", "other_lon"))
-        singles = frontier.join(others, "part").where(distance <= radius_km)
-        found.append(materialize(singles.selectExpr("id", "single AS part")))
+        others = located.selectExpr(grid.cell(level), single, *_HERE).toDF("part", "one", *_THERE)
+        singles = frontier.join(others, "part").where(GREAT_CIRCLE_KM(_HERE, _THERE) <= radius_km)
+        found.append(materialize(singles.selectExpr("id", "one AS part")))
 
         own_parts = ", ".join([single, *map(grid.cell, range(level + 1))])
         memberships = located.selectExpr("id", f"explode(array({own_parts})) AS part")
@@ -141,7 +148,10 @@ class Neighbourhoods:
         self.members = memberships.join(self.parts, "part", "left_semi")
 
     def aggregate(self, values: DataFrame, function: Callable[[str], Column]) -> DataFrame:
-        """`sum`, `min` or `max` of `value` over each neighbourhood; in and out: `id`, `value`."""
+        """`sum`, `min` or `max` of `value` over each neighbourhood; in and out: `id`, `value`.
+
+        A sum counts an id once for each of its positions.
+        """
         total = function("value").alias("value")
         per_part = self.members.join(values, "id").groupBy("part").agg(total)
         return join_summary(self.parts, per_part, "part").groupBy("id").agg(total)
@@ -159,6 +169,13 @@ class Neighbourhoods:
         return join_summary(parts.unionByName(members), leaders, "part").select("id", "leader")
 
 
+def _located(points: Points) -> DataFrame:
+    """The distinct `id`, `lat` and `lon` of the points, with their place in space."""
+    named = points.rows.select(points.id, *points.position).toDF("id", *_HERE).distinct()
+    axes = zip(GREAT_CIRCLE_KM.axes(_HERE), _AXES)
+    return named.selectExpr("*", *(f"{axis} AS {name}" for axis, name in axes))
+
+
 def _reached_cells(frontier: DataFrame, located: DataFrame, grid: _Grid, level: int) -> DataFrame:
     """The cells of `level` that each ball reaches: their `size`, and if it holds them `whole`."""
     sides = [f"{end}({axis}) AS {end}{axis}" for axis in _AXES for end in ("min", "max")]

@@ -48,12 +48,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
-        .selectExpr(*rows.columns, "spark_partition_id() _range", "monotonically_increasing_id() _id")
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
-    # One row per range, so the window without a partition stays tiny.
+    # One row per shuffle partition, so this is safe to order in one window and to broadcast.
     shifts = (
         ranges.groupBy("_range")
         .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
         .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_id AS _shift")
     )
-    return ranges.join(shifts, "_range").selectExpr(*rows.columns, f"_id + _shift AS {name}")
+    shifted = ranges.join(F.broadcast(shifts), "_range")
+    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")

@@ -3,6 +3,9 @@
 Joining on the key alone would pair each event with that key's whole history, and put a hot key
 into one task. Every operator here works on (key, time slot) instead. Those that give one answer
 per event make no pairs at all: they sort events in among the readings and carry values along.
+Readings that no event can reach are dropped before the first shuffle.
+
+The events are read several times, so pass them stored if they are costly to compute.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import DAY, HOUR, shifted, slots_touched, time_slot
-from wingweather.operators.joins import join_summary
+from wingweather.operators.joins import join_summary, sieved
 from wingweather.operators.ranking import nulls_last, top_per_group
 from wingweather.sources.scratch import materialize
 
@@ -31,16 +34,19 @@ class Series(NamedTuple):
     time: str
 
 
-def interval_join(windows: DataFrame, key: str, start: str, end: str, readings: Series) -> DataFrame:
-    """Pair each window with all readings of its key from `start` to `end`, both included.
+def interval_join(windows: Series, end: str, readings: Series) -> DataFrame:
+    """Pair each window with all readings of its key from its time to `end`, both included.
 
     Either side, or both, may be a stream.
     """
-    left = windows.withColumn("_slot", F.explode(slots_touched(start, end, HOUR)))
-    right = readings.rows.withColumn("_reading_slot", time_slot(readings.time, HOUR))
-    same_slot = f"{key} = {readings.key} AND _slot = _reading_slot"
-    inside = f"{readings.time} >= {start} AND {readings.time} <= {end}"
-    return left.join(right, F.expr(f"{same_slot} AND {inside}")).drop("_slot", "_reading_slot")
+    left = windows.rows.withColumn("_hour", F.explode(slots_touched(windows.time, end, HOUR)))
+    right = readings.rows.withColumn("_slot", time_slot(readings.time, HOUR))
+    if not (left.isStreaming or right.isStreaming):
+        wanted = left.selectExpr(f"{windows.key} AS {readings.key}", "_hour AS _slot")
+        right = sieved(right, wanted, otherwise=right)
+    same_slot = f"{windows.key} = {readings.key} AND _hour = _slot"
+    inside = f"{readings.time} >= {windows.time} AND {readings.time} <= {end}"
+    return left.join(right, F.expr(f"{same_slot} AND {inside}")).drop("_hour", "_slot")
 
 
 def as_of_join(
@@ -54,7 +60,7 @@ def as_of_join(
     columns in order with nulls last.
     """
     moments = _moments(events)
-    nearby = _one_per_time(_readings_near(moments, readings, back, ahead), readings)
+    nearby = _one_per_time(_readings_near(events, readings, back, ahead), readings)
     days_served = slots_touched(shifted("_time", -ahead), shifted("_time", back), DAY)
     timeline = nearby.withColumn("_day", F.explode(days_served)).unionByName(
         moments.withColumn("_day", time_slot("_time", DAY)), allowMissingColumns=True
@@ -90,10 +96,11 @@ def last_known_join(events: Series, readings: Series) -> DataFrame:
     recent = as_of_join(Series(moments, "key", "time"), Series(times, "key", "found"), back=DAY)
 
     closings = times.groupBy("key", time_slot("found", DAY).alias("day"))
+    earlier_days = _running("key", "day, found IS NOT NULL")
     openings = (
         closings.agg(F.max("found").alias("found"))
         .unionByName(moments.select("key", "day").distinct(), allowMissingColumns=True)
-        .selectExpr("*", f"max(found) OVER ({_running('key', 'day, found IS NOT NULL')}) AS carried")
+        .selectExpr("*", f"max(found) OVER ({earlier_days}) AS carried")
         .where("found IS NULL")
     )
     located = materialize(
@@ -119,7 +126,7 @@ def trailing_summary(
     """
     moments = _moments(events)
     per_time = (
-        _readings_near(moments, readings, span, _NOW)
+        _readings_near(events, readings, span, _NOW)
         .groupBy("_key", "_time")
         .agg(
             F.expr("max(1L) AS time_count"),
@@ -167,13 +174,14 @@ def _moments(events: Series) -> DataFrame:
 
 
 def _readings_near(
-    moments: DataFrame, readings: Series, back: timedelta, ahead: timedelta
+    events: Series, readings: Series, back: timedelta, ahead: timedelta
 ) -> DataFrame:
-    """The readings in the hours that some event can reach, usually a small share of all."""
+    """At least the readings in the hours that some event can reach, usually a small share."""
     hours = slots_touched(shifted("_time", -back), shifted("_time", ahead), HOUR)
-    wanted = moments.select("_key", F.explode(hours).alias("_hour"))
+    wanted = _keyed(events).select("_key", F.explode(hours).alias("_hour"))
     slotted = _keyed(readings).withColumn("_hour", time_slot("_time", HOUR))
-    return slotted.join(wanted, ["_key", "_hour"], "left_semi")
+    exactly = join_summary(slotted, wanted.distinct(), wanted.columns, "left_semi")
+    return sieved(slotted, wanted, otherwise=exactly)
 
 
 def _one_per_time(keyed: DataFrame, readings: Series) -> DataFrame:

@@ -15,7 +15,12 @@ from wingweather.sources.scratch import materialize
 from wingweather.sources.tables import Table
 from wingweather.sources.warehouse import Warehouse
 
-_TYPES = {kind.simpleString(): kind for kind in (schemas.LONG, schemas.DOUBLE, schemas.TIME, schemas.TEXT)}
+_TYPES = {
+    "bigint": schemas.LONG,
+    "double": schemas.DOUBLE,
+    "timestamp_ntz": schemas.TIME,
+    "string": schemas.TEXT,
+}
 
 
 def column_types(files: DataFrame) -> DataFrame:
@@ -23,8 +28,9 @@ def column_types(files: DataFrame) -> DataFrame:
 
     STATION is always text, as a number would lose its leading zeros.
     """
-    first_places = "transform(header, (name, i) -> if(array_position(header, name) > i, name, NULL))"
-    named = archive.accepted_files(files).selectExpr("file_name", "body", f"{first_places} AS names")
+    # A name that a header repeats counts at its first place only.
+    names = "transform(header, (name, i) -> if(array_position(header, name) > i, name, NULL))"
+    named = archive.accepted_files(files).selectExpr("file_name", "body", f"{names} AS names")
     cells = (
         archive.file_lines(named)
         .selectExpr("line_no", "inline(arrays_zip(names, fields)) AS (column_name, text)")

@@ -28,14 +28,17 @@ def on_whole_hours(observations: DataFrame, carry_hours: int = 3) -> DataFrame:
     The window over a station sees one row per hour, so the calendar bounds it.
     """
     closest = ["abs(observed_at - hour_at)", *nulls_last(observations.columns)]
-    rounded = observations.where(HAS_STATION_AND_TIME).withColumn("hour_at", round_to_hour("observed_at"))
-    pause = "bigint(lead(hour_at) OVER (PARTITION BY station ORDER BY hour_at) - hour_at) DIV 3600 - 1"
+    next_hour = "lead(hour_at) OVER (PARTITION BY station ORDER BY hour_at)"
     return (
-        top_per_group(rounded, ["station", "hour_at"], closest)
-        .withColumn("pause", F.expr(pause))
-        .withColumn("step", F.expr(f"explode(sequence(0, int(least(ifnull(pause, 0), {carry_hours}))))"))
+        observations.where(HAS_STATION_AND_TIME)
+        .withColumn("hour_at", round_to_hour("observed_at"))
+        .transform(top_per_group, ["station", "hour_at"], closest)
+        .selectExpr("*", f"ifnull(bigint({next_hour} - hour_at) DIV 3600 - 1, 0) AS pause")
+        .selectExpr("*", f"explode(sequence(0, int(least(pause, {carry_hours})))) AS step")
         .selectExpr(
-            *observations.columns, "hour_at + make_dt_interval(0, step) hour_at", "step > 0 carried"
+            *observations.columns,
+            "hour_at + make_dt_interval(0, step) AS hour_at",
+            "step > 0 AS carried",
         )
     )
 
@@ -51,13 +54,14 @@ def daily_summaries(observations: DataFrame) -> DataFrame:
         "max(wind_ms) AS max_wind_ms",
         "min(visibility_m) AS min_visibility_m",
     ]
-    days = decoded(observations).distinct().groupBy("station", F.expr("date(observed_at) observed_day"))
-    return days.agg(*map(F.expr, summary))
+    day = F.expr("date(observed_at) AS observed_day")
+    return decoded(observations).distinct().groupBy("station", day).agg(*map(F.expr, summary))
 
 
 def usual_ranges(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quantiles of temperature and wind per station, each within `1 / accuracy` of its rank."""
-    sketches = decoded(observations).groupBy("station").agg(
+    stations = decoded(observations).groupBy("station")
+    sketches = stations.agg(
         F.count("temp_c").alias("temp_count"),
         F.count("wind_ms").alias("wind_count"),
         F.percentile_approx("temp_c", [0.05, 0.5, 0.95], accuracy).alias("temp"),
@@ -92,18 +96,18 @@ def temperature_cycles(observations: DataFrame, min_points: int = 48) -> DataFra
 
     A small penalty on the waves keeps them sensible for a station that reported only briefly.
     """
-    readings = decoded(observations).where("temp_c IS NOT NULL")
-    points = readings.select("station", "observed_at", "temp_c").distinct()
+    readings = decoded(observations).select("station", "observed_at", "temp_c")
+    points = with_cycle_terms(readings.where("temp_c IS NOT NULL").distinct(), "observed_at")
     waves = ["year_cos", "year_sin", "day_cos", "day_sin"]
-    fits = ridge_per_group(with_cycle_terms(points, "observed_at"), ["station"], waves, "temp_c", 1.0)
+    fits = ridge_per_group(points, ["station"], waves, "temp_c", penalty=1.0)
     renamed = fits.withColumnsRenamed({"intercept": "base_c", "rmse": "rmse_c"})
     return renamed.where(F.col("point_count") >= min_points)
 
 
 def hourly_regimes(observations: DataFrame, count: int = 6) -> DataFrame:
     """The fully measured station hours, each with its `regime`: one of `count` kinds of weather."""
-    measures = ["temp_c", "dew_c", "wind_ms", "visibility_m"]
-    hours = materialize(station_hours(observations).select("station", "hour_at", *measures).dropna())
+    columns = ["station", "hour_at", "temp_c", "dew_c", "wind_ms", "visibility_m"]
+    hours = materialize(station_hours(observations).select(columns).dropna())
     centres = fit_centres(hours, _REGIME_AXES, count)
     return hours.withColumn("regime", nearest_centre(_REGIME_AXES, centres))
 

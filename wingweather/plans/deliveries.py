@@ -13,7 +13,7 @@ from wingweather.sources.scratch import materialize
 from wingweather.sources.tables import conformed
 from wingweather.sources.warehouse import Warehouse
 
-# The columns by which a version is shown, and by which equally new rows of a full export are ranked.
+# The columns that show a version, and that rank equally new rows of a full export.
 SUMMARY = "incident_date time_text airport_id indicated_damage damage_level cost_repairs".split()
 
 _NEWNESS = ["lupdate", "delivered_at", "export_id", "record_no"]
@@ -22,7 +22,8 @@ _NEWNESS = ["lupdate", "delivered_at", "export_id", "record_no"]
 def newest_exported(reports: DataFrame) -> DataFrame:
     """One row per report number of a full export: the one last updated."""
     # The hash settles what is still tied, so that every run keeps the same row.
-    order = ["lupdate DESC", *nulls_last([*SUMMARY, "remarks"]), f"xxhash64({', '.join(reports.columns)})"]
+    whole_row = f"xxhash64({', '.join(reports.columns)})"
+    order = ["lupdate DESC", *nulls_last([*SUMMARY, "remarks"]), whole_row]
     return top_per_group(reports, ["index_nr"], order).withColumn("in_full_export", F.lit(True))
 
 
@@ -46,7 +47,7 @@ def accept_records(exports: DataFrame, warehouse: Warehouse, batch: str) -> Data
 
 
 def merge_exports(exports: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Merge delivered files into the current reports and return the table. Repeating is harmless."""
+    """Merge delivered files into the current reports and return those. Repeating is harmless."""
     delivered = newest_versions(accept_records(exports, warehouse, batch))
     return warehouse.current_reports.merge(delivered, with_deliveries)
 

@@ -17,6 +17,11 @@ from wingweather.sources.scratch import materialize
 # What filers write when they do not know the aircraft or the flight.
 _UNKNOWN = "'', 'NA', 'N/A', 'NULL', 'UNK'"
 
+# The two ways to identify what was struck, in one shape. No real operator is empty.
+_AIRCRAFT = f"if(reg NOT IN ({_UNKNOWN}), struct('' AS operator, reg AS code), NULL)"
+_FLIGHT_IS_KNOWN = f"opid NOT IN ({_UNKNOWN}) AND flt NOT IN ({_UNKNOWN})"
+_FLIGHT = f"if({_FLIGHT_IS_KNOWN}, struct(opid AS operator, flt AS code), NULL)"
+
 
 def duplicate_groups(reports: DataFrame, tolerance: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Group report numbers that are connected through matching reports.
@@ -27,13 +32,9 @@ def duplicate_groups(reports: DataFrame, tolerance: timedelta = timedelta(minute
     two are ever compared.
     """
     incidents = valid_incidents(reports, "reg", "opid", "flt")
-    identities = f"""explode(array_compact(array(
-        if(reg NOT IN ({_UNKNOWN}), struct('' AS operator, reg AS code), NULL),
-        if(opid NOT IN ({_UNKNOWN}) AND flt NOT IN ({_UNKNOWN}), struct(opid operator, flt code), NULL)
-    )))"""
     sightings = (
         incidents.where("airport_id IS NOT NULL")
-        .withColumn("identity", F.expr(identities))
+        .withColumn("identity", F.expr(f"explode(array_compact(array({_AIRCRAFT}, {_FLIGHT})))"))
         .select("index_nr", "airport_id", "identity.*", "raw_incidented_at")
     )
     keys = ["airport_id", "operator", "code"]

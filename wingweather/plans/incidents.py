@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zoneinfo
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,10 +76,11 @@ def with_utc_time(incidents: DataFrame, state_zones: DataFrame) -> DataFrame:
 
 
 def _zone_names(spark: SparkSession) -> list[str]:
-    """The IANA names that Spark can convert; any other name would stop the job."""
-    in_java = spark._jvm.java.time.ZoneId.getAvailableZoneIds()
-    convertible = set(spark._jvm.java.lang.String.join(" ", in_java).split())
-    return sorted(convertible & zoneinfo.available_timezones())
+    """The IANA names that Spark can convert; an unknown name would stop the job."""
+    java = spark._jvm.java
+    in_java = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    # Java adds some names of its own, and knows three of IANA's only as short forms.
+    return [name for name in in_java if not name.startswith("SystemV/")] + ["EST", "HST", "MST"]
 
 
 def stage_incidents(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wingweather import schemas
 from wingweather.functions.distance import GREAT_CIRCLE_KM, LINK_DISTANCE, Metric, Position
 from wingweather.operators.joins import join_summary, with_group_totals
-from wingweather.operators.nearest import Overlap, Probes, Slack, Targets, nearest_join
+from wingweather.operators.nearest import Overlap, Points, Probes, Slack, nearest_join
 from wingweather.plans.incidents import entered_before, valid_incidents
 from wingweather.plans.period import PERIOD_START
 from wingweather.plans.stations import usable_stations
@@ -30,6 +30,9 @@ CANDIDATE = Position("station_lat", "station_lon")
 # Half the height of the latitude band of the banded rule.
 BAND_RADIANS = 0.02
 
+# A link distance of 12 is about ten degrees.
+REMOTE_SLACK = Slack(factor=1.5, exact_within=12.0)
+
 
 def report_sites(reports: DataFrame) -> DataFrame:
     """One row per site, with its `report_count`."""
@@ -45,12 +48,12 @@ def site_probes(reports: DataFrame) -> Probes:
     return Probes(report_sites(reports).drop("report_count"), ["airport_id"], SITE)
 
 
-def station_targets(stations: DataFrame, *extra: str) -> Targets:
+def station_targets(stations: DataFrame, *extra: str) -> Points:
     """The usable stations that have an id, with the `extra` expressions as further columns."""
     rows = stations.where("meteostation_id IS NOT NULL").selectExpr(
         "meteostation_id", "lat AS station_lat", "lon AS station_lon", *extra
     )
-    return Targets(rows, "meteostation_id", CANDIDATE)
+    return Points(rows, "meteostation_id", CANDIDATE)
 
 
 def nearest_links(
@@ -74,10 +77,12 @@ def banded_links(
     sites = site_probes(reports)
     probes = sites._replace(rows=sites.rows.selectExpr("*", "radians(air_lat) AS level"))
     targets = station_targets(
-        stations, f"radians(lat) - {band_radians}D AS south", f"radians(lat) + {band_radians}D AS north"
+        stations,
+        f"radians(lat) - {band_radians}D AS south",
+        f"radians(lat) + {band_radians}D AS north",
     )
-    links = nearest_join(probes, targets, metric, allowed=Overlap("level", "level", "south", "north"))
-    return links.selectExpr(schemas.LINKS.names)
+    in_band = Overlap("level", "level", "south", "north")
+    return nearest_join(probes, targets, metric, allowed=in_band).selectExpr(schemas.LINKS.names)
 
 
 def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) -> DataFrame:
@@ -97,7 +102,8 @@ def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) ->
     sprawl = sites.groupBy("airport_id").agg(F.expr(f"count(*) > {few_sites} AS sprawls"))
     pending, settled = join_summary(days.distinct(), sprawl, "airport_id"), []
     for width in (4096, 512, 64, 8, 1):
-        blocked = pending.selectExpr("*", f"unix_date(incident_day) DIV if(sprawls, {width}, 1) block")
+        number = F.expr(f"unix_date(incident_day) DIV if(sprawls, {width}, 1)")
+        blocked = pending.withColumn("block", number)
         spans = blocked.groupBy(block).agg(
             F.min("incident_day").alias("first_day"), F.max("incident_day").alias("last_day")
         )
@@ -116,7 +122,7 @@ def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) ->
 def approximate_links(
     reports: DataFrame,
     stations: DataFrame,
-    slack: Slack = Slack(factor=1.5, exact_within=2.0),
+    slack: Slack = REMOTE_SLACK,
     exact_share: float = 0.9,
 ) -> DataFrame:
     """Links that are at most `slack.factor` too long, and exact for `exact_share` of the airports.
@@ -145,7 +151,7 @@ def missing_links(reports: DataFrame, stations: DataFrame, stored: DataFrame) ->
 
 def extend_links(reports: DataFrame, stations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append links for new airports and return the table. Stored links never change."""
-    return warehouse.links.append(missing_links(reports, stations, warehouse.links.read()))
+    return warehouse.links.insert(missing_links(reports, stations, warehouse.links.read()))
 
 
 def with_station(rows: DataFrame, links: DataFrame, how: str = "inner") -> DataFrame:
@@ -248,7 +254,7 @@ def link_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             "meteostation_id AS plain_station",
             "banded_station",
             "sphere_station",
-            "meteostation_id <=> banded_station AND meteostation_id <=> sphere_station AS all_agree",
+            "meteostation_id <=> banded_station AND meteostation_id = sphere_station AS all_agree",
             f"{GREAT_CIRCLE_KM.between(SITE, CANDIDATE)} AS plain_km",
             "sphere_km",
             "report_count",
@@ -267,3 +273,17 @@ def approx_link_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     links = approximate_links(data.reports, usable_stations(data.catalog))
     return links.select("airport_id", "meteostation_id", "distance")
+
+
+def remote_airports(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, beyond_km: float = 50.0
+) -> DataFrame:
+    """The airports whose stored link is too long on the ground for its weather to be trusted."""
+    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    extend_links(data.reports, usable_stations(data.catalog), warehouse)
+    length = GREAT_CIRCLE_KM.between(SITE, CANDIDATE)
+    return warehouse.sql(
+        f"SELECT airport_id, meteostation_id, {length} AS distance_km "
+        f"FROM {{links}} WHERE {length} > :beyond_km",
+        beyond_km=beyond_km,
+    )

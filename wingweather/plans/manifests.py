@@ -28,7 +28,7 @@ def write_manifest(
 
 
 def needed_files(requests: DataFrame, files: DataFrame, audit: DataFrame) -> DataFrame:
-    """The files that the windows of the requests fall into, and whether they exist or are loaded."""
+    """The files that the requests' windows fall into, and whether they exist or are loaded."""
     years = F.expr("explode(sequence(year(started_at), year(ended_at))) AS file_year")
     needed = (
         requests.select("meteostation_id", years)

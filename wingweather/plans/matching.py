@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import minutes_between, seconds_between
+from wingweather.operators.joins import join_summary, sieved
 from wingweather.operators.ranking import top_per_group
 from wingweather.operators.temporal import (
     Series,
@@ -31,8 +32,7 @@ _WEATHER = ["report_type", "wnd", "vis", "tmp"]
 
 def with_earliest_observation(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Add the struct `observation`: the first in the request's window, which enrichment stores."""
-    from_start = Series(requests, "meteostation_id", "started_at")
-    matched = as_of_join(from_start, by_station(observations), ahead=2 * HALF_WINDOW)
+    matched = as_of_join(_at_start(requests), by_station(observations), ahead=2 * HALF_WINDOW)
     return matched.selectExpr(*requests.columns, "after AS observation")
 
 
@@ -41,16 +41,15 @@ def with_nearest_observation(requests: DataFrame, observations: DataFrame) -> Da
     matched = as_of_join(
         _at_incident(requests), by_station(observations), back=HALF_WINDOW, ahead=HALF_WINDOW
     )
-    later_is_closer = "after.observed_at - raw_incidented_at < raw_incidented_at - before.observed_at"
+    wait, age = "after.observed_at - raw_incidented_at", "raw_incidented_at - before.observed_at"
     return matched.selectExpr(
-        *requests.columns, f"if(before IS NULL OR {later_is_closer}, after, before) AS observation"
+        *requests.columns, f"if(before IS NULL OR {wait} < {age}, after, before) AS observation"
     )
 
 
 def window_pairs(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Every pair of a request and an observation in its window. Either side may be a stream."""
-    window = "meteostation_id", "started_at", "ended_at"
-    return interval_join(requests, *window, by_station(observations))
+    return interval_join(_at_start(requests), "ended_at", by_station(observations))
 
 
 def with_fallback_observation(
@@ -65,7 +64,7 @@ def with_fallback_observation(
     tries = materialize(with_window(incidents.select(moment).distinct()).join(ranked, "airport_id"))
     answered = with_earliest_observation(tries, observations).where("observation IS NOT NULL")
     linked = incidents.join(ranked, "airport_id", "left_semi")
-    return linked.join(top_per_group(answered, moment, ["rn"]).hint("rebalance"), moment, "left")
+    return join_summary(linked, top_per_group(answered, moment, ["rn"]), moment, "left")
 
 
 def with_interpolated_temperature(
@@ -107,13 +106,18 @@ def with_preceding_weather(
     return trailing_summary(_at_incident(requests), readings, span, extremes)
 
 
-def stamped_at_incident(incidents: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
+def stamped_at_incident(
+    incidents: DataFrame, links: DataFrame, observations: DataFrame
+) -> DataFrame:
     """Left join to the observations of the airport's station stamped exactly `incidented_at`."""
     linked = materialize(with_station(incidents, links, "left"))
     same_moment = F.expr("meteostation_id = station AND incidented_at = observed_at")
-    # A left join cannot broadcast its left side, but a semi join can, and it leaves few rows.
-    wanted = linked.select("meteostation_id", "incidented_at").distinct()
-    return linked.join(observations.join(wanted, same_moment, "left_semi"), same_moment, "left")
+    wanted = linked.selectExpr("meteostation_id AS station", "incidented_at AS observed_at")
+    return linked.join(sieved(observations, wanted, otherwise=observations), same_moment, "left")
+
+
+def _at_start(requests: DataFrame) -> Series:
+    return Series(requests, "meteostation_id", "started_at")
 
 
 def _at_incident(requests: DataFrame) -> Series:

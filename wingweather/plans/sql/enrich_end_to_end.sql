@@ -1,9 +1,5 @@
--- Merging into an empty object drops the members that are null.
--- uses: plan_requests, earliest_observations
-SELECT r.*, chosen.observed_at, chosen.report_type, chosen.tmp,
-       json_merge_patch('{}', coalesce(
-           to_json(struct_update(chosen, observed_at := strftime(chosen.observed_at, '%Y-%m-%dT%H:%M:%S.%f'))),
-           '{}'
-       ))::VARCHAR AS json_data
+-- uses: plan_requests, earliest_observations, recorded_observations
+SELECT r.*, o.observed_at, o.report_type, o.tmp, coalesce(o.json_data, '{}') AS json_data
 FROM plan_requests r
 LEFT JOIN earliest_observations USING (meteostation_id, raw_incidented_at)
+LEFT JOIN recorded_observations o ON o.station = chosen.station AND o.observed_at = chosen.observed_at

@@ -1,4 +1,4 @@
-"""Whether a station can be trusted: when it fell silent, moved, or disagreed with its neighbours."""
+"""Whether a station can be trusted: when it fell silent, moved, or differed from others."""
 
 from __future__ import annotations
 
@@ -7,16 +7,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wingweather.functions.distance import GREAT_CIRCLE_KM, Position
 from wingweather.functions.times import seconds_between
+from wingweather.operators.joins import join_summary
+from wingweather.operators.nearest import Points
 from wingweather.operators.radius import Neighbourhoods
+from wingweather.operators.ranking import top_per_group
 from wingweather.operators.sequences import pauses, value_runs
 from wingweather.plans.observations import HAS_STATION_AND_TIME, station_hours
-from wingweather.plans.stations import HAS_REAL_POSITION, STATION_POSITION, usable_stations
+from wingweather.plans.stations import (
+    HAS_REAL_POSITION,
+    STATION_POSITION,
+    located_stations,
+    usable_stations,
+)
 from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
 
+_RECORDED = Position("latitude", "longitude")
 
-def reporting_gaps(observations: DataFrame, longer_than: timedelta = timedelta(hours=3)) -> DataFrame:
+
+def reporting_gaps(
+    observations: DataFrame, longer_than: timedelta = timedelta(hours=3)
+) -> DataFrame:
+    """One row per long pause between two consecutive records of a station."""
     gaps = pauses(observations.where(HAS_STATION_AND_TIME), ["station"], "observed_at", longer_than)
     return gaps.withColumn("gap_seconds", seconds_between("last_before", "first_after"))
 
@@ -24,7 +38,7 @@ def reporting_gaps(observations: DataFrame, longer_than: timedelta = timedelta(h
 def position_history(observations: DataFrame) -> DataFrame:
     """One row per stay of a station at one position; a return to an earlier one is a new stay."""
     positions = (
-        observations.dropna(subset=["station", "observed_at", "latitude", "longitude"])
+        observations.dropna(subset=["station", "observed_at", *_RECORDED])
         .groupBy("station", "observed_at")
         .agg(F.expr("min(struct(latitude, longitude)) AS position"))
     )
@@ -32,6 +46,25 @@ def position_history(observations: DataFrame) -> DataFrame:
     return stays.select("station", "valid_from", "valid_to", "position.*", "time_count")
 
 
+def catalog_mismatches(
+    catalog: DataFrame, observations: DataFrame, tolerance_km: float = 1.0
+) -> DataFrame:
+    """Reporting stations that the catalogue does not locate, or not where they last stood.
+
+    `distance_km` is to the closest of the station's catalogue positions, and null without one.
+    """
+    placed = observations.dropna(subset=["station", "observed_at", *_RECORDED])
+    latest = top_per_group(placed, ["station"], ["observed_at DESC", *_RECORDED])
+    listed = located_stations(catalog).selectExpr("meteostation_id AS station", *STATION_POSITION)
+    return (
+        join_summary(listed, latest, "station", "right")
+        .groupBy("station", "observed_at", *_RECORDED)
+        .agg(F.min(GREAT_CIRCLE_KM(_RECORDED, STATION_POSITION)).alias("distance_km"))
+        .where(f"distance_km IS NULL OR distance_km > {tolerance_km}D")
+        .selectExpr("*", "if(distance_km IS NULL, 'unlocated', 'elsewhere') AS finding")
+    )
+
+
 def temperature_disagreement(
     stations: DataFrame, observations: DataFrame, radius_km: float = 25.0, tolerance_c: float = 5.0
 ) -> DataFrame:
@@ -46,7 +79,7 @@ def temperature_disagreement(
         .agg(F.expr("min(struct(lat, lon)) AS position"))
         .select("meteostation_id", "position.*")
     )
-    near = Neighbourhoods(positions, "meteostation_id", STATION_POSITION, radius_km)
+    near = Neighbourhoods(Points(positions, "meteostation_id", STATION_POSITION), radius_km)
     readings = materialize(
         station_hours(observations)
         .where("temp_c IS NOT NULL")
@@ -86,6 +119,12 @@ def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_history(Dataset(spark, data_dir).observations)
 
 
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose own records contradict the catalogue, by which all links are made."""
+    data = Dataset(spark, data_dir)
+    return catalog_mismatches(data.catalog, data.observations)
+
+
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's temperatures lie from those of the stations within 25 km."""
     data = Dataset(spark, data_dir)

@@ -13,6 +13,7 @@ from wingweather.functions.names import station_id
 from wingweather.functions.parsing import compact_date
 from wingweather.functions.times import timestamp
 from wingweather.operators.components import connected_components
+from wingweather.operators.nearest import Points
 from wingweather.operators.radius import Neighbourhoods
 from wingweather.plans.period import PERIOD_START
 from wingweather.sources.dataset import Dataset
@@ -30,7 +31,8 @@ def located_stations(catalog: DataFrame) -> DataFrame:
         "begin_at": compact_date("begin_date"),
         "end_at": compact_date("end_date"),
     }
-    return catalog.dropna(subset=["lat", "lon"]).withColumns(derived).selectExpr(schemas.STATIONS.names)
+    located = catalog.dropna(subset=["lat", "lon"])
+    return located.withColumns(derived).selectExpr(schemas.STATIONS.names)
 
 
 def usable_stations(catalog: DataFrame, open_on: datetime = PERIOD_START) -> DataFrame:
@@ -40,13 +42,9 @@ def usable_stations(catalog: DataFrame, open_on: datetime = PERIOD_START) -> Dat
 
 def colocated_groups(catalog: DataFrame, radius_km: float = 3.0) -> DataFrame:
     """Group stations, open or closed, that are connected by steps of at most `radius_km`."""
-    positions = (
-        located_stations(catalog)
-        .where(f"meteostation_id IS NOT NULL AND {HAS_REAL_POSITION}")
-        .select("meteostation_id", *STATION_POSITION)
-    )
-    adjacent = Neighbourhoods(positions.distinct(), "meteostation_id", STATION_POSITION, radius_km)
-    groups = connected_components(positions.select("meteostation_id").distinct(), adjacent.edges())
+    placed = located_stations(catalog).where(f"meteostation_id IS NOT NULL AND {HAS_REAL_POSITION}")
+    adjacent = Neighbourhoods(Points(placed, "meteostation_id", STATION_POSITION), radius_km)
+    groups = connected_components(placed.select("meteostation_id").distinct(), adjacent.edges())
     return groups.toDF("meteostation_id", "group_id", "group_size")
 
 

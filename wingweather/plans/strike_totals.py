@@ -9,7 +9,9 @@ from wingweather import schemas
 from wingweather.operators.ranking import top_per_group
 from wingweather.sources.dataset import Dataset
 
-COMPONENTS = [name.removeprefix("str_") for name in schemas.REPORTS.names if name.startswith("str_")]
+COMPONENTS = [
+    name.removeprefix("str_") for name in schemas.REPORTS.names if name.startswith("str_")
+]
 
 _LEVELS = ["report_year", "state_code", "airport_id"]
 
@@ -70,6 +72,7 @@ def component_damage(reports: DataFrame) -> DataFrame:
 def top_species(reports: DataFrame, count: int = 3) -> DataFrame:
     """Each airport's most often struck species, by distinct reports, with their peak month."""
     keys = ["airport_id", "species_id"]
+    # The rows of one report may name different months; each is a bit of `months`.
     monthly = ", ".join(f"sum(bit_get(months, {month}))" for month in range(1, 13))
     species = (
         reports.dropna(subset=keys)
@@ -78,7 +81,8 @@ def top_species(reports: DataFrame, count: int = 3) -> DataFrame:
         .groupBy(keys)
         .agg(F.count("*").alias("report_count"), F.expr(f"array({monthly}) AS monthly"))
     )
-    ranked = top_per_group(species, ["airport_id"], ["report_count DESC", "species_id"], count, "rn")
+    most_struck = ["report_count DESC", "species_id"]
+    ranked = top_per_group(species, ["airport_id"], most_struck, count, rank="rn")
     peak_month = "int(array_position(monthly, array_max(monthly))) AS peak_month"
     return ranked.selectExpr("airport_id", "rn", "species_id", "report_count", peak_month)
 

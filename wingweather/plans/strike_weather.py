@@ -51,7 +51,8 @@ def incidents_with_weather(
         "meteostation_id", F.when(requested, F.col("meteostation_id"))
     )
     matched = with_earliest_observation(materialize(with_window(incidents)), observations)
-    return matched.select(*incidents.columns, "observation.observed_at", *all_measures("observation"))
+    weather = ["observation.observed_at", *all_measures("observation")]
+    return matched.select(*incidents.columns, *weather)
 
 
 def exposure_hours(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def exposure_hours(reports: DataFrame, links: DataFrame, observations: DataFrame
     links = materialize(links)
     strikes = (
         weather_requests(reports, links)
-        .groupBy(F.expr("meteostation_id station"), floor_to_hour("raw_incidented_at").alias("hour_at"))
+        .withColumnRenamed("meteostation_id", "station")
+        .groupBy("station", floor_to_hour("raw_incidented_at").alias("hour_at"))
         .agg(F.count("*").alias("strike_count"))
     )
     hours = station_hours(of_linked_stations(observations, links))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.operators.components import connected_components
-from wingweather.operators.nearest import Targets
-from wingweather.operators.radius import Neighbourhoods, radius_join
+from wingweather.operators.nearest import Points
+from wingweather.operators.radius import Neighbourhoods, radius_join, without_equals
 from wingweather.operators.set_cover import greedy_cover
 from wingweather.plans.links import SITE, report_sites, station_targets
 from wingweather.plans.stations import usable_stations
@@ -21,10 +21,19 @@ def nearby_stations(
     reports: DataFrame, stations: DataFrame, radius_km: float = NEARBY_KM
 ) -> DataFrame:
     """One row per airport and station within the radius, with their least `distance_km`."""
-    airports = Targets(report_sites(reports), "airport_id", SITE)
+    airports = Points(report_sites(reports), "airport_id", SITE)
     return radius_join(airports, station_targets(stations), radius_km)
 
 
+def station_cover(
+    reports: DataFrame, stations: DataFrame, radius_km: float = NEARBY_KM
+) -> DataFrame:
+    """One row of `nearby_stations` per airport, chosen greedily so that few stations are used."""
+    airports = Points(report_sites(reports), "airport_id", SITE)
+    options = without_equals(station_targets(stations), airports, radius_km)
+    return greedy_cover(radius_join(airports, options, radius_km), "airport_id", "meteostation_id")
+
+
 def hotspots(reports: DataFrame, radius_km: float = NEARBY_KM, core_reports: int = 50) -> DataFrame:
     """Cluster airports by the density of reports, as DBSCAN does with weighted points.
 
@@ -38,7 +47,7 @@ def hotspots(reports: DataFrame, radius_km: float = NEARBY_KM, core_reports: int
         .agg(F.expr(busiest_site), F.sum("report_count").alias("value"))
         .select("id", "value", "site.air_lat", "site.air_lon")
     )
-    near = Neighbourhoods(airports, "id", SITE, radius_km)
+    near = Neighbourhoods(Points(airports, "id", SITE), radius_km)
     density = materialize(near.aggregate(airports.select("id", "value"), F.sum))
     cores = density.where(F.col("value") >= core_reports).select("id")
     clusters = connected_components(cores, near.edges(among=cores))
@@ -63,7 +72,8 @@ def stations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covering_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few stations that still give each airport one within 25 km, to cut the weather download."""
-    return greedy_cover(stations_within_radius(spark, data_dir), "airport_id", "meteostation_id")
+    data = Dataset(spark, data_dir)
+    return station_cover(data.reports, usable_stations(data.catalog))
 
 
 def strike_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

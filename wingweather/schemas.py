@@ -145,7 +145,9 @@ LOAD_AUDIT = _schema(
     (TEXT, "json_payload"),
 )
 REJECTED_FILES = _schema((TEXT, "file_name reject_reason"))
-COMPACTED_OBSERVATIONS = _schema(OBSERVATIONS, (LONG, "copy_count"), (TEXT, "merge_id merge_action"))
+COMPACTED_OBSERVATIONS = _schema(
+    OBSERVATIONS, (LONG, "copy_count"), (TEXT, "merge_id merge_action")
+)
 
 # Analysts' tables
 

@@ -34,6 +34,7 @@ def load_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header; columns take the names and types of `schema` by position.
 
     Quoted text may span lines, so a file is read by one task: land large exports in many files.
+    Text is kept exactly, except that in a file with CRLF line ends Spark reads each CRLF as LF.
     """
     as_text = StructType([StructField(name, schemas.TEXT) for name in schema.names])
     rows = reader.options(**_DIALECT, multiLine=True).schema(as_text).csv(path)

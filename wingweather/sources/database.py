@@ -65,14 +65,14 @@ class Database:
 
     def query(self, sql: str) -> DataFrame:
         """The result of SQL that the database itself runs. Column names are double-quoted."""
-        return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
+        return self.spark.read.load(format="jdbc", query=sql, **self.options)
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, fetched in parallel by ranges of the numeric column `split_by`."""
         ends = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
         low, high = (int(value or 0) for value in self.query(ends).first())
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self.spark.read.format("jdbc").options(**self.options, **ranges, dbtable=table).load()
+        return self.spark.read.load(format="jdbc", dbtable=table, **self.options, **ranges)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Drop the table, if it exists, and create it from `rows`, which are read twice."""

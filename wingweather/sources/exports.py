@@ -27,12 +27,12 @@ def read_records(exports: DataFrame) -> DataFrame:
     )
     report = typed_columns([f"get(fields, {place})" for place in range(width)], schemas.REPORTS)
     reject_reason = f"""CASE
-        WHEN field_count != {width} THEN 'wrong_field_count'
+        WHEN size(fields) != {width} THEN 'wrong_field_count'
         WHEN index_nr IS NULL THEN 'missing_report_number'
     END"""
     return (
-        records.select(*delivery, "record_no", "text", F.size("fields").alias("field_count"), *report)
+        records.select("*", *report)
         .withColumn("reject_reason", F.expr(reject_reason))
         .withColumn("record_text", F.expr("if(reject_reason IS NULL, NULL, text)"))
-        .drop("text", "field_count")
+        .drop("text", "fields")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +17,12 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def mark(self, name: str) -> None:
         """Put an empty file of that name into the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         file_system.create(path).close()
 
     def has(self, name: str) -> bool:
@@ -29,18 +30,11 @@ class Folder:
 
     def subfolders_with(self, name: str) -> list[str]:
         """The names of the subfolders that hold a file of that name."""
-        file_system, pattern = (self / "*" / name)._resolve()
+        file_system, pattern = (self / "*" / name).resolve()
         found = file_system.globStatus(pattern) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's objects for the file system and the path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path

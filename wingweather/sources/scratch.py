@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wingweather.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -24,15 +27,35 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into shared storage, and return the stored copy.
+    """Compute `rows` once, into a new folder in shared storage, and return the stored copy.
 
     The copy outlives any executor and has no lineage. Spark also knows its true size, and so
-    broadcasts it in a join exactly when it is below the session's threshold.
+    broadcasts it in a join exactly when it is below the session's threshold. The folder is removed
+    when the application ends, or at the end of a `short_lived_results` block.
     """
-    spark = rows.sparkSession
-    path = f"{_temporary_path(spark.sparkContext, _shared_root(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.mode("errorifexists").parquet(folder.path)
+    made = _made_in_block.get()
+    if made is None:
+        file_system, path = folder.resolve()
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove afterwards what `materialize` stores in this block, so that streams pile up none."""
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, path = folder.resolve()
+            file_system.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,11 +67,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wingweather-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _temporary_path(context: SparkContext, root: str) -> str:
-    """One folder per application for its intermediate results, gone when the application ends."""
-    folder = Folder(SparkSession(context), root) / f"wingweather-steps-{uuid4().hex}"
-    folder.create_temporary()
-    return folder.path

@@ -125,8 +125,9 @@ def run_batch(run_no: int) -> str:
 class MergeTable:
     """A partitioned table into which changes are merged, rewriting only the partitions they touch.
 
-    Swapping partitions is not atomic. So the merged ones are first stored beside the table, and
-    a swap that was cut short is finished from that copy before the table is read again.
+    Swapping partitions is not atomic. So the merged ones are first stored in a hidden subfolder,
+    and a swap that was cut short is finished from that copy before the table is read again. The
+    copy stays until the next merge replaces it.
     """
 
     def __init__(
@@ -141,7 +142,7 @@ class MergeTable:
         self.schema = schema
         self.partitioning = partitioning
         self.sort_by = sort_by
-        self._pending = folder / "_pending"
+        self._pending = folder / "_pending" / "partitions"
 
     def create(self) -> None:
         """Create the table's folder unless it exists. Its first partitions bring the columns."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wingweather.sources.scratch import short_lived_results
 from wingweather.sources.warehouse import Warehouse
 
 
@@ -20,10 +21,15 @@ def batch_writer(
     output_mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that calls `store(rows, batch_name)`. A replayed batch has the same name again."""
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_results():
+            store(rows, f"{job}-{number}")
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (warehouse.root / "progress" / job).path)
-        .foreachBatch(lambda rows, number: store(rows, f"{job}-{number}"))
+        .foreachBatch(store_batch)
     )
 
 
@@ -32,7 +38,9 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def expiring(stream: DataFrame, time: str, max_delay: timedelta, name: str = "event_time") -> DataFrame:
+def expiring(
+    stream: DataFrame, time: str, max_delay: timedelta, name: str = "event_time"
+) -> DataFrame:
     """Add a watermarked copy of `time`. A watermark needs a zoned time, so it is read as UTC."""
     since_epoch = f"bigint({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     zoned = stream.withColumn(name, F.expr(f"timestamp_seconds({since_epoch})"))

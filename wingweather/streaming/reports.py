@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wingweather.functions.times import slot_start
 from wingweather.operators.ranking import top_per_group
 from wingweather.operators.sequences import sessions_of_slots, slot_summaries
 from wingweather.plans.deliveries import merge_exports
@@ -16,7 +17,7 @@ from wingweather.plans.incidents import route_reports, valid_incidents, verdict
 from wingweather.plans.requests import weather_requests
 from wingweather.sources.scratch import materialize
 from wingweather.sources.warehouse import Warehouse
-from wingweather.streaming.progress import batch_writer
+from wingweather.streaming.progress import batch_writer, expiring
 
 # The airport id that reports carry when the place is not known.
 UNKNOWN_AIRPORT = "ZZZZ"
@@ -67,26 +68,31 @@ def detecting_bursts(
     warehouse: Warehouse,
     gap: timedelta = timedelta(minutes=60),
     min_incidents: int = 3,
+    max_delay: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep a table of bursts: series of incidents at an airport, each within `gap` of the last.
 
     The stream counts distinct incidents per airport and time slot, which spreads a busy airport
     over many tasks. Each batch then rebuilds the bursts of the airports whose slots it changed,
-    so a late report can lengthen an old burst or join two.
+    so a late report can lengthen an old burst or join two. With `max_delay`, a slot is closed,
+    and its state freed, once it lies that far behind.
     """
+    time, groups = "raw_incidented_at", ["airport_id"]
     incidents = valid_incidents(reports).where(F.col("airport_id") != UNKNOWN_AIRPORT)
-    distinct = incidents.select("index_nr", "airport_id", "raw_incidented_at").dropDuplicates()
-    slots = slot_summaries(distinct, ["airport_id"], "raw_incidented_at", gap)
+    if max_delay is not None:
+        slotted = incidents.withColumn("slot_start", slot_start(time, gap))
+        incidents, groups = expiring(slotted, "slot_start", max_delay), [*groups, "event_time"]
+    slots = slot_summaries(incidents.dropDuplicates([*groups, "index_nr", time]), groups, time, gap)
 
     def store(changed: DataFrame, batch: str) -> None:
         changed = warehouse.strike_slots.append(changed, batch)
         versions = warehouse.strike_slots.read().join(changed, "airport_id", "left_semi")
         current = top_per_group(versions, ["airport_id", "slot"], ["event_count DESC"])
         series = sessions_of_slots(current, ["airport_id"], gap)
-        bursts = series.withColumnRenamed("event_count", "incident_count").where(
-            F.col("incident_count") >= min_incidents
-        )
+        bursts = series.where(F.col("event_count") >= min_incidents)
         # Bursts only ever grow, so an airport with stored bursts is never left without any.
-        warehouse.strike_bursts.upsert(materialize(bursts), ["airport_id"])
+        warehouse.strike_bursts.upsert(
+            materialize(bursts.withColumnRenamed("event_count", "incident_count")), ["airport_id"]
+        )
 
     return batch_writer(slots, warehouse, "bursts", store, "update")
