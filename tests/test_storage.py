@@ -1,8 +1,10 @@
 """Tables, scratch storage and the database, above all after a write that was cut short."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, bag, frame
 from wingweather.sources import scratch
@@ -118,6 +120,27 @@ def test_a_cluster_needs_a_database_that_executors_can_reach(spark, monkeypatch)
         Database.configured(spark)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
+        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_database_write_is_repeated_when_a_task_has_written_twice(spark, monkeypatch):
+    database, save, repeats = Database.configured(spark), DataFrameWriter.save, [True]
+
+    def saving_twice_at_first(writer):
+        save(writer)
+        if repeats and repeats.pop():
+            save(rows((1, "a")).write, format="jdbc", mode="append", **options)
+
+    options = {**database.options, "dbtable": "kept"}
+    monkeypatch.setattr(DataFrameWriter, "save", saving_twice_at_first)
+    database.replace("kept", rows((1, "a"), (2, "b")))
+    assert not repeats
+    assert bag(database.read("kept", split_by="id")) == bag([(1, "a"), (2, "b")])
+
+
 def test_database_round_trip(spark):
     database, schema = Database.configured(spark), "id long, time timestamp_ntz, x double, t string"
     database.replace("kept", frame(schema, [(9, None, 0.0, "gone")]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _KEYS_PER_WORD = 8
 # So the largest one that is broadcast has four million rows of two numbers.
 MAX_SIEVE_KEYS = 32_000_000
+_MAX_SALTS = 64
 
 
 def join_summary(
@@ -57,3 +58,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Going by their small size in bytes, Spark would give them to one task or two.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Inner join for a key that may be frequent on both sides; `right` is copied for each salt.
+
+    Adaptive execution splits partitions that are large in bytes. It cannot see that few rows will
+    make very many pairs, so here the rows of a key are split by their `salt_by` in any case.
+    """
+    salts = min(left.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    left = left.selectExpr("*", f"int(pmod(xxhash64({salt_by}), {salts})) AS _salt")
+    right = right.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    on = [key, "_salt"]
+    return spread(left, *on).join(spread(right, *on), on).drop("_salt")

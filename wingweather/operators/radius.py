@@ -20,7 +20,7 @@ from wingweather.functions.distance import (
     Position,
     vector_length,
 )
-from wingweather.operators.joins import join_summary, spread
+from wingweather.operators.joins import join_summary, salted_join
 from wingweather.operators.nearest import Points, Probes, nearest_join
 from wingweather.sources.scratch import materialize
 
@@ -69,8 +69,8 @@ def radius_join(left: Points, right: Points, radius_km: float, few: int = 64) ->
     )
 
     def paired(rows: DataFrame) -> DataFrame:
-        asking = spread(rows, "id").withColumn("cell", grid.cells_in_reach())
-        return asking.join(rights, "cell").withColumn("distance", GREAT_CIRCLE_KM(_HERE, _THERE))
+        near = salted_join(rows.withColumn("cell", grid.cells_in_reach()), rights, "cell", "id")
+        return near.withColumn("distance", GREAT_CIRCLE_KM(_HERE, _THERE))
 
     def searched(rows: DataFrame) -> DataFrame:
         reach = rows.select("id", grid.cells_in_reach().alias("cell")).distinct()
@@ -133,7 +133,7 @@ class Neighbourhoods:
             reached = materialize(_reached_cells(frontier, located, grid, level))
             found.append(reached.where("whole").select("id", "part"))
             on_rim = reached.where("NOT whole")
-            frontier = spread(on_rim.drop("whole", "size"), "id", "part")
+            frontier = on_rim.drop("whole", "size")
             if on_rim.where(f"size > {cell_capacity}").isEmpty():
                 break
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wingweather import schemas
-from wingweather.sources.scratch import runs_locally
 from wingweather.sources.tables import no_rows
 
 # Session settings under this prefix are JDBC options: `url`, `user`, `password` and so on.
@@ -51,7 +50,7 @@ class Database:
         }
         if "url" in options:
             return cls(spark, options)
-        if not runs_locally(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
         # Otherwise the embedded database leaves a log file in the working directory.
         silence = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -17,10 +17,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_block: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def new_folder(spark: SparkSession, label: str) -> Folder:
     """An unused path that every executor can reach."""
     return Folder(spark, _shared_root(spark)) / f"wingweather-{label}-{uuid4().hex}"
@@ -63,7 +59,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not runs_locally(spark):
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wingweather-"))
     return context.getCheckpointDir()

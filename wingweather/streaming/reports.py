@@ -45,7 +45,7 @@ def enriching(
 ) -> DataStreamWriter:
     """Append every arriving incident, however old, to the enriched table with its weather.
 
-    The links and observations are read for each batch, so pass stored tables.
+    Every batch reads the links and observations as they were at the start; pass stored tables.
     """
 
     def store(arrived: DataFrame, batch: str) -> None:
