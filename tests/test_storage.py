@@ -82,6 +82,9 @@ def test_merge_that_lost_a_partition_while_swapping_is_finished(by_tens, folder,
         by_tens.upsert(rows((2, "new")), ["id"])
     Table(folder / "ten=0", rows().schema).replace(rows())
     assert bag(by_tens.read()) == bag([(1, "old"), (2, "new"), (11, "old")])
+    by_tens.upsert(rows((11, "new")), ["id"])
+    on_disk = folder.spark.read.parquet(folder.path)
+    assert bag(on_disk, "id", "text") == bag([(1, "old"), (2, "new"), (11, "new")])
 
 
 def test_merge_that_stopped_before_swapping_changed_nothing(by_tens, monkeypatch):

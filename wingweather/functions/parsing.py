@@ -22,7 +22,7 @@ _NULL_TOKEN_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 
 def is_filled(text: str) -> Column:
     """Whether the field is there and is not a null token."""
-    return F.expr(f"coalesce({text} NOT IN ({_NULL_TOKEN_LIST}), false)")
+    return F.expr(f"coalesce({_not_a_token(text)}, false)")
 
 
 def is_spelled(text: str, spelling: str) -> Column:
@@ -49,12 +49,17 @@ def compact_date(text: str) -> Column:
 
 def typed(text: str, column: StructField, spelling: str | None = None) -> Column:
     """The field under the name and type of `column`, optionally held to one spelling."""
-    usable = _spelled(text, spelling) if spelling else f"{text} NOT IN ({_NULL_TOKEN_LIST})"
+    usable = _spelled(text, spelling) if spelling else _not_a_token(text)
     value = f"if({usable}, {text}, NULL)"
     if not isinstance(column.dataType, StringType):
         value = f"try_cast({value} AS {column.dataType.simpleString()})"
     return F.expr(f"{value} AS {column.name}")
 
 
+def _not_a_token(text: str) -> str:
+    # `NOT IN` generates so much code per column that the JVM stops compiling a wide projection.
+    return f"NOT array_contains(array({_NULL_TOKEN_LIST}), {text})"
+
+
 def _spelled(text: str, spelling: str) -> str:
     return rf"{text} RLIKE r'\A(?:{spelling})\z'"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wingweather import schemas
 from wingweather.functions.times import floor_to_hour, shifted
 from wingweather.functions.weather import all_measures
+from wingweather.operators.joins import sieved
 from wingweather.operators.ranking import sort_key
 from wingweather.operators.temporal import Series
 from wingweather.plans.links import links_of, serving_stations
@@ -71,24 +72,18 @@ def compacted(observations: DataFrame) -> DataFrame:
     )
 
 
-def revised(stored: DataFrame, incoming: DataFrame, merge_id: str) -> DataFrame:
-    """Compacted rows after `incoming` ones have replaced those of their key, or been inserted.
-
-    A row that changes is stamped with `merge_id` and its `merge_action`. One that already equals
-    its revision keeps its stamp, so repeating a merge changes nothing at all.
-    """
+def real_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `incoming` compacted rows that are new or differ, with their `merge_action`."""
 
     def same(columns: list[str]) -> str:
         return " AND ".join(f"old.{name} <=> new.{name}" for name in columns)
 
-    action = "if(old.station IS NULL, 'inserted', 'updated')"
-    stamped = f"struct(new.*, merge_stamp AS merge_id, {action} AS merge_action)"
+    counterparts = sieved(stored, incoming.select(_KEY), otherwise=stored)
     return (
-        stored.alias("old")
-        .join(incoming.alias("new"), F.expr(same(_KEY)), "full")
-        .withColumn("merge_stamp", F.lit(merge_id))
-        .selectExpr(f"if(new.station IS NULL OR {same(_COLUMNS)}, struct(old.*), {stamped}) AS row")
-        .select("row.*")
+        incoming.alias("new")
+        .join(counterparts.alias("old"), F.expr(same(_KEY)), "left")
+        .where(f"old.station IS NULL OR NOT ({same(_VALUES)})")
+        .selectExpr("new.*", "if(old.station IS NULL, 'inserted', 'updated') AS merge_action")
     )
 
 
@@ -105,12 +100,15 @@ def store_compacted(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def merge_revisions(revisions: DataFrame, warehouse: Warehouse, merge_id: str) -> DataFrame:
-    """Merge observations into the compacted table; return it with what this merge did to a row."""
-    table = warehouse.compacted_observations.merge(
-        materialize(compacted(revisions)), lambda stored, new: revised(stored, new, merge_id)
-    )
+    """Merge observations into the compacted table; return it with what this merge did to a row.
+
+    Rows that change are stamped with `merge_id`, so repeating a merge gives the same answer.
+    """
+    table, incoming = warehouse.compacted_observations, materialize(compacted(revisions))
+    changes = materialize(real_changes(table.touched_by(incoming), incoming))
+    merged = table.upsert(changes.withColumn("merge_id", F.lit(merge_id)), _KEY)
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
-    return table.withColumn("merge_action", action).drop("merge_id", "copy_count")
+    return merged.withColumn("merge_action", action).drop("merge_id", "copy_count")
 
 
 def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:

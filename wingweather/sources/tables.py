@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,8 +126,8 @@ class MergeTable:
     """A partitioned table into which changes are merged, rewriting only the partitions they touch.
 
     Swapping partitions is not atomic. So the merged ones are first stored in a hidden subfolder,
-    and a swap that was cut short is finished from that copy before the table is read again. The
-    copy stays until the next merge replaces it.
+    where they stay until the next merge. While a swap is unfinished, reads take them from there,
+    and the next merge begins by finishing it.
     """
 
     def __init__(
@@ -149,51 +149,65 @@ class MergeTable:
         if not self.folder.exists():
             self.replace(no_rows(self.spark, self.schema))
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of some. An absent table is empty."""
-        if not self.folder.exists():
-            return no_rows(self.spark, self.schema)
-        self._publish_pending()
-        rows = self._load(self.folder)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
-        return rows.drop(self.partitioning.column)
+    def read(self) -> DataFrame:
+        """The stored rows. An absent table is empty."""
+        return self._stored().drop(self.partitioning.column)
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into."""
+        return self._stored().where(self._in_partitions_of(rows)).drop(self.partitioning.column)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the whole table, and return the table."""
         self._writer(self._arranged(rows), "static").parquet(self.folder.path)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions in which `rows` has a row, and return the table."""
-        self._publish_pending()
-        self._writer(self._arranged(rows), "static").parquet(self._pending.path)
-        self._pending.mark(_COMPLETE)
-        return self.read()
-
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Replace the partitions that `changes` touches by `combine(their rows, changes)`."""
         if not self.folder.exists():
             return self.replace(combine(self.read(), changes))
-        touched = changes.selectExpr(self.partitioning.expression).distinct().collect()
-        if not touched:
-            return self.read()
-        return self.replace_partitions(combine(self.read([row[0] for row in touched]), changes))
+        self._finish_swap()
+        merged = combine(self.touched_by(changes), changes)
+        self._writer(self._arranged(merged), "static").parquet(self._pending.path)
+        self._pending.mark(_COMPLETE)
+        self._finish_swap()
+        return self.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows` replace all stored rows with one of their keys, and return the table."""
-        return self.merge(
-            conformed(rows, self.schema),
-            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
-        )
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            others = stored.alias("old").join(new.alias("new"), same_key, "left_anti")
+            return others.unionByName(new)
+
+        return self.merge(conformed(rows, self.schema), combine)
 
-    def _publish_pending(self) -> None:
-        if self._pending.has(_COMPLETE) and not self._pending.has(_PUBLISHED):
+    def _swap_is_unfinished(self) -> bool:
+        return self._pending.has(_COMPLETE) and not self._pending.has(_PUBLISHED)
+
+    def _finish_swap(self) -> None:
+        if self._swap_is_unfinished():
             self._writer(self._load(self._pending), "dynamic").parquet(self.folder.path)
             self._pending.mark(_PUBLISHED)
 
+    def _stored(self) -> DataFrame:
+        if not self.folder.exists():
+            return self._arranged(no_rows(self.spark, self.schema))
+        rows = self._load(self.folder)
+        if self._swap_is_unfinished():
+            merged = self._load(self._pending)
+            rows = rows.where(~self._in_partitions_of(merged)).unionByName(merged)
+        return rows
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter by literal values, one per partition, so that Spark skips the other folders."""
+        column, expression = self.partitioning
+        partitions = rows.selectExpr(expression).distinct().collect()
+        return F.col(column).isin([value for (value,) in partitions])
+
     def _load(self, folder: Folder) -> DataFrame:
         schema = StructType(list(self.schema)).add(self.partitioning.column, "long")
         return self.spark.read.schema(schema).parquet(folder.path)
