@@ -23,7 +23,8 @@ def test_from_landed_files_to_enriched_incidents(warehouse, tmp_path, capsys):
     (downloads / "error page+1.csv").write_text("<html>")
 
     run("refresh", "--catalog", tmp_path / "catalog", "--reports", tmp_path / "reports")
-    run("link")
+    assert "0.17" in run("link")
+    assert "15.60" in run("link", "--replace", "great-circle")
     assert "S1" in run("stations")
     assert "/2020/S1.csv" in run("manifest", 2020)
     assert "error page+1.csv" in run("load", downloads)

@@ -1,13 +1,25 @@
 """Jobs whose result is not unique: each is held to its error bound or to held-out accuracy."""
 
 import math
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, catalog, frame, report, reports, station
+from tests.builders import (
+    at,
+    bag,
+    catalog,
+    frame,
+    observation,
+    observations,
+    report,
+    reports,
+    station,
+)
 from tests.comparison import run_sql
 from tests.one_by_one import greedy_choice
 from wingweather.operators.clustering import fit_centres, nearest_centre
@@ -31,6 +43,10 @@ def area_under_roc(labels, scores):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def hours_from_new_year(count):
+    return [at("2020-01-01 00:00") + timedelta(hours=hour) for hour in range(count)]
+
+
 def test_covering_stations_are_the_greedy_choice(spark, data_dir):
     pairs = defined("stations_within_radius", data_dir)
     expected = greedy_choice(list(zip(pairs.airport_id, pairs.meteostation_id)))
@@ -38,6 +54,20 @@ def test_covering_stations_are_the_greedy_choice(spark, data_dir):
     assert bag(chosen, "airport_id", "meteostation_id") == bag(expected.items())
 
 
+def test_cover_prefers_one_shared_station_to_two_nearer_ones():
+    airports = reports(
+        *[report(1, airport_id="WEST", longitude=179.9)] * 2,
+        report(2, airport_id="EAST", longitude=-179.9),
+        report(3, airport_id="FAR"),
+        report(4, airport_id=None, longitude=179.9),
+    )
+    stations = catalog(
+        station("A", 10.0, 179.85), station("B", 10.0, -179.85), *[station("C", 10.0, 180.0)] * 2
+    )
+    chosen = vicinity.station_cover(airports, usable_stations(stations))
+    assert bag(chosen, "airport_id", "meteostation_id") == bag([("WEST", "C"), ("EAST", "C")])
+
+
 def test_approximate_links_keep_their_bounds(spark, data_dir):
     exact = defined("link_nearest_station", data_dir).set_index("airport_id").distance
     found = links.approx_link_nearest(spark, data_dir).toPandas().set_index("airport_id").distance
@@ -80,6 +110,54 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
                 assert row[f"{name}_p{percent:02}"] in (allowed or [None])
 
 
+def test_quantiles_count_repeats_and_are_null_without_values():
+    records = observations(
+        *[observation("12:00", tmp="+0100,1")] * 8,
+        *[observation("13:00", tmp="+0300,1")] * 2,
+        observation(None, tmp="-0500,1"),
+        observation("12:00", "S2", tmp="+9999,9"),
+    )
+    expected = [("S1", 10, 0, 10.0, 10.0, 30.0, None, None), ("S2", 0, 0, *[None] * 5)]
+    assert bag(climate.usual_ranges(records)) == bag(expected)
+
+
+def test_temperature_cycles_of_a_flat_a_stuck_and_a_brief_station():
+    times = [str(time) for time in hours_from_new_year(48)]
+    flat = [observation(time, "FLAT", tmp="+0123,1") for time in times]
+    stuck = [observation("12:00", "STUCK", tmp=f"+{tenths:04},1") for tenths in range(49)]
+    brief = [observation(time, "BRIEF", tmp="+0123,1") for time in [*times[1:], None]]
+    fitted = sorted(climate.temperature_cycles(observations(*flat, *stuck, *brief * 2)).collect())
+    assert fitted == [
+        pytest.approx(("FLAT", 48, 12.3, 0, 0, 0, 0, 0), abs=1e-9),
+        pytest.approx(("STUCK", 49, 2.4, 0, 0, 0, 0, math.sqrt(2)), abs=1e-9),
+    ]
+
+
+def test_expected_temperature_carries_over_to_a_year_without_records():
+    def true_c(time):
+        days = (time - at("1970-01-01")) / timedelta(days=1)
+        return 12 - 10 * math.cos(2 * math.pi * days / 365.25) + 4 * math.sin(2 * math.pi * days)
+
+    year = hours_from_new_year(8784)[::5]
+    records = observations(*(observation(str(t), tmp=f"{true_c(t) * 10:+05.0f},1") for t in year))
+    later = [at("2023-01-15 03:00"), at("2023-07-15 18:20")]
+    incidents = frame(
+        "meteostation_id string, raw_incidented_at timestamp_ntz",
+        [(name, time) for name in ("S1", "SILENT", None) for time in later],
+    )
+    result = climate.with_expected_temperature(incidents, climate.temperature_cycles(records))
+    assert result.count() == 6
+    for name, time, expected_c, _ in result.collect():
+        assert expected_c == (pytest.approx(true_c(time), abs=0.05) if name == "S1" else None)
+
+
+def test_expected_temperatures_explain_most_of_the_observed_ones(spark, data_dir):
+    result = climate.expected_incident_temperature(spark, data_dir).toPandas()
+    assert len(result) == len(defined("stage_incidents", data_dir))
+    assert (result.anomaly_c**2).mean() < 0.25 * result.observed_c.var()
+    assert (result.observed_c.isna() & result.expected_c.notna()).any()
+
+
 def test_temperature_cycles_equal_a_direct_least_squares_fit(spark, data_dir):
     readings = defined("decode_observations", data_dir)[["station", "observed_at", "temp_c"]]
     fitted = {row[0]: row[1:] for row in bag(climate.station_temperature_cycle(spark, data_dir))}
@@ -164,6 +242,31 @@ def test_saved_scorecard_scores_missing_and_unseen_inputs(spark, tmp_path):
     assert high > 0.7 > unseen == missing > 0.3 > low
 
 
+def test_clock_verdicts_for_a_utc_a_local_and_a_silent_airport():
+    ceilings = {"Overcast": "00300,1", "Some Cloud": "03000,1", "No Cloud": "22000,1"}
+    times = hours_from_new_year(300)
+    skies = list(zip(times, random.Random(1).choices(list(ceilings), k=len(times))))
+    weather = observations(*(observation(str(time), cig=ceilings[sky]) for time, sky in skies))
+    remarks = [report(0, sky="N/A"), report(0, None, sky="Overcast")] + [
+        report(1, f"{clock:%H:%M}", incident_date=clock, airport_id=airport, sky=sky)
+        for airport, offset in (("AAA", 0), ("LOCAL", -6), ("SILENT", 0))
+        for time, sky in skies[20:280:13]
+        for clock in [time + timedelta(hours=offset)]
+    ]
+    linked = frame(
+        "airport_id string, meteostation_id string, air_lon double",
+        [("AAA", "S1", -100.0), ("LOCAL", "S1", -100.0), ("SILENT", "S2", -100.0)],
+    )
+    evidence = clock_offsets.offset_evidence(reports(*remarks), linked, weather)
+    assert bag(clock_offsets.clock_verdicts(evidence).drop("utc_probability")) == bag(
+        [
+            ("AAA", 20, 20, 0, "utc"),
+            ("LOCAL", 20, 20, -6, "local"),
+            ("SILENT", 20, 0, 0, "undecided"),
+        ]
+    )
+
+
 def test_clock_offsets_are_recovered_where_reports_were_moved_to_local_time(spark, data_dir):
     data = Dataset(spark, data_dir)
     linked = spark.createDataFrame(run_sql(definition("link_nearest_station"), data_dir))

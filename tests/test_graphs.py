@@ -32,10 +32,18 @@ def test_components_without_edges():
     assert bag(result) == bag([("x", "x", 1)])
 
 
-def test_parallel_cover_equals_the_one_by_one_greedy_cover():
+@pytest.mark.parametrize("patience, pairs_per_task", [(100, 0), (1, 30)])
+def test_parallel_cover_equals_the_one_by_one_greedy_cover(patience, pairs_per_task):
     pick = random.Random(2)
     pairs = {(item, (item + pick.randrange(8)) // 2) for item in range(150) for _ in range(3)}
-    result = greedy_cover(frame("item int, option int", pairs), "item", "option")
+    rows = frame("item int, option int", pairs)
+    result = greedy_cover(rows, "item", "option", patience, pairs_per_task)
+    assert bag(result) == bag(greedy_choice(pairs).items())
+
+
+def test_a_chain_of_equal_options_does_not_take_a_pass_for_each():
+    pairs = [(item, f"{item + step:04}") for item in range(1000) for step in (0, 1)]
+    result = greedy_cover(frame("item int, option string", pairs), "item", "option", patience=1)
     assert bag(result) == bag(greedy_choice(pairs).items())
 
 

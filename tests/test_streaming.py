@@ -111,7 +111,7 @@ def test_ingesting(deliver, warehouse):
         lambda arriving: weather.ingesting(arriving, warehouse),
         [schemas.ARCHIVE_FILES],
         [[("a", archive_body("12:00", "12:00")), ("b", None)]],
-        [[("c", archive_body("13:00")), ("d", archive_body())]],
+        [[("c", archive_body("13:00")), ("d", archive_body()), ("a", archive_body("14:00"))]],
     )
     audit = bag(warehouse.load_audit.read(), "src", "status", "row_count")
     expected = [("a", "loaded", 2), ("b", "rejected", 0), ("c", "loaded", 1), ("d", "loaded", 0)]

@@ -99,13 +99,14 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Process CSV files as they arrive: `ingest` archive files, `validate` or `enrich` reports."""
     spark = warehouse.spark
     if args.job == "ingest":
-        writer = weather.ingesting(inbox.whole_files(spark, args.folder), warehouse)
-    elif args.job == "validate":
-        writer = reports.validating(inbox.csv_rows(spark, args.folder, schemas.REPORTS), warehouse)
+        writer = weather.ingesting(inbox.whole_files(spark, args.folder, args.max_files), warehouse)
     else:
-        arriving = inbox.csv_rows(spark, args.folder, schemas.REPORTS)
-        known = warehouse.links.read(), _observations(warehouse, args)
-        writer = reports.enriching(arriving, *known, warehouse)
+        arriving = inbox.csv_rows(spark, args.folder, schemas.REPORTS, args.max_files)
+        if args.job == "validate":
+            writer = reports.validating(arriving, warehouse)
+        else:
+            known = warehouse.links.read(), _observations(warehouse, args)
+            writer = reports.enriching(arriving, *known, warehouse)
     if args.once:
         catch_up(writer)
     else:
@@ -169,6 +170,7 @@ def build_parser() -> ArgumentParser:
     )
     subs[watch].add_argument("job", choices=["ingest", "validate", "enrich"])
     subs[watch].add_argument("folder")
+    subs[watch].add_argument("--max-files", type=int, help="per batch")
     subs[watch].add_argument("--once", action="store_true", help="stop when caught up")
     subs[sql].add_argument("query")
     subs[sql].add_argument("--param", action="append", default=[], metavar="NAME=VALUE")

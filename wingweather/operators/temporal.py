@@ -108,7 +108,7 @@ def last_known_join(events: Series, readings: Series) -> DataFrame:
             "key AS _key", "time", "coalesce(before.found, carried) AS _time"
         )
     )
-    chosen = _one_per_time(_keyed(readings).join(located, _MOMENT, "left_semi"), readings)
+    chosen = _one_per_time(_narrowed(_keyed(readings), located.select(_MOMENT)), readings)
     answers = join_summary(located, chosen, _MOMENT)
     return _with_answers(events, answers.selectExpr("_key", "time AS _time", "_reading AS before"))
 
@@ -179,9 +179,13 @@ def _readings_near(
     """At least the readings in the hours that some event can reach, usually a small share."""
     hours = slots_touched(shifted("_time", -back), shifted("_time", ahead), HOUR)
     wanted = _keyed(events).select("_key", F.explode(hours).alias("_hour"))
-    slotted = _keyed(readings).withColumn("_hour", time_slot("_time", HOUR))
-    exactly = join_summary(slotted, wanted.distinct(), wanted.columns, "left_semi")
-    return sieved(slotted, wanted, otherwise=exactly)
+    return _narrowed(_keyed(readings).withColumn("_hour", time_slot("_time", HOUR)), wanted)
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows and few others: by a Bloom filter if that fits, and else by a semi join."""
+    exactly = join_summary(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return sieved(rows, wanted, otherwise=exactly)
 
 
 def _one_per_time(keyed: DataFrame, readings: Series) -> DataFrame:

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from wingweather.functions.times import minutes_between, round_to_hour
 from wingweather.operators.clustering import fit_centres, nearest_centre
+from wingweather.operators.joins import join_summary
 from wingweather.operators.ranking import nulls_last, top_per_group
 from wingweather.operators.regression import ridge_per_group
+from wingweather.plans.links import links_of
 from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded, station_hours
+from wingweather.plans.strike_weather import incidents_with_weather
 from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
+_WAVES = ["year_cos", "year_sin", "day_cos", "day_sin"]
 
 # Temperature, dryness, wind and visibility, scaled so that one unit of each matters about equally.
 _REGIME_AXES = ["temp_c / 10", "(temp_c - dew_c) / 3", "wind_ms / 2", "visibility_m / 5000"]
@@ -98,12 +102,21 @@ def temperature_cycles(observations: DataFrame, min_points: int = 48) -> DataFra
     """
     readings = decoded(observations).select("station", "observed_at", "temp_c")
     points = with_cycle_terms(readings.where("temp_c IS NOT NULL").distinct(), "observed_at")
-    waves = ["year_cos", "year_sin", "day_cos", "day_sin"]
-    fits = ridge_per_group(points, ["station"], waves, "temp_c", penalty=1.0)
+    fits = ridge_per_group(points, ["station"], _WAVES, "temp_c", penalty=1.0)
     renamed = fits.withColumnsRenamed({"intercept": "base_c", "rmse": "rmse_c"})
     return renamed.where(F.col("point_count") >= min_points)
 
 
+def with_expected_temperature(incidents: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Add `expected_c` from the cycle of the incident's station, and that cycle's `rmse_c`."""
+    fits = cycles.selectExpr("station AS meteostation_id", "struct(*) AS fit")
+    timed = with_cycle_terms(incidents, "raw_incidented_at")
+    expected = " + ".join(["fit.base_c", *(f"fit.{wave} * {wave}" for wave in _WAVES)])
+    return join_summary(timed, fits, "meteostation_id", "left").selectExpr(
+        *incidents.columns, f"{expected} AS expected_c", "fit.rmse_c"
+    )
+
+
 def hourly_regimes(observations: DataFrame, count: int = 6) -> DataFrame:
     """The fully measured station hours, each with its `regime`: one of `count` kinds of weather."""
     columns = ["station", "hour_at", "temp_c", "dew_c", "wind_ms", "visibility_m"]
@@ -133,6 +146,21 @@ def station_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature_cycles(Dataset(spark, data_dir).observations)
 
 
+def expected_incident_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident's observed temperature beside the usual one, which also stands in for it."""
+    data = Dataset(spark, data_dir)
+    incidents = incidents_with_weather(data.reports, links_of(data), data.observations)
+    return with_expected_temperature(incidents, temperature_cycles(data.observations)).selectExpr(
+        "index_nr",
+        "meteostation_id",
+        "raw_incidented_at",
+        "temp_c AS observed_c",
+        "expected_c",
+        "rmse_c",
+        "temp_c - expected_c AS anomaly_c",
+    )
+
+
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All station hours clustered into six typical kinds of weather."""
     return hourly_regimes(Dataset(spark, data_dir).observations)

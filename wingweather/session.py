@@ -28,8 +28,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer methods, which 100 report columns in one stage would give.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Rewriting partitions whose files are already in order then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Weather records compress so well that a file of a few megabytes is worth its own task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams accept records that are years late; their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

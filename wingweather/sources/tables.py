@@ -99,9 +99,9 @@ class BatchTable:
         numbers = [name.removeprefix("run-") for name in self.batches() if name.startswith("run-")]
         return max(map(int, numbers), default=0) + 1
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches. An absent table is empty."""
-        paths = [self._batch(name).folder.path for name in self.batches()]
+    def read(self, without: str | None = None) -> DataFrame:
+        """The rows of all complete batches, or of all but one. An absent table is empty."""
+        paths = [self._batch(name).folder.path for name in self.batches() if name != without]
         if not paths:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

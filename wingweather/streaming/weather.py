@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wingweather import schemas
 from wingweather.functions.times import floor_to_hour, shifted
 from wingweather.operators.ranking import sort_key
-from wingweather.plans.loading import load_files
+from wingweather.plans.loading import earlier_loads, load_files
 from wingweather.plans.matching import window_pairs
 from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded, of_linked_stations
 from wingweather.plans.requests import HALF_WINDOW, weather_requests
@@ -21,10 +21,15 @@ from wingweather.streaming.progress import batch_writer, expiring
 
 
 def ingesting(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load each arriving archive file once, and audit it whether it is loaded or rejected."""
+    """Load each arriving archive file once, and audit it whether it is loaded or rejected.
+
+    A name that any earlier load, streaming or not, has loaded is passed over.
+    """
 
     def store(arrived: DataFrame, batch: str) -> None:
-        load_files(arrived, warehouse, batch, audit_rejected=True)
+        known = earlier_loads(warehouse.load_audit.read(without=batch))
+        unseen = arrived.join(known, "file_name", "left_anti")
+        load_files(unseen, warehouse, batch, audit_rejected=True)
 
     return batch_writer(files, warehouse, "ingest", store)
 
