@@ -3,7 +3,6 @@
 import math
 import random
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -205,7 +204,7 @@ def test_damage_risk_ranks_later_strikes_and_is_calibrated(spark, data_dir, ware
     assert scored.damage_probability.between(0, 1).all()
     assert area_under_roc(scored.indicated_damage == 1, scored.damage_probability) >= 0.72
     assert abs(scored.damage_probability.mean() - scored.indicated_damage.mean()) <= 0.05
-    assert any(Path(warehouse.root.path, "models", "damage_risk").glob("part-*"))
+    assert ("damage_risk", "size", "Large") in bag(warehouse.model_weights.read().drop("weight"))
 
 
 def test_strike_hour_model_ranks_later_hours_and_is_repeatable(spark, data_dir):
@@ -235,8 +234,8 @@ def test_later_labels_do_not_reach_the_model(spark, warehouse):
 def test_saved_scorecard_scores_missing_and_unseen_inputs(spark, tmp_path):
     schema, odd = "x double, kind string, label int", "it's \\ é"
     training = frame(schema, [(0.0, odd, 1), (0.0, "plain", 0)] * 20)
-    Scorecard.fit(training, "label", ["x"], ["kind"]).save(spark, str(tmp_path / "model"))
-    probability = Scorecard.load(spark, str(tmp_path / "model")).probability()
+    Scorecard.fit(training, "label", ["x"], ["kind"]).to_rows(spark).write.parquet(f"{tmp_path}/m")
+    probability = Scorecard.from_rows(spark.read.parquet(f"{tmp_path}/m")).probability()
     rows = frame(schema, [(0.0, odd), (None, "unseen"), (float("nan"), None), (0.0, "plain")])
     high, unseen, missing, low = (row[0] for row in rows.select(probability).collect())
     assert high > 0.7 > unseen == missing > 0.3 > low

@@ -5,12 +5,12 @@ Scoring is then one column expression, which runs in batch jobs and streams alik
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ _MIN_LEVEL_SHARE = 0.001
 # Partial sums arrive in any order and move the last digits; rounding makes a fit repeatable.
 _WEIGHT_DIGITS = 4
 
-_SCHEMA = "input string, level string, weight double"
+_COLUMNS = pa.schema({"input": pa.utf8(), "level": pa.utf8(), "weight": pa.float64()})
 
 
 class Term(NamedTuple):
@@ -71,15 +71,14 @@ class Scorecard:
         return cls({term: round(float(weight), _WEIGHT_DIGITS) for term, weight in fitted})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Scorecard:
-        rows = spark.read.schema(_SCHEMA).json(path).collect()
-        return cls({Term(row.input, row.level): row.weight for row in rows})
+    def from_rows(cls, rows: DataFrame) -> Scorecard:
+        weights = {Term(row.input, row.level): row.weight for row in rows.collect()}
+        return cls({term: weights[term] for term in sorted(weights, key=repr)})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the folder by one JSON line per weight."""
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        """The weights as `input`, `level` and `weight`, for storing."""
         rows = [{**term._asdict(), "weight": weight} for term, weight in self.weights.items()]
-        lines = spark.range(0, 1, 1, 1).select(F.explode(F.lit([json.dumps(row) for row in rows])))
-        lines.write.mode("overwrite").text(path)
+        return spark.createDataFrame(pa.Table.from_pylist(rows, _COLUMNS)).coalesce(1)
 
     def probability(self) -> Column:
         log_odds = " + ".join(f"{weight}D * {term.sql()}" for term, weight in self.weights.items())

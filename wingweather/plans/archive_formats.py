@@ -78,10 +78,13 @@ def redelimited_lines(files: DataFrame, width: int = 16, separator: str = ";") -
     return archive.file_lines(files).select("file_name", "line_no", line_text)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write `line_text` as plain text, with each source file's lines together and in order."""
+def write_lines(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Write `line_text` as plain text, with each source file's lines together and in order.
+
+    That gives a file to one task, which is no more than the one row that it came in.
+    """
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("line_text").write.mode("overwrite").text(path)
+    ordered.select("line_text").write.mode("overwrite").text((warehouse.root / "redelimited").path)
 
 
 def infer_archive_schema(
@@ -100,5 +103,5 @@ def redelimit_archive_files(
     """Cut the archive files down to their first 16 fields and rewrite them with semicolons."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = materialize(redelimited_lines(Dataset(spark, data_dir).archive_files))
-    write_lines(lines, (warehouse.root / "redelimited").path)
+    write_lines(lines, warehouse)
     return lines

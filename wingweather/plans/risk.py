@@ -84,15 +84,18 @@ STRIKE_HOUR = RiskModel(
 
 
 def train(model: RiskModel, rows: DataFrame, warehouse: Warehouse) -> None:
-    """Fit the model to the rows and save it in the warehouse."""
+    """Fit the model to the rows and save it in the warehouse, in place of an earlier fit."""
     inputs = _with_inputs(model, rows)
     fitted = Scorecard.fit(inputs, model.label, list(model.numbers), list(model.categories))
-    fitted.save(warehouse.spark, _path(model, warehouse))
+    weights = fitted.to_rows(warehouse.spark).withColumn("model", F.lit(model.name))
+    warehouse.model_weights.append(weights, batch=model.name)
 
 
 def score(model: RiskModel, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `probability` by the saved model. The rows need no label."""
-    saved = Scorecard.load(warehouse.spark, _path(model, warehouse))
+    saved = Scorecard.from_rows(warehouse.model_weights.read().where(F.col("model") == model.name))
+    if not saved.weights:
+        raise LookupError(f"The model {model.name} has not been trained in this warehouse.")
     return _with_inputs(model, rows).withColumn("probability", saved.probability())
 
 
@@ -111,10 +114,6 @@ def _with_inputs(model: RiskModel, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in inputs.items()))
 
 
-def _path(model: RiskModel, warehouse: Warehouse) -> str:
-    return (warehouse.root / "models" / model.name).path
-
-
 def damage_risk_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -184,6 +184,7 @@ HOURLY_WEATHER = _schema(
     (DOUBLE, "min_temp_c max_temp_c max_wind_ms"),
     (INT, "min_visibility_m"),
 )
+MODEL_WEIGHTS = _schema((TEXT, "model input level"), (DOUBLE, "weight"))
 BURSTS = _schema((TEXT, "airport_id"), (TIME, "first_at last_at"), (LONG, "incident_count"))
 STRIKE_SLOTS = _schema(
     (TEXT, "airport_id"), (LONG, "slot"), (TIME, "first_at last_at"), (LONG, "event_count")

@@ -52,6 +52,7 @@ class Warehouse:
         self.strike_weather = Table(ods / "strike_weather", schemas.STRIKE_WEATHER)
         self.window_matches = BatchTable(ods / "window_matches", schemas.WINDOW_MATCHES)
         self.current_conditions = Table(ods / "current_conditions", schemas.CURRENT_CONDITIONS)
+        self.model_weights = BatchTable(ods / "model_weights", schemas.MODEL_WEIGHTS)
         self.current_reports = MergeTable(
             ods / "current_reports", schemas.CURRENT_REPORTS, _BY_NUMBER_BLOCK, ["index_nr"]
         )
