@@ -56,6 +56,13 @@ def test_reports_written_by_another_tool_are_read_back(spark, tmp_path, line_end
     assert bag(read, "remarks", "height") == bag(expected)
 
 
+def test_null_tokens_can_be_chosen_so_that_a_country_code_survives(spark, tmp_path):
+    path = str(tmp_path / "catalog")
+    csv_files.write_csv(catalog(station(ctry="NA", icao="don't know", state_code="\\N")), path)
+    read = csv_files.load_csv(spark.read, path, schemas.CATALOG, ["don't know", "\\N"])
+    assert bag(read, "ctry", "icao", "state_code") == bag([("NA", None, None)])
+
+
 def test_clean_and_quarantined_reports_add_up_to_the_input(spark, edges, warehouse):
     for _ in range(2):
         incidents.quarantine_incidents(spark, edges, warehouse)

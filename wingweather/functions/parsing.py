@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -17,12 +19,10 @@ ISO_TIME = rf"{_DATE}T{_CLOCK}"
 DATE_OR_TIME = rf"{_DATE}(?:[ T]{_CLOCK}(?:\.[0-9]+)?)?"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-_NULL_TOKEN_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-
 
 def is_filled(text: str) -> Column:
     """Whether the field is there and is not a null token."""
-    return F.expr(f"coalesce({_not_a_token(text)}, false)")
+    return F.expr(f"coalesce({_not_a_token(text, NULL_TOKENS)}, false)")
 
 
 def is_spelled(text: str, spelling: str) -> Column:
@@ -47,18 +47,23 @@ def compact_date(text: str) -> Column:
     return F.expr(f"try_cast({dashed} AS TIMESTAMP_NTZ)")
 
 
-def typed(text: str, column: StructField, spelling: str | None = None) -> Column:
+def typed(
+    text: str,
+    column: StructField,
+    spelling: str | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> Column:
     """The field under the name and type of `column`, optionally held to one spelling."""
-    usable = _spelled(text, spelling) if spelling else _not_a_token(text)
+    usable = _spelled(text, spelling) if spelling else _not_a_token(text, null_tokens)
     value = f"if({usable}, {text}, NULL)"
     if not isinstance(column.dataType, StringType):
         value = f"try_cast({value} AS {column.dataType.simpleString()})"
     return F.expr(f"{value} AS {column.name}")
 
 
-def _not_a_token(text: str) -> str:
+def _not_a_token(text: str, tokens: Sequence[str]) -> str:
     # `NOT IN` generates so much code per column that the JVM stops compiling a wide projection.
-    return f"NOT array_contains(array({_NULL_TOKEN_LIST}), {text})"
+    return f"NOT array_contains(array({', '.join(map(repr, tokens))}), {text})"
 
 
 def _spelled(text: str, spelling: str) -> str:

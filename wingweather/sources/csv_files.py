@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from wingweather import schemas
-from wingweather.functions.parsing import DATE_OR_TIME, typed
+from wingweather.functions.parsing import DATE_OR_TIME, NULL_TOKENS, typed
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -30,7 +30,9 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return load_csv(spark.read, path, schemas.CATALOG)
 
 
-def load_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
+def load_csv(
+    reader: Reader, path: str, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Read CSV files with a header; columns take the names and types of `schema` by position.
 
     Quoted text may span lines, so a file is read by one task: land large exports in many files.
@@ -38,7 +40,7 @@ def load_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
     """
     as_text = StructType([StructField(name, schemas.TEXT) for name in schema.names])
     rows = reader.options(**_DIALECT, multiLine=True).schema(as_text).csv(path)
-    return rows.select(typed_columns(schema.names, schema))
+    return rows.select(typed_columns(schema.names, schema, null_tokens))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,10 +49,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=exact_times).csv(path)
 
 
-def typed_columns(texts: Sequence[str], schema: StructType) -> list[Column]:
+def typed_columns(
+    texts: Sequence[str], schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+) -> list[Column]:
     """Text fields as the columns of `schema`. Null tokens and misfits become null."""
     return [
-        typed(text, column, DATE_OR_TIME if column.dataType == schemas.TIME else None)
+        typed(text, column, DATE_OR_TIME if column.dataType == schemas.TIME else None, null_tokens)
         for text, column in zip(texts, schema, strict=True)
     ]
 
