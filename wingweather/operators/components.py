@@ -2,7 +2,8 @@
 
 In each pass every vertex merges into the neighbour with the least hash. The graph shrinks by a
 constant share per pass, so even a long chain takes a logarithmic number of them. A pass is one
-`min` aggregate and two equi-joins, which a hub with many edges does not upset.
+`min` aggregate and two equi-joins, which a hub with many edges does not upset. The first pass goes
+by the ids themselves, which settles at once every group that was linked to its least member.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingweather.operators.joins import with_group_totals
-from wingweather.sources.scratch import materialize
+from wingweather.sources.scratch import discard, materialize
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,26 +20,34 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     `vertices` has one column of distinct ids, and `edges` has two columns of such ids.
     """
+    totals = F.min("id").alias("component"), F.count("*").alias("component_size")
+    return with_group_totals(component_labels(vertices, edges), ["label"], *totals).drop("label")
+
+
+def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each vertex its `id` and a `label` that just the vertices of its component share."""
     merges: list[DataFrame] = []
     remaining = _simplified(edges)
     while not remaining.isEmpty():
         merge = materialize(_merge_targets(remaining, seed=len(merges)))
         merges.append(merge)
-        remaining = _simplified(
+        contracted = _simplified(
             remaining.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .select("new_a", "new_b")
         )
+        discard(remaining)
+        remaining = contracted
 
     # Follow the merges from the last, which is the smallest, back to the vertices themselves.
-    steps = [vertices.toDF("id").selectExpr("id", "id AS target"), *merges]
+    steps = [vertices.toDF("id").selectExpr("id", "id AS label"), *merges]
     labels = steps.pop()
     for step in reversed(steps):
-        followed = step.join(labels.toDF("target", "final"), "target", "left")
-        labels = followed.selectExpr("id", "coalesce(final, target) AS target")
-
-    totals = F.min("id").alias("component"), F.count("*").alias("component_size")
-    return with_group_totals(materialize(labels), ["target"], *totals).drop("target")
+        followed = step.join(labels.toDF("label", "final"), "label", "left")
+        labels = followed.selectExpr("id", "coalesce(final, label) AS label")
+    labels = materialize(labels)
+    discard(remaining, *merges)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -47,6 +56,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> str:
+        return f"struct({f'xxhash64({seed}, {end})' if seed else '0'}, {end} AS id)"
+
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, other)")
-    own, other = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("id", "other"))
-    return ends.groupBy("id").agg(F.expr(f"min(least({own}, {other})).id AS target"))
+    least = f"min(least({ranked('id')}, {ranked('other')})).id AS label"
+    return ends.groupBy("id").agg(F.expr(least))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,14 @@ from wingweather.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_block: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_local_default: Callable[[], str] | None = None
+
+
+def set_local_default(make_folder: Callable[[], str]) -> None:
+    """Let an application supply the folder for single-machine sessions that name none."""
+    global _local_default
+    _local_default = make_folder
 
 
 def new_folder(spark: SparkSession, label: str) -> Folder:
@@ -27,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor and has no lineage. Spark also knows its true size, and so
     broadcasts it in a join exactly when it is below the session's threshold. The folder is removed
-    when the application ends, or at the end of a `short_lived_results` block.
+    by `discard`, at the end of a `short_lived_results` block, or else when the application ends.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.mode("errorifexists").parquet(folder.path)
@@ -37,7 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system.deleteOnExit(path)
     else:
         made.append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again."""
+    for stored in results:
+        _remove(_folder_of.pop(stored))
 
 
 @contextmanager
@@ -50,8 +66,12 @@ def short_lived_results() -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            file_system, path = folder.resolve()
-            file_system.delete(path, True)
+            _remove(folder)
+
+
+def _remove(folder: Folder) -> None:
+    file_system, path = folder.resolve()
+    file_system.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -59,7 +79,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if _local_default is None or context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wingweather-"))
+    context.setCheckpointDir(_local_default())
     return context.getCheckpointDir()

@@ -106,6 +106,9 @@ class BatchTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._batch(batch).read()
+
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store `rows` as the batch of that name, and return the stored batch."""
         table = self._batch(batch)
