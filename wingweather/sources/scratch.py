@@ -37,17 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it in a join exactly when it is below the session's threshold. The folder is removed
     by `discard`, at the end of a `short_lived_results` block, or else when the application ends.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.mode("errorifexists").parquet(folder.path)
-    made = _made_in_block.get()
-    if made is None:
-        file_system, path = folder.resolve()
-        file_system.deleteOnExit(path)
-    else:
-        made.append(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    _folder_of[stored] = folder
-    return stored
+    return _reread(rows, _written(rows))
+
+
+def materialize_steps(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize `build(*arguments)`, and remove whatever `build` materialized on the way."""
+    with short_lived_results():
+        rows = build(*arguments)
+        folder = _written(rows)
+    return _reread(rows, folder)
 
 
 def discard(*results: DataFrame) -> None:
@@ -69,6 +67,24 @@ def short_lived_results() -> Iterator[None]:
             _remove(folder)
 
 
+def _written(rows: DataFrame) -> Folder:
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.mode("errorifexists").parquet(folder.path)
+    return folder
+
+
+def _reread(rows: DataFrame, folder: Folder) -> DataFrame:
+    made = _made_in_block.get()
+    if made is None:
+        file_system, path = folder.resolve()
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
 def _remove(folder: Folder) -> None:
     file_system, path = folder.resolve()
     file_system.delete(path, True)
