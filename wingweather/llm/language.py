@@ -36,7 +36,7 @@ _WEIGHT_SCALE = 4
 class Encoder:
     """Turns texts into profiles of `dimensions` numbers, from n-grams of one to three letters."""
 
-    dimensions: int = 4096
+    dimensions: int = 2048
     gram_length: int = 3
     seed: int = 0
 

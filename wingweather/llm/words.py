@@ -30,7 +30,6 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     bounds: np.ndarray
-    lengths: np.ndarray
     heads: np.ndarray
 
     @property
@@ -67,13 +66,13 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     masks = _BYTE_MASKS[np.minimum(lengths[word] - skipped, 8)]
     pieces = eight_bytes_at[starts[word] + skipped] & masks
     np.add.at(hashes, word, mixed(mixed(pieces) + skipped.view(np.uint64)))
-    return Words(mixed(hashes), np.searchsorted(starts, offsets), lengths, heads)
+    return Words(mixed(hashes), np.searchsorted(starts, offsets), heads)
 
 
-def plain_words(texts: pa.Array) -> Words:
+def plain_words(texts: pa.Array, separators: bytes = AT_PUNCTUATION) -> Words:
     """Runs of letters and digits of any script, in lower case."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return split_words(pc.utf8_lower(spaced), AT_PUNCTUATION)
+    return split_words(pc.utf8_lower(spaced), separators)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
