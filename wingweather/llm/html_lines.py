@@ -51,11 +51,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """`kind` is equal for elements with the same tags and classes all the way up to the root."""
+    """`block`, `container` and `article` are the nearest such elements, counting this one."""
 
     tag: str
     parent: Element | None = None
-    kind: int = 0
+    classes: str = ""
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
@@ -129,8 +129,7 @@ class _LineParser(HTMLParser):
 
     def _opened(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent = self._current
-        classes = re.sub(r"\d+", "", attrs["class"]) if attrs.get("class") else ""
-        element = Element(tag, parent, hash((parent.kind, tag, classes)))
+        element = Element(tag, parent, attrs.get("class") or "")
         element.lines = range(len(self.lines), len(self.lines))
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.block = element if tag in _BLOCKS else parent.block

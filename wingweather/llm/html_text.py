@@ -22,6 +22,9 @@ from wingweather.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, page
 # Where a page marks its article, this much of the text outside it counts towards a ratio.
 _OUTSIDE_WEIGHT = 0.1
 _MAX_LINKED_SHARE = 0.7
+# A headline this many lines before an element, or in it, multiplies the votes for that element.
+_HEADLINE_REACH = 3
+_HEADLINE_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -62,11 +65,20 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = smoothed(prose / np.maximum([line.tags for line in lines], 1), sigma)
     dense = (prose > 0) & (ratios >= min(cluster_threshold(ratios), ratios[prose > 0].max()))
 
-    votes: Counter[int] = Counter()
+    votes: Counter[Element] = Counter()
     for at in np.flatnonzero(dense):
-        votes[_home(lines[at]).kind] += prose[at]
-    region = _region(lines, elements, votes.most_common(1)[0][0], dense)
-    return "\n".join(lines[at].text for at in region if outside_furniture[at])
+        votes[_home(lines[at])] += prose[at]
+    is_headline = outside_furniture & [line.element.tag == "h1" for line in lines]
+    for home in votes:
+        if is_headline[max(home.lines.start - _HEADLINE_REACH, 0) : home.lines.stop].any():
+            votes[home] *= _HEADLINE_BONUS
+
+    eligible = outside_furniture & [not _is_menu_entry(line) for line in lines]
+    region = _region(lines, elements, votes.most_common(1)[0][0], dense, eligible)
+    if region and not is_headline[region].any():
+        before = range(max(region[0] - _HEADLINE_REACH, 0), region[0])
+        region = [at for at in before if is_headline[at]][-1:] + region
+    return "\n".join(lines[at].text for at in region)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -123,22 +135,32 @@ def _home(line: Line) -> Element:
     return home
 
 
-def _region(lines: list[Line], elements: list[Element], kind: int, dense: np.ndarray) -> list[int]:
-    """The content lines within the elements of the winning kind."""
-    homes = [element for element in elements if element.kind == kind]
-    inside = np.flatnonzero(_covered([home.lines for home in homes], len(lines))).tolist()
-    if homes[0].article is None:
-        # A plain box may also hold unnamed furniture, so its sparse edges count only as paragraphs.
-        core = [at for at in inside if dense[at] or lines[at].element.tag in PARAGRAPHS]
-        core = [at for at in core if _home(lines[at]).kind == kind]
-        paragraphs = [at for at in core if lines[at].element.tag in PARAGRAPHS]
-        if 2 * _length(lines, paragraphs) > _length(lines, core):
-            core = paragraphs
-        inside = [at for at in inside if core[0] <= at <= core[-1]]
-    if inside[0] and lines[inside[0] - 1].element.tag in HEADINGS:
-        if lines[inside[0]].element.tag != "h1" and not lines[inside[0] - 1].linked:
-            inside.insert(0, inside[0] - 1)
-    return [at for at in inside if not _is_menu_entry(lines[at])]
+def _region(
+    lines: list[Line],
+    elements: list[Element],
+    home: Element,
+    dense: np.ndarray,
+    eligible: np.ndarray,
+) -> list[int]:
+    """The content lines of the winning element, and of its like if the article is split up."""
+    parts = [home]
+    if home.classes or home.tag == "section":
+        kind = home.parent, home.tag, home.classes
+        parts = [part for part in elements if (part.parent, part.tag, part.classes) == kind]
+    inside = np.flatnonzero(eligible & _covered([part.lines for part in parts], len(lines)))
+    if home.article:
+        return inside.tolist()
+
+    # A plain box may also hold unnamed furniture, so it is trimmed to its own paragraphs. A page
+    # that has neither a box nor paragraphs for its article is trimmed to its dense lines.
+    homes = set(parts)
+    own = [at for at in inside if _home(lines[at]) in homes]
+    paragraphs = [at for at in own if lines[at].element.tag in PARAGRAPHS]
+    if 2 * _length(lines, paragraphs) > _length(lines, own):
+        own = paragraphs
+    elif home.tag in ("", "body"):
+        own = [at for at in own if dense[at]]
+    return [at for at in inside.tolist() if own and own[0] <= at <= own[-1]]
 
 
 def _is_menu_entry(line: Line) -> bool:
