@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import at, bag, frame
+from tests.builders import at, bag, frame, observation, observations, report, reports
+from wingweather.plans.observations import merge_revisions, store_compacted
 from wingweather.sources import scratch
 from wingweather.sources.database import Database
 from wingweather.sources.folders import Folder
-from wingweather.sources.tables import BatchTable, MergeTable, Partitioning, Table
+from wingweather.sources.tables import BatchTable, MergeTable, Table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,7 +42,7 @@ def folder(spark, tmp_path):
 
 @pytest.fixture
 def by_tens(folder):
-    table = MergeTable(folder, rows().schema, Partitioning("ten", "id DIV 10"), ["id"])
+    table = MergeTable(folder, rows().schema, {"ten": "id DIV 10"}, ["id"])
     table.replace(rows((1, "old"), (2, "old"), (11, "old")))
     return table
 
@@ -94,6 +95,65 @@ def test_merge_that_stopped_before_swapping_changed_nothing(by_tens, monkeypatch
     assert bag(by_tens.read()) == bag([(1, "old"), (2, "old"), (11, "old")])
 
 
+def test_merge_can_empty_a_partition_even_if_it_is_cut_short(by_tens, folder, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_before_mark(patch, "_PUBLISHED")
+        by_tens.exchange(rows((11, "old")), rows((3, "new")), ["id"])
+    assert bag(by_tens.read(), "id") == bag([(1,), (2,), (3,)])
+    by_tens.upsert(rows(), ["id"])
+    assert bag(folder.spark.read.parquet(folder.path), "id") == bag([(1,), (2,), (3,)])
+
+
+def test_merge_refuses_a_table_that_was_partitioned_in_another_way(by_tens, folder):
+    with pytest.raises(ValueError, match="partitioned"):
+        MergeTable(folder, rows().schema, {"ten": "id DIV 20"}, ["id"]).upsert(rows(), ["id"])
+
+
+def test_one_revised_observation_rewrites_one_bucket_of_one_month(warehouse):
+    year = [observation(f"2020-{m:02}-01", f"S{n}") for m in (1, 2, 3) for n in range(12)]
+    before = set(store_compacted(observations(*year), warehouse).inputFiles())
+    revision = observations(observation("2020-02-01", tmp="new"))
+    after = set(merge_revisions(revision, warehouse, "one").inputFiles())
+    assert len(before) >= 9 and len(before - after) == len(after - before) == 1
+    assert all("/observed_year=2020/" in file for file in after)
+
+
+def test_sparse_report_numbers_make_a_bounded_number_of_partitions(warehouse):
+    sparse = reports(*(report(n * 1024 * 10**6) for n in range(-50, 50)))
+    assert len(warehouse.current_reports.replace(sparse).inputFiles()) == 1
+
+
+def test_revised_batches_change_all_at_once_and_are_not_written_again(spark, folder, monkeypatch):
+    table = BatchTable(folder, rows().schema, {"ten": "id DIV 10"})
+    for number in (1, 2, 3):
+        table.append(rows((number * 7, "a")), f"run-{number}")
+
+    def revise():
+        table.revise(["run-2", "run-3"], lambda stored: stored.where("id != 14"))
+
+    for mark, left in (("_COMPLETE", [7, 14, 21]), ("_RETIRED", [7, 21])):
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            crash_before_mark(patch, mark)
+            revise()
+        assert bag(table.read(), "id") == bag(zip(left))
+    table.compact(table.batches())
+    table.append(rows((21, "a")), "run-3")
+    assert len(table.batches()) == 1 and table.next_run_no() == 4
+    on_disk = spark.read.parquet(folder.path)
+    assert bag(table.read(), "id") == bag(on_disk, "id") == bag([(7,), (21,)])
+
+
+def test_revised_table_survives_the_loss_of_its_folder_while_swapping(folder, monkeypatch):
+    table = Table(folder, rows().schema)
+    table.replace(rows((1, "a"), (2, "b")))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_before_mark(patch, "_PUBLISHED")
+        table.revise(lambda stored: stored.where("id = 2"))
+    rows().write.parquet(folder.path, mode="overwrite")
+    assert bag(table.read()) == bag([(2, "b")])
+    assert bag(table.append(rows((3, "c")))) == bag([(2, "b"), (3, "c")])
+
+
 def test_warehouse_creates_typed_tables_and_binds_parameters(spark, warehouse):
     warehouse.create()
     assert all(table.folder.exists() for table in warehouse.tables().values())
@@ -117,6 +177,22 @@ def test_only_results_made_in_a_short_lived_block_are_removed(spark):
     assert bag(lasting) == bag([(1, "a")])
 
 
+def test_steps_behind_a_result_are_removed_and_the_result_when_it_is_discarded(spark):
+    steps = []
+
+    def build():
+        step = scratch.materialize(rows((1, "a")))
+        steps.extend(step.inputFiles())
+        return step
+
+    result = scratch.materialize_steps(build)
+    assert bag(result) == bag([(1, "a")]) and not Folder(spark, steps[0]).exists()
+    scratch.discard(result)
+    assert not Folder(spark, result.inputFiles()[0]).exists()
+    with pytest.raises(KeyError):
+        scratch.discard(rows())
+
+
 def test_a_cluster_needs_a_database_that_executors_can_reach(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="jdbc.url"):
@@ -137,13 +213,25 @@ def test_database_write_is_repeated_when_a_task_has_written_twice(spark, monkeyp
         if repeats and repeats.pop():
             save(rows((1, "a")).write, format="jdbc", mode="append", **options)
 
-    options = {**database.options, "dbtable": "kept"}
+    database.create("kept", rows().schema)
+    options = {**database.options, "dbtable": database.qualified("kept_incoming")}
     monkeypatch.setattr(DataFrameWriter, "save", saving_twice_at_first)
     database.replace("kept", rows((1, "a"), (2, "b")))
     assert not repeats
     assert bag(database.read("kept", split_by="id")) == bag([(1, "a"), (2, "b")])
 
 
+def test_failed_database_writes_leave_the_tables_as_they_were(spark):
+    database = Database.configured(spark, schema="analytics")
+    database.replace("kept", rows((1, "a")))
+    unreadable = rows((0, "b")).selectExpr("1 DIV id AS id", "text")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        database.replace("kept", unreadable)
+    with pytest.raises(Exception, match="ABSENT"):
+        database.append_together({"kept": rows((2, "b")), "absent": rows((3, "c"))})
+    assert bag(database.query("SELECT * FROM analytics.kept")) == bag([(1, "a")])
+
+
 def test_database_round_trip(spark):
     database, schema = Database.configured(spark), "id long, time timestamp_ntz, x double, t string"
     database.replace("kept", frame(schema, [(9, None, 0.0, "gone")]))

@@ -86,8 +86,12 @@ OBSERVATIONS = _schema(
     (TEXT, "station_name report_type call_sign quality_control wnd cig vis tmp dew slp"),
 )
 
+# The partition column of stored weather, by which time joins skip the years they do not need.
+OBSERVED_YEAR = "observed_year"
+
 EXPORT_FILES = _schema((LONG, "export_id"), (TIME, "delivered_at"), (TEXT, "body"))
 ARCHIVE_FILES = _schema((TEXT, "file_name body"))
+CATALOG_FILES = _schema((LONG, "file_id"), (TEXT, "body"))
 MANIFEST_LINES = _schema((TEXT, "url"))
 LOAD_LOG = _schema((LONG, "id"), (TIME, "loaded_at"), (TEXT, "src json_payload"))
 STATE_ZONES = _schema((TEXT, "state_code zone_id"))
@@ -123,6 +127,7 @@ REQUESTS = _schema(
 ENRICHED = _schema(REQUESTS, (TIME, "observed_at"), (TEXT, "report_type tmp json_data"))
 # `status` and `attempts` are filled only for weather that came from the service.
 STORED_ENRICHED = _schema(ENRICHED, (TEXT, "status"), (INT, "attempts run_no"))
+CURRENT_WEATHER = _schema(ENRICHED, (TEXT, "update_id change_kind"))
 FAILED_REQUESTS = _schema(REQUESTS, (TEXT, "status"), (INT, "attempts run_no"), (TEXT, "error"))
 FAILED_LOOKUPS = _schema((TEXT, "station"), (TIME, "started_at ended_at"), (INT, "attempts"))
 
@@ -168,6 +173,7 @@ STRIKE_WEATHER = _schema(
     (TIME, "observed_at"),
     MEASURES,
 )
+READINGS = _schema((TEXT, "station"), (TIME, "observed_at"), (TEXT, "report_type tmp"))
 WINDOW_MATCHES = _schema(
     (LONG, "index_nr"),
     (TEXT, "meteostation_id"),

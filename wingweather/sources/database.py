@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -16,18 +18,33 @@ from wingweather.sources.tables import no_rows
 SETTING_PREFIX = "spark.wingweather.jdbc."
 
 _WRITE_ATTEMPTS = 3
+# Databases, by the name in their URL, whose floating-point columns refuse NaN and infinity.
+_FINITE_ONLY = {"db2", "derby", "mariadb", "mysql", "oracle", "sqlserver"}
 
 
 class Database:
-    """Reads and writes tables with at most `connections` open at a time.
+    """Reads and writes the tables of one `schema`, with at most `connections` open at a time.
 
     Spark commits each partition on its own, so a task that is run again after its executor was
-    lost can write its rows twice. Every write is therefore counted, and repeated if it is off.
+    lost can write its rows twice. Rows therefore go to a staging table, where they are counted,
+    and reach their own table in one transaction.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: Mapping[str, str],
+        schema: str = "raw",
+        connections: int = 8,
+    ):
+        if not (schema.isascii() and schema.isidentifier()):
+            raise ValueError(f"{schema!r} is not a plain schema name.")
         self.spark = spark
+        self.schema = schema
         self.connections = connections
+        self._kind = options["url"].split(":")[1]
+        self._connection_options = {k: v for k, v in options.items() if k not in ("url", "driver")}
+        self._has_schema = False
         self.options = {
             "preferTimestampNTZ": "true",
             "batchsize": "5000",
@@ -37,7 +54,7 @@ class Database:
         }
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database:
+    def configured(cls, spark: SparkSession, schema: str = "raw") -> Database:
         """The database that the session's settings name.
 
         A local session without one gets a new, embedded database in its own memory, for trying
@@ -49,18 +66,21 @@ class Database:
             if name.startswith(SETTING_PREFIX)
         }
         if "url" in options:
-            return cls(spark, options)
+            return cls(spark, options, schema)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
         # Otherwise the embedded database leaves a log file in the working directory.
         silence = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty(*silence)
-        return cls(spark, {"url": f"jdbc:derby:memory:wingweather{uuid4().hex};create=true"})
+        url = f"jdbc:derby:memory:wingweather{uuid4().hex};create=true"
+        return cls(spark, {"url": url}, schema)
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Create the table unless it exists."""
-        writer = no_rows(self.spark, schema).write.format("jdbc").mode("ignore")
-        writer.options(**self.options, dbtable=table).save()
+    def qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}"
+
+    def create(self, table: str, columns: StructType) -> None:
+        """Create the table, and the schema, unless they exist."""
+        self._save(no_rows(self.spark, columns), table, "ignore")
 
     def query(self, sql: str) -> DataFrame:
         """The result of SQL that the database itself runs. Column names are double-quoted."""
@@ -68,43 +88,79 @@ class Database:
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, fetched in parallel by ranges of the numeric column `split_by`."""
-        ends = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-        low, high = (int(value or 0) for value in self.query(ends).first())
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self.spark.read.load(format="jdbc", dbtable=table, **self.options, **ranges)
+        name = self.qualified(table)
+        ends = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}'
+        low, high = (_whole(value) for value in self.query(ends).first())
+        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": max(low, high)}
+        return self.spark.read.load(format="jdbc", dbtable=name, **self.options, **ranges)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop the table, if it exists, and create it from `rows`, which are read twice."""
-        expected = rows.count()
-        portable = rows.selectExpr([_portable(column) for column in rows.schema])
-        writer = portable.repartition(self.connections).write.format("jdbc").mode("overwrite")
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.options(**self.options, dbtable=table).save()
-            if self.query(f"SELECT COUNT(*) AS total FROM {table}").first()[0] == expected:
-                return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
+        """Make the table anew from `rows`, which are read twice. On failure the old one stays."""
+        staging = self._staged(table, rows)
+        self.create(table, rows.schema)
+        rename = "RENAME TABLE {} TO {}" if self._kind == "derby" else "ALTER TABLE {} RENAME TO {}"
+        self._execute(f"DROP TABLE {self.qualified(table)}", rename.format(staging, table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows`, all or none: they are staged in a second table and moved in one statement."""
-        staging = f"{table}_incoming"
-        self.replace(staging, rows)
-        self._execute(f"INSERT INTO {table} SELECT * FROM {staging}", f"DROP TABLE {staging}")
+        """Add `rows`, all or none. Columns that they lack are null."""
+        self.append_together({table: rows})
+
+    def append_together(self, additions: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables, to all of them or to none."""
+        statements = []
+        for table, rows in additions.items():
+            staging, columns = self._staged(table, rows), ", ".join(f'"{c}"' for c in rows.columns)
+            insert = f"INSERT INTO {self.qualified(table)} ({columns}) SELECT * FROM {staging}"
+            statements += [insert, f"DROP TABLE {staging}"]
+        self._execute(*statements)
+
+    def _staged(self, table: str, rows: DataFrame) -> str:
+        expected, staging = rows.count(), f"{table}_incoming"
+        if self._kind in _FINITE_ONLY:
+            rows = rows.selectExpr([_finite(column) for column in rows.schema])
+        for _ in range(_WRITE_ATTEMPTS):
+            self._save(rows.repartition(self.connections), staging, "overwrite")
+            written = self.query(f"SELECT COUNT(*) AS total FROM {self.qualified(staging)}")
+            if written.first()[0] == expected:
+                return self.qualified(staging)
+        raise RuntimeError(f"{staging} does not hold the {expected} rows that were written to it.")
+
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        def save(part: DataFrame, part_mode: str) -> None:
+            writer = part.write.format("jdbc").mode(part_mode)
+            writer.options(**self.options, dbtable=self.qualified(table)).save()
+
+        if not self._has_schema:
+            # Trying a table first also makes Spark register the JDBC driver for `_execute`.
+            try:
+                save(rows.limit(0), "ignore")
+            except (Py4JJavaError, PySparkException):
+                self._execute(f"CREATE SCHEMA {self.schema}")
+            self._has_schema = True
+        save(rows, mode)
 
     def _execute(self, *statements: str) -> None:
-        """Run statements over a connection that is opened just as Spark opens its own."""
-        jvm = self.spark._jvm
-        sql = jvm.org.apache.spark.sql
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "query": statements[0]})
-        connect = sql.jdbc.JdbcDialects.get(self.options["url"]).createConnectionFactory(
-            sql.execution.datasources.jdbc.JDBCOptions(settings)
-        )
-        with closing(connect.apply(-1)) as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-
-
-def _portable(column: StructField) -> str:
-    """The column with NaN and infinity as null, since many databases cannot store them."""
+        """Run the statements in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._connection_options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as link:
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().executeUpdate(statement)
+                link.commit()
+            finally:
+                link.rollback()
+
+
+def _whole(value: float | None) -> int:
+    """A bound for splitting a read. Rows beyond the bounds are read too, so any number will do."""
+    return int(value) if value is not None and abs(value) < 2**63 else 0
+
+
+def _finite(column: StructField) -> str:
     name = column.name
     if column.dataType != schemas.DOUBLE:
         return name

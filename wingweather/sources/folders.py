@@ -30,9 +30,18 @@ class Folder:
 
     def subfolders_with(self, name: str) -> list[str]:
         """The names of the subfolders that hold a file of that name."""
-        file_system, pattern = (self / "*" / name).resolve()
-        found = file_system.globStatus(pattern) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        return [subfolder for subfolder, _ in self.marks(name)]
+
+    def marks(self, pattern: str) -> list[tuple[str, str]]:
+        """Subfolder and name of the files one level down whose name fits the glob pattern."""
+        file_system, path = (self / "*" / pattern).resolve()
+        found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
+        return sorted(tuple(path.split("/")[-2:]) for path in found)
+
+    def hidden_sibling(self) -> Folder:
+        """A folder beside this one that Spark's readers pass over."""
+        parent, _, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}/_{name}")
 
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's objects for the file system and the path."""

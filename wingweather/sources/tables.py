@@ -6,17 +6,24 @@ job at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wingweather.sources.folders import Folder
 
+# Partition columns, outermost first, and the SQL that derives each from a row as a whole number.
+# The number of partitions must be bounded, say by the calendar or by a number of buckets.
+Partitioning = Mapping[str, str]
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+_REPLACES = "_REPLACES-"
+_RETIRED = "_RETIRED"
+_PATHS = StructType().add("path", "string")
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -34,13 +41,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conformed(spark.range(0).select().limit(0), schema)
 
 
-class Partitioning(NamedTuple):
-    """A partition column and the SQL expression that derives it from a row."""
-
-    column: str
-    expression: str
-
-
 class Table:
     """A table that is replaced whole or appended to."""
 
@@ -48,6 +48,7 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
+        self._pending = folder.hidden_sibling()
 
     def create(self) -> None:
         """Store the table's columns, without rows, unless the table exists."""
@@ -55,69 +56,137 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. An absent table is empty."""
-        if not self.folder.exists():
+        source = self._pending if _awaits_swap(self._pending) else self.folder
+        if not source.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.path)
+        return self.spark.read.schema(self.schema).parquet(source.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of whatever was there, and return the table."""
-        conformed(rows, self.schema).write.mode("overwrite").parquet(self.folder.path)
-        return self.read()
+        return self._store(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, repeats included, and return the table."""
-        conformed(rows, self.schema).write.mode("append").parquet(self.folder.path)
-        return self.read()
+        return self._store(rows, "append")
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Like `append`, but match columns by position, as INSERT ... SELECT does."""
         return self.append(rows.toDF(*self.schema.names[: len(rows.columns)]))
 
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows by `change(rows)`, all or nothing, by way of a hidden copy."""
+        self._finish_swap()
+        _write(conformed(change(self.read()), self.schema), self._pending)
+        self._pending.mark(_COMPLETE)
+        self._finish_swap()
+        return self.read()
+
+    def _store(self, rows: DataFrame, mode: str) -> DataFrame:
+        self._finish_swap()
+        conformed(rows, self.schema).write.mode(mode).parquet(self.folder.path)
+        return self.read()
+
+    def _finish_swap(self) -> None:
+        if _awaits_swap(self._pending):
+            _write(self.read(), self.folder)
+            self._pending.mark(_PUBLISHED)
+
 
 class BatchTable:
-    """An append-only table, partitioned into named batches.
+    """A table that grows by named batches, each of which may be partitioned further.
 
     A batch counts only once it is complete, and writing a name again replaces that batch. So a
     run that was cut short, or a stream that replays, neither loses nor doubles rows.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(
+        self, folder: Folder, schema: StructType, partitioning: Partitioning | None = None
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
+        self.partitioning = partitioning or {}
 
     def create(self) -> None:
         """Store the table's columns, without rows, unless the table exists."""
         if not self.folder.exists():
-            self._batch("columns").create()
+            self._write(no_rows(self.spark, self.schema), "columns")
 
     def batches(self) -> list[str]:
-        return [name.removeprefix("batch=") for name in self.folder.subfolders_with(_COMPLETE)]
+        return sorted(self._marked(_COMPLETE) - self._replaced())
 
     def next_run_no(self) -> int:
         """The number after the last complete batch named by `run_batch`."""
-        numbers = [name.removeprefix("run-") for name in self.batches() if name.startswith("run-")]
-        return max(map(int, numbers), default=0) + 1
+        return self._next_number("run-")
 
     def read(self, without: str | None = None) -> DataFrame:
-        """The rows of all complete batches, or of all but one. An absent table is empty."""
-        paths = [self._batch(name).folder.path for name in self.batches() if name != without]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._batch(batch).read()
-
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store `rows` as the batch of that name, and return the stored batch."""
-        table = self._batch(batch)
-        stored = table.replace(rows)
-        table.folder.mark(_COMPLETE)
-        return stored
-
-    def _batch(self, name: str) -> Table:
-        return Table(self.folder / f"batch={name}", self.schema)
+        """The rows of all complete batches, or of all but one, with their partition columns."""
+        return self.read_batch(*(name for name in self.batches() if name != without))
+
+    def read_batch(self, *batches: str) -> DataFrame:
+        return self._load(batches).drop("batch")
+
+    def append(self, rows: DataFrame, batch: str, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Store `rows` as the batch of that name, and return the stored batch.
+
+        If `revise` has taken that batch over, its rows are stored already and nothing is written.
+        """
+        if self._batch(batch).exists() and batch in self._replaced() | self._marked(_RETIRED):
+            return _labelled(rows, self.schema, self.partitioning)
+        self._write(rows, batch, sort_by).mark(_COMPLETE)
+        return self.read_batch(batch)
+
+    def batches_with(self, keys: DataFrame) -> list[str]:
+        """The batches that hold a row equal to one of `keys` in its columns."""
+        holding = self._load(self.batches()).join(keys, keys.columns, "left_semi")
+        return sorted(name for (name,) in holding.select("batch").distinct().collect())
+
+    def revise(self, batches: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one new batch of `change(their rows)` in the place of `batches`, all or nothing."""
+        self._retire_replaced()
+        name = f"revision-{self._next_number('revision-')}"
+        successor = self._write(change(self.read_batch(*batches)), name)
+        for batch in batches:
+            successor.mark(_REPLACES + batch)
+        successor.mark(_COMPLETE)
+        self._retire_replaced()
+
+    def compact(self, batches: Collection[str]) -> None:
+        """Fold small batches into one of few large files."""
+        if len(batches) > 1:
+            self.revise(batches, lambda rows: rows.hint("rebalance", *self.partitioning))
+
+    def _retire_replaced(self) -> None:
+        for name in self._replaced() - self._marked(_RETIRED):
+            self._write(no_rows(self.spark, self.schema), name).mark(_RETIRED)
+
+    def _replaced(self) -> set[str]:
+        marks = self.folder.marks(f"{_REPLACES}*")
+        complete = {name for name in dict(marks) if (self.folder / name).has(_COMPLETE)}
+        return {mark.removeprefix(_REPLACES) for name, mark in marks if name in complete}
+
+    def _marked(self, mark: str) -> set[str]:
+        return {name.removeprefix("batch=") for name in self.folder.subfolders_with(mark)}
+
+    def _next_number(self, prefix: str) -> int:
+        names = self._marked(_COMPLETE) | self._marked(_RETIRED) | self._replaced()
+        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return max(numbers, default=0) + 1
+
+    def _load(self, batches: Collection[str]) -> DataFrame:
+        schema = _with_partition_columns(self.schema, self.partitioning).add("batch", "string")
+        if not batches:
+            return no_rows(self.spark, schema)
+        paths = (self._batch(name).path for name in batches)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch: str, sort_by: Sequence[str] = ()) -> Folder:
+        labelled = _labelled(rows, self.schema, self.partitioning)
+        _write(labelled, self._batch(batch), list(self.partitioning), sort_by)
+        return self._batch(batch)
+
+    def _batch(self, name: str) -> Folder:
+        return self.folder / f"batch={name}"
 
 
 def run_batch(run_no: int) -> str:
@@ -146,80 +215,123 @@ class MergeTable:
         self.partitioning = partitioning
         self.sort_by = sort_by
         self._pending = folder / "_pending" / "partitions"
+        self._emptied = Table(self._pending / "_emptied" / "paths", _PATHS)
+        self._layout = f"_LAYOUT-{crc32(repr(dict(partitioning)).encode()):08x}"
 
     def create(self) -> None:
         """Create the table's folder unless it exists. Its first partitions bring the columns."""
         if not self.folder.exists():
-            self.replace(no_rows(self.spark, self.schema))
+            self.folder.mark(self._layout)
 
     def read(self) -> DataFrame:
         """The stored rows. An absent table is empty."""
-        return self._stored().drop(self.partitioning.column)
+        return self.partitioned().drop(*self.partitioning)
+
+    def partitioned(self) -> DataFrame:
+        """The stored rows with their partition columns, for filters that skip whole folders."""
+        if not self.folder.exists():
+            return no_rows(self.spark, _with_partition_columns(self.schema, self.partitioning))
+        rows = self._load(self.folder)
+        if _awaits_swap(self._pending):
+            merged = self._load(self._pending)
+            swapped = self._paths_of(merged) | self._emptied_paths()
+            rows = rows.where(~self._path().isin(*swapped)).unionByName(merged)
+        return rows
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        return self._stored().where(self._in_partitions_of(rows)).drop(self.partitioning.column)
+        return self._rows_at(self._paths_of(rows))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the whole table, and return the table."""
-        self._writer(self._arranged(rows), "static").parquet(self.folder.path)
+        self._write(rows, self.folder)
+        self.folder.mark(self._layout)
         return self.read()
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Replace the partitions that `changes` touches by `combine(their rows, changes)`."""
-        if not self.folder.exists():
-            return self.replace(combine(self.read(), changes))
-        self._finish_swap()
-        merged = combine(self.touched_by(changes), changes)
-        self._writer(self._arranged(merged), "static").parquet(self._pending.path)
-        self._pending.mark(_COMPLETE)
+        self.create()
+        if not self.folder.has(self._layout):
+            raise ValueError(f"{self.folder.path} is half written or partitioned in another way.")
         self._finish_swap()
+        touched = self._paths_of(changes)
+        if touched:
+            self._write(combine(self._rows_at(touched), changes), self._pending)
+            emptied = [path for path in touched if not self._pending.has(path)]
+            if emptied:
+                paths = F.explode(F.lit(emptied)).alias("path")
+                self._emptied.replace(self.spark.range(1).select(paths))
+            self._pending.mark(_COMPLETE)
+            self._finish_swap()
         return self.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows` replace all stored rows with one of their keys, and return the table."""
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+        return self.exchange(rows, rows, keys)
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            others = stored.alias("old").join(new.alias("new"), same_key, "left_anti")
-            return others.unionByName(new)
+    def exchange(self, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Remove the stored rows with a key of `outgoing`, add `incoming`, and return the table."""
+        same_key = F.expr(" AND ".join(f"old.{key} <=> gone.{key}" for key in keys))
+        gone, new = conformed(outgoing, self.schema), conformed(incoming, self.schema)
 
-        return self.merge(conformed(rows, self.schema), combine)
+        def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.alias("old").join(gone.alias("gone"), same_key, "anti").unionByName(new)
 
-    def _swap_is_unfinished(self) -> bool:
-        return self._pending.has(_COMPLETE) and not self._pending.has(_PUBLISHED)
+        return self.merge(gone.unionByName(new), combine)
 
     def _finish_swap(self) -> None:
-        if self._swap_is_unfinished():
-            self._writer(self._load(self._pending), "dynamic").parquet(self.folder.path)
+        if _awaits_swap(self._pending):
+            merged = self._load(self._pending)
+            _write(merged, self.folder, list(self.partitioning), self.sort_by, "dynamic")
+            for path in self._emptied_paths():
+                _write(no_rows(self.spark, self.schema), self.folder / path)
             self._pending.mark(_PUBLISHED)
 
-    def _stored(self) -> DataFrame:
-        if not self.folder.exists():
-            return self._arranged(no_rows(self.spark, self.schema))
-        rows = self._load(self.folder)
-        if self._swap_is_unfinished():
-            merged = self._load(self._pending)
-            rows = rows.where(~self._in_partitions_of(merged)).unionByName(merged)
-        return rows
+    def _emptied_paths(self) -> set[str]:
+        return {path for (path,) in self._emptied.read().collect()}
+
+    def _rows_at(self, paths: Collection[str]) -> DataFrame:
+        return self.partitioned().where(self._path().isin(*paths)).drop(*self.partitioning)
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter by literal values, one per partition, so that Spark skips the other folders."""
-        column, expression = self.partitioning
-        partitions = rows.selectExpr(expression).distinct().collect()
-        return F.col(column).isin([value for (value,) in partitions])
+    def _paths_of(self, rows: DataFrame) -> set[str]:
+        paths = _labelled(rows, self.schema, self.partitioning).select(self._path())
+        return {path for (path,) in paths.distinct().collect()}
+
+    def _path(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partitioning))
 
     def _load(self, folder: Folder) -> DataFrame:
-        schema = StructType(list(self.schema)).add(self.partitioning.column, "long")
+        schema = _with_partition_columns(self.schema, self.partitioning)
         return self.spark.read.schema(schema).parquet(folder.path)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        column, expression = self.partitioning
-        labelled = conformed(rows, self.schema).withColumn(column, F.expr(expression))
-        return labelled.sortWithinPartitions(column, *self.sort_by)
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        labelled = _labelled(rows, self.schema, self.partitioning)
+        gathered = labelled.hint("rebalance", *self.partitioning)
+        _write(gathered, folder, list(self.partitioning), self.sort_by)
+
+
+def _awaits_swap(pending: Folder) -> bool:
+    return pending.has(_COMPLETE) and not pending.has(_PUBLISHED)
+
+
+def _with_partition_columns(schema: StructType, partitioning: Partitioning) -> StructType:
+    return StructType([*schema, *(StructField(name, LongType()) for name in partitioning)])
+
+
+def _labelled(rows: DataFrame, schema: StructType, partitioning: Partitioning) -> DataFrame:
+    labels = [f"bigint({value}) AS {name}" for name, value in partitioning.items()]
+    return conformed(rows, schema).selectExpr("*", *labels) if labels else conformed(rows, schema)
+
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.partitionBy(self.partitioning.column).mode("overwrite")
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+def _write(
+    rows: DataFrame,
+    folder: Folder,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    overwrite: str = "static",
+) -> None:
+    ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+    writer = ordered.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
+    writer.mode("overwrite").parquet(folder.path)

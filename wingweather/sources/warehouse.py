@@ -18,23 +18,46 @@ from wingweather.sources.tables import BatchTable, MergeTable, Partitioning, Tab
 
 AnyTable = Table | BatchTable | MergeTable
 
-# Report numbers rise with time, so a delivery touches only the last few blocks.
-_BY_NUMBER_BLOCK = Partitioning("number_block", "index_nr DIV 1000000")
+BUCKETS_SETTING = "spark.wingweather.buckets"
+
+# Report numbers rise with time, so a delivery touches only the last few of these 1,024 blocks.
+_BY_NUMBER_BLOCK = {"number_block": "pmod(index_nr DIV 1000000, 1024)"}
+_BY_OBSERVED_YEAR = {schemas.OBSERVED_YEAR: "year(observed_at)"}
 
 
 class Warehouse:
-    """The tables under one root folder. Nothing is created until it is written."""
+    """The tables under one root folder. Nothing is created until it is written.
+
+    Merged tables split each month or year into `buckets` by station or airport, and a merge
+    rewrites only those that it changes. The default, 4 or the session's `BUCKETS_SETTING`, should
+    be raised until a bucket holds about a gigabyte. It is fixed once such a table is written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         raw, stg, ods = self.root / "raw", self.root / "stg", self.root / "ods"
+        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "4"))
+
+        def by_station_month(time: str) -> Partitioning:
+            return {
+                schemas.OBSERVED_YEAR: f"year({time})",
+                "observed_month": f"month({time})",
+                "station_bucket": f"pmod(xxhash64(station), {buckets})",
+            }
+
+        by_airport_year = {
+            "incident_year": "year(first_at)",
+            "airport_bucket": f"pmod(xxhash64(airport_id), {buckets})",
+        }
 
         self.stations = Table(raw / "stations", schemas.STATIONS)
         self.reports = Table(raw / "reports", schemas.REPORTS)
         self.links = Table(raw / "links", schemas.STORED_LINKS)
         self.incident_weather = BatchTable(raw / "incident_weather", schemas.STORED_ENRICHED)
-        self.observations = BatchTable(raw / "observations", schemas.LOADED_OBSERVATIONS)
+        self.observations = BatchTable(
+            raw / "observations", schemas.LOADED_OBSERVATIONS, _BY_OBSERVED_YEAR
+        )
         self.load_audit = BatchTable(raw / "load_audit", schemas.LOAD_AUDIT)
 
         self.incidents = Table(stg / "incidents", schemas.INCIDENTS)
@@ -47,7 +70,15 @@ class Warehouse:
         self.failed_requests = BatchTable(stg / "failed_requests", schemas.FAILED_REQUESTS)
         self.failed_lookups = Table(stg / "failed_lookups", schemas.FAILED_LOOKUPS)
         self.keyless_observations = Table(stg / "keyless_observations", schemas.OBSERVATIONS)
-        self.strike_slots = BatchTable(stg / "strike_slots", schemas.STRIKE_SLOTS)
+        self.strike_slots = MergeTable(
+            stg / "strike_slots", schemas.STRIKE_SLOTS, by_airport_year, ["airport_id", "slot"]
+        )
+        self.arrived_requests = BatchTable(
+            stg / "arrived_requests", schemas.REQUESTS, {"incident_year": "year(raw_incidented_at)"}
+        )
+        self.arrived_readings = BatchTable(
+            stg / "arrived_readings", schemas.READINGS, _BY_OBSERVED_YEAR
+        )
 
         self.strike_weather = Table(ods / "strike_weather", schemas.STRIKE_WEATHER)
         self.window_matches = BatchTable(ods / "window_matches", schemas.WINDOW_MATCHES)
@@ -56,23 +87,23 @@ class Warehouse:
         self.current_reports = MergeTable(
             ods / "current_reports", schemas.CURRENT_REPORTS, _BY_NUMBER_BLOCK, ["index_nr"]
         )
+        self.current_weather = MergeTable(
+            ods / "current_weather", schemas.CURRENT_WEATHER, _BY_NUMBER_BLOCK, ["index_nr"]
+        )
         self.compacted_observations = MergeTable(
             ods / "compacted_observations",
             schemas.COMPACTED_OBSERVATIONS,
-            Partitioning("observed_year", "year(observed_at)"),
+            by_station_month("observed_at"),
             ["station", "observed_at"],
         )
         self.hourly_weather = MergeTable(
             ods / "hourly_weather",
             schemas.HOURLY_WEATHER,
-            Partitioning("observed_year", "year(hour_at)"),
+            by_station_month("hour_at"),
             ["station", "hour_at"],
         )
         self.strike_bursts = MergeTable(
-            ods / "strike_bursts",
-            schemas.BURSTS,
-            Partitioning("airport_bucket", "pmod(xxhash64(airport_id), 8)"),
-            ["airport_id", "first_at"],
+            ods / "strike_bursts", schemas.BURSTS, by_airport_year, ["airport_id", "first_at"]
         )
 
     @classmethod
