@@ -58,12 +58,23 @@ def times_by_key():
 
 def test_sieve_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("string(id % 1000) AS key", "id")
-    kept = joins.sieved(rows, rows.where("id < 20000"), otherwise=rows)
+    kept = joins.sieved(rows, rows.where("id < 20000"))
     assert kept.where("id < 20000").count() == 20_000
     assert kept.where("id >= 20000").count() < 0.05 * 180_000
 
 
-def test_interval_join():
+def test_readings_are_cut_by_period_and_key_however_many_windows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SIEVE_KEYS", 0)
+    day = "TIMESTAMP_NTZ '2000-01-01 00:00:00' + make_dt_interval(int(id DIV 10))"
+    rows = spark.range(30_000).selectExpr("string(id % 10) AS key", f"{day} AS time", "id")
+    windows = Series(rows.where("id IN (103, 20003)"), "key", "time")
+    kept = temporal.reachable(Series(rows, "key", "time"), windows, "time")
+    assert bag(kept, "id") == bag([(103,), (20_003,)])
+
+
+@pytest.mark.parametrize("max_sieve_keys", [0, joins.MAX_SIEVE_KEYS])
+def test_interval_join(monkeypatch, max_sieve_keys):
+    monkeypatch.setattr(joins, "MAX_SIEVE_KEYS", max_sieve_keys)
     rows = events().rows.selectExpr("*", "time + INTERVAL 150 MINUTE AS until")
     result = temporal.interval_join(Series(rows, "key", "time"), "until", readings()).drop("until")
     expected = [e + r for e in EVENTS for r in readings_between(*e[:2], 0 * MINUTE, 150 * MINUTE)]

@@ -62,6 +62,11 @@ def slot_start(time: str, width: timedelta) -> Column:
     return F.expr(_ORIGIN) + time_slot(time, width) * F.lit(width)
 
 
+def start_of_slot(number: int, width: timedelta) -> Column:
+    """When the slot of that number begins, as a constant."""
+    return F.expr(shifted(_ORIGIN, number * width))
+
+
 def slots_touched(first: str, last: str, width: timedelta) -> Column:
     """The numbers of all slots that the period from `first` to `last` touches."""
     return F.sequence(time_slot(first, width), time_slot(last, width))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # A Bloom filter gets one 64-bit word for every 8 keys, and lets about 3% of other keys pass.
 _KEYS_PER_WORD = 8
-# So the largest one that is broadcast has four million rows of two numbers.
-MAX_SIEVE_KEYS = 32_000_000
+# The largest one that is broadcast has this many rows of two numbers.
+_MAX_SIEVE_WORDS = 4_000_000
+MAX_SIEVE_KEYS = _MAX_SIEVE_WORDS * _KEYS_PER_WORD
 _MAX_SALTS = 64
 
 
@@ -34,18 +35,17 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def sieved(rows: DataFrame, wanted: DataFrame, otherwise: DataFrame) -> DataFrame:
+def sieved(rows: DataFrame, wanted: DataFrame, key_count: int | None = None) -> DataFrame:
     """Drop, without a shuffle, nearly all rows that no row of `wanted` equals in its columns.
 
-    `wanted` is counted and packed into a Bloom filter, which is a small table of bit masks. That
-    can be broadcast for far more keys than the keys themselves could. If there are too many even
-    so, the result is `otherwise`. The columns must have the same types on both sides.
+    `wanted` is packed into a Bloom filter, a table of bit masks of bounded size, which can be
+    broadcast for far more keys than the keys themselves could. Beyond `MAX_SIEVE_KEYS` it lets
+    more and more rows pass. The columns must have the same types on both sides.
     """
-    key_count = wanted.count()
-    if key_count > MAX_SIEVE_KEYS:
-        return otherwise
+    key_count = wanted.count() if key_count is None else key_count
+    words = min(key_count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
     hashed = f"xxhash64({', '.join(wanted.columns)})"
-    word = f"shiftrightunsigned({hashed}, 24) % {key_count // _KEYS_PER_WORD + 1}"
+    word = f"shiftrightunsigned({hashed}, 24) % {words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(4))
     sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _mask"))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_mask) = 0")
@@ -53,11 +53,13 @@ def sieved(rows: DataFrame, wanted: DataFrame, otherwise: DataFrame) -> DataFram
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that a join will multiply out to all cores (`spark.default.parallelism`).
+    """Deal rows that a join will multiply out to all cores, or to all shuffle partitions if more.
 
     Going by their small size in bytes, Spark would give them to one task or two.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:

@@ -3,21 +3,25 @@
 Joining on the key alone would pair each event with that key's whole history, and put a hot key
 into one task. Every operator here works on (key, time slot) instead. Those that give one answer
 per event make no pairs at all: they sort events in among the readings and carry values along.
-Readings that no event can reach are dropped before the first shuffle.
+Readings that no event can reach are skipped in the scan or dropped before the first shuffle.
 
 The events are read several times, so pass them stored if they are costly to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingweather.functions.times import DAY, HOUR, shifted, slots_touched, time_slot
+from wingweather.functions.times import DAY, HOUR, shifted, slots_touched, start_of_slot, time_slot
+from wingweather.operators import joins
 from wingweather.operators.joins import join_summary, sieved
 from wingweather.operators.ranking import nulls_last, top_per_group
 from wingweather.sources.scratch import materialize
@@ -25,25 +29,55 @@ from wingweather.sources.scratch import materialize
 _NOW = timedelta(0)
 _MOMENT = ["_key", "_time"]
 
+_MONTH_HOURS = 720
+# Slot widths in hours for the sieve. The last is longer than all time, so it goes by key alone.
+_SIEVE_WIDTHS = (1, 24, _MONTH_HOURS, 10**9)
+_MAX_PERIODS = 16
+
 
 class Series(NamedTuple):
-    """Rows with a key and a time. A null key or time matches nothing."""
+    """Rows with a key and a time. A null key or time matches nothing.
+
+    `year` names a partition column that holds the year of the time, if the rows have one.
+    """
 
     rows: DataFrame
     key: str
     time: str
+    year: str | None = None
 
 
-def interval_join(windows: Series, end: str, readings: Series) -> DataFrame:
-    """Pair each window with all readings of its key from its time to `end`, both included.
+def reachable(readings: Series, windows: Series, end: str) -> DataFrame:
+    """At least the readings in a window of their key, from its time to `end`, without a shuffle.
 
-    Either side, or both, may be a stream.
+    The periods that the windows fall into are pushed into the scan. The rest is sieved by key and
+    hour, or by longer slots where there are more of those than a sieve can hold.
     """
+    timed = windows.rows.where(f"{windows.key} IS NOT NULL")
+    hours = timed.select(windows.key, F.explode(slots_touched(windows.time, end, HOUR)))
+    hours = hours.toDF(readings.key, "_hour")
+    by_month = hours.groupBy(F.expr(f"_hour DIV {_MONTH_HOURS}"))
+    months = sorted(by_month.agg(F.min("_hour"), F.max("_hour"), F.count("*")).collect())
+    periods = _fewest_periods([(first, last) for _, first, last, _ in months])
+    rows = readings.rows.where(_within(periods, readings.time))
+    if readings.year:
+        rows = rows.where(_within(periods, readings.year, F.year)).drop(readings.year)
+
+    key_count = sum(count for *_, count in months)
+    for width in _SIEVE_WIDTHS:
+        wanted = hours.select(readings.key, F.expr(f"_hour DIV {width} AS _slot"))
+        if width > 1:
+            key_count = wanted.distinct().count()
+        if key_count <= joins.MAX_SIEVE_KEYS:
+            break
+    slotted = rows.withColumn("_slot", time_slot(readings.time, width * HOUR))
+    return sieved(slotted, wanted, key_count).drop("_slot")
+
+
+def interval_join(windows: Series, end: str, readings: Series) -> DataFrame:
+    """Pair each window with all readings of its key from its time to `end`, both included."""
     left = windows.rows.withColumn("_hour", F.explode(slots_touched(windows.time, end, HOUR)))
-    right = readings.rows.withColumn("_slot", time_slot(readings.time, HOUR))
-    if not (left.isStreaming or right.isStreaming):
-        wanted = left.selectExpr(f"{windows.key} AS {readings.key}", "_hour AS _slot")
-        right = sieved(right, wanted, otherwise=right)
+    right = reachable(readings, windows, end).withColumn("_slot", time_slot(readings.time, HOUR))
     same_slot = f"{windows.key} = {readings.key} AND _hour = _slot"
     inside = f"{readings.time} >= {windows.time} AND {readings.time} <= {end}"
     return left.join(right, F.expr(f"{same_slot} AND {inside}")).drop("_hour", "_slot")
@@ -108,7 +142,7 @@ def last_known_join(events: Series, readings: Series) -> DataFrame:
             "key AS _key", "time", "coalesce(before.found, carried) AS _time"
         )
     )
-    chosen = _one_per_time(_narrowed(_keyed(readings), located.select(_MOMENT)), readings)
+    chosen = _one_per_time(sieved(_keyed(readings), located.select(_MOMENT)), readings)
     answers = join_summary(located, chosen, _MOMENT)
     return _with_answers(events, answers.selectExpr("_key", "time AS _time", "_reading AS before"))
 
@@ -176,21 +210,32 @@ def _moments(events: Series) -> DataFrame:
 def _readings_near(
     events: Series, readings: Series, back: timedelta, ahead: timedelta
 ) -> DataFrame:
-    """At least the readings in the hours that some event can reach, usually a small share."""
-    hours = slots_touched(shifted("_time", -back), shifted("_time", ahead), HOUR)
-    wanted = _keyed(events).select("_key", F.explode(hours).alias("_hour"))
-    return _narrowed(_keyed(readings).withColumn("_hour", time_slot("_time", HOUR)), wanted)
+    reach = events._replace(time=shifted(events.time, -back))
+    return _keyed(readings._replace(rows=reachable(readings, reach, shifted(events.time, ahead))))
+
 
+def _fewest_periods(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ordered spans of hours, joined across all but the longest gaps of over a month."""
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    gaps = sorted((start - end, start, end) for start, end in gaps if end - start > _MONTH_HOURS)
+    inner = sorted(hour for _, *ends in gaps[: _MAX_PERIODS - 1] for hour in ends)
+    ends = [spans[0][0], *inner, spans[-1][1]] if spans else []
+    return list(zip(ends[::2], ends[1::2]))
 
-def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted rows and few others: by a Bloom filter if that fits, and else by a semi join."""
-    exactly = join_summary(rows, wanted.distinct(), wanted.columns, "left_semi")
-    return sieved(rows, wanted, otherwise=exactly)
+
+def _within(
+    periods: list[tuple[int, int]], column: str, unit: Callable[[Column], Column] = lambda t: t
+) -> Column:
+    tests = (
+        F.col(column).between(unit(start_of_slot(first, HOUR)), unit(start_of_slot(last + 1, HOUR)))
+        for first, last in periods
+    )
+    return reduce(or_, tests, F.lit(False))
 
 
 def _one_per_time(keyed: DataFrame, readings: Series) -> DataFrame:
     """The least row of each key and time, as the struct `_reading`."""
-    columns = readings.rows.columns
+    columns = [name for name in readings.rows.columns if name != readings.year]
     least = top_per_group(keyed, _MOMENT, nulls_last(columns))
     return least.selectExpr(*_MOMENT, f"struct({', '.join(columns)}) AS _reading")
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import minutes_between, seconds_between
-from wingweather.operators.joins import join_summary, sieved
+from wingweather.operators.joins import join_summary
 from wingweather.operators.ranking import top_per_group
 from wingweather.operators.temporal import (
     Series,
     as_of_join,
     interval_join,
     last_known_join,
+    reachable,
     trailing_summary,
 )
 from wingweather.plans.incidents import in_period, valid_incidents
@@ -48,7 +49,7 @@ def with_nearest_observation(requests: DataFrame, observations: DataFrame) -> Da
 
 
 def window_pairs(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every pair of a request and an observation in its window. Either side may be a stream."""
+    """Every pair of a request and an observation in its window."""
     return interval_join(_at_start(requests), "ended_at", by_station(observations))
 
 
@@ -112,8 +113,9 @@ def stamped_at_incident(
     """Left join to the observations of the airport's station stamped exactly `incidented_at`."""
     linked = materialize(with_station(incidents, links, "left"))
     same_moment = F.expr("meteostation_id = station AND incidented_at = observed_at")
-    wanted = linked.selectExpr("meteostation_id AS station", "incidented_at AS observed_at")
-    return linked.join(sieved(observations, wanted, otherwise=observations), same_moment, "left")
+    moments = Series(linked, "meteostation_id", "incidented_at")
+    nearby = reachable(by_station(observations), moments, "incidented_at")
+    return linked.join(nearby, same_moment, "left")
 
 
 def _at_start(requests: DataFrame) -> Series:

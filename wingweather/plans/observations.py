@@ -27,7 +27,13 @@ _VALUES = [name for name in _COLUMNS if name not in _KEY]
 
 
 def by_station(observations: DataFrame) -> Series:
-    return Series(observations, "station", "observed_at")
+    year = schemas.OBSERVED_YEAR if schemas.OBSERVED_YEAR in observations.columns else None
+    return Series(observations, "station", "observed_at", year)
+
+
+def core_columns(observations: DataFrame) -> DataFrame:
+    """The 16 columns of a record, and the partition column if the table has it."""
+    return observations.selectExpr(*_COLUMNS, *{schemas.OBSERVED_YEAR} & {*observations.columns})
 
 
 def decoded(observations: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def real_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     def same(columns: list[str]) -> str:
         return " AND ".join(f"old.{name} <=> new.{name}" for name in columns)
 
-    counterparts = sieved(stored, incoming.select(_KEY), otherwise=stored)
+    counterparts = sieved(stored, incoming.select(_KEY))
     return (
         incoming.alias("new")
         .join(counterparts.alias("old"), F.expr(same(_KEY)), "left")
@@ -131,7 +137,7 @@ def observations_in_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_observations(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Undo repeated loads: store one row per station, time and report type, by year."""
+    """Undo repeated loads: store one row per station, time and report type, by year and month."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = store_compacted(Dataset(spark, data_dir).observations, warehouse)
     return table.drop("merge_id", "merge_action")
