@@ -147,7 +147,7 @@ def _loners(bodies: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(bodies: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    likely = sieved(bodies, wanted.select(*_TEXT_KEY), bodies)
+    likely = sieved(bodies, wanted.select(*_TEXT_KEY))
     chosen = likely.dropDuplicates(_TEXT_KEY).join(wanted, _TEXT_KEY)
     shingles = per_text(lambda texts: shingle_sets(texts, width), "array<long>")
     sets = chosen.select("set_id", "copies", shingles(F.col("text")).alias("shingles"))
