@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import archive_body, bag, catalog, frame, report, reports, station
+from tests.builders import archive_body, at, bag, catalog, csv_text, frame, report, reports, station
 from tests.edge_cases import write_tables
 from wingweather import schemas
 from wingweather.functions.names import ARCHIVE_URL
@@ -51,7 +51,7 @@ def test_reports_written_by_another_tool_are_read_back(spark, tmp_path, line_end
         writer = csv.DictWriter(file, schemas.REPORTS.names, lineterminator=line_end)
         writer.writeheader()
         writer.writerows({"remarks": text, "height": "low"} for text in AWKWARD_TEXTS)
-    read = csv_files.read_reports(spark, str(tmp_path))
+    read = csv_files.load_csv(spark, str(tmp_path), csv_files.REPORT_CSV)
     expected = [(text.replace(line_end, "\n"), None) for text in AWKWARD_TEXTS]
     assert bag(read, "remarks", "height") == bag(expected)
 
@@ -59,10 +59,48 @@ def test_reports_written_by_another_tool_are_read_back(spark, tmp_path, line_end
 def test_null_tokens_can_be_chosen_so_that_a_country_code_survives(spark, tmp_path):
     path = str(tmp_path / "catalog")
     csv_files.write_csv(catalog(station(ctry="NA", icao="don't know", state_code="\\N")), path)
-    read = csv_files.load_csv(spark.read, path, schemas.CATALOG, ["don't know", "\\N"])
+    layout = csv_files.CATALOG_CSV._replace(null_tokens=["don't know", "\\N"])
+    read = csv_files.load_csv(spark, path, layout)
     assert bag(read, "ctry", "icao", "state_code") == bag([("NA", None, None)])
 
 
+def test_published_files_are_read_by_header_name_with_their_dates(warehouse, tmp_path, caplog):
+    header = "USAF,WBAN,STATION NAME,CTRY,STATE,ICAO,LON,LAT,ELEV(M),BEGIN,END,NOTE"
+    (tmp_path / "catalog").write_text(f"{header}\n007,9,A,US,IL,,-087.9,+41.9,5,,20240101,x\n")
+    names = [csv_files.REPORT_CSV.names_of(name)[0] for name in reversed(schemas.REPORTS.names)]
+    dates = ["06/18/19 00:00:00", "3/14/2021 2:30", "12/31/95", "2020-01-02", "someday"]
+    usual = {"TIME": "12:00", "SIZE": "Small", "INDICATED_DAMAGE": "1.0"}
+    records = ({**usual, "INCIDENT_DATE": date} for date in dates)
+    (tmp_path / "reports").write_text(csv_text(names, *records))
+
+    refresh_from_csv(f"{tmp_path}/catalog", f"{tmp_path}/reports", warehouse)
+
+    stations = bag(warehouse.stations.read(), "meteostation_id", "lat", "lon", "elev_m")
+    assert stations == bag([("0079", 41.9, -87.9, 5.0)])
+    times = [*map(at, ["2019-06-18", "2021-03-14 02:30", "1995-12-31", "2020-01-02"]), None]
+    columns = "incident_date", "time_text", "animal_size", "indicated_damage"
+    whole = csv_files.load_whole_files(warehouse.spark, f"{tmp_path}/reports")
+    streamed = csv_files.parse_csv_files(whole, csv_files.REPORT_CSV)
+    for read in (warehouse.reports.read(), streamed):
+        assert bag(read, *columns) == bag((time, "12:00", "Small", 1) for time in times)
+    assert "{'incident_date': 1}" in caplog.text
+
+
+def test_a_missing_column_or_a_part_with_another_header_is_an_error(spark, tmp_path):
+    layout = csv_files.CATALOG_CSV
+    (tmp_path / "short.csv").write_text(csv_text(schemas.CATALOG.names[:-1], {}))
+    with pytest.raises(ValueError, match="lacks the columns END"):
+        csv_files.load_csv(spark, str(tmp_path), layout)
+    with pytest.raises(Exception, match="short.csv lacks the column END"):
+        files = csv_files.load_whole_files(spark, str(tmp_path))
+        csv_files.parse_csv_files(files, layout).collect()
+
+    (tmp_path / "short.csv").write_text(csv_text(schemas.CATALOG.names, {}))
+    (tmp_path / "other.csv").write_text(csv_text(reversed(schemas.CATALOG.names), {}))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.load_csv(spark, str(tmp_path), layout).collect()
+
+
 def test_clean_and_quarantined_reports_add_up_to_the_input(spark, edges, warehouse):
     for _ in range(2):
         incidents.quarantine_incidents(spark, edges, warehouse)
@@ -108,6 +146,31 @@ def test_backfilling_a_year_again_replaces_only_that_year(spark, edges, warehous
     assert stored == {("2019-S1.csv",): 2, ("2020-S1.csv",): 1}
 
 
+@pytest.mark.parametrize("order", ["new years listed years", "listed listed years new new"])
+def test_loaders_in_any_order_leave_each_files_rows_once(spark, warehouse, tmp_path, order):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    names = ["2020-S1.csv", "2020-UNLINKED.csv", "2019-S1.csv"]
+    for name in names:
+        (downloads / name).write_text(archive_body("12:00", "13:00"))
+    (downloads / "2020-S 2.csv").touch()
+    files = csv_files.load_whole_files(spark, str(downloads))
+    linked = frame("meteostation_id string", [("S1",), ("S 2",)])
+    listed = frame("url string", [(f"{ARCHIVE_URL}2020/S1.csv",)])
+    loaders = {
+        "new": lambda: loading.load_new_files(files, warehouse),
+        "listed": lambda: loading.load_listed_files(listed, files, warehouse),
+        "years": lambda: loading.backfill(linked, files, warehouse, [2020], "s3://mirror"),
+    }
+    statuses = {name: bag(loaders[name](), "status") for name in order.split()}
+
+    assert bag(warehouse.observations.read(), "file_name") == {(name,): 2 for name in names}
+    assert statuses["years"] == bag([("loaded",), ("rejected",)])
+    assert statuses["listed"] == bag([("skipped",)]) and ("rejected",) in statuses["new"]
+    written = bag(spark.read.text(manifests.manifest_path(warehouse, 2020)))
+    assert ("s3://mirror/2020/S1.csv",) in written
+
+
 def test_repeating_a_merge_of_revisions_changes_nothing(spark, edges, warehouse):
     first = bag(upsert_archive_observations(spark, edges, warehouse))
     revisions = archive.read_observations(Dataset(spark, edges).archive_files)

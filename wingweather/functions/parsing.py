@@ -47,6 +47,16 @@ def compact_date(text: str) -> Column:
     return F.expr(f"try_cast({dashed} AS TIMESTAMP_NTZ)")
 
 
+def formatted_time(text: str, time_format: str) -> Column:
+    """The time if the text fits Spark's pattern. Two-digit years run from 1969 to 2068."""
+    instant = F.try_to_timestamp(F.expr(f"{text} || ' Z'"), F.lit(f"{time_format} X"))
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    if "yyyy" in time_format:
+        return time
+    return F.when(F.year(time) >= 2069, time - F.expr("INTERVAL 100 YEAR")).otherwise(time)
+
+
 def typed(
     text: str,
     column: StructField,

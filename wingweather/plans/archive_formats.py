@@ -72,19 +72,13 @@ def create_fitting_table(types: DataFrame, warehouse: Warehouse) -> Table:
 
 
 def redelimited_lines(files: DataFrame, width: int = 16, separator: str = ";") -> DataFrame:
-    """Every line, the header too, cut or padded to `width` fields and joined by `separator`."""
-    kept = F.expr(f"slice(concat(fields, array_repeat('', {width})), 1, {width})")
-    line_text = csv_text.joined(kept, separator).alias("line_text")
-    return archive.file_lines(files).select("file_name", "line_no", line_text)
-
+    """Every line, the header too, cut or padded to `width` fields and joined by `separator`.
 
-def write_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Write `line_text` as plain text, with each source file's lines together and in order.
-
-    That gives a file to one task, which is no more than the one row that it came in.
+    Nothing is shuffled, so each file's lines stay together and in order.
     """
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("line_text").write.mode("overwrite").text((warehouse.root / "redelimited").path)
+    kept = F.expr(f"slice(concat(fields, array_repeat('', {width})), 1, {width})")
+    line_text = csv_text.joined(kept, separator).alias("line_text")
+    return archive.file_lines(files, split_long=False).select("file_name", "line_no", line_text)
 
 
 def infer_archive_schema(
@@ -102,6 +96,6 @@ def redelimit_archive_files(
 ) -> DataFrame:
     """Cut the archive files down to their first 16 fields and rewrite them with semicolons."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = materialize(redelimited_lines(Dataset(spark, data_dir).archive_files))
-    write_lines(lines, warehouse)
+    lines = redelimited_lines(Dataset(spark, data_dir).archive_files)
+    lines.select("line_text").write.mode("overwrite").text((warehouse.root / "redelimited").path)
     return lines

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 
 from wingweather import schemas
 from wingweather.plans.stations import usable_stations
 from wingweather.session import side_by_side
-from wingweather.sources.csv_files import read_catalog, read_reports
+from wingweather.sources.csv_files import CATALOG_CSV, REPORT_CSV, US_DATE_FORMATS, load_csv
 from wingweather.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def replace_sources(catalog: DataFrame, reports: DataFrame, warehouse: Warehouse) -> None:
     """Replace the stored stations by the usable ones, and the stored reports by all."""
@@ -20,10 +25,28 @@ def replace_sources(catalog: DataFrame, reports: DataFrame, warehouse: Warehouse
     )
 
 
-def refresh_from_csv(catalog_path: str, reports_path: str, warehouse: Warehouse) -> DataFrame:
-    """Reload both sources from landed CSV files, and return a profile of what is now stored."""
-    spark = warehouse.spark
-    replace_sources(read_catalog(spark, catalog_path), read_reports(spark, reports_path), warehouse)
+def refresh_from_csv(
+    catalog_path: str,
+    reports_path: str,
+    warehouse: Warehouse,
+    date_formats: Sequence[str] = US_DATE_FORMATS,
+) -> DataFrame:
+    """Reload both sources from landed CSV files, and return a profile of what is now stored.
+
+    A missing column stops the refresh before anything is replaced. Values that fit no type are
+    stored as null, and their number is logged as a warning.
+    """
+    spark, misfits = warehouse.spark, {"catalogue": Observation(), "reports": Observation()}
+    report_csv = REPORT_CSV._replace(date_formats=date_formats)
+    catalog, reports = side_by_side(
+        spark,
+        lambda: load_csv(spark, catalog_path, CATALOG_CSV, misfits["catalogue"]),
+        lambda: load_csv(spark, reports_path, report_csv, misfits["reports"]),
+    )
+    replace_sources(catalog, reports, warehouse)
+    for source, observed in misfits.items():
+        if lost := {column: count for column, count in observed.get.items() if count}:
+            _log.warning("Values of the %s that fit no type and are now null: %s", source, lost)
     stations = column_profile(warehouse.stations.read(), "stations")
     return stations.unionByName(column_profile(warehouse.reports.read(), "reports"))
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from wingweather import schemas
-from wingweather.functions.parsing import DATE_OR_TIME, NULL_TOKENS, typed
-
-Reader = DataFrameReader | DataStreamReader
+from wingweather.functions import csv_text
+from wingweather.functions.parsing import DATE_OR_TIME, NULL_TOKENS, formatted_time, typed
 
 # Inner quotes are doubled, a backslash is an ordinary character and outer spaces are data.
 _DIALECT = {
@@ -21,26 +23,109 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How American database exports write dates.
+US_DATE_FORMATS = ("M/d/yy[ H:mm[:ss]]", "M/d/yyyy[ H:mm[:ss]]")
+
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    return load_csv(spark.read, path, schemas.REPORTS)
+class CsvLayout(NamedTuple):
+    """How to read a kind of file as `schema`.
 
+    A column is found under its own name or its entry in `headers`, in any case. Times are in ISO
+    notation or one of the `date_formats`, which are Spark patterns. Whole numbers may end in `.0`.
+    """
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return load_csv(spark.read, path, schemas.CATALOG)
+    schema: StructType
+    headers: Mapping[str, str]
+    date_formats: Sequence[str] = US_DATE_FORMATS
+    null_tokens: Sequence[str] = NULL_TOKENS
+
+    def names_of(self, column: str) -> tuple[str, str]:
+        return self.headers.get(column, column).upper(), column.upper()
+
+    def value(self, text: str, column: StructField) -> Column:
+        """The text as the column. A null token or a misfit becomes null."""
+        if column.dataType == schemas.TIME:
+            others = (formatted_time(text, time_format) for time_format in self.date_formats)
+            return F.coalesce(typed(text, column, DATE_OR_TIME), *others).alias(column.name)
+        if column.dataType == schemas.LONG:
+            text = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+        return typed(text, column, null_tokens=self.null_tokens)
+
+
+# The headers of the published files, where they are not just the column's name.
+REPORT_CSV = CsvLayout(
+    schemas.REPORTS,
+    {
+        "time_text": "TIME",
+        "state_code": "STATE",
+        "location_text": "LOCATION",
+        "operator_name": "OPERATOR",
+        "animal_size": "SIZE",
+        "report_source": "SOURCE",
+    },
+)
+CATALOG_CSV = CsvLayout(
+    schemas.CATALOG,
+    {
+        "station_name": "STATION NAME",
+        "state_code": "STATE",
+        "elev_m": "ELEV(M)",
+        "begin_date": "BEGIN",
+        "end_date": "END",
+    },
+)
 
 
 def load_csv(
-    reader: Reader, path: str, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession, path: str, layout: CsvLayout, misfits: Observation | None = None
 ) -> DataFrame:
-    """Read CSV files with a header; columns take the names and types of `schema` by position.
+    """Read the parts of one export, which share a header, finding the columns by name.
+
+    Other columns are ignored. A missing column is an error, and so is a part with another header.
+    Once the rows have been used, `misfits` tells for each column how many values fit no type.
 
     Quoted text may span lines, so a file is read by one task: land large exports in many files.
     Text is kept exactly, except that in a file with CRLF line ends Spark reads each CRLF as LF.
     """
-    as_text = StructType([StructField(name, schemas.TEXT) for name in schema.names])
-    rows = reader.options(**_DIALECT, multiLine=True).schema(as_text).csv(path)
-    return rows.select(typed_columns(schema.names, schema, null_tokens))
+    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    present = {name.upper(): f"`{name}`" for name in rows.columns}
+    texts = {
+        column: next((present[name] for name in layout.names_of(column) if name in present), None)
+        for column in layout.schema.names
+    }
+    if missing := [layout.names_of(column)[0] for column, text in texts.items() if not text]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+
+    values = [layout.value(texts[column.name], column) for column in layout.schema]
+    if misfits is None:
+        return rows.select(values)
+    converted = [column.name for column in layout.schema if column.dataType != schemas.TEXT]
+    given = [layout.value(texts[name], StructField(f"_{name}", schemas.TEXT)) for name in converted]
+    lost = (F.expr(f"count(_{name}) - count({name}) AS {name}") for name in converted)
+    return rows.select(*values, *given).observe(misfits, *lost).selectExpr(layout.schema.names)
+
+
+def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The records of files given as `file_name` and `body`, each read by its own header.
+
+    This works on a stream too. A file that lacks a column is an error.
+    """
+
+    def place(column: str) -> str:
+        found = (f"nullif(array_position(header, {name!r}), 0)" for name in layout.names_of(column))
+        complaint = f"raise_error(file_name || ' lacks the column {layout.names_of(column)[0]}')"
+        return f"int(coalesce({', '.join(found)}, {complaint}) - 1)"
+
+    records = (
+        files.withColumn("records", csv_text.records("body"))
+        .withColumn("header", csv_text.fields("upper(get(records, 0))"))
+        .where("header IS NOT NULL")
+        .selectExpr("records", f"array({', '.join(map(place, layout.schema.names))}) AS places")
+        .selectExpr("places", "explode(slice(records, 2, size(records))) AS record")
+        .withColumn("fields", csv_text.fields("record"))
+    )
+    columns = enumerate(layout.schema)
+    return records.select(*(layout.value(f"get(fields, places[{n}])", c) for n, c in columns))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -49,23 +134,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=exact_times).csv(path)
 
 
-def typed_columns(
-    texts: Sequence[str], schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
-) -> list[Column]:
-    """Text fields as the columns of `schema`. Null tokens and misfits become null."""
-    return [
-        typed(text, column, DATE_OR_TIME if column.dataType == schemas.TIME else None, null_tokens)
-        for text, column in zip(texts, schema, strict=True)
-    ]
-
-
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A download list as one `url` per line."""
     return spark.read.text(path).toDF("url")
 
 
-def load_whole_files(reader: Reader, path: str) -> DataFrame:
-    """The text files of a folder as `file_name` and `body`. Spark skips files of zero length."""
-    # Spark gives the name percent-encoded, but leaves a plus sign as it is.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return reader.text(path, wholetext=True).selectExpr(f"{name} AS file_name", "value AS body")
+def load_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """All text files of a folder as `file_name` and `body`, those of zero length included.
+
+    A failed download leaves such a file. Spark lists it, but no reader gives a row for it.
+    """
+    filled = spark.read.format("binaryFile").load(path)
+    listed = spark.createDataFrame(pa.table({"url": pa.array(filled.inputFiles(), pa.string())}))
+    names = listed.select(_decoded("substring_index(url, '/', -1)"))
+    empty = names.subtract(filled.select(_decoded("_metadata.file_name")))
+    return filled_files(spark.read, path).unionByName(empty.withColumn("body", F.lit("")))
+
+
+def filled_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The text files of a folder that have content, as `file_name` and `body`."""
+    files = reader.text(path, wholetext=True)
+    return files.select(_decoded("_metadata.file_name"), F.col("value").alias("body"))
+
+
+def _decoded(name: str) -> Column:
+    """Spark gives file names percent-encoded, but leaves a plus sign as it is."""
+    return F.expr(f"url_decode(replace({name}, '+', '%2B')) AS file_name")

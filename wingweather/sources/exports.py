@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingweather import schemas
 from wingweather.functions import csv_text
-from wingweather.sources.csv_files import typed_columns
+from wingweather.sources.csv_files import REPORT_CSV, US_DATE_FORMATS
 
 
-def read_records(exports: DataFrame) -> DataFrame:
+def read_records(exports: DataFrame, date_formats: Sequence[str] = US_DATE_FORMATS) -> DataFrame:
     """One row per record after the header, with `record_no` from 1 and the typed report columns.
 
     `reject_reason` is null for a usable record. One with too few or too many fields is rejected,
@@ -25,7 +27,8 @@ def read_records(exports: DataFrame) -> DataFrame:
         .hint("rebalance", "export_id", "record_no")
         .withColumn("fields", csv_text.fields("text"))
     )
-    report = typed_columns([f"get(fields, {place})" for place in range(width)], schemas.REPORTS)
+    layout = REPORT_CSV._replace(date_formats=date_formats)
+    report = [layout.value(f"get(fields, {n})", column) for n, column in enumerate(layout.schema)]
     reject_reason = f"""CASE
         WHEN size(fields) != {width} THEN 'wrong_field_count'
         WHEN index_nr IS NULL THEN 'missing_report_number'

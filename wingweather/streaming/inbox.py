@@ -17,15 +17,15 @@ def parquet_rows(
 
 
 def csv_rows(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, path: str, layout: csv_files.CsvLayout, max_files: int | None = None
 ) -> DataFrame:
-    """The rows of arriving CSV files, read as `csv_files.load_csv` reads them."""
-    return csv_files.load_csv(_reader(spark, max_files), path, schema)
+    """The rows of arriving CSV files, each read by its own header."""
+    return csv_files.parse_csv_files(whole_files(spark, path, max_files), layout)
 
 
 def whole_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Arriving text files as `file_name` and `body`."""
-    return csv_files.load_whole_files(_reader(spark, max_files), path)
+    """Arriving text files as `file_name` and `body`. A stream never sees one of zero length."""
+    return csv_files.filled_files(_reader(spark, max_files), path)
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
