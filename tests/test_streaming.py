@@ -145,15 +145,20 @@ def test_summarising_hours(deliver, warehouse, max_delay, old_hours):
     assert stored == bag(expected)
 
 
-@pytest.mark.parametrize("max_delay, old_pairs", [(None, 1), (timedelta(days=30), 0)])
-def test_matching_windows(deliver, warehouse, max_delay, old_pairs):
+def test_matching_windows_needs_no_state_and_its_batches_can_be_compacted(deliver, warehouse):
+    def job(*both):
+        progress.compact_stream_batches(warehouse)
+        return weather.matching_windows(*both, links(AAA="S1"), warehouse)
+
     old_report = report(3, incident_date=at("2019-01-01"))
     deliver(
-        lambda *both: weather.matching_windows(*both, links(AAA="S1"), warehouse, max_delay),
+        job,
         [schemas.REPORTS, schemas.OBSERVATIONS],
-        [[report(1)], [observation("14:30"), observation("2019-01-01 12:00")]],
+        [[report(1)], [observation("14:30")]],
+        [[], [observation("2019-01-01 12:00")]],
         [[report(2, "14:00"), old_report], [observation("11:30")] * 2 + [observation("12:31")]],
     )
-    expected = [(1, at("11:30"))] * 2 + [(2, at("14:30"))]
-    expected += [(3, at("2019-01-01 12:00"))] * old_pairs
+    expected = [(1, at("11:30"))] * 2 + [(2, at("14:30")), (3, at("2019-01-01 12:00"))]
     assert bag(warehouse.window_matches.read(), "index_nr", "observed_at") == bag(expected)
+    assert not (warehouse.root / "progress" / "matches").has("state")
+    assert warehouse.arrived_readings.batches() == ["matches-2", "revision-1"]

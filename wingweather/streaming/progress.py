@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wingweather.sources.scratch import short_lived_results
+from wingweather.sources.tables import BatchTable
 from wingweather.sources.warehouse import Warehouse
 
 
@@ -38,6 +39,18 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def compact_stream_batches(warehouse: Warehouse) -> None:
+    """Fold the many small batches of each stream into one. The streams must be stopped.
+
+    A stream's last batch stays as it is, since the stream may yet replay it.
+    """
+    tables = [table for table in warehouse.tables().values() if isinstance(table, BatchTable)]
+    for job in (warehouse.root / "progress").subfolders_with("metadata"):
+        for table in tables:
+            own = [name for name in table.batches() if name.startswith(f"{job}-")]
+            table.compact(sorted(own, key=lambda name: int(name.rpartition("-")[2]))[:-1])
+
+
 def expiring(
     stream: DataFrame, time: str, max_delay: timedelta, name: str = "event_time"
 ) -> DataFrame:

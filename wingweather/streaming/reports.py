@@ -46,6 +46,7 @@ def enriching(
     """Append every arriving incident, however old, to the enriched table with its weather.
 
     Every batch reads the links and observations as they were at the start; pass stored tables.
+    It scans only the periods that its incidents fall into, so a late report costs little.
     """
 
     def store(arrived: DataFrame, batch: str) -> None:
@@ -74,8 +75,8 @@ def detecting_bursts(
 
     The stream counts distinct incidents per airport and time slot, which spreads a busy airport
     over many tasks. Each batch then rebuilds the bursts of the airports whose slots it changed,
-    so a late report can lengthen an old burst or join two. With `max_delay`, a slot is closed,
-    and its state freed, once it lies that far behind.
+    so a late report can lengthen an old burst or join two, and stores those that differ. With
+    `max_delay`, a slot is closed, and its state freed, once it lies that far behind.
     """
     time, groups = "raw_incidented_at", ["airport_id"]
     incidents = valid_incidents(reports).where(F.col("airport_id") != UNKNOWN_AIRPORT)
@@ -84,15 +85,17 @@ def detecting_bursts(
         incidents, groups = expiring(slotted, "slot_start", max_delay), [*groups, "event_time"]
     slots = slot_summaries(incidents.dropDuplicates([*groups, "index_nr", time]), groups, time, gap)
 
-    def store(changed: DataFrame, batch: str) -> None:
-        changed = warehouse.strike_slots.append(changed, batch)
-        versions = warehouse.strike_slots.read().join(changed, "airport_id", "left_semi")
-        current = top_per_group(versions, ["airport_id", "slot"], ["event_count DESC"])
-        series = sessions_of_slots(current, ["airport_id"], gap)
-        bursts = series.where(F.col("event_count") >= min_incidents)
-        # Bursts only ever grow, so an airport with stored bursts is never left without any.
-        warehouse.strike_bursts.upsert(
-            materialize(bursts.withColumnRenamed("event_count", "incident_count")), ["airport_id"]
+    def store(changed: DataFrame, _: str) -> None:
+        changed = materialize(changed)
+        warehouse.strike_slots.upsert(changed, ["airport_id", "slot"])
+        current, stored = (
+            table.read().join(changed, "airport_id", "left_semi")
+            for table in (warehouse.strike_slots, warehouse.strike_bursts)
         )
+        series = sessions_of_slots(current, ["airport_id"], gap)
+        series = series.withColumnRenamed("event_count", "incident_count").select(stored.columns)
+        bursts = materialize(series.where(F.col("incident_count") >= min_incidents))
+        superseded, new = materialize(stored.subtract(bursts)), materialize(bursts.subtract(stored))
+        warehouse.strike_bursts.exchange(superseded, new, ["airport_id", "first_at"])
 
     return batch_writer(slots, warehouse, "bursts", store, "update")

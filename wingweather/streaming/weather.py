@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wingweather import schemas
 from wingweather.functions.times import floor_to_hour, shifted
 from wingweather.operators.ranking import sort_key
+from wingweather.operators.temporal import Series
 from wingweather.plans.loading import earlier_loads, load_files
 from wingweather.plans.matching import window_pairs
 from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded, of_linked_stations
@@ -81,27 +82,33 @@ def summarising_hours(
 
 
 def matching_windows(
-    reports: DataFrame,
-    observations: DataFrame,
-    links: DataFrame,
-    warehouse: Warehouse,
-    max_delay: timedelta | None = None,
+    reports: DataFrame, observations: DataFrame, links: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Append each pair of an incident and an observation in its window, whichever comes first.
 
-    Both sides wait in state, keyed by station and hour; observations of unlinked stations are not
-    kept. With `max_delay`, a row stops waiting once it lies that far behind both streams.
+    The stream keeps no state. Both sides are appended to tables partitioned by year, and a batch's
+    new rows are joined to the other side's stored rows of just the periods that they fall into.
+    Observations of unlinked stations are not kept.
     """
-    requests = weather_requests(reports, links)
-    narrow = observations.select("station", "observed_at", "report_type", "tmp")
-    readings = of_linked_stations(narrow.where(HAS_STATION_AND_TIME), links)
-    if max_delay is None:
-        pairs = window_pairs(requests, readings)
-    else:
-        # Spark frees state by a condition on the watermarked times, so the window is restated.
-        first, last = (shifted("incident_time", span) for span in (-HALF_WINDOW, HALF_WINDOW))
-        pairs = window_pairs(
-            expiring(requests, "raw_incidented_at", max_delay, "incident_time"),
-            expiring(readings, "observed_at", max_delay, "reading_time"),
-        ).where(f"reading_time >= {first} AND reading_time <= {last}")
-    return batch_writer(pairs, warehouse, "matches", warehouse.window_matches.append)
+    narrow = observations.select(schemas.READINGS.names).where(HAS_STATION_AND_TIME)
+    both = weather_requests(reports, links).unionByName(
+        of_linked_stations(narrow, links), allowMissingColumns=True
+    )
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        if batch in warehouse.window_matches.batches():
+            return
+        arrived, waiting = materialize(arrived), warehouse.arrived_requests.read(without=batch)
+        requests = warehouse.arrived_requests.append(arrived.where("station IS NULL"), batch)
+        readings = warehouse.arrived_readings.append(
+            arrived.where("station IS NOT NULL"), batch, sort_by=["observed_at"]
+        )
+        first, last = (shifted("observed_at", span) for span in (-HALF_WINDOW, HALF_WINDOW))
+        incidents = Series(waiting, "meteostation_id", "raw_incidented_at", "incident_year")
+        pairs = window_pairs(requests, warehouse.arrived_readings.read()).unionByName(
+            interval_join(Series(readings, "station", first), last, incidents),
+            allowMissingColumns=True,
+        )
+        warehouse.window_matches.append(pairs, batch)
+
+    return batch_writer(both, warehouse, "matches", store)
