@@ -21,8 +21,9 @@ from tests.builders import (
 )
 from tests.comparison import run_sql
 from tests.one_by_one import greedy_choice
+from wingweather.functions.distance import LINK_DISTANCE
 from wingweather.operators.clustering import fit_centres, nearest_centre
-from wingweather.operators.nearest import Slack
+from wingweather.operators.nearest import neighbour_cell_pairs
 from wingweather.operators.scorecard import Scorecard
 from wingweather.plans import climate, clock_offsets, links, risk, vicinity
 from wingweather.plans.incidents import valid_incidents
@@ -75,11 +76,23 @@ def test_approximate_links_keep_their_bounds(spark, data_dir):
     assert np.isclose(found[exact.index], exact).mean() >= 0.9
 
 
-def test_approximate_links_turn_exact_when_too_many_airports_are_remote(spark, data_dir):
+def test_nine_in_ten_approximate_links_are_exact_even_if_all_airports_are_remote(spark, data_dir):
     data, exact = Dataset(spark, data_dir), defined("link_nearest_station", data_dir)
-    found = links.approximate_links(data.reports, usable_stations(data.catalog), Slack(1000, 0))
-    expected = zip(exact.airport_id, exact.meteostation_id)
-    assert bag(found, "airport_id", "meteostation_id") == bag(expected)
+    stations = usable_stations(data.catalog)
+    found = links.approximate_links(data.reports, stations, factor=1000, close_degrees=1e-6)
+    found = bag(found, "airport_id", "meteostation_id")
+    wrong = found - bag(zip(exact.airport_id, exact.meteostation_id))
+    assert found.total() == len(exact) and 0 < wrong.total() <= len(exact) // 10
+
+
+def test_adjacent_cells_settle_most_sites_for_a_few_pairs_each(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    sites = links.site_probes(data.reports)
+    targets = links.station_targets(usable_stations(data.catalog))
+    pairs = neighbour_cell_pairs(sites, targets, LINK_DISTANCE, links.CLOSE_DEGREES).toPandas()
+    airports = pairs.groupby("airport_id")[["distance", "sure_within"]].min()
+    assert (airports.distance <= airports.sure_within).mean() > 0.75
+    assert pairs.distance.count() < 10 * sites.rows.count()
 
 
 def test_daily_links_found_in_blocks_equal_those_found_day_by_day(spark, data_dir):
@@ -197,6 +210,11 @@ def test_points_that_nearly_coincide_still_get_their_own_clusters(distinct, used
     assert clusters.distinct().count() == used
 
 
+def test_centres_are_the_means_of_the_real_points():
+    points = frame("x double", [(0.01,), (0.02,), (0.02,), (0.07,), (5.11,), (5.12,)])
+    assert fit_centres(points, ["x"], 2) == [(0.03,), (5.115,)]
+
+
 def test_damage_risk_ranks_later_strikes_and_is_calibrated(spark, data_dir, warehouse):
     scored = risk.damage_risk_model(spark, data_dir, warehouse).toPandas()
     later = defined("valid_reports", data_dir).query("raw_incidented_at >= '2022-01-01'")
@@ -204,7 +222,8 @@ def test_damage_risk_ranks_later_strikes_and_is_calibrated(spark, data_dir, ware
     assert scored.damage_probability.between(0, 1).all()
     assert area_under_roc(scored.indicated_damage == 1, scored.damage_probability) >= 0.72
     assert abs(scored.damage_probability.mean() - scored.indicated_damage.mean()) <= 0.05
-    assert ("damage_risk", "size", "Large") in bag(warehouse.model_weights.read().drop("weight"))
+    levels = set(bag(warehouse.model_weights.read(), "input", "level"))
+    assert ("size", "Large") in levels and not {level for _, level in levels} & {"NA", "NULL", ""}
 
 
 def test_strike_hour_model_ranks_later_hours_and_is_repeatable(spark, data_dir):
@@ -217,6 +236,25 @@ def test_strike_hour_model_ranks_later_hours_and_is_repeatable(spark, data_dir):
     assert bag(risk.strike_hour_model(spark, data_dir)) == bag(result)
 
 
+def test_strike_hour_model_is_better_with_more_hours(spark, large_data_dir):
+    scored = risk.strike_hour_model(spark, large_data_dir).toPandas()
+    assert len(scored) >= 50_000
+    assert area_under_roc(scored.had_strike, scored.strike_probability) >= 0.64
+
+
+def test_strong_winds_stay_apart_and_broken_values_count_as_usual():
+    winds = frame("wind_ms double", zip([20.0, 30.0, 60.0, float("inf"), float("nan"), None]))
+    scaled = [row[0] for row in winds.selectExpr(risk.STRIKE_HOUR.numbers["wind"]).collect()]
+    assert scaled[0] < scaled[1] < scaled[2] and scaled[3:] == [0, 0, 0]
+
+
+def test_a_level_in_one_of_ten_thousand_rows_affects_its_score(spark):
+    rows = spark.range(10_000).selectExpr("if(id = 0, 'rare', 'usual') kind", "id % 10 = 0 label")
+    probability = Scorecard.fit(rows, "label", [], ["kind"]).probability()
+    scores = dict(rows.select("kind", probability).distinct().collect())
+    assert scores["rare"] > 1.2 * scores["usual"]
+
+
 def test_later_labels_do_not_reach_the_model(spark, warehouse):
     model = risk.RiskModel("toy", "time", "label", {"size": "id % 5"}, {})
 
@@ -241,27 +279,38 @@ def test_saved_scorecard_scores_missing_and_unseen_inputs(spark, tmp_path):
     assert high > 0.7 > unseen == missing > 0.3 > low
 
 
-def test_clock_verdicts_for_a_utc_a_local_and_a_silent_airport():
-    ceilings = {"Overcast": "00300,1", "Some Cloud": "03000,1", "No Cloud": "22000,1"}
-    times = hours_from_new_year(300)
+@pytest.mark.parametrize("heights", [("00300", "03000", "22000"), ("22000", "00300", "03000")])
+def test_clock_verdicts_whatever_reporters_call_each_ceiling(heights):
+    ceilings = dict(zip(("Overcast", "Some Cloud", "No Cloud"), heights))
+    times = hours_from_new_year(4000)
     skies = list(zip(times, random.Random(1).choices(list(ceilings), k=len(times))))
-    weather = observations(*(observation(str(time), cig=ceilings[sky]) for time, sky in skies))
+    weather = observations(*(observation(str(t), cig=f"{ceilings[sky]},1") for t, sky in skies))
+    # Airport, latitude, station, and the hours ahead of UTC in winter and in summer.
+    airports = [
+        ("AAA", 10.0, "S1", 0, 0),
+        ("BBB", 10.0, "S1", 0, 0),
+        ("SILENT NEIGHBOUR", 10.0, "S2", 0, 0),
+        ("LOCAL", 30.0, "S1", -6, -6),
+        ("SUMMER", 30.0, "S1", -7, -6),
+        ("SILENT", 50.0, "S2", 0, 0),
+    ]
     remarks = [report(0, sky="N/A"), report(0, None, sky="Overcast")] + [
         report(1, f"{clock:%H:%M}", incident_date=clock, airport_id=airport, sky=sky)
-        for airport, offset in (("AAA", 0), ("LOCAL", -6), ("SILENT", 0))
-        for time, sky in skies[20:280:13]
-        for clock in [time + timedelta(hours=offset)]
+        for airport, _, _, *offsets in airports
+        for time, sky in skies[20::100]
+        for clock in [time + timedelta(hours=offsets[time.month >= 4])]
     ]
-    linked = frame(
-        "airport_id string, meteostation_id string, air_lon double",
-        [("AAA", "S1", -100.0), ("LOCAL", "S1", -100.0), ("SILENT", "S2", -100.0)],
-    )
+    schema = "airport_id string, air_lat double, meteostation_id string, air_lon double"
+    linked = frame(schema, [(*airport[:3], -100.0) for airport in airports])
     evidence = clock_offsets.offset_evidence(reports(*remarks), linked, weather)
     assert bag(clock_offsets.clock_verdicts(evidence).drop("utc_probability")) == bag(
         [
-            ("AAA", 20, 20, 0, "utc"),
-            ("LOCAL", 20, 20, -6, "local"),
-            ("SILENT", 20, 0, 0, "undecided"),
+            ("AAA", 40, 40, 0, False, "utc"),
+            ("BBB", 40, 40, 0, False, "utc"),
+            ("SILENT NEIGHBOUR", 40, 0, 0, False, "utc"),
+            ("LOCAL", 40, 40, -6, False, "local"),
+            ("SUMMER", 40, 40, -7, True, "local"),
+            ("SILENT", 40, 0, 0, False, "undecided"),
         ]
     )
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import bag, frame
 from tests.one_by_one import components_of, greedy_choice
+from wingweather.operators import set_cover
 from wingweather.operators.components import connected_components
 from wingweather.operators.set_cover import greedy_cover
 
@@ -32,19 +33,21 @@ def test_components_without_edges():
     assert bag(result) == bag([("x", "x", 1)])
 
 
-@pytest.mark.parametrize("patience, pairs_per_task", [(100, 0), (1, 30)])
-def test_parallel_cover_equals_the_one_by_one_greedy_cover(patience, pairs_per_task):
+def test_patient_parallel_cover_equals_the_one_by_one_greedy_cover():
     pick = random.Random(2)
     pairs = {(item, (item + pick.randrange(8)) // 2) for item in range(150) for _ in range(3)}
-    rows = frame("item int, option int", pairs)
-    result = greedy_cover(rows, "item", "option", patience, pairs_per_task)
+    result = greedy_cover(frame("item int, option int", pairs), "item", "option", patience=100)
     assert bag(result) == bag(greedy_choice(pairs).items())
 
 
-def test_a_chain_of_equal_options_does_not_take_a_pass_for_each():
+def test_a_chain_of_equal_options_takes_few_passes_and_few_more_options(monkeypatch):
+    passes, choose = [], set_cover._unrivalled_choices
+    monkeypatch.setattr(set_cover, "_unrivalled_choices", lambda *a: passes.append(a) or choose(*a))
     pairs = [(item, f"{item + step:04}") for item in range(1000) for step in (0, 1)]
-    result = greedy_cover(frame("item int, option string", pairs), "item", "option", patience=1)
-    assert bag(result) == bag(greedy_choice(pairs).items())
+    result = bag(greedy_cover(frame("item int, option string", pairs), "item", "option"))
+    assert result <= bag(pairs) and sorted(item for item, _ in result) == list(range(1000))
+    assert len({option for _, option in result}) <= 1.1 * len(set(greedy_choice(pairs).values()))
+    assert len(passes) <= 30
 
 
 def test_cover_of_nothing():

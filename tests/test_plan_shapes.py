@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import archive_body, at, bag, frame, links, report, reports
+from wingweather import schemas
 from wingweather.jobs import all_jobs
 from wingweather.operators.joins import with_group_totals
 from wingweather.plans.enrichment import enriched_rows
-from wingweather.plans.requests import requests_of
+from wingweather.plans.loading import load_files
+from wingweather.plans.requests import requests_of, weather_requests
+from wingweather.sources import archive, scratch
 from wingweather.sources.dataset import Dataset
 
 
@@ -29,11 +34,41 @@ def plan(capsys):
         "rank_nearest_stations",
         "stations_within_radius",
         "observations_in_window",
+        "approx_link_nearest",
+        "covering_stations",
     ],
 )
-def test_spatial_and_interval_joins_are_equi_joins_inside_the_jvm(spark, data_dir, plan, name):
-    text = plan(all_jobs()[name](spark, data_dir))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", text)
+def test_every_step_of_a_spatial_or_interval_join_is_an_equi_join_inside_the_jvm(
+    spark, small_data_dir, plan, name, monkeypatch
+):
+    steps, write = [], scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda rows: steps.append(plan(rows)) or write(rows))
+    steps.append(plan(all_jobs()[name](spark, small_data_dir)))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", "".join(steps))
+
+
+def test_only_the_lines_of_long_files_are_shuffled(plan, monkeypatch):
+    bodies = [("short", archive_body("12:00")), ("long", archive_body(*["12:00"] * 5000))]
+    files = scratch.materialize(frame(schemas.ARCHIVE_FILES, bodies))
+    assert "Exchange" not in plan(archive.read_observations(files, split_long=False))
+
+    monkeypatch.setattr(archive, "LONG_FILE_BYTES", 1000)
+    rows = archive.read_observations(files)
+    assert len(re.findall(r"hashpartitioning\(file_name#\d+, piece#", plan(rows))) == 1
+    assert bag(rows, "file_name") == {("short",): 1, ("long",): 5000}
+
+
+def test_a_late_report_reads_only_its_own_year_of_the_warehouse(warehouse, plan):
+    body = archive_body(*(f"{year}-06-01 12:00" for year in (2019, 2020, 2021)))
+    load_files(frame(schemas.ARCHIVE_FILES, [("file", body)]), warehouse)
+    stored = warehouse.observations.read()
+    (between,) = Path(warehouse.root.path).glob("raw/observations/*/*=2020/*.parquet")
+    between.write_bytes(b"made unreadable for the test")
+
+    arrived = reports(*(report(year, incident_date=at(f"{year}-06-01")) for year in (2019, 2021)))
+    enriched = enriched_rows(weather_requests(arrived, links(AAA="S1")), stored)
+    assert re.search(r"PartitionFilters: \[.*observed_year", plan(enriched))
+    assert bag(enriched, "index_nr", "year(observed_at)") == bag([(2019, 2019), (2021, 2021)])
 
 
 def test_links_read_three_report_columns_and_rank_before_the_shuffle(spark, data_dir, plan):

@@ -1,7 +1,7 @@
 """k-means for very many points in few dimensions.
 
-One aggregate reduces the points to the occupied cells of a grid, each weighted by its number of
-points. The iterations then run on the cells, whose number levels off as the data grows.
+One aggregate reduces the points to the distinct ones, each weighted by its number of copies. That
+changes no centre, and measurements of limited precision repeat a great deal.
 """
 
 from __future__ import annotations
@@ -17,10 +17,7 @@ from wingweather.sources.scratch import materialize
 
 Centre = tuple[float, ...]
 
-# Cells per unit of an axis. A finer grid is tried while the points fall into too few cells.
-_RESOLUTIONS = (4, 256, 16384)
-_CELLS_PER_CENTRE = 50
-_CELLS_PER_TASK = 100_000
+_POINTS_PER_TASK = 100_000
 
 
 def fit_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int = 0) -> list[Centre]:
@@ -29,17 +26,15 @@ def fit_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int =
     The axes should be scaled so that one unit is a notable difference. The result does not depend
     on how the points are ordered or partitioned.
     """
-    for resolution in _RESOLUTIONS:
-        corner = ", ".join(f"rint(({axis}) * {resolution}) / {resolution}" for axis in axes)
-        cells = materialize(points.groupBy(F.expr(f"array({corner}) AS point")).count())
-        size = cells.count()
-        if size >= _CELLS_PER_CENTRE * count:
-            break
+    point = F.expr(f"CAST(array({', '.join(axes)}) AS ARRAY<DOUBLE>) AS point")
+    distinct = materialize(points.groupBy(point).count())
+    size = distinct.count()
     if size <= count:
-        return sorted(tuple(cell.point) for cell in cells.collect())
+        return sorted(tuple(row.point) for row in distinct.collect())
 
     # Seeding samples by partition and position, so both are fixed.
-    arranged = cells.repartition(size // _CELLS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    tasks = size // _POINTS_PER_TASK + 1
+    arranged = distinct.repartition(tasks, "point").sortWithinPartitions("point")
     weighted = arranged.select(array_to_vector("point").alias("features"), "count")
     model = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(weighted)
     return sorted(tuple(round(float(x), 6) for x in centre) for centre in model.clusterCenters())

@@ -62,10 +62,14 @@ class Overlap(NamedTuple):
 
 
 class Slack(NamedTuple):
-    """Lets an answer farther than `exact_within` be up to `factor` times as far as the best."""
+    """Lets an answer farther than `exact_within` be up to `factor` times as far as the best.
+
+    It is granted to the probes for which the SQL `condition` holds.
+    """
 
     factor: float
-    exact_within: float
+    exact_within: float = 0.0
+    condition: str = "true"
 
 
 def nearest_join(
@@ -100,6 +104,45 @@ def nearest_join(
     return ranked.selectExpr(*pairs.columns, "bigint(rn) AS rn")
 
 
+def neighbour_cell_pairs(
+    probes: Probes, targets: Points, metric: Metric, degrees: float, cell_capacity: int = 32
+) -> DataFrame:
+    """Each probe with the targets in its own and the eight adjacent cells of a flat grid.
+
+    All other targets are at least `sure_within` away, given a metric that grows with the
+    difference in each coordinate. A cell with more than `cell_capacity` targets is not opened and
+    makes that 0. An empty or unopened cell gives a row without a target.
+    """
+
+    def cell(position: Position) -> list[str]:
+        return [
+            f"floor(least(greatest({axis}, -256D), 256D) / {degrees}D) AS {name}"
+            for axis, name in zip(position, ("_row", "_column"))
+        ]
+
+    on = ["_row", "_column"]
+    placed = targets.rows.selectExpr("struct(*) AS _target", *cell(targets.position))
+    cells = (
+        top_per_group(placed, on, ["_target"], cell_capacity + 1)
+        .groupBy(on)
+        .agg(F.collect_list("_target").alias("_targets"))
+        .selectExpr(*on, "_targets", f"size(_targets) > {cell_capacity} AS _crowded")
+    )
+    around = probes.rows.selectExpr("*", *cell(probes.position))
+    for name in on:
+        around = around.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+
+    lat, lon = here = probes.position
+    steps = Position(f"{lat} + {degrees}D", lon), Position(lat, f"{lon} + {degrees}D")
+    reach = f"least({', '.join(metric.between(here, step) for step in steps)}) / {_ROUNDING}D"
+    pairs = join_summary(around, cells, on, "left").selectExpr(
+        *probes.rows.columns,
+        f"if(_crowded, 0D, nanvl({reach}, 0D)) AS sure_within",
+        "inline_outer(if(_crowded, NULL, _targets))",
+    )
+    return pairs.selectExpr("*", f"{metric.between(here, targets.position)} AS distance")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps of the walk. A frontier has a row per probe and `_cell` that it must look into."""
@@ -166,8 +209,9 @@ class _Search:
         kept = measured.selectExpr("*", at_most).where("_at_least <= _at_most")
         if self.slack:
             # Give up cells that could improve only a little, but never the best witnesses' own.
-            factor, exact_within = self.slack
-            worthwhile = f"_at_least <= greatest(_at_most / {factor}D, {exact_within}D)"
+            factor, exact_within, condition = self.slack
+            needed = f"greatest(_at_most / {factor}D, {exact_within}D)"
+            worthwhile = f"NOT ({condition}) OR _at_least <= {needed}"
             kept = kept.where(" OR ".join([worthwhile, *(f"{w} <= _at_most" for w in witnesses)]))
         return kept.selectExpr(*columns, "_cell", "_at_most")
 

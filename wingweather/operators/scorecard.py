@@ -5,6 +5,7 @@ Scoring is then one column expression, which runs in batch jobs and streams alik
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,12 +13,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A level of a category gets a weight if it has this share of the rows, which bounds their number.
-_MIN_LEVEL_SHARE = 0.001
+# A model goes to every task. More levels than this mean that some input is no category.
+MAX_LEVELS = 100_000
 # Partial sums arrive in any order and move the last digits; rounding makes a fit repeatable.
 _WEIGHT_DIGITS = 4
 
@@ -30,13 +32,6 @@ class Term(NamedTuple):
     input: str | None = None
     level: str | None = None
 
-    def sql(self) -> str:
-        if self.input is None:
-            return "1D"
-        if self.level is None:
-            return f"ifnull(nanvl(double({self.input}), 0D), 0D)"
-        return f"double(binary(string({self.input})) <=> X'{self.level.encode().hex()}')"
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -55,16 +50,17 @@ class Scorecard:
     ) -> Scorecard:
         """Learn a label of 0 or 1. Numbers should be centred and of about unit size.
 
-        The penalty on the squared weights is fixed, so it steadies a small sample and fades on a
-        large one.
+        Every level of a category gets a weight. The penalty on the squared weights is fixed, so it
+        shrinks those that few rows support and fades for the others.
         """
         total, positive = rows.agg(F.count("*"), F.expr(f"count_if(int({label}) = 1)")).first()
         if positive in (0, total):
             return cls({Term(): math.log((positive + 1) / (total - positive + 1))})
 
-        terms = [*map(Term, numbers), *_common_levels(rows, categories, total * _MIN_LEVEL_SHARE)]
-        features = array_to_vector(F.expr(f"array({', '.join(term.sql() for term in terms)})"))
-        examples = rows.select(features.alias("features"), F.expr(f"double({label}) AS label"))
+        levels = _levels(rows, categories)
+        terms = [*map(Term, numbers), *levels]
+        examples = _with_features(rows, numbers, categories, levels)
+        examples = examples.select("features", F.expr(f"double({label}) AS label"))
         learner = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5)
         model = learner.fit(examples)
         fitted = zip([Term(), *terms], [model.intercept, *model.coefficients.toArray()])
@@ -81,19 +77,46 @@ class Scorecard:
         return spark.createDataFrame(pa.Table.from_pylist(rows, _COLUMNS)).coalesce(1)
 
     def probability(self) -> Column:
-        log_odds = " + ".join(f"{weight}D * {term.sql()}" for term, weight in self.weights.items())
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+        log_odds = F.lit(0.0)
+        tables: dict[str, dict[str, float]] = {}
+        for (name, level), weight in self.weights.items():
+            if level is None:
+                log_odds += weight if name is None else weight * _number(name)
+            else:
+                tables.setdefault(name, {})[level] = weight
+        for name, table in tables.items():
+            lookup = F.from_json(F.lit(json.dumps(table)), "map<string, double>")
+            log_odds += F.coalesce(F.try_element_at(lookup, F.col(name).cast("string")), F.lit(0.0))
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def _number(name: str) -> Column:
+    return F.expr(f"ifnull(nanvl(double({name}), 0D), 0D)")
+
+
+def _levels_of_row(categories: Sequence[str]) -> Column:
+    named = (F.expr(f"'{name}=' || string({name})") for name in categories)
+    return F.array_compact(F.array(*named).cast("array<string>"))
 
 
-def _common_levels(rows: DataFrame, categories: Sequence[str], min_rows: float) -> list[Term]:
+def _levels(rows: DataFrame, categories: Sequence[str]) -> list[Term]:
     if not categories:
         return []
-    levels = ", ".join(f"'{name}', string({name})" for name in categories)
-    counts = (
-        rows.selectExpr(f"stack({len(categories)}, {levels}) AS (input, level)")
-        .where("level IS NOT NULL")
-        .groupBy("input", "level")
-        .count()
-    )
-    common = counts.where(F.col("count") >= min_rows).collect()
-    return sorted(Term(row.input, row.level) for row in common)
+    found = rows.select(F.explode(_levels_of_row(categories))).distinct().take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels.")
+    return sorted(Term(*level.split("=", 1)) for (level,) in found)
+
+
+def _with_features(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], levels: Sequence[Term]
+) -> DataFrame:
+    """Add `features`: the numbers, and then a sparse indicator for each of the levels."""
+    dense = F.array(*map(_number, numbers)).cast("array<double>")
+    if not levels:
+        return rows.withColumn("features", array_to_vector(dense))
+    names = [f"{name}={level}" for name, level in levels]
+    indicators = CountVectorizerModel.from_vocabulary(names, "_levels", "_sparse")
+    parts = {"_dense": array_to_vector(dense), "_levels": _levels_of_row(categories)}
+    assembler = VectorAssembler(inputCols=["_dense", "_sparse"], outputCol="features")
+    return assembler.transform(indicators.transform(rows.withColumns(parts)))

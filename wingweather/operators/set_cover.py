@@ -2,71 +2,48 @@
 
 from __future__ import annotations
 
-import heapq
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingweather.operators.components import connected_components
 from wingweather.operators.joins import with_group_totals
 from wingweather.operators.ranking import top_per_group
-from wingweather.sources.scratch import materialize
+from wingweather.sources.scratch import discard, materialize
 
+# In each pass, about one in this many of the options along a chain jumps the queue.
+_JUMPER_SPACING = 64
 
-def greedy_cover(
-    pairs: DataFrame, item: str, option: str, patience: int = 6, pairs_per_task: int = 200_000
-) -> DataFrame:
+
+def greedy_cover(pairs: DataFrame, item: str, option: str, patience: int = 4) -> DataFrame:
     """Keep one of the distinct `pairs` for each item, using few different options.
 
-    The result is that of taking, again and again, the option that covers the most open items,
-    ties to the least. But many options are taken in each pass. Only a chain of equally good
-    options unravels slowly, from its end; so after every `patience` passes, what has fallen apart
-    into pieces of at most `pairs_per_task` pairs is finished piece by piece.
+    This takes, again and again, the option that covers the most open items, ties to the least,
+    but takes many in each pass. A chain of equally good options would unravel only from its end.
+    So after `patience` passes, a few options, picked afresh by hash in every pass, win their ties.
+    They cut any chain into short pieces, at the price of a few percent more options in it.
     """
-    chosen = [pairs.limit(0)]
+    chosen: list[DataFrame] = []
     still_open = materialize(pairs)
     while not still_open.isEmpty():
-        if len(chosen) % (patience + 1):
-            covered = _unrivalled_choices(still_open, item, option)
-        else:
-            covered = _small_pieces_covered(still_open, item, option, pairs_per_task)
-        chosen.append(materialize(covered))
-        still_open = materialize(still_open.join(chosen[-1], item, "left_anti"))
-    return reduce(DataFrame.unionByName, chosen)
-
-
-def _unrivalled_choices(pairs: DataFrame, item: str, option: str) -> DataFrame:
+        order = ["_gain DESC", option]
+        if len(chosen) >= patience:
+            spacing = f"{_JUMPER_SPACING} * greatest(_gain - 1, 1)"
+            order.insert(1, f"pmod(xxhash64({len(chosen)}, {option}), {spacing}) != 0")
+        chosen.append(materialize(_unrivalled_choices(still_open, item, option, order)))
+        remaining = materialize(still_open.join(chosen[-1], item, "left_anti"))
+        discard(still_open)
+        still_open = remaining
+    return reduce(DataFrame.unionByName, chosen, pairs.limit(0))
+
+
+def _unrivalled_choices(pairs: DataFrame, item: str, option: str, order: list[str]) -> DataFrame:
     """The pairs of the options that are the best one for each of their items.
 
     No better rival can take an item from such an option, so the one-by-one method would choose it
     too, and for these very items.
     """
     offers = with_group_totals(pairs, [option], F.count("*").alias("_gain"))
-    votes = top_per_group(offers, [item], ["_gain DESC", option])
+    votes = top_per_group(offers, [item], order)
     counted = with_group_totals(votes, [option], F.count("*").alias("_votes"))
     return counted.where("_votes = _gain").select(pairs.columns)
-
-
-def _small_pieces_covered(pairs: DataFrame, item: str, option: str, max_pairs: int) -> DataFrame:
-    """The one-by-one choices within each connected piece that is small enough for one task."""
-
-    def one_by_one(piece: pd.DataFrame) -> pd.DataFrame:
-        offers = {name: set(items) for name, items in piece.groupby(option)[item]}
-        queue, choice = sorted((-len(items), name) for name, items in offers.items()), {}
-        while queue:
-            rank, name = heapq.heappop(queue)
-            still_open = [one for one in offers[name] if one not in choice]
-            if len(still_open) == -rank:
-                choice.update(dict.fromkeys(still_open, name))
-            elif still_open:
-                heapq.heappush(queue, (-len(still_open), name))
-        return piece[piece[item].map(choice) == piece[option]]
-
-    led = with_group_totals(pairs, [item], F.min(option).alias("_leader"))
-    pieces = connected_components(pairs.select(option).distinct(), led.select(option, "_leader"))
-    labelled = pairs.join(pieces.selectExpr(f"id AS {option}", "component AS _piece"), option)
-    sized = with_group_totals(labelled, ["_piece"], F.count("*").alias("_size"))
-    small = sized.where(f"_size <= {max_pairs}")
-    return small.groupBy("_piece").applyInPandas(one_by_one, small.schema).select(pairs.columns)

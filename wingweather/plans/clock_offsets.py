@@ -2,17 +2,21 @@
 
 Reports carry no time zone, and if they are in local time their weather is hours off. But many
 remark on the sky and on rain. Under the right offset those remarks agree with the station's
-records far more often than chance would have it.
+records far more often than chance would have it. How reporters describe each recorded condition
+is learned from the input, and airports of one region lend each other evidence.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import HOUR, floor_to_hour, time_slot
+from wingweather.operators.joins import with_group_totals
 from wingweather.plans.incidents import valid_incidents
 from wingweather.plans.links import links_of
 from wingweather.plans.observations import of_linked_stations, station_hours
@@ -20,18 +24,7 @@ from wingweather.plans.strike_weather import CEILING_CLASS
 from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
 
-# Per topic and recorded condition, how likely a reporter is to describe each condition.
-REMARK_ODDS = {
-    "sky": {
-        "low": {"low": 0.70, "high": 0.27, "unlimited": 0.03},
-        "high": {"low": 0.20, "high": 0.60, "unlimited": 0.20},
-        "unlimited": {"low": 0.02, "high": 0.18, "unlimited": 0.80},
-    },
-    "air": {
-        "murky": {"murky": 0.70, "clear": 0.30},
-        "clear": {"murky": 0.02, "clear": 0.98},
-    },
-}
+_CONDITIONS = {"sky": ("low", "high", "unlimited"), "air": ("murky", "clear")}
 
 _SAID_SKY = """CASE sky
     WHEN 'Overcast' THEN 'low' WHEN 'Some Cloud' THEN 'high' WHEN 'No Cloud' THEN 'unlimited'
@@ -47,110 +40,174 @@ _SPELL = 6 * HOUR
 # By how many hours a time zone usually, and at most, differs from solar time.
 _USUAL_DRIFT, _MAX_DRIFT = 1.5, 3
 
+_REGION_DEGREES = 10
+# The share of a region's airports that use local time, and how likely each share is beforehand.
+_REGION_HABITS = {0.01: 0.45, 0.5: 0.1, 0.99: 0.45}
 
-def offset_evidence(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per airport and possible `offset_hours`, the log-likelihood ratio of its remarks.
+_CLOCK = ["airport_id", "offset_hours", "summer_time"]
+_PER_AIRPORT = "OVER (PARTITION BY airport_id)"
 
-    Agreement on a rare condition counts for more, and an hour without a record for nothing.
-    Strikes come in clusters that all saw the same weather, so the remarks of one spell count as
-    one, by their mean. `drift` is the offset's distance from the airport's solar time.
+
+def offset_evidence(
+    reports: DataFrame, links: DataFrame, observations: DataFrame, passes: int = 3
+) -> DataFrame:
+    """Per airport and possible clock, the log-likelihood ratio of its remarks as `evidence`.
+
+    A clock is `offset_hours` ahead of UTC, and with `summer_time` one hour more in summer. Each of
+    the `passes` tallies remarks against records, weighted by how likely their clock is so far, and
+    weighs the clocks again by those tallies. Agreement on a rare condition counts for more, and an
+    hour without a record for nothing.
     """
-    links = materialize(links.select("airport_id", "meteostation_id", "air_lon"))
-    offsets = (
-        links.selectExpr("*", "explode(sequence(-12, 14)) AS offset_hours")
-        .selectExpr("*", "abs(pmod(offset_hours - air_lon / 15 + 12, 24) - 12) AS drift")
-        .where(f"offset_hours = 0 OR drift <= {_MAX_DRIFT}")
-    )
-    seen = materialize(
-        station_hours(of_linked_stations(observations, links)).selectExpr(
-            "station AS meteostation_id",
-            "hour_at",
-            f"nullif({CEILING_CLASS}, 'not_measured') AS seen_sky",
-            f"{_SEEN_AIR} AS seen_air",
-        )
-    )
-    said = (
-        valid_incidents(reports, "sky", "precipitation")
-        .withColumns({"said_sky": F.expr(_SAID_SKY), "clock": floor_to_hour("raw_incidented_at")})
-        .withColumn("said_air", F.expr(_SAID_AIR))
-        .where("said_air IS NOT NULL")
-        .groupBy("airport_id", "clock", "said_sky", "said_air")
-        .count()
-    )
-    log_ratio = " + ".join(_log_ratio(topic, seen) for topic in REMARK_ODDS)
-    candidate = ["airport_id", "offset_hours", "drift"]
-    return (
-        said.join(offsets, "airport_id")
-        .withColumn("hour_at", F.expr("clock - make_dt_interval(0, offset_hours)"))
-        .join(seen, ["meteostation_id", "hour_at"], "left")
-        .groupBy(*candidate, time_slot("clock", _SPELL))
-        .agg(
-            F.expr("sum(count) AS reports"),
-            F.expr("sum(if(coalesce(seen_sky, seen_air) IS NULL, 0, count)) AS compared"),
-            F.expr(f"sum(count * ({log_ratio})) / sum(count) AS mean"),
+    remarks = materialize(_compared_remarks(reports, links, observations))
+
+    def weighed(log_ratio: Column) -> DataFrame:
+        return remarks.groupBy(*_CLOCK, "region", "drift").agg(
+            F.expr("sum(count) AS report_count"),
+            F.expr("sum(if(coalesce(seen_sky, seen_air) IS NULL, 0, count)) AS compared_count"),
+            F.round(F.sum(F.col("share") * log_ratio), 6).alias("evidence"),
         )
-        .groupBy(candidate)
-        .agg(
-            F.sum("reports").alias("report_count"),
-            F.sum("compared").alias("compared_count"),
-            F.round(F.sum("mean"), 6).alias("evidence"),
+
+    evidence = weighed(F.lit(0.0))
+    for _ in range(passes):
+        tallies = (
+            remarks.join(_with_probability(evidence).select(*_CLOCK, "probability"), _CLOCK)
+            .groupBy("said_sky", "seen_sky", "said_air", "seen_air")
+            .agg(F.expr("round(sum(share * probability), 3) AS weight"))
+            .collect()
         )
-    )
+        evidence = weighed(sum(_log_ratio(topic, tallies) for topic in _CONDITIONS))
+    return evidence
 
 
 def clock_verdicts(evidence: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Per airport, the likeliest offset, the probability of UTC, and a verdict in `time_base`.
+    """Per airport, the likeliest clock, the probability of UTC, and a verdict in `time_base`.
 
-    Beforehand UTC is as likely as all local offsets together, and of those the ones near solar
-    time are likeliest. The verdict is `utc`, `local` or, short of `confidence`, `undecided`.
+    The verdict is `utc`, `local` or, short of `confidence`, `undecided`. It rests on the airport's
+    own evidence and on whether its region as a whole looks like one, the other or a mix.
     """
-    airport = "OVER (PARTITION BY airport_id)"
-    best = "struct(-odds AS rank, abs(offset_hours) AS size, offset_hours, compared_count)"
+    fit = "-probability AS rank, summer_time, abs(offset_hours) AS size, offset_hours"
+    airports = _with_probability(evidence).groupBy("airport_id", "region", "report_count").agg(
+        F.expr("sum(if(offset_hours = 0, probability, 0D)) AS utc"),
+        *(
+            F.expr(f"min(struct({fit}, compared_count)) FILTER (WHERE offset_hours {test}) {name}")
+            for name, test in (("as_utc", "= 0"), ("as_local", "!= 0"))
+        ),
+    )
+
+    def likelihood(share: float) -> str:
+        return f"({1 - share}D * utc + {share}D * (1 - utc))"
+
+    habits = {f"habit{n}": habit for n, habit in enumerate(_REGION_HABITS.items())}
+    support = (
+        F.expr(f"ln({prior}D) + sum(ln({likelihood(share)})) AS {name}")
+        for name, (share, prior) in habits.items()
+    )
+    odds = {name: f"exp({name} - greatest({', '.join(habits)}))" for name in habits}
+    for_utc = " + ".join(
+        f"{odds[name]} * {1 - share}D * utc / {likelihood(share)}"
+        for name, (share, _) in habits.items()
+    )
     time_base = f"""CASE
         WHEN utc_probability >= {confidence} THEN 'utc'
         WHEN 1 - utc_probability >= {confidence} THEN 'local'
         ELSE 'undecided'
     END AS time_base"""
-    closeness = f"if(offset_hours = 0, NULL, exp(-pow(drift / {_USUAL_DRIFT}D, 2) / 2))"
     return (
-        evidence.selectExpr("*", f"ifnull({closeness} / sum({closeness}) {airport}, 1D) AS prior")
-        .selectExpr("*", f"prior * exp(evidence - max(evidence) {airport}) AS odds")
-        .groupBy("airport_id", "report_count")
-        .agg(
-            F.expr(f"min({best}) AS best"),
-            F.expr("round(sum(if(offset_hours = 0, odds, 0D)) / sum(odds), 4) AS utc_probability"),
-        )
+        with_group_totals(materialize(airports), ["region"], *support)
+        .selectExpr("*", f"round(({for_utc}) / ({' + '.join(odds.values())}), 4) utc_probability")
+        .selectExpr("*", "if(utc_probability >= 0.5, as_utc, as_local) AS best")
         .selectExpr(
             "airport_id",
             "report_count",
             "best.compared_count",
             "best.offset_hours",
+            "best.summer_time",
             "utc_probability",
             time_base,
         )
     )
 
 
-def _log_ratio(topic: str, seen: DataFrame) -> str:
-    """SQL for how much likelier the record makes a remark than the weather at large does."""
-    odds = REMARK_ODDS[topic]
-    counts = seen.selectExpr([f"count_if(seen_{topic} = '{name}') + 1" for name in odds]).first()
-    shares = {name: count / sum(counts) for name, count in zip(odds, counts)}
-    at_large = {said: sum(shares[name] * odds[name][said] for name in odds) for said in odds}
+def _compared_remarks(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per clock, how often each remark meets each recorded condition: `count`, and `share`.
+
+    Strikes come in clusters that all saw the same weather, so the shares of one spell add up to 1.
+    `drift` is the clock's distance from the airport's solar time.
+    """
+    links = materialize(links.select("airport_id", "meteostation_id", "air_lat", "air_lon"))
+    corner = ", ".join(f"rint({axis} / {_REGION_DEGREES})" for axis in ("air_lat", "air_lon"))
+    clocks = (
+        links.selectExpr("*", f"xxhash64({corner}) AS region")
+        .selectExpr("*", "explode(sequence(-12, 14)) AS offset_hours")
+        .selectExpr("*", "abs(pmod(offset_hours - air_lon / 15 + 12, 24) - 12) AS drift")
+        .selectExpr("*", "explode(array(false, true)) AS summer_time")
+        .where(f"if(offset_hours = 0, NOT summer_time, drift <= {_MAX_DRIFT})")
+    )
+    seen = station_hours(of_linked_stations(observations, links)).selectExpr(
+        "station AS meteostation_id",
+        "hour_at",
+        f"nullif({CEILING_CLASS}, 'not_measured') AS seen_sky",
+        f"{_SEEN_AIR} AS seen_air",
+    )
+    said = (
+        valid_incidents(reports, "sky", "precipitation")
+        .withColumns({"said_sky": F.expr(_SAID_SKY), "clock": floor_to_hour("raw_incidented_at")})
+        .withColumn("said_air", F.expr(_SAID_AIR))
+        .where("said_air IS NOT NULL")
+        .groupBy("airport_id", "clock", "said_sky", "said_air")
+        .count()
+        .withColumn("spell", time_slot("clock", _SPELL))
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY airport_id, spell) AS share")
+    )
+    in_summer = "summer_time AND (month(clock) BETWEEN 4 AND 10) = (air_lat >= 0)"
+    hour_at = F.expr(f"clock - make_dt_interval(0, offset_hours + int({in_summer}))")
+    return (
+        said.join(clocks, "airport_id")
+        .withColumn("hour_at", hour_at)
+        .join(seen, ["meteostation_id", "hour_at"], "left")
+        .groupBy(*_CLOCK, "region", "drift", "said_sky", "seen_sky", "said_air", "seen_air")
+        .agg(F.sum("count").alias("count"), F.sum("share").alias("share"))
+    )
+
+
+def _with_probability(evidence: DataFrame) -> DataFrame:
+    """Add the `probability` of each clock by its airport's evidence alone.
+
+    Beforehand UTC is as likely as all local clocks together, and of those the ones near solar time
+    are likeliest.
+    """
+    closeness = f"if(offset_hours = 0, NULL, exp(-pow(drift / {_USUAL_DRIFT}D, 2) / 2))"
+    return (
+        evidence.selectExpr("*", f"ifnull({closeness} / sum({closeness}) {_PER_AIRPORT}, 1D) prior")
+        .selectExpr("*", f"prior * exp(evidence - max(evidence) {_PER_AIRPORT}) AS odds")
+        .selectExpr("*", f"odds / sum(odds) {_PER_AIRPORT} AS probability")
+    )
+
+
+def _log_ratio(topic: str, tallies: list[Row]) -> Column:
+    """How much likelier the record makes a remark than the weather at large does."""
+    together = Counter(product(_CONDITIONS[topic], repeat=2))
+    for row in tallies:
+        pair = row[f"seen_{topic}"], row[f"said_{topic}"]
+        if pair in together:
+            together[pair] += row.weight
+    seen, said = Counter(), Counter()
+    for (record, remark), weight in together.items():
+        seen[record] += weight
+        said[remark] += weight
     cases = " ".join(
-        f"WHEN seen_{topic} = '{name}' AND said_{topic} = '{said}' "
-        f"THEN {math.log(odds[name][said] / at_large[said])}D"
-        for name in odds
-        for said in odds
+        f"WHEN seen_{topic} = '{record}' AND said_{topic} = '{remark}' "
+        f"THEN {math.log(weight * together.total() / seen[record] / said[remark]):.6f}D"
+        for (record, remark), weight in together.items()
     )
-    return f"CASE {cases} ELSE 0D END"
+    return F.expr(f"CASE {cases} ELSE 0D END")
 
 
 def estimate_report_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each linked airport whose reports describe the weather: are they in UTC or local time?
 
-    `offset_hours` is the reported time minus UTC, and `compared_count` the number of reports for
-    which the station has a record under that offset.
+    `offset_hours` is the reported time minus UTC in winter, and `compared_count` the number of
+    reports for which the station has a record under that clock.
     """
     data = Dataset(spark, data_dir)
     return clock_verdicts(offset_evidence(data.reports, links_of(data), data.observations))

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from wingweather import schemas
 from wingweather.functions.distance import GREAT_CIRCLE_KM, LINK_DISTANCE, Metric, Position
 from wingweather.operators.joins import join_summary, with_group_totals
-from wingweather.operators.nearest import Overlap, Points, Probes, Slack, nearest_join
+from wingweather.operators.nearest import (
+    Overlap,
+    Points,
+    Probes,
+    Slack,
+    nearest_join,
+    neighbour_cell_pairs,
+)
+from wingweather.operators.ranking import number_rows
 from wingweather.plans.incidents import entered_before, valid_incidents
 from wingweather.plans.period import PERIOD_START
 from wingweather.plans.stations import usable_stations
@@ -30,8 +38,8 @@ CANDIDATE = Position("station_lat", "station_lon")
 # Half the height of the latitude band of the banded rule.
 BAND_RADIANS = 0.02
 
-# A link distance of 12 is about ten degrees.
-REMOTE_SLACK = Slack(factor=1.5, exact_within=12.0)
+# Most airports have a station within this many degrees.
+CLOSE_DEGREES = 0.5
 
 
 def report_sites(reports: DataFrame) -> DataFrame:
@@ -122,22 +130,33 @@ def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) ->
 def approximate_links(
     reports: DataFrame,
     stations: DataFrame,
-    slack: Slack = REMOTE_SLACK,
-    exact_share: float = 0.9,
+    factor: float = 1.5,
+    exact_percent: int = 90,
+    close_degrees: float = CLOSE_DEGREES,
 ) -> DataFrame:
-    """Links that are at most `slack.factor` too long, and exact for `exact_share` of the airports.
+    """Links that are at most `factor` too long, and exact for `exact_percent` of the airports.
 
-    Remote airports cost the exact search most, because many stations are almost equally far from
-    them. Only their search is cut short, and it is finished after all if they are too many.
+    One join to the adjacent grid cells settles most airports, for a few pairs each. Only the rest
+    walk the nested grid, once. As many of those as may be inexact, the remotest first, are content
+    there with any station that the cells' witnesses show to be within `factor` of the best.
     """
     sites, targets = site_probes(reports), station_targets(stations)
-    links = materialize(nearest_join(sites, targets, LINK_DISTANCE, slack=slack))
-    certain = F.col("distance") <= slack.exact_within
-    certain_count, total = links.agg(F.count_if(certain), F.count("*")).first()
-    if certain_count < int(exact_share * total):
-        remote = sites._replace(rows=sites.rows.join(links.where(~certain), "airport_id", "semi"))
-        links = links.where(certain).unionByName(nearest_join(remote, targets, LINK_DISTANCE))
-    return links.selectExpr(schemas.LINKS.names)
+    best = "min(struct(distance, meteostation_id)) FILTER (WHERE distance IS NOT NULL) AS best"
+    airports = materialize(
+        neighbour_cell_pairs(sites, targets, LINK_DISTANCE, close_degrees)
+        .groupBy("airport_id")
+        .agg(F.expr(best), F.min("sure_within").alias("sure_within"))
+        .selectExpr("airport_id", "best.*", "(best.distance <= sure_within) IS TRUE AS settled")
+    )
+    may_be_inexact = airports.count() * (100 - exact_percent) // 100
+    unsettled = airports.where("NOT settled").selectExpr("airport_id", "-distance AS closeness")
+    ranked = number_rows(unsettled, ["closeness", "airport_id"], "place")
+    probes = sites._replace(rows=sites.rows.join(ranked.drop("closeness"), "airport_id"))
+    slack = Slack(factor, condition=f"place < {may_be_inexact}")
+
+    columns = ["airport_id", "meteostation_id", "distance"]
+    remote = nearest_join(probes, targets, LINK_DISTANCE, slack=slack).select(columns)
+    return airports.where("settled").select(columns).unionByName(remote)
 
 
 def missing_links(reports: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
@@ -271,8 +290,7 @@ def link_open_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_link_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport with a station at most 1.5 times as far as its nearest; nine in ten exact."""
     data = Dataset(spark, data_dir)
-    links = approximate_links(data.reports, usable_stations(data.catalog))
-    return links.select("airport_id", "meteostation_id", "distance")
+    return approximate_links(data.reports, usable_stations(data.catalog))
 
 
 def remote_airports(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wingweather.functions.parsing import NULL_TOKENS
 from wingweather.functions.times import timestamp
 from wingweather.operators.scorecard import Scorecard
 from wingweather.plans.links import links_of
@@ -31,9 +32,13 @@ class RiskModel(NamedTuple):
 
 
 def _scaled(value: str, usual: float, spread: float) -> str:
-    """The value around 0 and of about unit size. Outliers, often typing errors, are capped."""
-    capped = f"greatest(-4D, least(4D, ({value} - {usual}) / {spread}))"
-    return f"if({value} IS NULL OR isnan({value}), 0D, {capped})"
+    """The value around 0 and of about unit size. Outliers keep their order but count for less."""
+    return f"if(abs({value}) < double('Infinity'), asinh(({value} - {usual}) / {spread}), 0D)"
+
+
+def _level(column: str) -> str:
+    """The column with the spellings of a missing value as null."""
+    return f"if({column} IN {NULL_TOKENS}, NULL, {column})"
 
 
 DAMAGE_RISK = RiskModel(
@@ -52,10 +57,10 @@ DAMAGE_RISK = RiskModel(
         "temperature": _scaled("temp_c", 15, 25),
     },
     categories={
-        "size": "animal_size",
-        "flock": "num_struck",
-        "engine": "type_eng",
-        "phase": "phase_of_flight",
+        "size": _level("animal_size"),
+        "flock": _level("num_struck"),
+        "engine": _level("type_eng"),
+        "phase": _level("phase_of_flight"),
     },
 )
 
