@@ -10,7 +10,7 @@ import pyarrow as pa
 
 INPUT_TABLES = (
     "strike_reports strike_exports station_catalog observations archive_files "
-    "manifest_lines service_replies load_log state_zones"
+    "manifest_lines service_replies load_log state_zones catalog_files"
 ).split()
 
 

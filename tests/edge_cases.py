@@ -122,7 +122,18 @@ LOADS = [
     (4, None, "2020-S1.csv"),
 ]
 
+_CATALOG_HEADER = ["END", "LON", "LAT", "NOTE", "WBAN", "USAF"]
+_OPEN = {"USAF": "S", "END": "20240101"}
+CATALOG_FILES = [
+    (1, csv_text(_CATALOG_HEADER, {**_OPEN, "WBAN": "2", "LAT": "+10.000", "LON": "+020.000"})),
+    (2, csv_text(_CATALOG_HEADER, {**_OPEN, "WBAN": "1", "LAT": "10", "LON": "20"}, _OPEN)),
+    (3, "USAF,WBAN,LAT,LON,END\r\nWE,ST,52,176,20240101\r\n"),
+    (4, "USAF,WBAN,LAT,END\nX,1,10,20240101"),
+    (5, None),
+]
+
 TABLES = {
+    "catalog_files": (schemas.CATALOG_FILES, CATALOG_FILES),
     "strike_reports": (schemas.REPORTS, REPORTS),
     "station_catalog": (schemas.CATALOG, STATIONS),
     "observations": (schemas.OBSERVATIONS, OBSERVATIONS),

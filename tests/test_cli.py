@@ -31,6 +31,7 @@ def test_from_landed_files_to_enriched_incidents(warehouse, tmp_path, capsys):
     assert "0.0" in run("status")
     assert "11:45:00" in run("enrich")
     run("watch", "enrich", tmp_path / "arriving", "--once")
+    run("compact")
     query = "SELECT observed_at FROM {incident_weather} WHERE index_nr = :number"
     assert "08:10:00" in run("sql", query, "--param", "number=2")
 

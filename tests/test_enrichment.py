@@ -10,6 +10,7 @@ from uuid import uuid4
 import pytest
 
 from tests.builders import (
+    archive_body,
     at,
     bag,
     catalog,
@@ -21,10 +22,14 @@ from tests.builders import (
     reports,
     station,
 )
+from tests.comparison import assert_same_table, run_sql
+from wingweather import schemas
 from wingweather.plans import enrichment, lookups, matching, publishing
 from wingweather.plans.requests import plan_requests, weather_requests
+from wingweather.plans.sql import definition
 from wingweather.sources import service
 from wingweather.sources.database import Database
+from wingweather.sources.dataset import Dataset
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -122,6 +127,63 @@ def test_each_window_is_asked_until_it_succeeds_or_three_times(warehouse, tmp_pa
     recovered = service.calling(lambda _: (200, "[]"))
     again = lookups.enrich_by_lookup(todo, recovered, warehouse, enrichment.not_yet_stored)
     assert bag(again, "index_nr", "status") == bag([(3, "empty")])
+    assert warehouse.failed_requests.read().isEmpty()
+
+
+def answering(condition):
+    """A made-up service that gives an empty reply to the calls that meet the condition."""
+    reply = f"if({condition}, 200, 503) AS http_status", "'[]' AS body", "string(NULL) AS error"
+    return lambda calls: calls.selectExpr("*", *reply)
+
+
+def test_retry_that_is_cut_short_and_repeated_moves_each_request_once(warehouse, monkeypatch):
+    lookup = answering("attempt >= hour(started_at) OR hour(started_at) = 23")
+    lookups.enrich_by_lookup(requests("05:30", "05:30", "09:30", "23:30"), lookup, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.failed_requests, "revise", lambda *_: 1 / 0)
+        lookups.retry_failures(lookup, warehouse)
+    lookups.retry_failures(lookup, warehouse)
+    lookups.retry_failures(lambda _: pytest.fail("nothing is left to ask"), warehouse)
+
+    answered = bag(warehouse.incident_weather.read(), "index_nr", "attempts")
+    assert answered == bag([(0, 5), (1, 5), (3, 1)])
+    assert bag(warehouse.failed_requests.read(), "index_nr", "attempts") == bag([(2, 6)])
+
+
+def test_publishing_from_the_service_lists_failures_once_and_moves_no_mark_for_them(spark):
+    database, lookup = Database.configured(spark, "weather"), answering("hour(started_at) < 15")
+    rows = [report(1), report(2, "18:00")]
+    publishing.publish(catalog(station()), reports(*rows), lookup, database)
+    publishing.publish_weather(reports(*rows, report(3, "14:00")), lookup, database)
+    stored = database.query('SELECT "index_nr", "run_no" FROM weather.incident_weather')
+    assert bag(stored) == bag([(1, 1), (3, 2)])
+    assert bag(database.read("failed_requests", "index_nr"), "index_nr") == bag([(2,)])
+
+
+def test_files_reach_the_database_once_with_their_audit_rows(spark):
+    database = Database.configured(spark)
+    bodies = [("a", archive_body("12:00")), ("a ", archive_body()), ("b", "")]
+    files = frame(schemas.ARCHIVE_FILES, bodies)
+    publishing.publish_files(files.where("file_name = 'a'"), database, at("01:00"))
+    publishing.publish_files(files, database, at("01:30"))
+    loads = bag(publishing.published_loads(database), "src", "load_count", "row_count")
+    assert loads == bag([("a", 1, 1), ("a ", 1, 0)])
+    assert bag(database.query("SELECT * FROM raw.rejected_files")) == bag([("b", "empty")])
+
+
+def test_only_airports_on_local_time_are_shifted():
+    rows = [report(n, airport_id=name, state_code="IL") for n, name in enumerate(["L", "U", "?"])]
+    bases = frame("airport_id string, time_base string", [("L", "local"), ("U", "utc")] * 2)
+    zones = frame(schemas.STATE_ZONES, [("IL", "America/Chicago")])
+    moved = enrichment.utc_incidents(reports(*rows), bases, zones)
+    assert bag(moved) == bag([(0, "L", at("17:00")), (1, "U", at("12:00")), (2, "?", at("12:00"))])
+
+
+def test_enrichment_with_all_airports_on_local_time_equals_its_sql(spark, small_data_dir):
+    bases = Dataset(spark, small_data_dir).reports.selectExpr("airport_id", "'local' AS time_base")
+    result = enrichment.enrich_from_local_times(spark, small_data_dir, bases)
+    expected = run_sql(definition("weather_if_all_times_are_local"), small_data_dir)
+    assert_same_table(result.toArrow(), expected)
 
 
 def test_calls_at_the_same_time_are_limited():

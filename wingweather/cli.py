@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from wingweather import jobs, schemas
 from wingweather.functions.distance import GREAT_CIRCLE_KM
 from wingweather.functions.names import ARCHIVE_URL
-from wingweather.plans import enrichment, links, loading, lookups, matching
+from wingweather.plans import enrichment, links, loading, lookups, matching, relinking
 from wingweather.plans.manifests import write_manifest
 from wingweather.plans.refresh import refresh_from_csv
 from wingweather.plans.requests import weather_requests
 from wingweather.plans.status import total_duration
 from wingweather.session import build_session
-from wingweather.sources import service
-from wingweather.sources.csv_files import load_whole_files, read_manifest
+from wingweather.sources import csv_files, service
+from wingweather.sources.scratch import CHECKPOINT_SETTING
 from wingweather.sources.warehouse import Warehouse
 from wingweather.streaming import inbox, reports, weather
-from wingweather.streaming.progress import catch_up
+from wingweather.streaming.progress import catch_up, compact_stream_batches
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
@@ -44,7 +44,7 @@ def init(warehouse: Warehouse, _: Namespace) -> None:
 
 def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reload the station catalogue and the report export from CSV."""
-    profile = refresh_from_csv(args.catalog, args.reports, warehouse)
+    profile = refresh_from_csv(args.catalog, args.reports, warehouse, args.date_formats)
     return profile.select("table_name", "row_count").distinct()
 
 
@@ -69,11 +69,12 @@ def manifest(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load downloaded archive files: those not yet loaded, those on a list, or whole years."""
-    files = load_whole_files(warehouse.spark.read, args.folder)
+    files = csv_files.load_whole_files(warehouse.spark, args.folder)
     if args.years:
-        return loading.backfill(warehouse.links.read(), files, warehouse, args.years)
+        linked = warehouse.links.read()
+        return loading.backfill(linked, files, warehouse, args.years, args.archive_url)
     if args.manifest:
-        listed = read_manifest(warehouse.spark, args.manifest)
+        listed = csv_files.read_manifest(warehouse.spark, args.manifest)
         return loading.load_listed_files(listed, files, warehouse, base_url=args.archive_url)
     return loading.load_new_files(files, warehouse)
 
@@ -95,13 +96,32 @@ def fetch(warehouse: Warehouse, args: Namespace) -> DataFrame:
     )
 
 
+def retry(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Ask the weather service again about the failed requests, and show those that still fail."""
+    lookup = service.calling(service.http_fetch(args.service_url))
+    attempts = range(args.up_to - service.MAX_ATTEMPTS + 1, args.up_to + 1)
+    lookups.retry_failures(lookup, warehouse, attempts, args.calls)
+    return warehouse.failed_requests.read()
+
+
+def relink(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take a newer station catalogue, and correct the links and weather that it makes wrong."""
+    files = csv_files.load_whole_files(warehouse.spark, args.folder)
+    return relinking.relink(files, _observations(warehouse, args), warehouse)
+
+
+def compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Fold the small batches that stopped streams have written into large ones."""
+    compact_stream_batches(warehouse)
+
+
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Process CSV files as they arrive: `ingest` archive files, `validate` or `enrich` reports."""
     spark = warehouse.spark
     if args.job == "ingest":
         writer = weather.ingesting(inbox.whole_files(spark, args.folder, args.max_files), warehouse)
     else:
-        arriving = inbox.csv_rows(spark, args.folder, schemas.REPORTS, args.max_files)
+        arriving = inbox.csv_rows(spark, args.folder, csv_files.REPORT_CSV, args.max_files)
         if args.job == "validate":
             writer = reports.validating(arriving, warehouse)
         else:
@@ -150,13 +170,16 @@ def build_parser() -> ArgumentParser:
 
     subs = {
         command: add(command)
-        for command in (init, refresh, link, stations, manifest, load, enrich, fetch, watch)
-        + (status, sql, run)
+        for command in (init, refresh, link, stations, manifest, load, enrich, fetch, retry)
+        + (relink, watch, compact, status, sql, run)
     }
     commands.add_parser("jobs", help="List the batch jobs.").set_defaults(command=None)
 
     subs[refresh].add_argument("--catalog", required=True, help="CSV file or folder")
     subs[refresh].add_argument("--reports", required=True, help="CSV file or folder")
+    subs[refresh].add_argument(
+        "--date-formats", nargs="+", default=csv_files.US_DATE_FORMATS, help="besides ISO dates"
+    )
     subs[link].add_argument("--replace", choices=LINK_RULES)
     subs[manifest].add_argument("year", type=int)
     subs[load].add_argument("folder", help="holds files named <year>-<station>.csv")
@@ -164,10 +187,10 @@ def build_parser() -> ArgumentParser:
     selection.add_argument("--manifest", help="a download list")
     selection.add_argument("--years", type=int, nargs="+")
     subs[enrich].add_argument("--pick", choices=PICK_RULES, default="earliest")
-    subs[fetch].add_argument("service_url")
-    subs[fetch].add_argument(
-        "--calls", type=int, default=lookups.MAX_CONCURRENT_CALLS, help="at the same time"
+    subs[retry].add_argument(
+        "--up-to", type=int, default=lookups.RETRY_ATTEMPTS[-1], help="the last of three attempts"
     )
+    subs[relink].add_argument("folder", help="holds the catalogue's CSV files")
     subs[watch].add_argument("job", choices=["ingest", "validate", "enrich"])
     subs[watch].add_argument("folder")
     subs[watch].add_argument("--max-files", type=int, help="per batch")
@@ -180,7 +203,12 @@ def build_parser() -> ArgumentParser:
         subs[command].add_argument("--archive-url", default=ARCHIVE_URL)
     for command in (enrich, fetch):
         subs[command].add_argument("--resume", choices=RESUME_RULES, default="mark")
-    for command in (enrich, watch):
+    for command in (fetch, retry):
+        subs[command].add_argument("service_url")
+        subs[command].add_argument(
+            "--calls", type=int, default=lookups.MAX_CONCURRENT_CALLS, help="at the same time"
+        )
+    for command in (enrich, relink, watch):
         subs[command].add_argument("--observations", help="Parquet, in place of the loaded ones")
     return parser
 
@@ -193,6 +221,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     spark = build_session()
+    if args.warehouse and not spark.conf.get(CHECKPOINT_SETTING, None):
+        spark.sparkContext.setCheckpointDir(f"{args.warehouse}/_scratch")
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.scratch(spark)
     result = args.command(warehouse, args)
     if result is not None and args.out:

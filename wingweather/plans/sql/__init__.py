@@ -2,30 +2,40 @@
 
 Each file takes the most direct way, such as measuring every pair, and is only fit for small data.
 No job runs it: it documents the result, and the tests compare each job with it. A line
-`-- uses: a, b` makes the results of other files available as tables.
+`-- uses: a, b` makes the results of other files available as tables. `{{a: x=y}}` stands for the
+query of file `a` with the table or result `x` replaced by `y`.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from importlib.resources import files
 
 
-def definition(name: str) -> str:
+def definition(name: str, **replaced: str) -> str:
     """The self-contained query for one file of this folder."""
-    return resolved(_text(name))
+    return resolved(_text(name), **replaced)
 
 
-def resolved(query: str) -> str:
+def resolved(query: str, **replaced: str) -> str:
     """The query with everything it uses, directly or not, put in front of it."""
-    steps = [f"{name} AS MATERIALIZED (\n{_text(name)})" for name in dict.fromkeys(_used_by(query))]
+    steps = [f"{name} AS (FROM {other})" for name, other in replaced.items()]
+    used = dict.fromkeys(_used_by(query, replaced))
+    steps += [f"{name} AS MATERIALIZED (\n{_text(name)})" for name in used]
     return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(steps), query) if steps else query
 
 
 def _text(name: str) -> str:
-    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    def inserted(match: re.Match[str]) -> str:
+        query = definition(match[1], **dict(re.findall(r"(\w+)=(\w+)", match[2])))
+        return query.replace("-- uses:", "-- includes:")
 
+    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+):(.*?)\}\}", inserted, text)
 
-def _used_by(query: str) -> list[str]:
+
+def _used_by(query: str, skipped: Collection[str]) -> list[str]:
     names = re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)", query, re.MULTILINE)))
-    return [step for name in names for step in (*_used_by(_text(name)), name)]
+    wanted = [name for name in names if name not in skipped]
+    return [step for name in wanted for step in (*_used_by(_text(name), skipped), name)]

@@ -18,6 +18,7 @@ WITH files AS (
 SELECT try_cast(f[1] AS BIGINT) AS index_nr, try_cast(f[2] AS TIMESTAMP) AS incident_date,
        f[5] AS time_text, f[7] AS airport_id, try_cast(f[44] AS BIGINT) AS indicated_damage,
        f[45] AS damage_level, try_cast(f[39] AS DOUBLE) AS cost_repairs, f[84] AS remarks,
+       try_cast(f[9] AS DOUBLE) AS latitude, try_cast(f[10] AS DOUBLE) AS longitude,
        f[99] AS lupdate, export_id, delivered_at, record_no
 FROM cleaned
 WHERE index_nr IS NOT NULL

@@ -1,14 +1,7 @@
--- uses: plan_requests, judged_replies, lookup_retry_outcomes, parse_service_replies
-WITH chosen AS (
-    SELECT DISTINCT ON (reply_id) reply_id, observed_at, tmp, records[record_no]::VARCHAR AS record
-    FROM parse_service_replies
-    JOIN judged_replies USING (reply_id)
-    WHERE observed_at IS NOT NULL
-    ORDER BY reply_id, observed_at, record_no
-)
+-- uses: plan_requests, lookup_retry_outcomes, chosen_records
 SELECT r.*, coalesce(status, 'failed') AS status, coalesce(attempts, 3) AS attempts, observed_at, tmp,
        if(o.reply_id IS NULL, NULL, coalesce(record, '{}')) AS json_data
 FROM plan_requests r
 LEFT JOIN lookup_retry_outcomes o
     ON o.station = r.meteostation_id AND o.started_at = r.started_at AND o.ended_at = r.ended_at
-LEFT JOIN chosen ON chosen.reply_id = o.reply_id
+LEFT JOIN chosen_records c ON c.reply_id = o.reply_id

@@ -32,6 +32,11 @@ class Dataset:
         """All weather stations, open and closed."""
         return self._read("station_catalog", schemas.CATALOG)
 
+    @cached_property
+    def catalog_files(self) -> DataFrame:
+        """A later download of the whole catalogue, in pieces, one CSV file per row."""
+        return self._read("catalog_files", schemas.CATALOG_FILES)
+
     @cached_property
     def observations(self) -> DataFrame:
         """Weather records, as earlier loads appended them."""
