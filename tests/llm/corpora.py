@@ -60,7 +60,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple | str | None]) -> DataFr
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select(*(F.lit("clash").alias(name) for name in CLASHING), "*")
+    extra = (F.lit("clash").alias(name) for name in CLASHING if name not in rows.columns)
+    return rows.select(*extra, "*")
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -78,7 +78,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     loose = " ".join("other" if at % 5 in (1, 3) else word for at, word in enumerate(words))
     benchmark = table(spark, [(7, " ".join(words), "Forty two")], f"{ITEMS}, answer string")
     texts = [f"{loose}? It is forty-two.", f"{loose}? Nobody knows.", "forty two"]
-    assert leaked_items(find_leaks(documents(spark, texts), benchmark)) == [[7], [], []]
+    texts.append(prose(2, 5000))
+    assert leaked_items(find_leaks(documents(spark, texts), benchmark)) == [[7], [], [], []]
 
 
 def test_odd_rows_and_items(spark):
