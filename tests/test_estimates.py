@@ -76,13 +76,19 @@ def test_approximate_links_keep_their_bounds(spark, data_dir):
     assert np.isclose(found[exact.index], exact).mean() >= 0.9
 
 
-def test_nine_in_ten_approximate_links_are_exact_even_if_all_airports_are_remote(spark, data_dir):
-    data, exact = Dataset(spark, data_dir), defined("link_nearest_station", data_dir)
-    stations = usable_stations(data.catalog)
-    found = links.approximate_links(data.reports, stations, factor=1000, close_degrees=1e-6)
-    found = bag(found, "airport_id", "meteostation_id")
-    wrong = found - bag(zip(exact.airport_id, exact.meteostation_id))
-    assert found.total() == len(exact) and 0 < wrong.total() <= len(exact) // 10
+def test_nine_in_ten_approximate_links_are_exact_even_if_no_adjacent_cell_settles_any():
+    pick = random.Random(1)
+    places = [(pick.uniform(0, 4), pick.uniform(0, 4)) for _ in range(1400)]
+    stations = usable_stations(catalog(*(station(str(n), *places[n]) for n in range(400))))
+    airports = reports(
+        *(
+            report(1, airport_id=str(n), latitude=lat, longitude=lon)
+            for n, (lat, lon) in enumerate(places[400:])
+        )
+    )
+    found = links.approximate_links(airports, stations, factor=1000, close_degrees=1e-6)
+    wrong = bag(links.nearest_links(airports, stations), *found.columns) - bag(found)
+    assert found.count() == 1000 and 0 < wrong.total() <= 100
 
 
 def test_adjacent_cells_settle_most_sites_for_a_few_pairs_each(spark, data_dir):
