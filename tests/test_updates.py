@@ -26,8 +26,8 @@ def test_update_redoes_what_the_deliveries_touch_and_survives_a_stop(warehouse,
     unplaced = {"airport_id": "NEW", "latitude": None}
     stored = [report(n, f"{2 * n:02}:00") for n in range(1, 6)] + [report(6, **unplaced)]
     weather = observations(observation("02:10"), observation("04:10"))
-    data = SimpleNamespace(reports=reports(*stored), catalog=catalog(station()), observations=weather)
-    updates.store_baseline(data, warehouse)
+    tables = {"reports": reports(*stored), "catalog": catalog(station()), "observations": weather}
+    updates.store_baseline(SimpleNamespace(**tables), warehouse)
 
     delivered = export_body(report(3, "04:20"), report(4, "later"), report(7, airport_id="NEW"))
     exports = frame(schemas.EXPORT_FILES, [(1, at("12:00"), delivered)])
@@ -65,8 +65,9 @@ def test_relinking_corrects_links_and_weather_and_survives_a_stop(warehouse, mon
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse.links, "revise", lambda *_: 1 / 0)
         relinking.relink(files, weather, warehouse)
-    found = bag(relinking.relink(files, weather, warehouse), "airport_id", "change_kind", "index_nr")
+    changes = relinking.relink(files, weather, warehouse)
 
+    found = bag(changes, "airport_id", "change_kind", "index_nr")
     assert found == {("AAA", "relinked", 1): 2, ("BBB", "moved", None): 1}
     linked = bag(warehouse.links.read(), "airport_id", "meteostation_id", "station_lat")
     assert linked == bag([("AAA", "S2", 10.0), ("BBB", "S1", 10.2)])
