@@ -21,7 +21,8 @@ ITEMS = "item_id long, text string"
 
 
 def leaked_items(result):
-    return [sorted(leak.item_id for leak in row.leaks) for row in result.orderBy("doc_id").collect()]
+    rows = sorted(result.collect(), key=lambda row: row.doc_id)
+    return [sorted(leak.item_id for leak in row.leaks) for row in rows]
 
 
 @settings(deadline=None, database=None)

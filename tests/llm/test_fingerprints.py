@@ -29,7 +29,7 @@ def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark, k, s):
         for at in range(len(text) - k + 1)
         if min(hashes[at : at + k - s + 1]) in (hashes[at], hashes[at + k - s])
     ]
-    anchors = fingerprint_documents(documents(spark, [text]), k, s, CHARACTER_TOKENS).first().anchors
+    _, anchors, _ = fingerprint_documents(documents(spark, [text]), k, s, CHARACTER_TOKENS).first()
     assert [anchor.position for anchor in anchors] == expected
     assert max(after - before for before, after in zip(expected, expected[1:])) <= k - s
     assert len({anchor.hash for anchor in anchors}) == len({text[at : at + k] for at in expected})

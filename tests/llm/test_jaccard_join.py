@@ -41,7 +41,8 @@ SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=25
 @settings(deadline=None, database=None)
 @given(SETS, SETS, st.integers(1, 100), st.integers(0, 20))
 def test_skipping_loses_no_pair(probes, indexed, percent, common):
-    probes, indexed = ([s | set(range(12, 12 + common)) for s in sets] for sets in (probes, indexed))
+    in_all = set(range(12, 12 + common))
+    probes, indexed = ([tokens | in_all for tokens in sets] for sets in (probes, indexed))
     found = similar_sets(packed(probes), packed(indexed), percent)
     assert {(i, j) for i, partners in found for j in partners} == {
         (i, j)

@@ -24,7 +24,7 @@ def test_profiles_are_bundles_of_bound_and_rotated_letter_vectors(length):
         letters = re.sub(r"[\W\d]+", " ", f" {text or ''} ".lower())
         expected = np.zeros(64)
         for gram, count in Counter(zip(*(letters[at:] for at in range(length)))).items():
-            vectors = [np.roll(encoder.letter_vector(ord(c)), at) for at, c in enumerate(gram[::-1])]
+            vectors = [np.roll(encoder.letter_vector(ord(c)), n) for n, c in enumerate(gram[::-1])]
             expected += round(4 * count**0.5) * np.prod(vectors, axis=0)
         assert profile.tolist() == expected.tolist()
 

@@ -36,10 +36,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert slots == sorted((shard, slot) for shard in sizes for slot in range(sizes[shard]))
 
 
-@pytest.mark.parametrize(
-    "name, count",
-    {"toxicity": 9, "near_duplicates": 8, "decontamination": 9, "mixing": 16, "sharding": 9}.items(),
-)
+@pytest.mark.parametrize("name, count", list(zip(dict(corpus_pipeline.STAGES), [9, 8, 9, 16, 9])))
 def test_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, name, count):
     stage, folder = dict(corpus_pipeline.STAGES)[name], corpus(spark, tmp_path, [])
     result = stage(spark, odd_documents(spark), folder)

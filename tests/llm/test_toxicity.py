@@ -24,7 +24,7 @@ def test_features_of_hand_made_texts():
     rows = dense_features(pa.array(texts), Lexicon(np.array([], np.uint64), np.array([])))
     shouted, plain, harmless, missing, spelled = (dict(zip(FEATURES, row)) for row in rows)
     assert (shouted["insult_density"], shouted["second_person_proximity"]) == (0.5, 1)
-    assert (shouted["capitals"], shouted["exclamations"], shouted["obfuscations"]) == (0.3, 0.1, 0.1)
+    assert shouted["capitals"] == 0.3 and shouted["exclamations"] == shouted["obfuscations"] == 0.1
     assert (plain["insults"], plain["second_person_proximity"]) == (1, 0)
     assert (harmless["insults"], harmless["second_person_density"]) == (0, 1 / 3)
     assert not any(missing.values()) and spelled["obfuscations"] > 0
