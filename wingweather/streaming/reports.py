@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wingweather.functions.times import slot_start
-from wingweather.operators.ranking import top_per_group
 from wingweather.operators.sequences import sessions_of_slots, slot_summaries
 from wingweather.plans.deliveries import merge_exports
 from wingweather.plans.enrichment import enriched_rows
