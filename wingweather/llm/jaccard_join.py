@@ -30,6 +30,7 @@ from wingweather.llm.set_relations import Sets, similar_sets
 from wingweather.llm.shingles import SHINGLE_BITS, shingle_sets
 from wingweather.operators.components import component_labels
 from wingweather.operators.joins import join_summary, sieved, spread, with_group_totals
+from wingweather.session import temporary_settings
 from wingweather.sources.scratch import discard, materialize
 
 # A block holds about this many shingles, where each set counts as `_SET_WEIGHT` more than it has.
@@ -37,6 +38,8 @@ BLOCK_WEIGHT = 250_000
 _SET_WEIGHT = 500
 
 _TEXT_KEY = ["key_high", "key_low"]
+# Each step is stored, so its shuffle files need not wait on disk for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_groups(
@@ -84,16 +87,17 @@ def _grouped(keyed: DataFrame, width: int, percent: int, block_weight: int) -> D
         raise ValueError("width must be positive, and percent between 1 and 100.")
     members = materialize(keyed.select("doc_id", *_TEXT_KEY))
     bodies = keyed.select(*_TEXT_KEY, "text")
-    texts = materialize(
-        members.groupBy(*_TEXT_KEY)
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .join(_loners(bodies, width, percent), _TEXT_KEY, "left")
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    sets = materialize(_sets(bodies, texts.where("loner_size IS NULL"), width))
-    ordered = materialize(_rarest_first(sets, percent))
-    blocks = materialize(_blocks(ordered, block_weight))
-    links = materialize(_links(_block_pairs(blocks, percent), percent))
+    with temporary_settings(keyed.sparkSession, _FREE_SHUFFLES):
+        texts = materialize(
+            members.groupBy(*_TEXT_KEY)
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+            .join(_loners(bodies, width, percent), _TEXT_KEY, "left")
+            .withColumn("set_id", F.monotonically_increasing_id())
+        )
+        sets = materialize(_sets(bodies, texts.where("loner_size IS NULL"), width))
+        ordered = materialize(_rarest_first(sets, percent))
+        blocks = materialize(_blocks(ordered, block_weight))
+        links = materialize(_links(_block_pairs(blocks, percent), percent))
     discard(ordered, blocks)
 
     answers = (
@@ -215,7 +219,7 @@ def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(block_pairs: DataFrame, percent: int) -> DataFrame:
-    """For each pair of blocks and linked set, its number of `links` and a `root` connected to it."""
+    """Per pair of blocks and linked set, its number of `links` and a `root` connected to it."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
