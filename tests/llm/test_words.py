@@ -10,7 +10,8 @@ from wingweather.llm.shingles import shingle_sets
 from wingweather.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, plain_words, split_words
 
 PIECES = ["a", "A", "é", "É", "\x00", "7", " ", "\n", "_", ".", " ", "aaaaaaaa", "bbbbbbbb"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | TEXT, min_size=1)
 
 
 def words_of(text, pattern):
