@@ -74,7 +74,7 @@ def radius_join(left: Points, right: Points, radius_km: float, few: int = 64) ->
 
     def searched(rows: DataFrame) -> DataFrame:
         reach = rows.select("id", grid.cells_in_reach().alias("cell")).distinct()
-        probes = Probes(reach.join(rights, "cell").drop("cell"), ids, _THERE)
+        probes = Probes(salted_join(reach, rights, "cell", "id").drop("cell"), ids, _THERE)
         targets = Points(rows.drop(*_AXES), "id", _HERE)
         return nearest_join(probes, targets, GREAT_CIRCLE_KM, same=["id"])
 
@@ -139,7 +139,8 @@ class Neighbourhoods:
 
         single = "concat('point/', id)"
         others = located.selectExpr(grid.cell(level), single, *_HERE).toDF("part", "one", *_THERE)
-        singles = frontier.join(others, "part").where(GREAT_CIRCLE_KM(_HERE, _THERE) <= radius_km)
+        is_near = GREAT_CIRCLE_KM(_HERE, _THERE) <= radius_km
+        singles = salted_join(frontier, others, "part", "id").where(is_near)
         found.append(materialize(singles.selectExpr("id", "one AS part")))
 
         own_parts = ", ".join([single, *map(grid.cell, range(level + 1))])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wingweather import schemas
 from wingweather.functions.distance import GREAT_CIRCLE_KM, LINK_DISTANCE, Metric, Position
-from wingweather.operators.joins import join_summary, with_group_totals
+from wingweather.operators.joins import join_summary, salted_join, with_group_totals
 from wingweather.operators.nearest import (
     Overlap,
     Points,
@@ -115,7 +115,7 @@ def daily_links(reports: DataFrame, stations: DataFrame, few_sites: int = 16) ->
         spans = blocked.groupBy(block).agg(
             F.min("incident_day").alias("first_day"), F.max("incident_day").alias("last_day")
         )
-        probes = Probes(spans.join(sites, "airport_id"), block, SITE)
+        probes = Probes(salted_join(spans, sites, "airport_id", "block"), block, SITE)
         nearest = nearest_join(probes, targets, LINK_DISTANCE, allowed=in_service)
         tried = materialize(blocked.join(nearest, block, "left"))
         was_closed = F.expr("(incident_day NOT BETWEEN opened AND closed) IS TRUE")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wingweather.functions.distance import GREAT_CIRCLE_KM, Position
 from wingweather.functions.times import seconds_between
-from wingweather.operators.joins import join_summary
+from wingweather.operators.joins import join_summary, salted_join, spread
 from wingweather.operators.nearest import Points
 from wingweather.operators.radius import Neighbourhoods
 from wingweather.operators.ranking import top_per_group
@@ -89,9 +89,9 @@ def temperature_disagreement(
 
     # A station lies in its own neighbourhood, so its own value is taken out of the counts.
     hour = "PARTITION BY hour_at, id"
+    around = salted_join(readings.withColumnRenamed("tenths", "own"), near.parts, "id", "hour_at")
     medians = (
-        readings.withColumnRenamed("tenths", "own")
-        .join(near.parts, "id")
+        spread(around, "hour_at", "part")
         .join(histograms, ["hour_at", "part"])
         .selectExpr(
             "*",
