@@ -26,15 +26,27 @@ _LEAKS = "array<struct<item_id long, word long, cosine double, lcs_share double,
 _QUERIES_PER_STEP = 512
 
 
+class Agreement(NamedTuple):
+    """How much of an item a text holds: in order, as a `share` of its words, and by `weight`.
+
+    Words weigh by their rarity, so that common ones in the right order are not enough.
+    """
+
+    share: float
+    weight: float
+
+    def reaches(self, other: Agreement) -> bool:
+        return self.share >= other.share and self.weight >= other.weight
+
+
 @dataclass(frozen=True)
 class LeakRules:
     """How to search, and what counts as a leak.
 
     A passage is a candidate from `min_cosine`. It is a leak if the words around it repeat
-    `verbatim_words` of the item in a row. It is also one if they hold `min_weight` of the item's
-    words, weighted by rarity, and their common subsequence with the item has `min_share` of its
-    words, or `min_share_answered` where its answer stands there too. An item without an answer has
-    its last `closing_words` for one. Items of fewer than `min_words` cannot be told from chance.
+    `verbatim_words` of the item in a row, or agree with the item as much as `reworded` asks, or as
+    much as `answered` asks where its answer stands there too. An item without an answer has its
+    last `closing_words` for one. Items of fewer than `min_words` cannot be told from chance.
 
     The benchmark is taken in blocks of about `block_bytes`, each with a space of its own.
     """
@@ -43,9 +55,8 @@ class LeakRules:
     passes: int = 1
     min_cosine: float = 0.55
     verbatim_words: int = 13
-    min_weight: float = 0.5
-    min_share: float = 0.7
-    min_share_answered: float = 0.5
+    reworded: Agreement = Agreement(share=0.7, weight=0.5)
+    answered: Agreement = Agreement(share=0.5, weight=0.4)
     closing_words: int = 3
     min_words: int = 5
     block_bytes: int = 4_000_000
@@ -188,17 +199,16 @@ class _Search:
         rules, present = self._rules, item.weights.keys() & window
         weight = sum(item.weights[word] for word in present) / sum(item.weights.values())
         enough_words = sum(word in present for word in item.words) >= rules.verbatim_words
-        if weight < rules.min_weight and not enough_words:
-            return None
-        length = common_subsequence_length(item.words, window)
-        share = length / len(item.words)
-        if share < rules.min_share_answered and length < rules.verbatim_words:
+        if weight < min(rules.reworded.weight, rules.answered.weight) and not enough_words:
             return None
+        found = Agreement(common_subsequence_length(item.words, window) / len(item.words), weight)
         answered = _share_a_run(item.answer, window, len(item.answer))
-        needed = rules.min_share_answered if answered else rules.min_share
-        reworded = weight >= rules.min_weight and share >= needed
-        if reworded or _share_a_run(item.words, window, rules.verbatim_words):
-            return share, answered
+        if (
+            found.reaches(rules.reworded)
+            or (answered and found.reaches(rules.answered))
+            or _share_a_run(item.words, window, rules.verbatim_words)
+        ):
+            return found.share, answered
         return None
 
 
