@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from wingweather.llm.batches import per_text
 from wingweather.llm.corpus import DOCUMENT_COLUMNS, only, read_table
 from wingweather.llm.latent import STRIDE, LatentSpace, fit_space, unit_rows
 from wingweather.llm.words import Words, index_in, plain_words
+from wingweather.operators.joins import join_summary
+from wingweather.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id long, word long, cosine double, lcs_share double, answered boolean>>"
 _QUERIES_PER_STEP = 512
@@ -119,8 +122,21 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
 
 
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    found = [_leaks(documents, items, rules) for items in _blocks(benchmark, rules)]
-    return documents.withColumn("leaks", F.concat(F.array().cast(_LEAKS), *found))
+    """Add `leaks`. Only one block is in use at a time; the hits of earlier ones wait in tables."""
+    digest = F.sha2("text", 256).alias("digest")
+    leaks = none = F.array().cast(_LEAKS)
+    earlier = []
+    for items in _blocks(benchmark, rules):
+        if leaks is not none:
+            hits = documents.select(digest, leaks.alias("leaks")).where(F.size("leaks") > 0)
+            earlier.append(materialize(hits.dropDuplicates(["digest"])))
+        leaks = _leaks(documents, items, rules)
+    if not earlier:
+        return documents.withColumn("leaks", leaks)
+    found = F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")
+    hits = reduce(DataFrame.union, earlier).groupBy("digest").agg(found)
+    joined = join_summary(documents.select("*", digest), hits, "digest", "left")
+    return joined.withColumn("leaks", F.concat(F.coalesce("leaks", none), leaks)).drop("digest")
 
 
 def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
