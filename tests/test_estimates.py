@@ -293,8 +293,7 @@ def test_clock_verdicts_whatever_reporters_call_each_ceiling(heights):
     weather = observations(*(observation(str(t), cig=f"{ceilings[sky]},1") for t, sky in skies))
     # Airport, latitude, station, and the hours ahead of UTC in winter and in summer.
     airports = [
-        ("AAA", 10.0, "S1", 0, 0),
-        ("BBB", 10.0, "S1", 0, 0),
+        *((name, 10.0, "S1", 0, 0) for name in ("AAA", "BBB", "CCC", "DDD")),
         ("SILENT NEIGHBOUR", 10.0, "S2", 0, 0),
         ("LOCAL", 30.0, "S1", -6, -6),
         ("SUMMER", 30.0, "S1", -7, -6),
@@ -311,8 +310,7 @@ def test_clock_verdicts_whatever_reporters_call_each_ceiling(heights):
     evidence = clock_offsets.offset_evidence(reports(*remarks), linked, weather)
     assert bag(clock_offsets.clock_verdicts(evidence).drop("utc_probability")) == bag(
         [
-            ("AAA", 40, 40, 0, False, "utc"),
-            ("BBB", 40, 40, 0, False, "utc"),
+            *((name, 40, 40, 0, False, "utc") for name in ("AAA", "BBB", "CCC", "DDD")),
             ("SILENT NEIGHBOUR", 40, 0, 0, False, "utc"),
             ("LOCAL", 40, 40, -6, False, "local"),
             ("SUMMER", 40, 40, -7, True, "local"),

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.functions.times import HOUR, floor_to_hour, time_slot
-from wingweather.operators.joins import with_group_totals
+from wingweather.operators.joins import join_summary
 from wingweather.plans.incidents import valid_incidents
 from wingweather.plans.links import links_of
 from wingweather.plans.observations import of_linked_stations, station_hours
@@ -41,8 +42,8 @@ _SPELL = 6 * HOUR
 _USUAL_DRIFT, _MAX_DRIFT = 1.5, 3
 
 _REGION_DEGREES = 10
-# The share of a region's airports that use local time, and how likely each share is beforehand.
-_REGION_HABITS = {0.01: 0.45, 0.5: 0.1, 0.99: 0.45}
+# The habits that a region may have, each with the share of its airports that use local time.
+_HABITS = {"mostly_utc": 0.01, "mixed": 0.5, "mostly_local": 0.99}
 
 _CLOCK = ["airport_id", "offset_hours", "summer_time"]
 _PER_AIRPORT = "OVER (PARTITION BY airport_id)"
@@ -86,26 +87,17 @@ def clock_verdicts(evidence: DataFrame, confidence: float = 0.95) -> DataFrame:
     own evidence and on whether its region as a whole looks like one, the other or a mix.
     """
     fit = "-probability AS rank, summer_time, abs(offset_hours) AS size, offset_hours"
-    airports = _with_probability(evidence).groupBy("airport_id", "region", "report_count").agg(
-        F.expr("sum(if(offset_hours = 0, probability, 0D)) AS utc"),
-        *(
-            F.expr(f"min(struct({fit}, compared_count)) FILTER (WHERE offset_hours {test}) {name}")
-            for name, test in (("as_utc", "= 0"), ("as_local", "!= 0"))
-        ),
+    best_fits = (
+        F.expr(f"min(struct({fit}, compared_count)) FILTER (WHERE offset_hours {test}) AS {name}")
+        for name, test in (("as_utc", "= 0"), ("as_local", "!= 0"))
     )
-
-    def likelihood(share: float) -> str:
-        return f"({1 - share}D * utc + {share}D * (1 - utc))"
-
-    habits = {f"habit{n}": habit for n, habit in enumerate(_REGION_HABITS.items())}
-    support = (
-        F.expr(f"ln({prior}D) + sum(ln({likelihood(share)})) AS {name}")
-        for name, (share, prior) in habits.items()
+    airports = materialize(
+        _with_probability(evidence)
+        .groupBy("airport_id", "region", "report_count")
+        .agg(F.expr("sum(if(offset_hours = 0, probability, 0D)) AS utc"), *best_fits)
     )
-    odds = {name: f"exp({name} - greatest({', '.join(habits)}))" for name in habits}
     for_utc = " + ".join(
-        f"{odds[name]} * {1 - share}D * utc / {likelihood(share)}"
-        for name, (share, _) in habits.items()
+        f"{habit} * {1 - share}D * utc / {_likelihood(share)}" for habit, share in _HABITS.items()
     )
     time_base = f"""CASE
         WHEN utc_probability >= {confidence} THEN 'utc'
@@ -113,8 +105,8 @@ def clock_verdicts(evidence: DataFrame, confidence: float = 0.95) -> DataFrame:
         ELSE 'undecided'
     END AS time_base"""
     return (
-        with_group_totals(materialize(airports), ["region"], *support)
-        .selectExpr("*", f"round(({for_utc}) / ({' + '.join(odds.values())}), 4) utc_probability")
+        join_summary(airports, _region_habits(airports), "region")
+        .selectExpr("*", f"round({for_utc}, 4) AS utc_probability")
         .selectExpr("*", "if(utc_probability >= 0.5, as_utc, as_local) AS best")
         .selectExpr(
             "airport_id",
@@ -128,6 +120,28 @@ def clock_verdicts(evidence: DataFrame, confidence: float = 0.95) -> DataFrame:
     )
 
 
+def _region_habits(airports: DataFrame, passes: int = 8) -> DataFrame:
+    """Per region the probability of each habit. How common the habits are is learned on the way."""
+    support = (F.expr(f"sum(ln({_likelihood(share)})) {habit}") for habit, share in _HABITS.items())
+    regions = materialize(airports.groupBy("region").agg(*support))
+
+    def believed(counts: Mapping[str, float]) -> DataFrame:
+        odds = {h: f"{counts[h]}D * exp({h} - greatest({', '.join(_HABITS)}))" for h in _HABITS}
+        total = " + ".join(odds.values())
+        return regions.selectExpr("region", *(f"{odds[h]} / ({total}) AS {h}" for h in _HABITS))
+
+    counts = dict.fromkeys(_HABITS, 1.0)
+    for _ in range(passes):
+        totals = (f"round(coalesce(sum({habit}), 0D), 4) + 0.3D AS {habit}" for habit in _HABITS)
+        counts = believed(counts).selectExpr(*totals).first().asDict()
+    return believed(counts)
+
+
+def _likelihood(local_share: float) -> str:
+    """SQL for how well an airport's evidence fits a region with that share of local clocks."""
+    return f"({1 - local_share}D * utc + {local_share}D * (1 - utc))"
+
+
 def _compared_remarks(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
     """Per clock, how often each remark meets each recorded condition: `count`, and `share`.
 
