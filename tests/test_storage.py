@@ -12,6 +12,7 @@ from wingweather.sources import scratch
 from wingweather.sources.database import Database
 from wingweather.sources.folders import Folder
 from wingweather.sources.tables import BatchTable, MergeTable, Table
+from wingweather.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -109,7 +110,8 @@ def test_merge_refuses_a_table_that_was_partitioned_in_another_way(by_tens, fold
         MergeTable(folder, rows().schema, {"ten": "id DIV 20"}, ["id"]).upsert(rows(), ["id"])
 
 
-def test_one_revised_observation_rewrites_one_bucket_of_one_month(warehouse):
+def test_one_revised_observation_rewrites_one_bucket_of_one_month(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=4)
     year = [observation(f"2020-{m:02}-01", f"S{n}") for m in (1, 2, 3) for n in range(12)]
     before = set(store_compacted(observations(*year), warehouse).inputFiles())
     revision = observations(observation("2020-02-01", tmp="new"))

@@ -29,7 +29,7 @@ class Warehouse:
     """The tables under one root folder. Nothing is created until it is written.
 
     Merged tables split each month or year into `buckets` by station or airport, and a merge
-    rewrites only those that it changes. The default, 4 or the session's `BUCKETS_SETTING`, should
+    rewrites only those that it changes. The default, 2 or the session's `BUCKETS_SETTING`, should
     be raised until a bucket holds about a gigabyte. It is fixed once such a table is written.
     """
 
@@ -37,7 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         raw, stg, ods = self.root / "raw", self.root / "stg", self.root / "ods"
-        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "4"))
+        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "2"))
 
         def by_station_month(time: str) -> Partitioning:
             return {
