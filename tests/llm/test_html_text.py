@@ -41,6 +41,14 @@ LAYOUTS = {
     "wrapped in a form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form>",
     "a box per paragraph": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "line breaks": f"<div>{MENU}</div><div class='t'>{'<br><br>'.join(BLOCKS)}</div><div>Bye</div>",
+    "unnamed boxes in main": f"<main><div>{ARTICLE}</div><section><h3>4 replies</h3>{COMMENT * 4}"
+    f"</section><div><h3>About</h3><p>{NOTE}</p></div></main>",
+    "sections": f"<div>{ARTICLE.replace('<h2>', '<section><h2>')}</section>"
+    f"<section><h3>4 replies</h3>{COMMENT * 4}</section></div>",
+    "split in two boxes": f"{MENU}<div><div>{ARTICLE.replace('<h2>', '</div><div><h2>')}</div>"
+    f"{COMMENT}</div>",
+    "boxed": f"<div>{ARTICLE.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div>",
+    "replies as articles": f"<article>{ARTICLE}<article>{COMMENT}</article></article>",
     "interrupted": "<article><header>"
     + ARTICLE.replace("</h1>", "</h1></header>").replace(
         "<h2>",

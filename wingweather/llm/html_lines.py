@@ -59,11 +59,16 @@ class Element:
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
+    in_main: bool = False
     block: Element | None = None
     container: Element | None = None
     article: Element | None = None
     lines: range = range(0)
 
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("", "body")
+
 
 @dataclass
 class Line:
@@ -133,9 +138,11 @@ class _LineParser(HTMLParser):
         element.lines = range(len(self.lines), len(self.lines))
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.block = element if tag in _BLOCKS else parent.block
-        element.container = element if tag in _CONTAINERS else parent.container
-        is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
+        is_box = tag in _CONTAINERS and (tag != "section" or parent.container.is_page)
+        element.container = element if is_box else parent.container
+        is_article = "article" in (tag, attrs.get("role"))
         element.article = element if is_article else parent.article
+        element.in_main = parent.in_main or is_article or "main" in (tag, attrs.get("role"))
 
         names = {tag} & _FURNITURE
         if attrs and tag not in ("html", "body", "main"):

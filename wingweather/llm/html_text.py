@@ -19,7 +19,7 @@ from wingweather.llm.batches import per_text
 from wingweather.llm.corpus import only, read_table
 from wingweather.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, page_lines
 
-# Where a page marks its article, this much of the text outside it counts towards a ratio.
+# Where a page marks its content, this much of the text outside it counts towards a ratio.
 _OUTSIDE_WEIGHT = 0.1
 _MAX_LINKED_SHARE = 0.7
 # A headline this many lines before an element, or in it, multiplies the votes for that element.
@@ -58,9 +58,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     prose = np.array([max(len(line.text) - line.linked, 0) for line in lines]) * outside_furniture
     if not prose.any():
         return ""
-    in_article = np.array([line.element.article is not None for line in lines])
-    if prose[in_article].any():
-        prose = prose * np.where(in_article, 1.0, _OUTSIDE_WEIGHT)
+    in_main = np.array([line.element.in_main for line in lines])
+    if prose[in_main].any():
+        prose = prose * np.where(in_main, 1.0, _OUTSIDE_WEIGHT)
 
     ratios = smoothed(prose / np.maximum([line.tags for line in lines], 1), sigma)
     dense = (prose > 0) & (ratios >= min(cluster_threshold(ratios), ratios[prose > 0].max()))
@@ -130,8 +130,10 @@ def _home(line: Line) -> Element:
     if block.article:
         return block.article
     home = block.container
-    if block.tag not in PARAGRAPHS and len(home.lines) == 1 and home.parent:
-        return home.parent.container
+    while len(home.lines) == 1 and not home.is_page:
+        if block.tag in PARAGRAPHS and home.parent.container.is_page:
+            break
+        home = home.parent.container
     return home
 
 
@@ -143,23 +145,30 @@ def _region(
     eligible: np.ndarray,
 ) -> list[int]:
     """The content lines of the winning element, and of its like if the article is split up."""
-    parts = [home]
-    if home.classes or home.tag == "section":
-        kind = home.parent, home.tag, home.classes
-        parts = [part for part in elements if (part.parent, part.tag, part.classes) == kind]
+
+    def continues_article(part: Element) -> bool:
+        if (part.parent, part.tag, part.classes) != (home.parent, home.tag, home.classes):
+            return False
+        span = slice(part.lines.start, part.lines.stop)
+        own = [at for at in part.lines if dense[at] and _home(lines[at]) is part]
+        is_prose = eligible[span].all() and sum(lines[at].element.tag == "p" for at in own) > 1
+        return is_prose or (not part.article and (bool(part.classes) or part.tag == "section"))
+
+    parts = {home, *filter(continues_article, elements)}
     inside = np.flatnonzero(eligible & _covered([part.lines for part in parts], len(lines)))
+    own = [at for at in inside.tolist() if _home(lines[at]) in parts]
     if home.article:
-        return inside.tolist()
+        return own
 
     # A plain box may also hold unnamed furniture, so it is trimmed to its own paragraphs. A page
     # that has neither a box nor paragraphs for its article is trimmed to its dense lines.
-    homes = set(parts)
-    own = [at for at in inside if _home(lines[at]) in homes]
     paragraphs = [at for at in own if lines[at].element.tag in PARAGRAPHS]
     if 2 * _length(lines, paragraphs) > _length(lines, own):
         own = paragraphs
-    elif home.tag in ("", "body"):
+    elif home.is_page:
         own = [at for at in own if dense[at]]
+    while len(own) > 1 and lines[own[-1]].element.tag in HEADINGS:
+        own.pop()
     return [at for at in inside.tolist() if own and own[0] <= at <= own[-1]]
 
 
