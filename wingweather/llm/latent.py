@@ -24,7 +24,7 @@ STRIDE = 16
 
 _SHARED_COLUMNS = 2048
 _OVERSAMPLING = 8
-_ROWS_IN_CACHE = 256
+_ROWS_IN_CACHE = 64
 
 
 class Passages(NamedTuple):
@@ -65,8 +65,12 @@ class Passages(NamedTuple):
         lists = np.full((heights.sum(), STRIDE), len(self.strides))
         lists.ravel()[ranges(tops * STRIDE, counts)] = order[: counts.sum()] // STRIDE
 
+        # Add up each column's rows, for all columns of one height at a time.
+        sums = _row_sums(by_stride, lists)
         product = np.zeros((self.columns, matrix.shape[1]), matrix.dtype)
-        product[counts > 0] = np.add.reduceat(_row_sums(by_stride, lists), tops[counts > 0])
+        for height in np.unique(heights):
+            alike = np.flatnonzero(heights == height)
+            product[alike] = sums[tops[alike] + np.arange(height)[:, None]].sum(axis=0)
         return product
 
 
