@@ -53,7 +53,7 @@ def test_job_describes_each_record_without_python(spark, tmp_path):
 
 
 def test_odd_rows_and_empty_table(spark):
-    rows = assign_shards(odd_documents(spark), payload=["text", "key", "row"]).collect()
+    rows = assign_shards(odd_documents(spark), payload=["text", "key", "row", "slot"]).collect()
     assert len({(row.shard, row.slot) for row in rows}) == len(ODD_ROWS)
     assert len({row.shard for row in rows if row.doc_id == 5}) == 1
     assert {(row.key, row.row) for row in rows} == {("clash", "clash")}

@@ -45,9 +45,10 @@ def assign_shards(
     """The `key` and `payload` columns of each row, with its `shard` and its `slot` in the shard.
 
     Slots run from 0 without gaps, in a hash-random order of the keys. Rows with the same key, null
-    included, share a shard and get successive slots in the order of their payload. An empty table
-    gives an empty result.
+    included, share a shard and get successive slots in the order of their payload. A payload that
+    has a `shard` or `slot` already gets new ones. An empty table gives an empty result.
     """
+    payload = [name for name in payload if name.lower() not in (key.lower(), "shard", "slot")]
     rows = only(rows, key, *payload).withColumn("shard", rendezvous_shard(F.col(key), weights))
     order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"))
     return PrefixSums(rows, F.col("shard"), order, F.lit(1)).attach("slot", ties=[key, *payload])
