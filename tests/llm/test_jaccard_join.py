@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose
 from tests.llm.corpora import with_clashing_columns as clashing
+from wingweather.llm import jaccard_join
 from wingweather.llm.corpus import DOCUMENT_COLUMNS, read_table
 from wingweather.llm.jaccard_join import drop_near_duplicates, jaccard_groups, near_duplicate_groups
 from wingweather.llm.set_relations import Sets, SkipIndex, similar_sets
@@ -76,6 +77,32 @@ def test_drifting_copies_and_shared_passages_equal_all_pairs(spark, width, perce
     assert bag(result) == all_pairs(texts, width, percent)
 
 
+def edited_copies(seed, count, most_edits):
+    """Copies of a text of 100 words. The new words come from a small stock, so edits can agree."""
+    rng, original = random.Random(seed), prose(seed, 100).split()
+    for _ in range(count):
+        edits = {rng.randrange(100): rng.choice("xyz") for _ in range(rng.randint(0, most_edits))}
+        yield " ".join(edits.get(at, word) for at, word in enumerate(original))
+
+
+def test_families_and_the_texts_around_them_equal_all_pairs(spark):
+    texts = [*edited_copies(1, 250, 6), *edited_copies(2, 80, 1)]
+    texts += [f"{text} {prose(3, 28)}" for text in edited_copies(2, 120, 1)]
+    random.Random(0).shuffle(texts)
+    docs, expected = documents(spark, texts), all_pairs(texts)
+    assert bag(jaccard_groups(docs, block_weight=6000)) == expected
+    kept = drop_near_duplicates(docs, block_weight=6000)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in expected})
+
+
+def test_a_family_of_many_blocks_is_linked_without_pairing_them(spark, monkeypatch):
+    paired, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda *a: paired.append(a[0].count()) or links(*a))
+    groups = jaccard_groups(documents(spark, edited_copies(4, 900, 1)), block_weight=6000)
+    assert bag(groups.select("component_id", "n_links")) == {(0, 899): 900}
+    assert paired == [0]
+
+
 def test_sample_corpus_equals_all_pairs(spark, data_dir):
     rows = read_table(spark, data_dir, "documents").orderBy("doc_id").collect()
     assert bag(near_duplicate_groups(spark, data_dir)) == all_pairs([row.text for row in rows])

@@ -5,18 +5,20 @@
    hash space proves that for most sets, and only the others go on.
 3. Those get their shingles in a common order, rarest first. Similar sets then share a shingle
    near their beginning.
-4. Sets are packed into bounded blocks, related sets together. Each block is joined with itself and
-   with the blocks that share such a shingle, by `set_relations`.
-5. A task reports only how many links each set has and what it is connected to, never the pairs.
-
-Steps 2 and 4 decide only how much work is done. The links are exact, up to collisions of 57-bit
-shingle hashes. Counting them takes time in the square of a group's distinct texts, spread over as
-many tasks as it needs.
+4. In a large group of near copies, each set is compared with the group's core. That proves the
+   links within such a family, by `families`, and its sets are never paired with each other.
+5. Sets are packed into bounded blocks, related sets together. Each block is joined with itself and
+   with the blocks that share an early shingle, by `set_relations`, unless they are of one family.
+6. A task reports only how many links each set has and what it is connected to, never the pairs.
+
+Steps 2, 4 and 5 decide only how much work is done. The links are exact, up to collisions of 57-bit
+shingle hashes. A family costs time in proportion to its size. A set that is too far from the core
+to belong to it is still compared with all of it, in as many tasks as that needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wingweather.llm.batches import Columns, map_batches, per_text, text_chunks
 from wingweather.llm.corpus import DOCUMENT_COLUMNS, only, read_table
+from wingweather.llm.families import cliques, family_links, slacks, stars
 from wingweather.llm.set_relations import Sets, similar_sets
 from wingweather.llm.shingles import SHINGLE_BITS, shingle_sets
 from wingweather.operators.components import component_labels
@@ -53,18 +56,21 @@ def jaccard_groups(
     are copies of each other. A row with a null id links like any other, but names no component.
     An empty table gives an empty result.
     """
-    grouped = _grouped(_keyed(only(documents, "doc_id", "text")), width, percent, block_weight)
+    keyed = _keyed(only(documents, "doc_id", "text"))
+    grouped = _grouped(keyed, width, percent, block_weight, cliques)
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, percent: int = 75, block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
     """One document of each group of `jaccard_groups`: that with the least id.
 
     Between different texts with that id, a hash decides. Of rows with the same id and text, one
     stays even if they have no words.
     """
     keyed = _keyed(only(documents, *DOCUMENT_COLUMNS))
-    grouped = _grouped(keyed, width, percent, BLOCK_WEIGHT)
+    grouped = _grouped(keyed, width, percent, block_weight, stars)
     row_key = F.xxhash64("key_high", "doc_id")
     on = ["key_low", "row_key"]
     first = F.min(F.struct(*DOCUMENT_COLUMNS)).alias("document")
@@ -82,7 +88,14 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({name: F.xxhash64(F.lit(name), "text") for name in _TEXT_KEY})
 
 
-def _grouped(keyed: DataFrame, width: int, percent: int, block_weight: int) -> DataFrame:
+def _grouped(
+    keyed: DataFrame,
+    width: int,
+    percent: int,
+    block_weight: int,
+    families_of: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each row's group. Only `cliques` make `n_links` exact; for the groups, `stars` suffice."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100.")
     members = materialize(keyed.select("doc_id", *_TEXT_KEY))
@@ -95,10 +108,13 @@ def _grouped(keyed: DataFrame, width: int, percent: int, block_weight: int) -> D
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         sets = materialize(_sets(bodies, texts.where("loner_size IS NULL"), width))
-        ordered = materialize(_rarest_first(sets, percent))
-        blocks = materialize(_blocks(ordered, block_weight))
-        links = materialize(_links(_block_pairs(blocks, percent), percent))
-    discard(ordered, blocks)
+        ordered = materialize(_with_home(_rarest_first(sets, percent)))
+        compared = materialize(slacks(ordered, percent, block_weight))
+        families = families_of(compared)
+        blocks = materialize(_blocks(ordered, families, block_weight))
+        found = _links(_block_pairs(blocks, percent), percent)
+        links = materialize(found.unionByName(family_links(families)))
+    discard(ordered, compared, blocks)
 
     answers = (
         texts.join(sets.select("set_id", "size"), "set_id", "left")
@@ -177,45 +193,71 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _blocks(ordered: DataFrame, block_weight: int) -> DataFrame:
-    """The sets, packed by `block`.
+def _with_home(ordered: DataFrame) -> DataFrame:
+    """Add each set's `weight` in a block, and the `home` that brings it together with its like.
 
     Near copies differ in their rarest tokens, and mostly agree on the first token that is as
-    frequent as the last of their prefix. Sets with the same such `home` fill blocks together.
+    frequent as the last of their prefix.
     """
     frequency = f"shiftleft(shiftright(tokens[prefix - 1], {SHINGLE_BITS}), {SHINGLE_BITS})"
-    home = F.expr(f"filter(slice(tokens, 1, prefix), token -> token >= {frequency})[0]")
-    parts = F.ceil(F.sum(F.size("tokens") + _SET_WEIGHT) / block_weight).alias("parts")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
+    home = f"filter(slice(tokens, 1, prefix), token -> token >= {frequency})[0] AS home"
+    return ordered.selectExpr("*", home, f"size(tokens) + {_SET_WEIGHT} AS weight")
+
+
+def _blocks(ordered: DataFrame, families: DataFrame, block_weight: int) -> DataFrame:
+    """The `sets` of each `block`. They are of one `family`, or of none and of one home."""
+    parts = F.ceil(F.sum("weight") / block_weight).alias("parts")
+    block = F.xxhash64("kin", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
+    outlines = (
+        ordered.select("set_id", "home", "weight")
+        .join(families.select("set_id", "family"), "set_id", "left")
+        .withColumn("kin", F.xxhash64(F.isnull("family"), F.coalesce("family", "home")))
+    )
+    places = with_group_totals(outlines, ["kin"], parts).select("set_id", "family", block)
     return (
-        with_group_totals(ordered.withColumn("home", home), ["home"], parts)
-        .groupBy(block)
-        .agg(F.collect_list(F.struct(*ordered.columns)).alias("sets"))
+        ordered.join(places, "set_id")
+        .groupBy("block", "family")
+        .agg(F.collect_list(F.struct("set_id", "copies", "size", "prefix", "tokens")).alias("sets"))
     )
 
 
 def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     """The `sets` of one block and the `others` of a second, or null to join it with itself."""
+    across = (
+        _neighbours(blocks, percent)
+        .join(blocks, "block")
+        .join(blocks.selectExpr("block AS other", "sets AS others"), "other")
+    )
+    within = blocks.where("family IS NULL AND size(sets) > 1")
+    pairs = spread(across, "block", "other").unionByName(within, allowMissingColumns=True)
+    return pairs.select("sets", "others")
+
+
+def _neighbours(blocks: DataFrame, percent: int) -> DataFrame:
+    """Each `block` and `other`, not of one family, that share a token early enough for a link."""
     # Past its position in a set, a token leaves room only for partners up to the size `reach`.
     reach = f"bigint(size(tokens) - position) * {100 + percent} DIV {percent} - size"
     index = (
-        blocks.selectExpr("block", "inline(sets)")
+        blocks.selectExpr("block", "family", "coalesce(family, block) AS side", "inline(sets)")
         .selectExpr("*", "posexplode(slice(tokens, 1, prefix)) AS (position, token)")
-        .groupBy("token", "block")
+        .groupBy("token", "side", "family", "block")
         .agg(F.min("size").alias("smallest"), F.max(F.expr(reach)).alias("reach"))
     )
-    may_link = "a.block < b.block AND a.smallest <= b.reach AND b.smallest <= a.reach"
-    across = (
+    # A family is met as one side, and only then are its blocks with that token looked up.
+    sides = index.groupBy("token", "side", "family").agg(
+        F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
+    )
+    in_family = index.where("family IS NOT NULL").selectExpr("token", "side", "block AS member")
+    may_link = "a.side < b.side AND a.smallest <= b.reach AND b.smallest <= a.reach"
+    return (
         index.alias("a")
-        .join(index.alias("b"), F.expr(f"a.token = b.token AND {may_link}"))
-        .selectExpr("a.block", "b.block AS other")
+        .join(sides.alias("b"), F.expr(f"a.token = b.token AND {may_link}"))
+        .selectExpr("a.block", "b.side", "if(b.family IS NULL, NULL, b.token) AS token")
+        .distinct()
+        .join(in_family, ["token", "side"], "left")
+        .selectExpr("block", "coalesce(member, side) AS other")
         .distinct()
-        .join(blocks, "block")
-        .join(blocks.toDF("other", "others"), "other")
     )
-    within = blocks.where("size(sets) > 1")
-    pairs = spread(across, "block", "other").unionByName(within, allowMissingColumns=True)
-    return pairs.select("sets", "others")
 
 
 def _links(block_pairs: DataFrame, percent: int) -> DataFrame:
