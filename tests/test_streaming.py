@@ -145,6 +145,27 @@ def test_summarising_hours(deliver, warehouse, max_delay, old_hours):
     assert stored == bag(expected)
 
 
+def test_hours_need_no_state_and_know_repeats_after_compaction(deliver, warehouse):
+    def job(arriving):
+        progress.compact_stream_batches(warehouse)
+        return weather.summarising_hours(arriving, warehouse)
+
+    noon, new_year = observation("12:00"), observation("2019-01-01 00:00")
+    deliver(
+        job,
+        [schemas.OBSERVATIONS],
+        [[noon]],
+        [[new_year, observation("2018-12-31 23:59")]],
+        [[observation("13:00")]],
+        [[noon, new_year, observation("2019-01-01 00:59")]],
+    )
+    counts = {"12:00": 1, "13:00": 1, "2018-12-31 23:00": 1, "2019-01-01 00:00": 2}
+    stored = bag(warehouse.hourly_weather.read(), "hour_at", "record_count")
+    assert stored == bag([(at(hour), count) for hour, count in counts.items()])
+    assert "hours-0" not in warehouse.hourly_records.batches()
+    assert (warehouse.root / "progress").subfolders_with("state") == []
+
+
 def test_matching_windows_needs_no_state_and_its_batches_can_be_compacted(deliver, warehouse):
     def job(*both):
         progress.compact_stream_batches(warehouse)

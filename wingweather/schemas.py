@@ -183,6 +183,7 @@ WINDOW_MATCHES = _schema(
 CURRENT_CONDITIONS = _schema(
     (TEXT, "station"), (TIME, "observed_at"), (TEXT, "report_type wnd vis tmp"), (LONG, "row_count")
 )
+HOURLY_RECORDS = _schema((TEXT, "station report_type"), (TIME, "observed_at hour_at"), MEASURES)
 HOURLY_WEATHER = _schema(
     (TEXT, "station"),
     (TIME, "hour_at"),

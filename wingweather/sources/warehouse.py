@@ -79,6 +79,9 @@ class Warehouse:
         self.arrived_readings = BatchTable(
             stg / "arrived_readings", schemas.READINGS, _BY_OBSERVED_YEAR
         )
+        self.hourly_records = BatchTable(
+            stg / "hourly_records", schemas.HOURLY_RECORDS, _BY_OBSERVED_YEAR
+        )
 
         self.strike_weather = Table(ods / "strike_weather", schemas.STRIKE_WEATHER)
         self.window_matches = BatchTable(ods / "window_matches", schemas.WINDOW_MATCHES)

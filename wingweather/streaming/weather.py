@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wingweather import schemas
 from wingweather.functions.times import floor_to_hour, shifted
 from wingweather.operators.ranking import sort_key
-from wingweather.operators.temporal import Series, interval_join
+from wingweather.operators.temporal import Series, interval_join, reachable
 from wingweather.plans.loading import earlier_loads, load_files
 from wingweather.plans.matching import window_pairs
 from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded, of_linked_stations
@@ -57,13 +57,30 @@ def summarising_hours(
 ) -> DataStreamWriter:
     """Keep one summary per station and hour. A record that is sent again counts once.
 
-    With `max_delay`, an hour is closed, and its state freed, once it lies that far behind.
+    By default no record is too late and the stream keeps no state: records are appended to a table
+    partitioned by year, from which each batch sums up afresh just the hours that it touches. With
+    `max_delay`, the open hours are state instead, and each is closed once it lies that far behind.
     """
     records = decoded(observations).withColumn("hour_at", floor_to_hour("observed_at"))
-    keys = groups = ["station", "hour_at"]
-    if max_delay is not None:
-        records, groups = expiring(records, "hour_at", max_delay), [*keys, "event_time"]
-    hours = (
+    keys = ["station", "hour_at"]
+
+    def store_hours(changed: DataFrame, _: str) -> None:
+        warehouse.hourly_weather.upsert(materialize(changed), keys)
+
+    def store_records(arrived: DataFrame, batch: str) -> None:
+        new = warehouse.hourly_records.append(arrived, batch, sort_by=["hour_at"])
+        stored = Series(warehouse.hourly_records.read(), *keys, schemas.OBSERVED_YEAR)
+        touched = reachable(stored, Series(new, *keys), "hour_at").join(new, keys, "left_semi")
+        store_hours(_hour_summaries(touched, keys), batch)
+
+    if max_delay is None:
+        return batch_writer(records, warehouse, "hours", store_records)
+    open_hours = _hour_summaries(expiring(records, "hour_at", max_delay), [*keys, "event_time"])
+    return batch_writer(open_hours, warehouse, "hourly", store_hours, "update")
+
+
+def _hour_summaries(records: DataFrame, groups: list[str]) -> DataFrame:
+    return (
         records.dropDuplicates()
         .groupBy(groups)
         .agg(
@@ -75,11 +92,6 @@ def summarising_hours(
         )
     )
 
-    def store(changed: DataFrame, _: str) -> None:
-        warehouse.hourly_weather.upsert(materialize(changed), keys)
-
-    return batch_writer(hours, warehouse, "hourly", store, "update")
-
 
 def matching_windows(
     reports: DataFrame, observations: DataFrame, links: DataFrame, warehouse: Warehouse
