@@ -26,9 +26,10 @@ def slacks(sets: DataFrame, percent: int, crowd_weight: int) -> DataFrame:
         .agg(F.count("*").alias("members"), F.sum("weight").alias("total"))
         .where(F.col("total") > crowd_weight)
     )
+    # Grouped by `home` itself, the count would reuse the join's shuffle, with a crowd in one task.
     common = (
         join_summary(sets, crowds, "home")
-        .selectExpr("home AS family", "members", "explode(tokens) AS token")
+        .selectExpr("xxhash64(home) AS family", "members", "explode(tokens) AS token")
         .groupBy("family", "members", "token")
         .count()
         .where("2 * count > members")

@@ -110,11 +110,11 @@ def _grouped(
         sets = materialize(_sets(bodies, texts.where("loner_size IS NULL"), width))
         ordered = materialize(_with_home(_rarest_first(sets, percent)))
         compared = materialize(slacks(ordered, percent, block_weight))
-        families = families_of(compared)
+        families = materialize(families_of(compared))
         blocks = materialize(_blocks(ordered, families, block_weight))
         found = _links(_block_pairs(blocks, percent), percent)
         links = materialize(found.unionByName(family_links(families)))
-    discard(ordered, compared, blocks)
+    discard(ordered, compared, families, blocks)
 
     answers = (
         texts.join(sets.select("set_id", "size"), "set_id", "left")
