@@ -8,17 +8,27 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Output rows, as an Arrow array, a NumPy array or a list for each column.
 Columns = Mapping[str, Any]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python four chunks at a time, unless it names a batch size itself.
+
+    Spark's default is 64 MB, which the executor and the worker each hold outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of about `CHUNK_BYTES`. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
