@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wingweather.llm.batches import prefer_small_batches
 from wingweather.llm.corpus import DOCUMENT_COLUMNS, read_table
 from wingweather.llm.decontamination import drop_contaminated
 from wingweather.llm.jaccard_join import drop_near_duplicates
@@ -20,16 +21,19 @@ from wingweather.sources.scratch import discard, materialize_steps
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. A null text is judged as an empty one."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, learn_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies. Texts without words are no copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of `benchmark`. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
