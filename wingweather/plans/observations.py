@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +70,17 @@ def within_spans(observations: DataFrame, spans: DataFrame) -> DataFrame:
     return observations.join(materialize(spans), F.expr(inside), "left_semi")
 
 
-def compacted(observations: DataFrame) -> DataFrame:
-    """The least whole row of each station, time and report type, with its `copy_count`."""
+def compacted(observations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The least whole row of each station, time and report type, with its `copy_count`.
+
+    `within` names further columns to keep, which those three determine.
+    """
+    columns = (name if name in _KEY else f"kept.{name}" for name in _COLUMNS)
     return (
         observations.where(HAS_STATION_AND_TIME)
-        .groupBy(_KEY)
+        .groupBy(*within, *_KEY)
         .agg(F.min(sort_key(_VALUES)).alias("kept"), F.count("*").alias("copy_count"))
-        .selectExpr(*(name if name in _KEY else f"kept.{name}" for name in _COLUMNS), "copy_count")
+        .selectExpr(*columns, "copy_count", *within)
     )
 
 
@@ -95,9 +101,10 @@ def real_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def store_compacted(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the compacted table, and set aside the rows that lack a station or a time."""
+    keyed = observations.select(_COLUMNS).where(HAS_STATION_AND_TIME)
     table, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.compacted_observations.replace(compacted(observations)),
+        lambda: warehouse.compacted_observations.replace_grouped(keyed, compacted),
         lambda: warehouse.keyless_observations.replace(
             observations.where(f"NOT ({HAS_STATION_AND_TIME})")
         ),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wingweather.operators.sizing import task_count
 from wingweather.sources.folders import Folder
 
 # Partition columns, outermost first, and the SQL that derives each from a row as a whole number.
@@ -248,6 +249,22 @@ class MergeTable:
         self.folder.mark(self._layout)
         return self.read()
 
+    def replace_grouped(
+        self, rows: DataFrame, summarise: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ) -> DataFrame:
+        """Like `replace`, for `summarise(rows, partition columns)`, in a single shuffle.
+
+        The rows are dealt out in ranges of the table's own order, and of bounded size. `summarise`
+        must keep the partition columns, and should group by those and then by `sort_by`.
+        """
+        labelled, labels = rows.selectExpr("*", *_labels(self.partitioning)), [*self.partitioning]
+        tasks = task_count(self.spark, rows.count() * len(labelled.columns))
+        summary = summarise(labelled.repartitionByRange(tasks, *labels, *self.sort_by), labels)
+        schema = _with_partition_columns(self.schema, self.partitioning)
+        _write(conformed(summary, schema), self.folder, labels, self.sort_by)
+        self.folder.mark(self._layout)
+        return self.read()
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
@@ -320,8 +337,12 @@ def _with_partition_columns(schema: StructType, partitioning: Partitioning) -> S
     return StructType([*schema, *(StructField(name, LongType()) for name in partitioning)])
 
 
+def _labels(partitioning: Partitioning) -> list[str]:
+    return [f"bigint({value}) AS {name}" for name, value in partitioning.items()]
+
+
 def _labelled(rows: DataFrame, schema: StructType, partitioning: Partitioning) -> DataFrame:
-    labels = [f"bigint({value}) AS {name}" for name, value in partitioning.items()]
+    labels = _labels(partitioning)
     return conformed(rows, schema).selectExpr("*", *labels) if labels else conformed(rows, schema)
 
 
