@@ -78,6 +78,25 @@ def test_merge_rewrites_only_the_partitions_it_touches(by_tens, folder):
     assert sorted(Path(folder.path, "ten=1").iterdir()) == untouched
 
 
+def test_merge_copies_the_unchanged_rows_of_large_files_past_the_shuffle(spark, folder):
+    table = MergeTable(folder, rows().schema, {"half": "coalesce(id % 2, 0)"}, ["id"])
+    numbers = spark.range(30_000).selectExpr("nullif(id, 0) AS id", "sha2(string(id), 256) AS text")
+    before, combined = bag(table.replace(numbers)), []
+
+    def keep(stored, _):
+        combined.extend(bag(stored, "id"))
+        return stored
+
+    changes = [(None, "new"), (1, "new"), (-2, "new")]
+    assert bag(table.merge(rows(*changes), keep, ["id"])) == before
+    assert {(None,), (1,)} <= set(combined) and len(combined) < 1500
+
+    others = [row for row in before if row[0] not in (None, 1)]
+    assert bag(table.upsert(rows(*changes), ["id"])) == bag(others + changes)
+    again = table.upsert(rows(*changes), ["id"])
+    assert bag(again) == bag(others + changes) and len(again.inputFiles()) <= 4
+
+
 def test_merge_that_lost_a_partition_while_swapping_is_finished(by_tens, folder, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Crash):
         crash_before_mark(patch, "_PUBLISHED")

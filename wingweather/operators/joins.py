@@ -42,6 +42,13 @@ def sieved(rows: DataFrame, wanted: DataFrame, key_count: int | None = None) ->
     broadcast for far more keys than the keys themselves could. Beyond `MAX_SIEVE_KEYS` it lets
     more and more rows pass. The columns must have the same types on both sides.
     """
+    return split_by_sieve(rows, wanted, key_count)[0]
+
+
+def split_by_sieve(
+    rows: DataFrame, wanted: DataFrame, key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sieved` keeps, and the others, of which surely none is wanted."""
     key_count = wanted.count() if key_count is None else key_count
     words = min(key_count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
     hashed = f"xxhash64({', '.join(wanted.columns)})"
@@ -49,7 +56,8 @@ def sieved(rows: DataFrame, wanted: DataFrame, key_count: int | None = None) ->
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(4))
     sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _mask"))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_mask) = 0")
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    kept, others = (rows.join(F.broadcast(sieve), passes, how) for how in ("semi", "anti"))
+    return kept, others
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

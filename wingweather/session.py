@@ -71,6 +71,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs only in `settings`, which jobs in the first do not notice."""
+    other = spark.newSession()
+    present = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if present.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

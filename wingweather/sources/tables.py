@@ -7,19 +7,31 @@ job at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cached_property
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wingweather.operators.sizing import task_count
+from wingweather.operators.joins import split_by_sieve
+from wingweather.operators.sizing import in_bounded_tasks, task_count
+from wingweather.session import session_with
 from wingweather.sources.folders import Folder
 
 # Partition columns, outermost first, and the SQL that derives each from a row as a whole number.
 # The number of partitions must be bounded, say by the calendar or by a number of buckets.
 Partitioning = Mapping[str, str]
 
+# A merge folds smaller files together with its changes, so that they do not pile up.
+SMALL_FILE_BYTES = 256 * 1024
+
+# A task sorts the rows that it copies, and they take up to 30 times the size of their files.
+_SMALL_SCANS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 _REPLACES = "_REPLACES-"
@@ -245,7 +257,7 @@ class MergeTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the whole table, and return the table."""
-        self._write(rows, self.folder)
+        self._write(self._gathered(rows), self.folder)
         self.folder.mark(self._layout)
         return self.read()
 
@@ -261,21 +273,30 @@ class MergeTable:
         tasks = task_count(self.spark, rows.count() * len(labelled.columns))
         summary = summarise(labelled.repartitionByRange(tasks, *labels, *self.sort_by), labels)
         schema = _with_partition_columns(self.schema, self.partitioning)
-        _write(conformed(summary, schema), self.folder, labels, self.sort_by)
+        self._write(conformed(summary, schema), self.folder)
         self.folder.mark(self._layout)
         return self.read()
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace the partitions that `changes` touches by `combine(their rows, changes)`."""
+        """Replace the partitions that `changes` touches by `combine(their rows, changes)`.
+
+        Name `keys` if `combine` leaves alone the rows that share them with no change. Most of
+        those rows are then copied over, and pass neither `combine` nor a shuffle.
+        """
         self.create()
         if not self.folder.has(self._layout):
             raise ValueError(f"{self.folder.path} is half written or partitioned in another way.")
         self._finish_swap()
         touched = self._paths_of(changes)
         if touched:
-            self._write(combine(self._rows_at(touched), changes), self._pending)
+            involved, copied = self._split(touched, changes, keys)
+            merged = self._gathered(combine(involved, changes))
+            self._write(merged.unionByName(copied), self._pending)
             emptied = [path for path in touched if not self._pending.has(path)]
             if emptied:
                 paths = F.explode(F.lit(emptied)).alias("path")
@@ -290,17 +311,42 @@ class MergeTable:
 
     def exchange(self, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Remove the stored rows with a key of `outgoing`, add `incoming`, and return the table."""
-        same_key = F.expr(" AND ".join(f"old.{key} <=> gone.{key}" for key in keys))
         gone, new = conformed(outgoing, self.schema), conformed(incoming, self.schema)
+        notices = gone.selectExpr(*keys, "true AS _gone")
+        is_gone = F.expr(f"any(_gone) OVER (PARTITION BY {', '.join(keys)})")
 
         def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return stored.alias("old").join(gone.alias("gone"), same_key, "anti").unionByName(new)
-
-        return self.merge(gone.unionByName(new), combine)
+            stored_count = stored.count()
+            if not stored_count:
+                return new
+            both = stored.unionByName(notices, allowMissingColumns=True)
+            values = (stored_count + notices.count()) * len(both.columns)
+            judged = in_bounded_tasks(both, keys, values).withColumn("_gone", is_gone)
+            return judged.where("_gone IS NULL").drop("_gone").unionByName(new)
+
+        return self.merge(new if outgoing is incoming else gone.unionByName(new), combine, keys)
+
+    @cached_property
+    def _copier(self) -> SparkSession:
+        """The session that reads rows which are written again without a shuffle."""
+        return session_with(self.spark, _SMALL_SCANS)
+
+    def _split(
+        self, paths: Collection[str], changes: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows at `paths` that a merge combines, and the labelled ones that it only copies."""
+        is_touched = self._path().isin(*paths)
+        is_large = F.col("_metadata.file_size") >= SMALL_FILE_BYTES
+        large = self._load(self.folder, self._copier).where(is_touched & is_large)
+        if not keys or large.isEmpty():
+            return self._rows_at(paths), large.limit(0)
+        small = self._load(self.folder).where(is_touched & ~is_large)
+        near, copied = split_by_sieve(large, conformed(changes, self.schema).select(*keys))
+        return small.unionByName(near).drop(*self.partitioning), copied
 
     def _finish_swap(self) -> None:
         if _awaits_swap(self._pending):
-            merged = self._load(self._pending)
+            merged = self._load(self._pending, self._copier)
             _write(merged, self.folder, list(self.partitioning), self.sort_by, "dynamic")
             for path in self._emptied_paths():
                 _write(no_rows(self.spark, self.schema), self.folder / path)
@@ -319,14 +365,15 @@ class MergeTable:
     def _path(self) -> Column:
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partitioning))
 
-    def _load(self, folder: Folder) -> DataFrame:
+    def _load(self, folder: Folder, session: SparkSession | None = None) -> DataFrame:
         schema = _with_partition_columns(self.schema, self.partitioning)
-        return self.spark.read.schema(schema).parquet(folder.path)
+        return (session or self.spark).read.schema(schema).parquet(folder.path)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        labelled = _labelled(rows, self.schema, self.partitioning)
-        gathered = labelled.hint("rebalance", *self.partitioning)
-        _write(gathered, folder, list(self.partitioning), self.sort_by)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return _labelled(rows, self.schema, self.partitioning).hint("rebalance", *self.partitioning)
+
+    def _write(self, labelled: DataFrame, folder: Folder) -> None:
+        _write(labelled, folder, list(self.partitioning), self.sort_by)
 
 
 def _awaits_swap(pending: Folder) -> bool:
