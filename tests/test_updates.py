@@ -20,6 +20,7 @@ from tests.builders import (
 from wingweather import schemas
 from wingweather.plans import enrichment, relinking, updates
 from wingweather.plans.refresh import replace_sources
+from wingweather.sources import tables
 
 
 def test_update_redoes_what_the_deliveries_touch_and_survives_a_stop(warehouse, monkeypatch):
@@ -53,6 +54,19 @@ def test_update_redoes_what_the_deliveries_touch_and_survives_a_stop(warehouse,
     assert bag(warehouse.rejected_files.read()) == bag([("bad", "empty")])
 
 
+def test_update_compares_few_stored_reports_besides_the_delivered_ones(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    warehouse.current_reports.replace(reports(*map(report, range(200))))
+    compared, combine = [], updates.with_deliveries
+    monkeypatch.setattr(
+        updates, "with_deliveries", lambda *a: compared.append(a[0].count()) or combine(*a)
+    )
+    exports = frame(schemas.EXPORT_FILES, [(1, at("12:00"), export_body(report(3, "04:20")))])
+    updates._merge_reports(exports, warehouse, "first")
+    assert 1 <= compared[0] < 10
+    assert bag(warehouse.current_reports.read(), "time_text") == {("12:00",): 199, ("04:20",): 1}
+
+
 def test_relinking_corrects_links_and_weather_and_survives_a_stop(warehouse, monkeypatch):
     # One report number at two airports that share a station, of which only one gets a new one.
     rows = [report(1), report(1), report(1, airport_id="BBB", latitude=10.3)]

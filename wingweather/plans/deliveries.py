@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,16 @@ SUMMARY = "incident_date time_text airport_id indicated_damage damage_level cost
 _NEWNESS = ["lupdate", "delivered_at", "export_id", "record_no"]
 
 
-def newest_exported(reports: DataFrame) -> DataFrame:
-    """One row per report number of a full export: the one last updated."""
+def newest_exported(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per report number of a full export: the one last updated.
+
+    `within` names added columns that the number determines.
+    """
     # The hash settles what is still tied, so that every run keeps the same row.
-    whole_row = f"xxhash64({', '.join(reports.columns)})"
+    whole_row = f"xxhash64({', '.join(name for name in reports.columns if name not in within)})"
     order = ["lupdate DESC", *nulls_last([*SUMMARY, "remarks"]), whole_row]
-    return top_per_group(reports, ["index_nr"], order).withColumn("in_full_export", F.lit(True))
+    newest = top_per_group(reports, [*within, "index_nr"], order)
+    return newest.withColumn("in_full_export", F.lit(True))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def accept_records(exports: DataFrame, warehouse: Warehouse, batch: str) -> Data
 def merge_exports(exports: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
     """Merge delivered files into the current reports and return those. Repeating is harmless."""
     delivered = newest_versions(accept_records(exports, warehouse, batch))
-    return warehouse.current_reports.merge(delivered, with_deliveries)
+    return warehouse.current_reports.merge(delivered, with_deliveries, ["index_nr"])
 
 
 def load_strike_exports(
@@ -65,7 +71,7 @@ def merge_strike_exports(
 ) -> DataFrame:
     """Store the full export with one row per report, then apply all deliveries to it."""
     data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    warehouse.current_reports.replace(newest_exported(data.reports))
+    warehouse.current_reports.replace_grouped(data.reports, newest_exported)
     merge_action = """CASE
         WHEN NOT in_full_export THEN 'inserted'
         WHEN export_id IS NOT NULL THEN 'updated'

@@ -40,7 +40,7 @@ def store_baseline(data: Dataset, warehouse: Warehouse) -> None:
     stations = warehouse.stations.replace(usable_stations(data.catalog))
     reports, links, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.current_reports.replace(newest_exported(data.reports)),
+        lambda: warehouse.current_reports.replace_grouped(data.reports, newest_exported),
         lambda: replace_links(nearest_links(data.reports, stations), warehouse),
         lambda: store_compacted(data.observations, warehouse),
     )
@@ -69,7 +69,7 @@ def update(exports: DataFrame, files: DataFrame, warehouse: Warehouse, update_id
 def _merge_reports(exports: DataFrame, warehouse: Warehouse, update_id: str) -> DataFrame:
     """Merge the reports and link new airports; return the report numbers that this may affect."""
     delivered = materialize(newest_versions(accept_records(exports, warehouse, _batch(update_id))))
-    reports = warehouse.current_reports.merge(delivered, with_deliveries)
+    reports = warehouse.current_reports.merge(delivered, with_deliveries, ["index_nr"])
     links = extend_links(reports, warehouse.stations.read(), warehouse)
     newly_linked = links.where("run_no > 1").join(delivered, "airport_id", "left_semi")
     at_new_airports = reports.join(newly_linked, "airport_id", "left_semi")
