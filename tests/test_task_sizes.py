@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.builders import bag, observation, observations
+from tests.builders import at, bag, frame, observation, observations
+from wingweather import schemas
 from wingweather.operators import sizing
 from wingweather.plans.observations import store_compacted
+from wingweather.plans.reconciliation import source_differences
 from wingweather.sources import tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -39,3 +41,20 @@ def test_compacting_takes_one_shuffle_into_tasks_of_bounded_size(warehouse, shuf
     stored = store_compacted(observations(*rows, observation(None)), warehouse)
     assert seen == [("observed_year observed_month station_bucket station observed_at", 6)]
     assert bag(stored, "tmp", "copy_count") == {("a", 3): 20}
+
+
+def test_sources_are_compared_without_shuffling_single_fields(shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "VALUES_PER_TASK", 1000)
+    # The reply is made up for the test.
+    body = '[{"DATE":"2020-06-01T12:00:00","REPORT_TYPE":"","TMP":"a"}]'
+    replies = frame(schemas.SERVICE_REPLIES, [(1, "S1", at("12:00"), at("13:00"), 200, body)])
+
+    def tasks(count):
+        stored = observations(*(observation(f"12:{n:02}", tmp="b") for n in range(count)))
+        result = source_differences(replies, stored)
+        counts = bag(result, "shared_count", "stored_only_count", "tmp_conflicts")
+        assert counts == bag([(1, count - 1, 1)])
+        assert not any("field" in keys for keys, _ in shuffles(result))
+        return dict(shuffles(result))["station started_at ended_at observed_at report_type"]
+
+    assert (tasks(7), tasks(39)) == (2, 9)

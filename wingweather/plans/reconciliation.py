@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingweather.functions.parsing import iso_time
+from wingweather.operators.sizing import in_bounded_tasks
 from wingweather.operators.temporal import Series, interval_join
 from wingweather.plans.lookups import recorded_outcomes, with_records
 from wingweather.plans.observations import by_station
@@ -17,6 +18,8 @@ _FIELDS = ("wnd", "cig", "vis", "tmp", "dew", "slp")
 _SLOT = [*WINDOW, "observed_at", "report_type"]
 # Bits that say which sources have something.
 _SERVICE, _STORED, _BOTH = 1, 2, 3
+# A record becomes seven rows of eight columns, which pass through four hash tables.
+_VALUES_PER_RECORD = 7 * 8 * 4
 
 
 def source_differences(replies: DataFrame, observations: DataFrame) -> DataFrame:
@@ -29,11 +32,12 @@ def source_differences(replies: DataFrame, observations: DataFrame) -> DataFrame
     windows = materialize(
         recorded_outcomes(replies).where("status != 'failed'").select(*WINDOW, "reply_id")
     )
-    records = _service_side(windows, replies).unionByName(_stored_side(windows, observations))
+    both = _service_side(windows, replies).unionByName(_stored_side(windows, observations))
+    records = materialize(both.fillna({"report_type": ""}))
 
     texts = ", ".join(["'slot', 'slot'", *(f"'{field}', {field}" for field in _FIELDS)])
     per_field = (
-        records.fillna({"report_type": ""})
+        in_bounded_tasks(records, _SLOT, records.count() * _VALUES_PER_RECORD)
         .selectExpr(*_SLOT, "side", f"stack({len(_FIELDS) + 1}, {texts}) AS (field, text)")
         .where("text != ''")
         .groupBy(*_SLOT, "field", "text")
