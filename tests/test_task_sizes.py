@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tests.builders import at, bag, frame, observation, observations
+from tests.builders import at, bag, catalog, frame, observation, observations, station
 from wingweather import schemas
 from wingweather.operators import sizing
 from wingweather.plans.observations import store_compacted
 from wingweather.plans.reconciliation import source_differences
-from wingweather.sources import tables
+from wingweather.plans.station_health import temperature_disagreement
+from wingweather.plans.stations import usable_stations
+from wingweather.sources import scratch, tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,3 +60,17 @@ def test_sources_are_compared_without_shuffling_single_fields(shuffles, monkeypa
         return dict(shuffles(result))["station started_at ended_at observed_at report_type"]
 
     assert (tasks(7), tasks(39)) == (2, 9)
+
+
+def test_neighbours_are_compared_without_shuffling_single_hours(shuffles, monkeypatch):
+    seen = record_shuffles(monkeypatch, shuffles, scratch, "_written")
+    tenths = {"00:10": (100, 110, 200), "23:50": (0, 10, 20), "2020-06-02 00:00": (0, 10, 9999)}
+    rows = [
+        observation(time, f"S{n}", tmp=f"+{value:04},1")
+        for time, values in tenths.items()
+        for n, value in enumerate(values)
+    ]
+    stations = usable_stations(catalog(*(station(f"S{n}", 10 + n / 20) for n in range(4))))
+    result = temperature_disagreement(stations, observations(*rows, *rows))
+    assert not any("hour" in keys for keys, _ in seen + shuffles(result))
+    assert bag(result) == bag([("S0", 2, 0, -1.0), ("S1", 2, 0, 1.0), ("S2", 2, 1, 6.0)])

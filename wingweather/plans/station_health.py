@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wingweather.functions.distance import GREAT_CIRCLE_KM, Position
 from wingweather.functions.times import seconds_between
-from wingweather.operators.joins import join_summary, salted_join, spread
+from wingweather.operators.joins import join_summary, salted_join, sieved
 from wingweather.operators.nearest import Points
 from wingweather.operators.radius import Neighbourhoods
 from wingweather.operators.ranking import top_per_group
 from wingweather.operators.sequences import pauses, value_runs
-from wingweather.plans.observations import HAS_STATION_AND_TIME, station_hours
+from wingweather.operators.sizing import in_bounded_tasks
+from wingweather.plans.observations import HAS_STATION_AND_TIME, decoded
 from wingweather.plans.stations import (
     HAS_REAL_POSITION,
     STATION_POSITION,
@@ -25,6 +26,9 @@ from wingweather.sources.dataset import Dataset
 from wingweather.sources.scratch import materialize
 
 _RECORDED = Position("latitude", "longitude")
+_HOURS = range(24)
+# What one bin of a histogram takes in all the sorts and hash tables of a task.
+_VALUES_PER_BIN = 20
 
 
 def reporting_gaps(
@@ -72,34 +76,36 @@ def temperature_disagreement(
 
     An hour counts if at least two neighbours have a value. Neighbours are never paired up: each
     part of a neighbourhood contributes a histogram of its temperatures in tenths of a degree.
+    Whole days are shuffled, and are taken apart into hours only within a task.
     """
+    days = materialize(_daily_temperatures(observations))
+    reporting = days.selectExpr("id AS meteostation_id").distinct()
     positions = (
         stations.where(f"meteostation_id IS NOT NULL AND {HAS_REAL_POSITION}")
+        .join(reporting, "meteostation_id", "left_semi")
         .groupBy("meteostation_id")
         .agg(F.expr("min(struct(lat, lon)) AS position"))
         .select("meteostation_id", "position.*")
     )
     near = Neighbourhoods(Points(positions, "meteostation_id", STATION_POSITION), radius_km)
-    readings = materialize(
-        station_hours(observations)
-        .where("temp_c IS NOT NULL")
-        .selectExpr("station AS id", "hour_at", "int(rint(temp_c * 10)) AS tenths")
-    )
-    histograms = readings.join(near.members, "id").groupBy("hour_at", "part", "tenths").count()
+    around = materialize(_histograms_around(days, near))
+    values = (around.agg(F.sum(F.size("bins"))).first()[0] or 0) * _VALUES_PER_BIN
+    around, days = (in_bounded_tasks(side, ["id", "day"], values) for side in (around, days))
 
     # A station lies in its own neighbourhood, so its own value is taken out of the counts.
-    hour = "PARTITION BY hour_at, id"
-    around = salted_join(readings.withColumnRenamed("tenths", "own"), near.parts, "id", "hour_at")
+    hour = "PARTITION BY id, day, hour"
     medians = (
-        spread(around, "hour_at", "part")
-        .join(histograms, ["hour_at", "part"])
+        around.join(days, ["id", "day"])
+        .selectExpr("id", "day", "hourly", "inline(bins)")
+        .selectExpr("id", "day", "hour", "tenths", "count", "hourly[hour] AS own")
+        .where("own IS NOT NULL")
         .selectExpr(
             "*",
             f"sum(count) OVER ({hour} ORDER BY tenths) - int(own <= tenths) AS at_or_below",
             f"sum(count) OVER ({hour}) - 1 AS neighbours",
         )
         .where("neighbours >= 2 AND 2 * at_or_below >= neighbours")
-        .groupBy("hour_at", "id")
+        .groupBy("id", "day", "hour")
         .agg(F.expr("max(own - tenths) AS difference"))
     )
     return medians.groupBy(F.col("id").alias("station")).agg(
@@ -109,6 +115,38 @@ def temperature_disagreement(
     )
 
 
+def _daily_temperatures(observations: DataFrame) -> DataFrame:
+    """Per station `id` and `day`, `hourly`: each hour's greatest temperature in tenths, or null."""
+    readings = decoded(observations).selectExpr(
+        "station AS id",
+        "date(observed_at) AS day",
+        "hour(observed_at) AS hour",
+        "int(rint(temp_c * 10)) AS tenths",
+    )
+    hourly = ", ".join(f"max(if(hour = {hour}, tenths, NULL))" for hour in _HOURS)
+    return readings.groupBy("id", "day").agg(F.expr(f"array({hourly}) AS hourly"))
+
+
+def _histograms_around(days: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """Per `id`, `day` and part of its neighbourhood, `bins` of `hour`, `tenths` and `count`."""
+    on = ["day", "part"]
+    shares = materialize(days.join(near.members, "id").drop("id"))
+    share_count = shares.count()
+    values = share_count * len(_HOURS) * _VALUES_PER_BIN
+    histograms = (
+        in_bounded_tasks(shares, on, values)
+        .selectExpr(*on, "posexplode(hourly) AS (hour, tenths)")
+        .where("tenths IS NOT NULL")
+        .groupBy(*on, "hour", "tenths")
+        .count()
+        .groupBy(on)
+        .agg(F.expr("sort_array(collect_list(struct(hour, tenths, count))) AS bins"))
+    )
+    asked = salted_join(days.select("id", "day"), near.parts, "id", "day")
+    answerable = in_bounded_tasks(sieved(asked, shares.select(on), share_count), on, values)
+    return answerable.join(histograms.hint("merge"), on).drop("part")
+
+
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than three hours in which a station did not report."""
     return reporting_gaps(Dataset(spark, data_dir).observations)
