@@ -12,6 +12,8 @@ from wingweather.plans.reconciliation import source_differences
 from wingweather.plans.station_health import temperature_disagreement
 from wingweather.plans.stations import usable_stations
 from wingweather.sources import scratch, tables
+from wingweather.streaming import inbox, weather
+from wingweather.streaming.progress import catch_up
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -74,3 +76,15 @@ def test_neighbours_are_compared_without_shuffling_single_hours(shuffles, monkey
     result = temperature_disagreement(stations, observations(*rows, *rows))
     assert not any("hour" in keys for keys, _ in seen + shuffles(result))
     assert bag(result) == bag([("S0", 2, 0, -1.0), ("S1", 2, 0, 1.0), ("S2", 2, 1, 6.0)])
+
+
+def test_arriving_hours_are_summed_up_in_bounded_tasks(warehouse, tmp_path, shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "VALUES_PER_TASK", 440)
+    seen = record_shuffles(monkeypatch, shuffles, scratch, "_written")
+    path = str(tmp_path / "inbox")
+    for minutes in (range(20), range(10, 40)):
+        observations(*(observation(f"12:{n:02}") for n in minutes)).write.parquet(path, "append")
+        arriving = inbox.parquet_rows(warehouse.spark, path, schemas.OBSERVATIONS)
+        catch_up(weather.summarising_hours(arriving, warehouse))
+    assert [tasks for keys, tasks in seen if "station" in keys] == [2, 5]
+    assert bag(warehouse.hourly_weather.read(), "record_count") == bag([(40,)])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wingweather import schemas
 from wingweather.functions.times import floor_to_hour, shifted
 from wingweather.operators.ranking import sort_key
+from wingweather.operators.sizing import in_bounded_tasks
 from wingweather.operators.temporal import Series, interval_join, reachable
 from wingweather.plans.loading import earlier_loads, load_files
 from wingweather.plans.matching import window_pairs
@@ -69,27 +70,36 @@ def summarising_hours(
 
     def store_records(arrived: DataFrame, batch: str) -> None:
         new = warehouse.hourly_records.append(arrived, batch, sort_by=["hour_at"])
-        stored = Series(warehouse.hourly_records.read(), *keys, schemas.OBSERVED_YEAR)
-        touched = reachable(stored, Series(new, *keys), "hour_at").join(new, keys, "left_semi")
-        store_hours(_hour_summaries(touched, keys), batch)
+        stored = Series(warehouse.hourly_records.read(without=batch), *keys, schemas.OBSERVED_YEAR)
+        earlier = reachable(stored, Series(new, *keys), "hour_at")
+        store_hours(_touched_hours(earlier, new, keys), batch)
 
     if max_delay is None:
         return batch_writer(records, warehouse, "hours", store_records)
-    open_hours = _hour_summaries(expiring(records, "hour_at", max_delay), [*keys, "event_time"])
+    distinct = expiring(records, "hour_at", max_delay).dropDuplicates()
+    open_hours = _hour_summaries(distinct, [*keys, "event_time"])
     return batch_writer(open_hours, warehouse, "hourly", store_hours, "update")
 
 
-def _hour_summaries(records: DataFrame, groups: list[str]) -> DataFrame:
-    return (
-        records.dropDuplicates()
-        .groupBy(groups)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("temp_c").alias("min_temp_c"),
-            F.max("temp_c").alias("max_temp_c"),
-            F.max("wind_ms").alias("max_wind_ms"),
-            F.min("visibility_m").alias("min_visibility_m"),
-        )
+def _touched_hours(earlier: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The summaries of the hours that have a `new` record, over their `earlier` ones too."""
+    columns = schemas.HOURLY_RECORDS.names
+    both = earlier.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
+    # Each of the two groupings keeps two hash tables.
+    dealt = in_bounded_tasks(both, keys, 4 * both.count() * len(columns))
+    is_new = F.max("is_new").alias("is_new")
+    distinct = dealt.groupBy(columns).agg(is_new)
+    return _hour_summaries(distinct, keys, is_new).where("is_new").drop("is_new")
+
+
+def _hour_summaries(distinct: DataFrame, groups: list[str], *more: Column) -> DataFrame:
+    return distinct.groupBy(groups).agg(
+        F.count("*").alias("record_count"),
+        F.min("temp_c").alias("min_temp_c"),
+        F.max("temp_c").alias("max_temp_c"),
+        F.max("wind_ms").alias("max_wind_ms"),
+        F.min("visibility_m").alias("min_visibility_m"),
+        *more,
     )
 
 
