@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import at, bag, catalog, frame, observation, observations, station
 from wingweather import schemas
-from wingweather.operators import sizing
+from wingweather.functions.times import HOUR
+from wingweather.operators import sizing, temporal
 from wingweather.plans.observations import store_compacted
 from wingweather.plans.reconciliation import source_differences
 from wingweather.plans.station_health import temperature_disagreement
@@ -88,3 +89,19 @@ def test_arriving_hours_are_summed_up_in_bounded_tasks(warehouse, tmp_path, shuf
         catch_up(weather.summarising_hours(arriving, warehouse))
     assert [tasks for keys, tasks in seen if "station" in keys] == [2, 5]
     assert bag(warehouse.hourly_weather.read(), "record_count") == bag([(40,)])
+
+
+def minutes(count):
+    rows = [("a", at(f"12:{n:02}"), n) for n in range(count)]
+    return temporal.Series(frame("key string, time timestamp_ntz, value int", rows), "key", "time")
+
+
+def test_readings_meet_their_events_in_one_shuffle_into_bounded_tasks(shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "VALUES_PER_TASK", 100)
+
+    def tasks(count):
+        result = temporal.as_of_join(minutes(1), minutes(count), ahead=HOUR)
+        assert bag(result, "after.value") == bag([(0,)])
+        return dict(shuffles(result))["_key _day"]
+
+    assert (tasks(5), tasks(50)) == (2, 12)

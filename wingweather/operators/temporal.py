@@ -10,7 +10,7 @@ The events are read several times, so pass them stored if they are costly to com
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
@@ -24,6 +24,7 @@ from wingweather.functions.times import DAY, HOUR, shifted, slots_touched, start
 from wingweather.operators import joins
 from wingweather.operators.joins import join_summary, sieved
 from wingweather.operators.ranking import nulls_last, top_per_group
+from wingweather.operators.sizing import in_bounded_tasks
 from wingweather.sources.scratch import materialize
 
 _NOW = timedelta(0)
@@ -93,20 +94,26 @@ def as_of_join(
     is not selected is not computed. Among readings at one time the least row counts, comparing
     columns in order with nulls last.
     """
-    moments = _moments(events)
-    nearby = _one_per_time(_readings_near(events, readings, back, ahead), readings)
+    moments = _moments(events).withColumn("_day", time_slot("_time", DAY))
+    nearby = _readings_near(events, readings, back, ahead)
     days_served = slots_touched(shifted("_time", -ahead), shifted("_time", back), DAY)
-    timeline = nearby.withColumn("_day", F.explode(days_served)).unionByName(
-        moments.withColumn("_day", time_slot("_time", DAY)), allowMissingColumns=True
+    served = nearby.withColumn("_day", F.explode(days_served))
+    both = served.selectExpr("*", "false AS _is_event").unionByName(
+        moments.selectExpr("*", "true AS _is_event"), allowMissingColumns=True
     )
+    # A task sorts its rows up to three times: to choose among equal times, and in each direction.
+    row_count = nearby.count() * (1 + (back + ahead) / DAY) + events.rows.count()
+    dealt = in_bounded_tasks(both, ["_key", "_day"], 3 * row_count * len(both.columns))
+    timeline = _one_per_time(dealt, readings, ["_key", "_day", "_time", "_is_event"])
+    timeline = timeline.withColumn("_reading", F.expr("if(_is_event, NULL, _reading)"))
 
     def last_seen(direction: str) -> str:
-        order = f"_time {direction}, _reading IS NULL"
+        order = f"_time {direction}, _is_event"
         return f"last(_reading, true) OVER ({_running('_key, _day', order)})"
 
     answers = (
         timeline.selectExpr("*", f"{last_seen('ASC')} AS before", f"{last_seen('DESC')} AS after")
-        .where("_reading IS NULL")
+        .where("_is_event")
         .selectExpr(
             "_key",
             "_time",
@@ -233,11 +240,11 @@ def _within(
     return reduce(or_, tests, F.lit(False))
 
 
-def _one_per_time(keyed: DataFrame, readings: Series) -> DataFrame:
+def _one_per_time(keyed: DataFrame, readings: Series, moment: Sequence[str] = _MOMENT) -> DataFrame:
     """The least row of each key and time, as the struct `_reading`."""
     columns = [name for name in readings.rows.columns if name != readings.year]
-    least = top_per_group(keyed, _MOMENT, nulls_last(columns))
-    return least.selectExpr(*_MOMENT, f"struct({', '.join(columns)}) AS _reading")
+    least = top_per_group(keyed, moment, nulls_last(columns))
+    return least.selectExpr(*moment, f"struct({', '.join(columns)}) AS _reading")
 
 
 def _running(partition: str, order: str) -> str:
