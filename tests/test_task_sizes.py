@@ -105,3 +105,15 @@ def test_readings_meet_their_events_in_one_shuffle_into_bounded_tasks(shuffles,
         return dict(shuffles(result))["_key _day"]
 
     assert (tasks(5), tasks(50)) == (2, 12)
+
+
+def test_trailing_summaries_are_made_in_bounded_tasks(shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "VALUES_PER_TASK", 450)
+
+    def tasks(count):
+        series = minutes(count)
+        result = temporal.trailing_summary(series, series, HOUR, {"high": ("max", "value")})
+        assert bag(result, "time_count", "high") == bag((n + 1, n) for n in range(count))
+        return dict(shuffles(result))["_key _block"]
+
+    assert (tasks(10), tasks(50)) == (2, 10)

@@ -165,22 +165,25 @@ def trailing_summary(
     Time is cut into blocks as long as the span. Any window is then the tail of one block and the
     head of the next, and each of the two is a running aggregate.
     """
-    moments = _moments(events)
-    per_time = (
-        _readings_near(events, readings, span, _NOW)
-        .groupBy("_key", "_time")
+    nearby = _readings_near(events, readings, span, _NOW)
+    # A reading counts in the head of its own block, and, moved on by the span, in a later tail.
+    entries = (
+        nearby.withColumn("_side", F.expr("explode(array('head', 'tail'))"))
+        .withColumn("_time", F.expr(f"if(_side = 'head', _time, {shifted('_time', span)})"))
+        .unionByName(_moments(events), allowMissingColumns=True)
+        .withColumn("_block", time_slot("_time", span))
+    )
+    place = ["_key", "_block", "_time", "_side"]
+    # A task holds an entry in two hash tables, and at twice the width in each of two sorts.
+    values = 6 * (2 * nearby.count() + events.rows.count()) * (len(place) + len(extremes))
+    timeline = (
+        in_bounded_tasks(entries, ["_key", "_block"], values)
+        .groupBy(place)
         .agg(
             F.expr("max(1L) AS time_count"),
             *(F.expr(f"{end}({column}) AS {name}") for name, (end, column) in extremes.items()),
         )
     )
-    # A reading counts in the head of its own block, and, moved on by the span, in a later tail.
-    timeline = (
-        per_time.withColumn("_side", F.expr("explode(array('head', 'tail'))"))
-        .withColumn("_time", F.expr(f"if(_side = 'head', _time, {shifted('_time', span)})"))
-        .unionByName(moments, allowMissingColumns=True)
-        .withColumn("_block", time_slot("_time", span))
-    )
 
     def both_sides(function: str, name: str, otherwise: str = "NULL") -> list[str]:
         return [
